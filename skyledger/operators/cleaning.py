@@ -1,7 +1,7 @@
 """Turn delivered flight records into typed rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ from skyledger.schemas import (
 REQUIRED_COLUMNS = (*FLIGHT_IDENTITY, "day_of_week", "tail_number")
 
 
+@cache
 def _keep_rules() -> dict[str, Column]:
     """What a record must meet, by the name of the fault and in the order in which faults are counted.
 
@@ -38,15 +39,23 @@ def _keep_rules() -> dict[str, Column]:
     }
 
 
-_CONVERSIONS = {
-    "flight_date": parse_date,
-    "day_of_week": weekday_code,
-    "flight_number": parse_int,
-    "distance": within_int_range,
-    **dict.fromkeys(FLAG_COLUMNS, to_flag),
-    **dict.fromkeys(HOUR_COLUMNS, truncate_to_int),
-    **dict.fromkeys(DELAY_COLUMNS, lambda minutes: F.zeroifnull(truncate_to_int(minutes))),
-}
+@cache
+def _cleaned_columns() -> list[Column]:
+    """Built once, because a stream cleans every micro-batch and each expression is a call into the JVM."""
+    conversions = {
+        "flight_date": parse_date,
+        "day_of_week": weekday_code,
+        "flight_number": parse_int,
+        "distance": within_int_range,
+        **dict.fromkeys(FLAG_COLUMNS, to_flag),
+        **dict.fromkeys(HOUR_COLUMNS, truncate_to_int),
+        **dict.fromkeys(DELAY_COLUMNS, lambda minutes: F.zeroifnull(truncate_to_int(minutes))),
+    }
+    columns = {name: F.col(name) for name in FLIGHT_FIELDS}
+    columns |= {name: convert(columns[name]) for name, convert in conversions.items()}
+    columns["day_part"] = day_part(columns["departure_hour"])
+    columns["is_long_haul"] = is_true(is_long_haul(columns["distance"]))
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,13 +65,7 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     batch reports still count it, and the commit sets it aside. Text is never trimmed. ``keep`` names
     further columns to carry along. Works on batches and streams, without a shuffle.
     """
-    usable = raw.where(reduce(and_, _keep_rules().values()))
-    typed = usable.withColumns({name: convert(F.col(name)) for name, convert in _CONVERSIONS.items()})
-    derived = {
-        "day_part": day_part(F.col("departure_hour")),
-        "is_long_haul": is_true(is_long_haul(F.col("distance"))),
-    }
-    return typed.withColumns(derived).selectExpr(*FLIGHT_FIELDS, *derived, *keep)
+    return raw.where(reduce(and_, _keep_rules().values())).select(*_cleaned_columns(), *keep)
 
 
 def drop_statistics(raw: DataFrame, by: str = "drop_date") -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ CONSTRAINTS = {
 }
 
 
-def first_violation(constraints: Sequence[Constraint]) -> Column:
+@cache
+def first_violation(constraints: tuple[Constraint, ...]) -> Column:
     """The first constraint that a row breaks, in words, or null if it breaks none."""
     return F.coalesce(*(F.when(each.is_broken(), f"{each.column} {each.complaint}") for each in constraints))
 

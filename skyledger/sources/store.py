@@ -191,7 +191,9 @@ class Store:
         return [folder for folder in self._listed(change.table) if not _may_hold(folder, change.months)]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(*map(escape_glob, folders))
+        rows = self.spark.read.schema(table.ddl).parquet(*map(escape_glob, folders))
+        # Once the optimizer knows that a table is empty, it removes the joins and unions with it.
+        return rows if folders else rows.where("false")
 
     def _absolute(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"

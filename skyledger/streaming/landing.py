@@ -35,4 +35,4 @@ def load_as_they_land(
             Append(FILE_LOG, routing.account(records, "file_path").withColumnRenamed("delivered", "records")),
         ]
 
-    return into_store(landing.stream(FLIGHT_FILES), store, "landing", load)
+    return into_store(landing.stream(FLIGHT_FILES), store, "landing", load, cache=True)

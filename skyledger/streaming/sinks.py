@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.schemas import Table
@@ -10,12 +11,17 @@ from skyledger.sources.store import Change, Replace, Store
 
 
 def into_store(
-    stream: DataFrame, store: Store, name: str, changes: Callable[[DataFrame], Sequence[Change]]
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    changes: Callable[[DataFrame], Sequence[Change]],
+    cache: bool = False,
 ) -> DataStreamWriter:
     """A writer that commits ``changes(batch)`` once per micro-batch. Give it a trigger and start it.
 
     The batch's number is committed with its rows, so a batch that Spark repeats after a stop is
     recognized. The stream's checkpoint lies in the store, since neither makes sense without the other.
+    Set ``cache`` if the batch is costly to compute and ``changes`` reads it more than once.
     """
     mark = f"stream/{name}"
 
@@ -27,7 +33,8 @@ def into_store(
             # The rows are stored already, but Spark rebuilds its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
+        if cache:
+            batch.persist()
         try:
             store.commit(*changes(batch), marks={mark: batch_id})
         finally:
@@ -38,13 +45,15 @@ def into_store(
 
 def upserting(aggregate: DataFrame, store: Store, table: Table, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that keeps ``table`` equal to a streaming aggregate by replacing the rows that changed."""
+    values = F.struct(*(name for name in table.columns if name not in keys))
 
     def upsert(changed: DataFrame) -> list[Change]:
         months = store.months_touched(table, changed)
-        unchanged = store.read(table, months).join(changed, list(keys), "left_anti")
-        return [Replace(table, unchanged.unionByName(changed), months)]
+        old = store.read(table, months).select(*keys, values.alias("old"))
+        both = old.join(changed.select(*keys, values.alias("new")), list(keys), "full")
+        return [Replace(table, both.withColumn("now", F.coalesce("new", "old")).select(*keys, "now.*"), months)]
 
-    return into_store(aggregate, store, table.name, upsert).outputMode("update")
+    return into_store(aggregate, store, table.name, upsert, cache=bool(table.monthly_by)).outputMode("update")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
