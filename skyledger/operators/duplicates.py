@@ -1,27 +1,28 @@
-"""Rows that share a key. Each function aggregates before it shuffles, so a hot key costs no extra."""
+"""Rows that share a key. Every task reduces its own rows before the shuffle, so a hot key costs no extra."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.windows import top_per_group
+
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:
     compared = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    chosen = rows.groupBy(*keys).agg(pick(F.struct(*compared)).alias("chosen"))
-    return chosen.selectExpr(*(name if name in keys else f"chosen.{name}" for name in rows.columns))
+    return top_per_group(rows, keys, list(map(direction, compared)), 1, "_place").drop("_place")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that is smallest in ``order`` for each key. The other columns break ties."""
-    return _one_per_key(rows, keys, order, F.min)
+    """The whole row that is smallest in ``order`` for each key. The other columns break ties, nulls lowest."""
+    return _one_per_key(rows, keys, order, F.asc_nulls_first)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that is greatest in ``order`` for each key. The other columns break ties."""
-    return _one_per_key(rows, keys, order, F.max)
+    """The whole row that is greatest in ``order`` for each key. The other columns break ties, nulls lowest."""
+    return _one_per_key(rows, keys, order, F.desc_nulls_last)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from skyledger.functions.casts import is_missing
 from skyledger.functions.measures import total
 
 
+def union_labelled(label: str, parts: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, each with the name of its part in a first column ``label``."""
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))
+
+
 def count_side_by_side(key: str, **tables: DataFrame) -> DataFrame:
     """Per ``key`` found in any table, its number of rows in each, in a column named after the table."""
     tagged = (rows.select(key, F.lit(number).alias("source")) for number, rows in enumerate(tables.values()))

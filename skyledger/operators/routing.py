@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import great_circle, is_long_haul
 from skyledger.operators.constraints import CONSTRAINTS, first_violation
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, FOREIGN_KEYS, REJECTION, ROUTE
+from skyledger.schemas import (
+    AIRLINES,
+    AIRPORTS,
+    FLIGHTS,
+    FLIGHTS_QUARANTINE,
+    FLIGHTS_REJECTED,
+    FOREIGN_KEYS,
+    REJECTION,
+    ROUTE,
+    Table,
+)
 
 # Quarantine reasons by the column whose code is unknown. The first that applies is recorded.
 UNKNOWN_CODE_REASONS = {
@@ -14,73 +24,78 @@ UNKNOWN_CODE_REASONS = {
     "destination_airport": "destination airport not found",
     "airline": "airline not found",
 }
-OUTCOMES = ("rejected", "quarantined", "committed")
+OUTCOMES = {"rejected": FLIGHTS_REJECTED, "quarantined": FLIGHTS_QUARANTINE, "committed": FLIGHTS}
+FLIGHT_TABLES = tuple(OUTCOMES.values())
 
 
-def _set_aside(rows: DataFrame, columns: list[str], reason: Column, load_date: Column) -> DataFrame:
-    stamped = rows.withColumns({"reject_reason": reason, "rejected_at": load_date})
-    return stamped.where(F.isnotnull("reject_reason")).selectExpr(*columns, *REJECTION)
+def route(flights: DataFrame, airports: DataFrame, airlines: DataFrame, load_date: Column) -> DataFrame:
+    """Name the one ``table`` that each cleaned flight belongs in, and fill that table's columns.
 
+    A flight is *rejected* if it breaks a column constraint, else *quarantined* if it names an unknown
+    airport or airline, else *committed*. A committed flight that came without a distance gets the
+    great circle in km. The others get ``reject_reason`` and ``rejected_at``, and keep their distance
+    unrounded as ``delivered_distance``.
 
-def rejected_flights(flights: DataFrame, load_date: Column) -> DataFrame:
-    """The cleaned flights that break a column constraint, with ``reject_reason`` and ``rejected_at``."""
-    return _set_aside(flights, flights.columns, first_violation(CONSTRAINTS[FLIGHTS]), load_date)
+    ``airports`` and ``airlines`` hold each code once. If they have a ``known_from`` date, a code is
+    unknown to flights whose ``load_date`` is earlier.
+    """
+    matched, unknown_code = _match_codes(flights, airports, airlines, load_date)
+    violation = first_violation(CONSTRAINTS[FLIGHTS])
+    table = (
+        F.when(violation.isNotNull(), FLIGHTS_REJECTED.name)
+        .when(unknown_code.isNotNull(), FLIGHTS_QUARANTINE.name)
+        .otherwise(FLIGHTS.name)
+    )
+    fits, distance = F.col("table") == FLIGHTS.name, F.col("distance")
+    ends = [(f"{end}_latitude", f"{end}_longitude") for end in ROUTE]
+    filled = {
+        "distance": F.when(fits, F.coalesce(distance.try_cast(FLIGHTS.columns["distance"]), great_circle(*ends))),
+        "delivered_distance": F.when(~fits, distance),
+        "reject_reason": F.when(~fits, F.coalesce(violation, unknown_code)),
+        "rejected_at": F.when(~fits, load_date),
+    }
+    return (
+        matched.withColumn("table", table)
+        .withColumns(filled)
+        .withColumn("is_long_haul", F.coalesce(is_long_haul(distance), "is_long_haul"))
+        .selectExpr(*flights.columns, "delivered_distance", *REJECTION, "table")
+    )
 
 
-class Routing:
-    """A batch of cleaned flights split three ways, each flight going exactly one of them.
+def _match_codes(
+    flights: DataFrame, airports: DataFrame, airlines: DataFrame, load_date: Column
+) -> tuple[DataFrame, Column]:
+    """The flights beside the rows that their three codes name, and the reason to quarantine each, if any."""
+    lookups = {AIRPORTS: broadcast_if_small(airports), AIRLINES: broadcast_if_small(airlines)}
+    reasons = []
+    for column, reason in UNKNOWN_CODE_REASONS.items():
+        lookup = lookups[FOREIGN_KEYS[column]]
+        prefixed = lookup.toDF(*(f"{column}_{name}" for name in lookup.columns))
+        flights = flights.join(prefixed, F.expr(f"{column} = {column}_iata"), "left")
+        is_unknown = F.isnull(f"{column}_iata")
+        if "known_from" in lookup.columns:
+            is_unknown |= F.col(f"{column}_known_from") > load_date
+        reasons.append(F.when(is_unknown, reason))
+    return flights, F.coalesce(*reasons)
 
-    A flight is *rejected* if it breaks a column constraint, else *quarantined* if it names an unknown
-    airport or airline, else *committed*. ``airports`` and ``airlines`` hold each code once. If they
-    have a ``known_from`` date, a code is unknown to flights whose ``load_date`` is earlier.
-    """
 
-    def __init__(self, flights: DataFrame, airports: DataFrame, airlines: DataFrame, load_date: Column):
-        self._flights = flights
-        self._load_date = load_date
-        lookups = {AIRPORTS: broadcast_if_small(airports), AIRLINES: broadcast_if_small(airlines)}
-        matched, reasons = flights, []
-        for column, reason in UNKNOWN_CODE_REASONS.items():
-            lookup = lookups[FOREIGN_KEYS[column]]
-            prefixed = lookup.toDF(*(f"{column}_{name}" for name in lookup.columns))
-            matched = matched.join(prefixed, F.col(column) == F.col(f"{column}_iata"), "left")
-            is_unknown = F.isnull(f"{column}_iata")
-            if "known_from" in lookup.columns:
-                is_unknown |= F.col(f"{column}_known_from") > load_date
-            reasons.append(F.when(is_unknown, reason))
-        faults = {"violation": first_violation(CONSTRAINTS[FLIGHTS]), "unknown_code": F.coalesce(*reasons)}
-        self._judged = matched.withColumns(faults)
+def bound_for(table: Table, routed: DataFrame) -> DataFrame:
+    """The routed flights that belong in one table."""
+    return routed.where(F.col("table") == table.name)
 
-    def rejected(self) -> DataFrame:
-        """The flights that break a constraint, with ``reject_reason`` and ``rejected_at``."""
-        return rejected_flights(self._flights, self._load_date)
 
-    def quarantined(self) -> DataFrame:
-        """The valid flights with an unknown code, with ``reject_reason`` and ``rejected_at``."""
-        valid = self._judged.where(F.isnull("violation"))
-        return _set_aside(valid, self._flights.columns, F.col("unknown_code"), self._load_date)
+def rejected_flights(flights: DataFrame, load_date: Column) -> DataFrame:
+    """Just the flights that ``route`` rejects, which takes no airports or airlines to tell."""
+    rejection = {"reject_reason": first_violation(CONSTRAINTS[FLIGHTS]), "rejected_at": load_date}
+    rejected = flights.withColumns(rejection).dropna(subset="reject_reason")
+    return rejected.withColumnRenamed("distance", "delivered_distance")
 
-    def committed(self) -> DataFrame:
-        """The remaining flights in the store's types. A missing distance is the great circle in km."""
-        ends = [(f"{end}_latitude", f"{end}_longitude") for end in ROUTE]
-        distance = F.coalesce(F.col("distance").try_cast(FLIGHTS.columns["distance"]), great_circle(*ends))
-        return (
-            self._judged.where(F.isnull("violation") & F.isnull("unknown_code"))
-            .withColumn("distance", distance)
-            .withColumn("is_long_haul", is_long_haul(F.col("distance")))
-            .selectExpr(*self._flights.columns)
-        )
 
-    def account(self, delivered: DataFrame, by: str) -> DataFrame:
-        """Per value of ``by``: the records ``delivered``, those ``dropped`` by cleaning, and each outcome."""
-        outcome = (
-            F.when(F.isnotnull("violation"), "rejected")
-            .when(F.isnotnull("unknown_code"), "quarantined")
-            .otherwise("committed")
-        )
-        events = self._judged.select(by, outcome.alias("event")).union(delivered.select(by, F.lit("delivered")))
-        counts = events.groupBy(by).agg(
-            *(F.count_if(F.col("event") == name).alias(name) for name in ("delivered", *OUTCOMES))
-        )
-        dropped = F.col("delivered") - sum(map(F.col, OUTCOMES))
-        return counts.select(by, "delivered", dropped.alias("dropped"), *OUTCOMES)
+def count_outcomes(delivered: DataFrame, routed: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``: the records ``delivered``, those ``dropped`` by cleaning, and each of ``OUTCOMES``."""
+    events = routed.select(by, "table").unionByName(delivered.select(by), allowMissingColumns=True)
+    return events.groupBy(by).agg(
+        F.count_if(F.isnull("table")).alias("delivered"),
+        (F.count_if(F.isnull("table")) - F.count("table")).alias("dropped"),
+        *(F.count_if(F.col("table") == table.name).alias(outcome) for outcome, table in OUTCOMES.items()),
+    )

@@ -1,22 +1,40 @@
 """Ordered calculations within a group that still work when one group is huge."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.scratch import materialize
+
 HOT_GROUP_ROWS = 50_000
 
+# How often a group at the limit is expected to turn up in the probe for hot groups.
+_PROBE_HITS = 100
+
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str], limit: int = HOT_GROUP_ROWS) -> bool:
-    """Whether some group seems to hold more than ``limit`` rows.
+def isolate_hot_groups(
+    rows: DataFrame,
+    keys: list[str],
+    calculate: Callable[[DataFrame, Column | None], DataFrame],
+    split_by: Column,
+    limit: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """``calculate(rows, split_by)`` for the groups of over ``limit`` rows, ``calculate(rows, None)`` for the rest.
 
-    The answer only chooses between plans with equal results, so it is taken from a sample in which
-    a group at the limit has about a hundred rows.
+    The ordinary groups are shuffled once, by ``keys``, and only the hot ones pay for being cut into
+    pieces (see ``look_back``). Every row goes one of the two ways and both give the same result, so
+    it is enough to estimate the sizes of the groups.
     """
-    fraction = min(1.0, 100 / limit)
+    fraction = min(1.0, _PROBE_HITS / limit)
     sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+    hot = materialize(sizes.where(F.col("count") > limit * fraction).select(*keys))
+    if hot.isEmpty():
+        return calculate(rows.repartition(*keys), None)
+    hot = broadcast_if_small(hot)
+    ordinary = calculate(rows.join(hot, keys, "left_anti").repartition(*keys), None)
+    return ordinary.unionByName(calculate(rows.join(hot, keys, "left_semi"), split_by))
 
 
 def look_back(

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import totals
 from skyledger.operators.cleaning import clean
 from skyledger.operators.dimensions import known_since
-from skyledger.operators.routing import OUTCOMES, Routing
+from skyledger.operators.routing import FLIGHT_TABLES, OUTCOMES, count_outcomes, route
 from skyledger.plans.load.staging import Batch
-from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, FLIGHTS_QUARANTINE, FLIGHTS_REJECTED, Table
+from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, Table
 from skyledger.scratch import materialize
-from skyledger.sources.store import Append, Store
+from skyledger.sources.store import Append, Distribute, Store
 
 _COUNTS = ("airports_added", "airlines_added", "delivered", "dropped", *OUTCOMES)
 LOAD_LOG = Table("load_log", {"drop_date": "date", **dict.fromkeys((*_COUNTS, "flights_after"), "bigint")})
@@ -28,7 +28,7 @@ class DropPlan:
 
     airports: DataFrame
     airlines: DataFrame
-    routing: Routing
+    routed: DataFrame
 
     def dimension_changes(self) -> list[Append]:
         """The airports and the airlines that the drops add."""
@@ -41,7 +41,7 @@ def plan_drops(store: Store, drops: Batch) -> DropPlan:
     airports = materialize(known_since(drops.airports, store.read(AIRPORTS), AIRPORTS))
     airlines = materialize(known_since(drops.airlines, store.read(AIRLINES), AIRLINES))
     flights = clean(drops.flights, keep=["drop_date"])
-    return DropPlan(airports, airlines, Routing(flights, airports, airlines, F.col("drop_date")))
+    return DropPlan(airports, airlines, route(flights, airports, airlines, F.col("drop_date")))
 
 
 def load_drops(store: Store, drops: Batch) -> None:
@@ -54,19 +54,18 @@ def load_drops(store: Store, drops: Batch) -> None:
     plan = plan_drops(store, drops)
     store.commit(
         *plan.dimension_changes(),
-        Append(FLIGHTS, plan.routing.committed()),
-        Append(FLIGHTS_REJECTED, plan.routing.rejected()),
-        Append(FLIGHTS_QUARANTINE, plan.routing.quarantined()),
+        Distribute(FLIGHT_TABLES, plan.routed),
         Append(LOAD_LOG, _log(drops, plan, store.read(FLIGHTS))),
     )
 
 
 def _log(drops: Batch, plan: DropPlan, stored_flights: DataFrame) -> DataFrame:
-    entries = plan.routing.account(drops.flights, "drop_date")
+    entries = count_outcomes(drops.flights, plan.routed, "drop_date")
     for delivered, change in zip((drops.airports, drops.airlines), plan.dimension_changes()):
         added = change.rows.selectExpr("known_from AS drop_date", f"1 AS {change.table.name}_added")
         for more in (added, delivered.select("drop_date")):
             entries = entries.unionByName(more, allowMissingColumns=True)
     per_drop = entries.groupBy("drop_date").agg(*totals(*_COUNTS))
+    # The running total is over one row per drop, so the calendar bounds this window.
     committed_so_far = F.sum("committed").over(Window.orderBy("drop_date"))
     return per_drop.withColumn("flights_after", stored_flights.agg(F.count("*")).scalar() + committed_so_far)

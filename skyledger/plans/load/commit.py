@@ -1,13 +1,12 @@
 """Second half of a load: move the staged batch into the store, in steps that survive a restart."""
 
 import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.dimensions import absent_rows, airports_to_quarantine, conflict_statistics
-from skyledger.operators.routing import Routing
+from skyledger.operators.routing import bound_for, route
 from skyledger.plans.load.staging import PROGRESS, STAGED, TEMP_FILES
 from skyledger.schemas import (
     AIRLINES,
@@ -23,7 +22,7 @@ from skyledger.schemas import (
     TEMP_FLIGHTS,
     Table,
 )
-from skyledger.sources.store import Append, Change, Store, truncate
+from skyledger.sources.store import Append, Change, Distribute, Store, truncate
 
 HANDLED_FILES = Table("handled_files", {**TEMP_FILES.columns, "loaded_on": "date"})
 CONFLICT_STATS = Table(
@@ -35,10 +34,43 @@ CONFLICT_STATS = Table(
     },
 )
 
-STEPS = ("dimensions", "flights", "quarantine")
 _LOAD_DATE = "load/date"
 
 
+def _insert_dimensions(store: Store, load_date: datetime.date) -> list[Change]:
+    """Absent airports and airlines, with the statistics that only the tables before can give."""
+    changes, statistics = [], []
+    for table, staging in ((AIRPORTS, TEMP_AIRPORTS), (AIRLINES, TEMP_AIRLINES)):
+        staged, stored = store.read(staging), store.read(table)
+        changes.append(Append(table, absent_rows(staged, stored, table)))
+        statistics.append(conflict_statistics(staged, stored, table))
+    return [*changes, Append(CONFLICT_STATS, statistics[0].union(statistics[1]).transform(_dated, load_date))]
+
+
+def _append_flights(store: Store, load_date: datetime.date) -> list[Change]:
+    """The flights that fit and those that break a constraint, from one pass."""
+    return [Distribute((FLIGHTS, FLIGHTS_REJECTED), _routed(store, load_date))]
+
+
+def _quarantine(store: Store, load_date: datetime.date) -> list[Change]:
+    """Flights with unknown codes and airports in unknown cities."""
+    flights = bound_for(FLIGHTS_QUARANTINE, _routed(store, load_date))
+    airports = airports_to_quarantine(store.read(TEMP_AIRPORTS), store.read(CITIES), load_date)
+    return [Append(FLIGHTS_QUARANTINE, flights), Append(AIRPORTS_QUARANTINE, airports)]
+
+
+def _close(store: Store, load_date: datetime.date) -> list[Change]:
+    """Empty staging, and remember the batch's files so that they aren't loaded again."""
+    changes: list[Change] = [truncate(table) for table in (*STAGING_TABLES, TEMP_FILES)]
+    if store.folders(TEMP_FILES):
+        changes.append(Append(HANDLED_FILES, _dated(store.read(TEMP_FILES), load_date)))
+    return changes
+
+
+# Each step derives its changes from written tables alone, so a new process can take over after any.
+STEPS = {"dimensions": _insert_dimensions, "flights": _append_flights, "quarantine": _quarantine}
+
+
 def commit_batch(store: Store, load_date: datetime.date, stop_after: str | None = None) -> bool:
     """Commit the staged batch, or what is left of it, and empty staging. False if nothing is staged.
 
@@ -47,58 +79,26 @@ def commit_batch(store: Store, load_date: datetime.date, stop_after: str | None
     ``stop_after`` pauses after the step of that name, to look at its outcome before going on.
     """
     if stop_after not in (None, *STEPS):
-        raise ValueError(f"stop_after must be one of {STEPS}, not {stop_after!r}")
+        raise ValueError(f"stop_after must be one of {list(STEPS)}, not {stop_after!r}")
     progress = store.mark(PROGRESS)
     if progress is None:
         return False
     if progress != STAGED:
         load_date = datetime.date.fromisoformat(store.mark(_LOAD_DATE))
 
-    batch = _StagedBatch(store, load_date)
-    for step in STEPS[(STAGED, *STEPS).index(progress) :]:
-        store.commit(*getattr(batch, step)(), marks={PROGRESS: step, _LOAD_DATE: load_date.isoformat()})
-        if step == stop_after:
+    steps_done = (STAGED, *STEPS).index(progress)
+    for position, (name, changes) in enumerate(STEPS.items()):
+        if position >= steps_done:
+            store.commit(*changes(store, load_date), marks={PROGRESS: name, _LOAD_DATE: load_date.isoformat()})
+        if name == stop_after:
             return True
-    store.commit(*batch.closing(), marks={PROGRESS: None})
+    store.commit(*_close(store, load_date), marks={PROGRESS: None})
     return True
 
 
-class _StagedBatch:
-    """The changes of each step. Every one is derived from written tables alone."""
-
-    def __init__(self, store: Store, load_date: datetime.date):
-        self._store = store
-        self._load_date = load_date
-
-    def dimensions(self) -> list[Change]:
-        """Absent airports and airlines, with the statistics that only the tables before can give."""
-        changes, statistics = [], []
-        for table, staging in ((AIRPORTS, TEMP_AIRPORTS), (AIRLINES, TEMP_AIRLINES)):
-            staged, stored = self._store.read(staging), self._store.read(table)
-            changes.append(Append(table, absent_rows(staged, stored, table)))
-            statistics.append(conflict_statistics(staged, stored, table))
-        return [*changes, Append(CONFLICT_STATS, self._dated(DataFrame.unionByName(*statistics)))]
-
-    def flights(self) -> list[Change]:
-        """The flights that fit, and those that break a constraint."""
-        return [Append(FLIGHTS, self._routing.committed()), Append(FLIGHTS_REJECTED, self._routing.rejected())]
-
-    def quarantine(self) -> list[Change]:
-        """Flights with unknown codes and airports in unknown cities."""
-        airports = airports_to_quarantine(self._store.read(TEMP_AIRPORTS), self._store.read(CITIES), self._load_date)
-        return [Append(FLIGHTS_QUARANTINE, self._routing.quarantined()), Append(AIRPORTS_QUARANTINE, airports)]
-
-    def closing(self) -> list[Change]:
-        """Empty staging, and remember the batch's files so that they aren't loaded again."""
-        changes: list[Change] = [truncate(table) for table in (*STAGING_TABLES, TEMP_FILES)]
-        if self._store.folders(TEMP_FILES):
-            changes.append(Append(HANDLED_FILES, self._dated(self._store.read(TEMP_FILES))))
-        return changes
-
-    @cached_property
-    def _routing(self) -> Routing:
-        flights, airports, airlines = map(self._store.read, (TEMP_FLIGHTS, AIRPORTS, AIRLINES))
-        return Routing(flights, airports, airlines, F.lit(self._load_date))
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("loaded_on", F.lit(self._load_date))
+def _routed(store: Store, load_date: datetime.date) -> DataFrame:
+    return route(store.read(TEMP_FLIGHTS), store.read(AIRPORTS), store.read(AIRLINES), F.lit(load_date))
+
+
+def _dated(rows: DataFrame, load_date: datetime.date) -> DataFrame:
+    return rows.withColumn("loaded_on", F.lit(load_date))

@@ -10,13 +10,14 @@ from skyledger.functions.measures import total
 from skyledger.operators.cleaning import clean
 from skyledger.operators.dimensions import absent_rows, airports_to_quarantine, conflict_statistics, new_cities
 from skyledger.operators.duplicates import count_copies
-from skyledger.operators.profiling import count_side_by_side
-from skyledger.operators.routing import Routing, rejected_flights
+from skyledger.operators.profiling import count_side_by_side, union_labelled
+from skyledger.operators.routing import bound_for, rejected_flights
 from skyledger.plans.load.catch_up import LOAD_LOG, load_drops, plan_drops
 from skyledger.plans.load.commit import commit_batch
+from skyledger.plans.load.deliveries import DELIVERED_AS, delivered_batch, delivered_for
 from skyledger.plans.load.landing import load_new_files
 from skyledger.plans.load.replay import release_quarantined, with_release_dates
-from skyledger.plans.load.staging import Batch, stage_batch, write_batch_reports
+from skyledger.plans.load.staging import stage_batch, write_batch_reports
 from skyledger.plans.reports.flight_time import FLIGHT_TIME_CHART, hours_by_airline
 from skyledger.schemas import (
     AIRLINES,
@@ -27,7 +28,6 @@ from skyledger.schemas import (
     FLIGHTS,
     FLIGHTS_QUARANTINE,
     FLIGHTS_REJECTED,
-    RAW_AIRLINES,
     RAW_AIRPORTS,
     RAW_FLIGHTS,
     REJECTION,
@@ -40,8 +40,6 @@ from skyledger.sources.dataset import load_date, read_table, working_landing_fol
 from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, FileKind, LandingFolder
 from skyledger.sources.store import Append, Store
 
-_DELIVERED = {AIRPORTS: RAW_AIRPORTS, AIRLINES: RAW_AIRLINES}
-
 
 def load_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files, run again to find nothing new, and give flights and hours per airline."""
@@ -125,7 +123,7 @@ def replay_quarantined_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine flights drop by drop, release those that later drops complete, and say when."""
     store = working_store(spark, data_dir, FLIGHTS, AIRPORTS, AIRLINES)
     plan = plan_drops(store, delivered_batch(spark, data_dir))
-    store.commit(*plan.dimension_changes(), Append(FLIGHTS_QUARANTINE, plan.routing.quarantined()))
+    store.commit(*plan.dimension_changes(), Append(FLIGHTS_QUARANTINE, bound_for(FLIGHTS_QUARANTINE, plan.routed)))
     held = store.read(FLIGHTS_QUARANTINE)
     release_quarantined(store)
     return with_release_dates(held, plan.airports, plan.airlines).selectExpr(
@@ -147,7 +145,7 @@ def conflict_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered airports and airlines get inserted, and why the others don't."""
     statistics = (
         conflict_statistics(read_table(spark, data_dir, raw), read_table(spark, data_dir, table), table)
-        for table, raw in _DELIVERED.items()
+        for table, raw in DELIVERED_AS.items()
     )
     return reduce(DataFrame.union, statistics)
 
@@ -162,20 +160,22 @@ def register_new_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered flights that fit the store, and return them as written."""
-    return working_store(spark, data_dir, FLIGHTS).append(FLIGHTS, route_delivered(spark, data_dir).committed())
+    return working_store(spark, data_dir, FLIGHTS).append(FLIGHTS, delivered_for(spark, data_dir, FLIGHTS))
 
 
 def reject_invalid_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned flights that break a column constraint to the reject table, and list them."""
     rejected = rejected_flights(clean_flights(spark, data_dir), F.lit(load_date(spark)))
-    shown = ("flight_date", "airline", "flight_number", "tail_number", *ROUTE, "distance", "cancellation_reason")
-    return working_store(spark, data_dir).append(FLIGHTS_REJECTED, rejected).select(*shown, *REJECTION)
+    written = working_store(spark, data_dir).append(FLIGHTS_REJECTED, rejected)
+    flight = ("flight_date", "airline", "flight_number", "tail_number", *ROUTE)
+    return written.selectExpr(*flight, "delivered_distance AS distance", "cancellation_reason", *REJECTION)
 
 
 def quarantine_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid flights with an unknown airport or airline to the quarantine, and list them."""
-    held = working_store(spark, data_dir).append(FLIGHTS_QUARANTINE, route_delivered(spark, data_dir).quarantined())
-    return held.select("flight_number", "airline", *ROUTE, *REJECTION)
+    held = delivered_for(spark, data_dir, FLIGHTS_QUARANTINE)
+    written = working_store(spark, data_dir).append(FLIGHTS_QUARANTINE, held)
+    return written.select("flight_number", "airline", *ROUTE, *REJECTION)
 
 
 def quarantine_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,22 +185,6 @@ def quarantine_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return working_store(spark, data_dir).append(AIRPORTS_QUARANTINE, held)
 
 
-def route_delivered(spark: SparkSession, data_dir: str) -> Routing:
-    """The dataset's delivered flights, with ``drop_date``, judged by the stored and the delivered codes."""
-    dimensions = []
-    for table, raw in _DELIVERED.items():
-        stored = read_table(spark, data_dir, table)
-        added = absent_rows(read_table(spark, data_dir, raw), stored, table)
-        dimensions.append(stored.union(added.select(*table.columns)))
-    flights = clean(read_table(spark, data_dir, RAW_FLIGHTS), keep=["drop_date"])
-    return Routing(flights, *dimensions, load_date=F.lit(load_date(spark)))
-
-
-def delivered_batch(spark: SparkSession, data_dir: str) -> Batch:
-    """All of the dataset's deliveries as one batch."""
-    return Batch(*(read_table(spark, data_dir, table) for table in (RAW_FLIGHTS, RAW_AIRPORTS, RAW_AIRLINES)))
-
-
 def _staged_store(spark: SparkSession, data_dir: str) -> Store:
     store = working_store(spark, data_dir, FLIGHTS, AIRPORTS, AIRLINES, CITIES)
     stage_batch(store, delivered_batch(spark, data_dir))
@@ -213,14 +197,14 @@ def _scan(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
 
 def _insert_absent(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     store = working_store(spark, data_dir, table)
-    delivered = read_table(spark, data_dir, _DELIVERED[table])
+    delivered = read_table(spark, data_dir, DELIVERED_AS[table])
     store.commit(Append(table, absent_rows(delivered, store.read(table), table)))
     return store.read(table)
 
 
 def _table_sizes(before: Store, after: Store, tables: Sequence[Table]) -> DataFrame:
     def tagged(store: Store) -> DataFrame:
-        return reduce(DataFrame.union, (store.read(each).select(F.lit(each.name).alias("table_name")) for each in tables))
+        return union_labelled("table_name", {each.name: store.read(each).select() for each in tables})
 
     sizes = count_side_by_side("table_name", rows_before=tagged(before), rows_after=tagged(after))
     names = after.spark.range(1).select(F.explode(F.lit([each.name for each in tables])).alias("table_name"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import broadcast_if_small, with_route_ends
-from skyledger.operators.routing import Routing
+from skyledger.operators.routing import bound_for, route
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, FLIGHTS_QUARANTINE
 from skyledger.sources.store import Append, Replace, Store
 
@@ -15,9 +15,12 @@ def release_quarantined(store: Store) -> None:
     Both tables change in one commit, so a flight is never in both or in neither. Those that stay keep
     their date and get the reason that holds them now.
     """
-    held = store.read(FLIGHTS_QUARANTINE).drop("reject_reason").withColumnRenamed("rejected_at", "held_since")
-    routing = Routing(held, store.read(AIRPORTS), store.read(AIRLINES), F.col("held_since"))
-    store.commit(Append(FLIGHTS, routing.committed()), Replace(FLIGHTS_QUARANTINE, routing.quarantined()))
+    as_delivered = {"delivered_distance": "distance", "rejected_at": "held_since"}
+    held = store.read(FLIGHTS_QUARANTINE).drop("reject_reason").withColumnsRenamed(as_delivered)
+    routed = route(held, store.read(AIRPORTS), store.read(AIRLINES), F.col("held_since"))
+    store.commit(
+        Append(FLIGHTS, bound_for(FLIGHTS, routed)), Replace(FLIGHTS_QUARANTINE, bound_for(FLIGHTS_QUARANTINE, routed))
+    )
 
 
 def with_release_dates(quarantined: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.dimensions import in_unknown_cities, version_history
 from skyledger.operators.profiling import count_side_by_side
-from skyledger.plans.load.queries import route_delivered
+from skyledger.plans.load.deliveries import delivered_for
 from skyledger.plans.maintenance.cascade import change_codes, delete_codes, delivered_code_changes
 from skyledger.plans.maintenance.layout import monthly_growth, rewrite_by_month
 from skyledger.plans.maintenance.merging import append_unseen, apply_corrections, remove_copies
@@ -17,12 +17,12 @@ from skyledger.sources.dataset import load_date, read_table, working_store
 
 def merge_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append only the delivered flights whose identity isn't stored yet, and return them."""
-    return append_unseen(working_store(spark, data_dir, FLIGHTS), route_delivered(spark, data_dir).committed())
+    return append_unseen(working_store(spark, data_dir, FLIGHTS), delivered_for(spark, data_dir, FLIGHTS))
 
 
 def apply_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights table after the latest delivered version of each flight replaced the earlier ones."""
-    return apply_corrections(working_store(spark, data_dir, FLIGHTS), route_delivered(spark, data_dir).committed())
+    return apply_corrections(working_store(spark, data_dir, FLIGHTS), delivered_for(spark, data_dir, FLIGHTS))
 
 
 def dedupe_stored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def append_to_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFram
     store = working_store(spark, data_dir, FLIGHTS)
     rewrite_by_month(store)
     before = store.read(FLIGHTS)
-    added = store.append(FLIGHTS, route_delivered(spark, data_dir).committed())
+    added = store.append(FLIGHTS, delivered_for(spark, data_dir, FLIGHTS))
     return monthly_growth(before, added, store.read(FLIGHTS))
 
 
@@ -68,7 +68,7 @@ def refresh_airline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per airline: built from the stored flights, then updated from the batch alone."""
     store = working_store(spark, data_dir, FLIGHTS)
     build_totals(store)
-    fold_in(store, route_delivered(spark, data_dir).committed(), batch_id=load_date(spark).isoformat())
+    fold_in(store, delivered_for(spark, data_dir, FLIGHTS), batch_id=load_date(spark).isoformat())
     return read_totals(store)
 
 

@@ -1,43 +1,38 @@
 """How each aircraft, known by its tail number, moves and passes delays on.
 
-A placeholder tail number can hold a large share of all flights, so the sequences here are cut into
-pieces whenever some aircraft turns out to be that large.
+A placeholder tail number can hold a large share of all flights. The sequence of any aircraft with more
+than ``hot_rows`` flights is therefore cut into pieces that are sorted apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.casts import is_true
 from skyledger.functions.measures import is_operated, n_flights, total
 from skyledger.functions.schedule import (
     arrival_clock,
-    clock_date,
     clock_time,
     departure_clock,
     flight_hours,
     flight_month,
     has_valid_hours,
 )
-from skyledger.operators.windows import has_hot_group, look_back
+from skyledger.operators.windows import HOT_GROUP_ROWS, isolate_hot_groups, look_back
 from skyledger.schemas import ROUTE
 
+_AIRCRAFT_DAY = ["tail_number", "flight_date"]
+_ORDER_IN_DAY = ["departure_hour", "flight_number", "origin_airport"]
+_FLIGHT_NUMBERS_PER_PIECE = 256
 
-def turnarounds(flights: DataFrame) -> DataFrame:
+
+def turnarounds(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Each aircraft's distinct legs in order, with the hours on the ground before each.
 
     ``is_break`` marks a leg that starts where the last one didn't end, so a leg is missing.
     """
     timed = flights.where(is_operated() & has_valid_hours())
-    clocks = (departure_clock().alias("departs"), arrival_clock().alias("arrives"))
-    legs = look_back(
-        timed.select("tail_number", *clocks, *ROUTE).distinct(),
-        ["tail_number"],
-        ["departs", "arrives", *ROUTE],
-        sums={"earlier_legs": F.lit(1)},
-        latest={"landed": F.col("arrives"), "landed_at": F.col("destination_airport")},
-        split_by=clock_date(F.col("departs")) if has_hot_group(flights, ["tail_number"]) else None,
-    )
-    return legs.select(
+    legs = timed.select("tail_number", departure_clock().alias("departs"), arrival_clock().alias("arrives"), *ROUTE)
+    return isolate_hot_groups(legs, ["tail_number"], _follow_legs, F.col("departs"), hot_rows).select(
         "tail_number",
         (F.col("earlier_legs") + 1).alias("leg_no"),
         clock_time(F.col("departs")).alias("departs_at"),
@@ -48,6 +43,17 @@ def turnarounds(flights: DataFrame) -> DataFrame:
     )
 
 
+def _follow_legs(legs: DataFrame, split_by: Column | None) -> DataFrame:
+    return look_back(
+        legs.distinct(),
+        ["tail_number"],
+        ["departs", "arrives", *ROUTE],
+        sums={"earlier_legs": F.lit(1)},
+        latest={"landed": F.col("arrives"), "landed_at": F.col("destination_airport")},
+        split_by=split_by,
+    )
+
+
 def utilization(flights: DataFrame) -> DataFrame:
     """Flights, active days, hours and the longest idle stretch of each aircraft in each month.
 
@@ -72,23 +78,29 @@ def utilization(flights: DataFrame) -> DataFrame:
     )
 
 
-def delay_chains(flights: DataFrame) -> DataFrame:
+def delay_chains(flights: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """The legs that started a run of late-aircraft delays, with the legs and minutes that followed.
 
     Within an aircraft's day, a leg inherits delay if it blames a late aircraft and the leg before it
     did arrive late. Every other leg is a possible root.
     """
-    day, order = ["tail_number", "flight_date"], ["departure_hour", "flight_number", "origin_airport"]
-    split_by = F.col("departure_hour") if has_hot_group(flights, day) else None
-    legs = flights.where(is_operated() & F.isnotnull("departure_hour")).groupBy(*day, *order).agg(
+    flown = flights.where(is_operated() & F.isnotnull("departure_hour"))
+    rows = flown.select(*_AIRCRAFT_DAY, *_ORDER_IN_DAY, "arrival_delay", "late_aircraft_delay")
+    piece = F.struct("departure_hour", F.floor(F.col("flight_number") / _FLIGHT_NUMBERS_PER_PIECE))
+    return isolate_hot_groups(rows, _AIRCRAFT_DAY, _trace_chains, piece, hot_rows)
+
+
+def _trace_chains(rows: DataFrame, split_by: Column | None) -> DataFrame:
+    def with_latest(legs: DataFrame, **values: Column) -> DataFrame:
+        return look_back(legs, _AIRCRAFT_DAY, _ORDER_IN_DAY, latest=values, split_by=split_by)
+
+    legs = rows.groupBy(*_AIRCRAFT_DAY, *_ORDER_IN_DAY).agg(
         F.max("arrival_delay").alias("arrival_delay"), F.max("late_aircraft_delay").alias("inherited")
     )
-    legs = look_back(legs, day, order, latest={"delay_before": F.col("arrival_delay")}, split_by=split_by)
-
     inherits = is_true((F.col("inherited") > 0) & (F.col("delay_before") > 0))
-    as_root = F.when(~inherits, F.struct(*order, F.col("arrival_delay").alias("root_delay")))
-    chained = look_back(legs, day, order, latest={"root": as_root}, split_by=split_by).where(inherits)
-    chains = chained.groupBy(*day, "root").agg(
+    as_root = F.when(~inherits, F.struct(*_ORDER_IN_DAY, F.col("arrival_delay").alias("root_delay")))
+    heirs = with_latest(with_latest(legs, delay_before=F.col("arrival_delay")), root=as_root).where(inherits)
+    chains = heirs.groupBy(*_AIRCRAFT_DAY, "root").agg(
         F.count("*").alias("legs_affected"), F.sum("inherited").alias("knock_on_minutes")
     )
-    return chains.select(*day, "root.*", "legs_affected", "knock_on_minutes")
+    return chains.select(*_AIRCRAFT_DAY, "root.*", "legs_affected", "knock_on_minutes")

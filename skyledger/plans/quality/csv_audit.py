@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import totals
@@ -33,30 +33,58 @@ def audit_files(landing: LandingFolder, kind: FileKind, store: Store) -> DataFra
     """Write the malformed lines of all files of a kind to ``bad_records``, and count them per file.
 
     A line is malformed if it has too few or too many fields, or text where a number belongs. Files
-    are read in splits, and only the malformed lines and one row per split are ever shuffled.
+    are read in splits, and only the malformed lines and one row per split are ever shuffled. Both
+    come from a single scan, because another scan need not cut the files in the same places.
     """
-    lines = landing.read_lines(kind)
-    splits = materialize(_describe_splits(lines))
-    located = _malformed(lines, kind).join(broadcast_if_small(splits), _SPLIT)
-    numbered = located.where(~F.col("scan_no").eqNullSafe(F.col("header_scan_no")))
-    bad = store.replace(BAD_RECORDS, numbered.withColumn("line_no", F.col("scan_no") + F.col("line_offset")))
+    lines = _judge(landing.read_lines(kind), kind)
+    digest = materialize(
+        lines.groupBy(*_SPLIT, "suspect").agg(
+            F.count("*").alias("lines"),
+            F.count_if("is_filled").alias("filled"),
+            F.max("scan_no").alias("last_scan_no"),
+            F.min(F.when(F.col("is_filled"), F.col("scan_no"))).alias("first_filled"),
+        )
+    )
+    splits = _describe_splits(digest)
+    suspects = digest.dropna(subset="suspect").select(*_SPLIT, "suspect.*").join(broadcast_if_small(splits), _SPLIT)
+    records = suspects.where(~F.col("scan_no").eqNullSafe(F.col("header_scan_no")))
+    bad = store.replace(BAD_RECORDS, records.withColumn("line_no", F.col("scan_no") + F.col("line_offset")))
 
     faults = bad.selectExpr("file_path", *(f"int(is_{name}) AS {name}_records" for name in _FAULTS), "1 AS malformed")
     counts = splits.select("file_path", "records").unionByName(faults, allowMissingColumns=True)
     return counts.groupBy("file_path").agg(*totals(*counts.columns[1:]))
 
 
-def _is_filled() -> Column:
-    return F.col("line_text").rlike(_NOT_BLANK)
+def _judge(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """Add ``is_filled``, and ``suspect``: the line with its faults if it has any, as a header also may."""
+    text = F.col("line_text")
+    bare = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
+    record = F.struct(
+        text.rlike(_NOT_BLANK).alias("is_filled"),
+        F.from_csv(text, kind.text_schema, CSV_DIALECT).alias("fields"),
+        (F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1).alias("width"),
+    )
+    # Going through a generator keeps Spark from repeating the parse for every field that is tested.
+    parsed = lines.select("*", F.inline(F.array(record)))
+
+    numbers = {name: F.col(f"fields.{name}") for name, sql_type in kind.fields.items() if sql_type != "string"}
+    unreadable = (field.isNotNull() & kind.parse(name, field).isNull() for name, field in numbers.items())
+    faults = {
+        "is_short": F.col("width") < len(kind.fields),
+        "is_long": F.col("width") > len(kind.fields),
+        "is_bad_number": reduce(or_, unreadable, F.lit(False)),
+    }
+    is_suspect = F.col("is_filled") & reduce(or_, map(F.col, faults))
+    suspect = F.when(is_suspect, F.struct("scan_no", "line_text", *faults))
+    return parsed.withColumns(faults).withColumn("suspect", suspect)
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
+def _describe_splits(digest: DataFrame) -> DataFrame:
     """Per split: its records, what turns its ``scan_no`` into a line number, and its header line if any."""
-    splits = lines.withColumn("is_filled", _is_filled()).groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.count_if("is_filled").alias("filled"),
-        F.max("scan_no").alias("last_scan_no"),
-        F.min(F.when(F.col("is_filled"), F.col("scan_no"))).alias("first_filled"),
+    splits = digest.groupBy(*_SPLIT).agg(
+        *totals("lines", "filled"),
+        F.max("last_scan_no").alias("last_scan_no"),
+        F.min("first_filled").alias("first_filled"),
     )
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     header = F.when(F.sum("filled").over(so_far) == F.col("filled"), F.col("first_filled"))
@@ -66,21 +94,3 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         (F.sum("lines").over(so_far) - F.col("last_scan_no")).alias("line_offset"),
         header.alias("header_scan_no"),
     )
-
-
-def _malformed(lines: DataFrame, kind: FileKind) -> DataFrame:
-    text = F.col("line_text")
-    bare = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
-    width = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
-    # Going through a generator keeps Spark from repeating the parse for every field that is tested.
-    record = F.struct(F.from_csv(text, kind.text_schema, CSV_DIALECT).alias("fields"), width.alias("width"))
-    parsed = lines.where(_is_filled()).select("*", F.inline(F.array(record)))
-
-    numbers = {name: F.col(f"fields.{name}") for name, sql_type in kind.fields.items() if sql_type != "string"}
-    unreadable = (field.isNotNull() & kind.parse(name, field).isNull() for name, field in numbers.items())
-    faults = {
-        "is_short": F.col("width") < len(kind.fields),
-        "is_long": F.col("width") > len(kind.fields),
-        "is_bad_number": reduce(or_, unreadable),
-    }
-    return parsed.withColumns(faults).where(reduce(or_, map(F.col, faults)))

@@ -1,7 +1,5 @@
 """Checks on a delivery before it is loaded."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +10,11 @@ from skyledger.operators.cleaning import clean
 from skyledger.operators.constraints import CONSTRAINTS, count_violations
 from skyledger.operators.duplicates import repeated_keys
 from skyledger.operators.joins import broadcast_if_small, with_route_ends
+from skyledger.operators.profiling import union_labelled
 from skyledger.plans.load.staging import Batch
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_IDENTITY, FLIGHTS, FOREIGN_KEYS, ROUTE
 
 
-def _labelled(label: str, results: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in results.items()))
-
-
 def key_violations(batch: Batch) -> DataFrame:
     """The keys that each delivered table holds more than once, taken exactly as delivered."""
     keyed = {
@@ -28,14 +23,14 @@ def key_violations(batch: Batch) -> DataFrame:
         "raw_airlines": (batch.airlines, ["iata"]),
     }
     repeats = {name: repeated_keys(rows.drop("row_no", "drop_date"), key) for name, (rows, key) in keyed.items()}
-    return _labelled("table_name", repeats)
+    return union_labelled("table_name", repeats)
 
 
 def constraint_violations(batch: Batch) -> DataFrame:
     """For every column constraint of the store, how many of the rows to be staged break it."""
     staged = {FLIGHTS: clean(batch.flights), AIRPORTS: batch.airports, AIRLINES: batch.airlines}
     counts = {table.name: count_violations(rows, CONSTRAINTS[table]) for table, rows in staged.items()}
-    return _labelled("table_name", counts)
+    return union_labelled("table_name", counts)
 
 
 def missing_codes(batch: Batch, airports: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -43,7 +38,7 @@ def missing_codes(batch: Batch, airports: DataFrame, airlines: DataFrame) -> Dat
 
     def codes(tables: dict) -> DataFrame:
         by_column = {column: tables[table].selectExpr("iata AS code") for column, table in FOREIGN_KEYS.items()}
-        return broadcast_if_small(_labelled("column_name", by_column))
+        return broadcast_if_small(union_labelled("column_name", by_column))
 
     key = ["column_name", "code"]
     used = clean(batch.flights).unpivot([], list(FOREIGN_KEYS), *key).groupBy(*key).agg(n_flights())

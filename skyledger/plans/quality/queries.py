@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.cleaning import clean, drop_statistics
 from skyledger.operators.constraints import apply_defaults
 from skyledger.operators.profiling import profile_columns
-from skyledger.plans.load.queries import delivered_batch
+from skyledger.plans.load.deliveries import delivered_batch
 from skyledger.plans.quality import deliveries, stored
 from skyledger.plans.quality.csv_audit import audit_files
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_DEFAULTS, FLIGHTS, RAW_FLIGHTS

@@ -120,10 +120,14 @@ TEMP_AIRLINES = Table("temp_airlines", RAW_AIRLINES.columns)
 TEMP_CITIES = Table("temp_cities", {"name": "string"})
 STAGING_TABLES = (TEMP_FLIGHTS, TEMP_AIRPORTS, TEMP_AIRLINES, TEMP_CITIES)
 
-# Flights are set aside whole, so that they can be released later.
 REJECTION = {"reject_reason": "string", "rejected_at": "date"}
-FLIGHTS_REJECTED = Table("flights_rejected", {**TEMP_FLIGHTS.columns, **REJECTION})
-FLIGHTS_QUARANTINE = Table("flights_quarantine", {**TEMP_FLIGHTS.columns, **REJECTION})
+
+# Flights are set aside whole, so that they can be released later.
+_SET_ASIDE = {
+    "delivered_distance" if name == "distance" else name: sql_type for name, sql_type in TEMP_FLIGHTS.columns.items()
+}
+FLIGHTS_REJECTED = Table("flights_rejected", _SET_ASIDE | REJECTION, monthly_by="rejected_at")
+FLIGHTS_QUARANTINE = Table("flights_quarantine", _SET_ASIDE | REJECTION, monthly_by="rejected_at")
 AIRPORTS_QUARANTINE = Table(
     "airports_quarantine", {"iata": "string", "name": "string", "city": "string", **REJECTION}
 )

@@ -3,6 +3,8 @@
 It holds a store as it stood before a load (``flights``, ``airports``, ``airlines``, ``cities``) and
 the deliveries waiting for it (``raw_*`` and ``landing_lines``). Jobs that write are run on a
 working store in the checkpoint folder, so the dataset never changes.
+
+The root of a live ``Store`` serves as a dataset too, so every analysis also runs on what a load wrote.
 """
 
 import datetime
@@ -26,13 +28,14 @@ def load_date(spark: SparkSession) -> datetime.date:
     return datetime.date.fromisoformat(spark.conf.get(LOAD_DATE_SETTING, DEFAULT_LOAD_DATE))
 
 
-def _location(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+def _locations(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    store = Store(spark, str(data_dir))
+    return store.folders(table) if table.name in store.tables else [f"{data_dir}/{table.name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table of a dataset, read with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(escape_glob(_location(data_dir, table)))
+    return spark.read.schema(table.ddl).parquet(*map(escape_glob, _locations(spark, data_dir, table)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = 2**40) -> DataFrame:
@@ -47,7 +50,7 @@ def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store that starts with the given tables of a dataset, attached rather than copied."""
     store = Store(spark, scratch_folder(spark, "store"))
     if tables:
-        store.attach({table: _location(data_dir, table) for table in tables})
+        store.attach({table: _locations(spark, data_dir, table) for table in tables})
     return store
 
 

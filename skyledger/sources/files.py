@@ -32,9 +32,10 @@ class FileSystem:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
-    def count(self, pattern: str) -> int:
-        """How many paths match ``pattern``."""
-        return len(self._system.globStatus(self._path(pattern)) or [])
+    def last_match(self, pattern: str) -> str | None:
+        """The last of the paths that ``glob`` gives, without fetching the others from the JVM."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().toString() if found else None
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""

@@ -4,9 +4,9 @@ Spark's own ``overwrite`` removes a table before it writes the new one, and a re
 doubles rows. Here every write goes to a folder of its own, and a small JSON manifest, published
 last, lists the folders that make up each table::
 
-    airports/write=<id>/part-*.parquet
-    flights/month=2024-09-01/write=<id>/part-*.parquet
-    _manifests/00000007.json
+    table=airports/write=<id>/part-*.parquet
+    table=flights/month=2024-09-01/write=<id>/part-*.parquet
+    _manifests/0000000007.json
 
 The manifest also holds *marks*: notes of progress that become visible together with the rows they
 describe, which is what lets a restarted job write each batch exactly once. Nothing is ever deleted;
@@ -17,12 +17,12 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Table
@@ -32,6 +32,8 @@ from skyledger.sources.files import FileSystem, escape_glob
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 Months = Collection[str] | None
+Marks = Mapping[str, str | int | None]
+Folders = dict[Table, list[str]]
 
 
 @dataclass(frozen=True)
@@ -51,22 +53,24 @@ class Replace:
     months: Months = None
 
 
-Change = Append | Replace
+@dataclass(frozen=True)
+class Distribute:
+    """Add each row to the one of several monthly ``tables`` that its ``table`` column names.
 
+    This takes one pass over the rows, where an ``Append`` per table would take one each. ``rows`` has
+    the columns of all the tables. Rows that name another table are left out.
+    """
 
-def truncate(table: Table) -> Replace:
-    """Empty a table and keep its schema."""
-    return Replace(table, None)
+    tables: Sequence[Table]
+    rows: DataFrame
 
 
-def _month_of(folder: str) -> str | None:
-    """The month of a folder that the store wrote, or None if it may hold rows of any month."""
-    match = re.fullmatch(r"\w+/month=([^/]+)/write=\w+", folder)
-    return match[1] if match else None
+Change = Append | Replace | Distribute
 
 
-def _may_hold(folder: str, months: Months) -> bool:
-    return months is None or _month_of(folder) in (None, *months)
+def truncate(table: Table) -> Replace:
+    """Empty a table and keep its schema."""
+    return Replace(table, None)
 
 
 class Store:
@@ -77,14 +81,19 @@ class Store:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
         self._lock = threading.Lock()
-        self.version = self._files.count(f"{escape_glob(self.root)}/_manifests/*.json")
-        self._manifest = {"schemas": {}, "folders": {}, "marks": {}}
-        if self.version:
-            self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+        self._manifest = {"version": 0, "schemas": {}, "folders": {}, "marks": {}}
+        if newest := self._files.last_match(f"{escape_glob(self.root)}/_manifests/*.json"):
+            self._manifest = json.loads(self._files.read_text(newest))
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
 
-    def table(self, name: str) -> Table:
-        """The definition under which a table was last written, for readers that only know its name."""
-        return Table(name, **self._manifest["schemas"][name])
+    @property
+    def tables(self) -> dict[str, Table]:
+        """Every table that was ever written or attached, by name."""
+        return {name: Table(name, **schema) for name, schema in self._manifest["schemas"].items()}
 
     def mark(self, name: str) -> str | int | None:
         """The value last committed for a mark, if any."""
@@ -109,87 +118,96 @@ class Store:
         """
         if not any(map(_month_of, self._listed(table))):
             return None
-        months = rows.select(F.trunc(table.monthly_by, "month").alias("month")).distinct()
-        return {month or _NO_MONTH for (month,) in months.selectExpr("string(month)").collect()}
-
-    def attach(self, sources: dict[Table, str]) -> None:
-        """Add existing Parquet data to tables without copying it. It is only ever read."""
-        folders = {
-            table: [*self._listed(table), FileSystem(self.spark, path).qualified(path)]
-            for table, path in sources.items()
-        }
+        months = rows.select(_month(table).alias("month")).distinct().selectExpr("string(month)")
+        return {month or _NO_MONTH for (month,) in months.collect()}
+
+    def retired_folders(self) -> list[str]:
+        """Folders that no table uses: replaced contents, and writes that failed or are still running."""
+        live = {folder for table in self.tables.values() for folder in self.folders(table)}
+        written = self._files.glob(f"{escape_glob(self.root)}/table=*/{{write=*,month=*/write=*}}")
+        return [folder for folder in written if folder not in live]
+
+    def attach(self, sources: Mapping[Table, Sequence[str]]) -> None:
+        """Add existing Parquet files or folders to tables without copying them. They are only ever read."""
         with self._lock:
+            folders = {}
+            for table, paths in sources.items():
+                added = [FileSystem(self.spark, path).qualified(path) for path in paths]
+                folders[table] = list(dict.fromkeys(self._listed(table) + added))
             self._publish(folders, {})
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit one append and return just the added rows, as written."""
-        before = set(self.folders(table))
-        self.commit(Append(table, rows))
-        return self._scan(table, [folder for folder in self.folders(table) if folder not in before])
+        return self._scan(table, self.commit(Append(table, rows))[table])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit new contents for one table and return them, as written."""
         self.commit(Replace(table, rows))
         return self.read(table)
 
-    def commit(self, *changes: Change, marks: dict[str, str | int | None] | None = None) -> None:
-        """Write the changes side by side, then make them and the marks visible in one step."""
-        if len({change.table.name for change in changes}) < len(changes):
-            raise ValueError("A commit may change each table only once.")
+    def commit(self, *changes: Change, marks: Marks | None = None) -> Folders:
+        """Write the changes side by side, then make them and the marks visible in one step.
+
+        Returns the folders that were written for each table.
+        """
+        names = [table.name for change in changes for table in _tables_of(change)]
+        if len(set(names)) < len(names) or sum(isinstance(change, Distribute) for change in changes) > 1:
+            raise ValueError("A commit may change each table only once, and distribute only once.")
         with ThreadPoolExecutor() as pool:
             in_same_job_group = inheritable_thread_target(self.spark)
             writes = [pool.submit(in_same_job_group(self._write), change) for change in changes]
-            written = [write.result() for write in writes]
+            written = {table: folders for write in writes for table, folders in write.result().items()}
         with self._lock:
-            folders = {change.table: self._kept(change) + new for change, new in zip(changes, written)}
-            self._publish(folders, marks or {})
-
-    def retired_folders(self) -> list[str]:
-        """Folders that no table uses: replaced contents, and writes that failed or are still running."""
-        live = {self._absolute(folder) for listed in self._manifest["folders"].values() for folder in listed}
-        written = self._files.glob(f"{escape_glob(self.root)}/*/{{write=*,month=*/write=*}}")
-        return [folder for folder in written if folder not in live]
-
-    def _write(self, change: Change) -> list[str]:
+            kept = {table: self._listed(table) for table in written}
+            for change in changes:
+                if isinstance(change, Replace):
+                    kept[change.table] = [each for each in kept[change.table] if not _may_hold(each, change.months)]
+            self._publish({table: kept[table] + written[table] for table in written}, marks or {})
+        return {table: list(map(self._absolute, folders)) for table, folders in written.items()}
+
+    def _write(self, change: Change) -> Folders:
+        tables, write_id = _tables_of(change), uuid.uuid4().hex
         if change.rows is None:
-            return []
-        table, write_id = change.table, uuid.uuid4().hex
-        rows = change.rows.selectExpr(*table.columns)
-        if dict(rows.dtypes) != table.columns:
-            raise TypeError(f"Rows for {table.name} must be ({table.ddl}), not {rows.dtypes}.")
-        if table.monthly_by is None:
-            folder = f"{table.name}/write={write_id}"
-            rows.write.parquet(self._absolute(folder))
-            return [folder]
-        home = self._absolute(table.name)
-        placed = rows.withColumns({"month": F.trunc(table.monthly_by, "month"), "write": F.lit(write_id)})
-        placed.write.partitionBy("month", "write").mode("append").parquet(home)
-        written = self._files.glob(f"{escape_glob(home)}/month=*/write={write_id}")
-        return [folder.removeprefix(f"{self.root}/") for folder in written]
-
-    def _publish(self, folders: dict[Table, list[str]], marks: dict) -> None:
+            return {change.table: []}
+        columns = _checked_columns(change.rows, tables)
+        if isinstance(change, Distribute):
+            name = F.col("table")
+            rows = change.rows.where(name.isin([table.name for table in tables]))
+            month = F.coalesce(*(F.when(name == table.name, _month(table)) for table in tables))
+            home, levels = self.root, {"table": name, "month": month}
+        elif change.table.monthly_by:
+            rows, home, levels = change.rows, f"{self.root}/table={change.table.name}", {"month": _month(change.table)}
+        else:
+            folder = f"table={change.table.name}/write={write_id}"
+            change.rows.selectExpr(*columns).write.parquet(self._absolute(folder))
+            return {change.table: [folder]}
+        levels["write"] = F.lit(write_id)
+        rows.withColumns(levels).selectExpr(*columns, *levels).write.parquet(home, "append", list(levels))
+        return {table: self._monthly_folders(table, write_id) for table in tables}
+
+    def _monthly_folders(self, table: Table, write_id: str) -> list[str]:
+        found = self._files.glob(f"{escape_glob(self.root)}/table={table.name}/month=*/write={write_id}")
+        return [folder.removeprefix(f"{self.root}/") for folder in found]
+
+    def _publish(self, folders: Folders, marks: Marks) -> None:
         schemas = {table.name: {"columns": table.columns, "monthly_by": table.monthly_by} for table in folders}
         manifest = {
+            "version": self.version + 1,
             "schemas": self._manifest["schemas"] | schemas,
             "folders": self._manifest["folders"] | {table.name: new for table, new in folders.items()},
-            "marks": self._manifest["marks"] | marks,
+            "marks": {**self._manifest["marks"], **marks},
         }
         draft = f"{self.root}/_manifests/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(manifest, indent=1))
         try:
-            self._files.rename(draft, self._manifest_path(self.version + 1))
+            self._files.rename(draft, f"{self.root}/_manifests/{manifest['version']:010d}.json")
         except FileExistsError as error:
             raise RuntimeError(f"Another job changed {self.root}; nothing was committed.") from error
-        self._manifest, self.version = manifest, self.version + 1
+        self._manifest = manifest
 
     def _listed(self, table: Table) -> list[str]:
         return self._manifest["folders"].get(table.name, [])
 
-    def _kept(self, change: Change) -> list[str]:
-        if isinstance(change, Append):
-            return self._listed(change.table)
-        return [folder for folder in self._listed(change.table) if not _may_hold(folder, change.months)]
-
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(*map(escape_glob, folders))
         # Once the optimizer knows that a table is empty, it removes the joins and unions with it.
@@ -198,5 +216,30 @@ class Store:
     def _absolute(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:08d}.json"
+
+def _tables_of(change: Change) -> Sequence[Table]:
+    return change.tables if isinstance(change, Distribute) else [change.table]
+
+
+def _checked_columns(rows: DataFrame, tables: Sequence[Table]) -> list[str]:
+    """The columns that the tables declare, once ``rows`` is known to have each in its declared type."""
+    found = dict(rows.dtypes)
+    for table in tables:
+        for name, sql_type in table.columns.items():
+            if found.get(name) != sql_type:
+                raise TypeError(f"{table.name}.{name} must be {sql_type}, but is {found.get(name, 'missing')}.")
+    return list(dict.fromkeys(name for table in tables for name in table.columns))
+
+
+def _month(table: Table) -> Column:
+    return F.trunc(table.monthly_by, "month")
+
+
+def _month_of(folder: str) -> str | None:
+    """The month of a folder that the store wrote, or None if it may hold rows of any month."""
+    match = re.fullmatch(r"table=\w+/month=([^/]+)/write=\w+", folder)
+    return match[1] if match else None
+
+
+def _may_hold(folder: str, months: Months) -> bool:
+    return months is None or _month_of(folder) in (None, *months)

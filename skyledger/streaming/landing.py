@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.cleaning import clean
-from skyledger.operators.routing import OUTCOMES, Routing
-from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, FLIGHTS_QUARANTINE, FLIGHTS_REJECTED, Table
+from skyledger.operators.routing import FLIGHT_TABLES, OUTCOMES, count_outcomes, route
+from skyledger.schemas import AIRLINES, AIRPORTS, Table
 from skyledger.sources.landing import FLIGHT_FILES, LandingFolder
-from skyledger.sources.store import Append, Change, Store
+from skyledger.sources.store import Append, Change, Distribute, Store
 from skyledger.streaming.sinks import into_store
 
 FILE_LOG = Table("file_log", {"file_path": "string", **dict.fromkeys(("records", "dropped", *OUTCOMES), "bigint")})
@@ -27,12 +27,8 @@ def load_as_they_land(
 
     def load(records: DataFrame) -> list[Change]:
         flights = clean(records, keep=["file_path"])
-        routing = Routing(flights, store.read(AIRPORTS), store.read(AIRLINES), F.lit(today()))
-        return [
-            Append(FLIGHTS, routing.committed()),
-            Append(FLIGHTS_REJECTED, routing.rejected()),
-            Append(FLIGHTS_QUARANTINE, routing.quarantined()),
-            Append(FILE_LOG, routing.account(records, "file_path").withColumnRenamed("delivered", "records")),
-        ]
+        routed = route(flights, store.read(AIRPORTS), store.read(AIRLINES), F.lit(today()))
+        log = count_outcomes(records, routed, "file_path").withColumnRenamed("delivered", "records")
+        return [Distribute(FLIGHT_TABLES, routed), Append(FILE_LOG, log)]
 
     return into_store(landing.stream(FLIGHT_FILES), store, "landing", load, cache=True)
