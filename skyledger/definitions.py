@@ -4,15 +4,22 @@ Each lies in a ``.sql`` file beside the code it describes. Leading lines ``-- us
 other statements that it reads as tables; ``a as t`` makes ``a`` stand in for the table ``t``.
 """
 
+from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
 
 
+@cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_sql_definition(name: str) -> bool:
+    """Whether a query has such a statement. Estimates, models and iterative results have none."""
+    return name in _files()
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over the dataset's tables that gives the result ``name``."""
     files = _files()

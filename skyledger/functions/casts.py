@@ -7,6 +7,8 @@ delivery may hold: ``2024-8-1`` as a date, or ``12d`` as a double.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.conditions import is_true
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
@@ -19,9 +21,9 @@ def within_int_range(number: Column) -> Column:
     return F.when(number.between(INT_MIN, INT_MAX), number)
 
 
-def truncate_to_int(number: Column) -> Column:
-    """A double cut toward zero; null if it is NaN or out of range."""
-    return within_int_range(number).cast("int")
+def truncate_to_int(number: Column, default: int | None = None) -> Column:
+    """A double cut toward zero; ``default`` if it is null, NaN or out of range."""
+    return F.when(number.between(INT_MIN, INT_MAX), number.cast("int")).otherwise(default)
 
 
 def parse_int(text: Column) -> Column:
@@ -39,11 +41,6 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def is_true(condition: Column) -> Column:
-    """The condition with null read as false."""
-    return condition.eqNullSafe(True)
-
-
 def to_flag(number: Column) -> Column:
     """Whether a number is present and not zero."""
     return is_true(number != 0)

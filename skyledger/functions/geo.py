@@ -3,6 +3,8 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.conditions import first_that_holds
+
 EARTH_RADIUS_KM = 6371
 LONG_HAUL_DISTANCE = 1000
 UNITS_PER_KM = {"km": 1.0, "miles": 0.621371}
@@ -10,7 +12,7 @@ UNITS_PER_KM = {"km": 1.0, "miles": 0.621371}
 Point = tuple[str, str]
 
 
-def _great_circle_sql(start: Point, end: Point, unit: str = "km") -> str:
+def _arc_length_sql(start: Point, end: Point, unit: str = "km") -> str:
     start_lat, start_lon, end_lat, end_lon = (f"double({name})" for name in (*start, *end))
 
     def haversine(first: str, second: str) -> str:
@@ -20,15 +22,20 @@ def _great_circle_sql(start: Point, end: Point, unit: str = "km") -> str:
     share = f"{haversine(start_lat, end_lat)} + {narrowing} * {haversine(start_lon, end_lon)}"
     # Floating-point error can push the share just outside 0..1, where sqrt or asin is NaN.
     half_angle = f"nanvl(asin(sqrt(abs({share}))), pi() / 2)"
-    return f"CAST({2 * EARTH_RADIUS_KM * UNITS_PER_KM[unit]}D * {half_angle} AS DECIMAL(8,3))"
+    return f"{2 * EARTH_RADIUS_KM * UNITS_PER_KM[unit]}D * {half_angle}"
 
 
-def great_circle(start: Point, end: Point, unit: str = "km") -> Column:
-    """Distance over the sphere, rounded half up to three decimals; null if a coordinate is null.
+def arc_length(start: Point, end: Point, unit: str = "km") -> Column:
+    """Distance over the sphere as a double; null if a coordinate is null.
 
     Each point names its latitude and longitude columns, in degrees. ``unit`` is km or miles.
     """
-    return F.expr(_great_circle_sql(start, end, unit))
+    return F.expr(_arc_length_sql(start, end, unit))
+
+
+def great_circle(start: Point, end: Point, unit: str = "km") -> Column:
+    """The ``arc_length`` as it is stored and reported: rounded half up to three decimals."""
+    return arc_length(start, end, unit).cast("decimal(8,3)")
 
 
 def is_long_haul(distance: Column, threshold: int = LONG_HAUL_DISTANCE) -> Column:
@@ -36,6 +43,12 @@ def is_long_haul(distance: Column, threshold: int = LONG_HAUL_DISTANCE) -> Colum
     return distance > threshold
 
 
+def unit_of(ratio: Column, tolerance: float = 0.05) -> Column:
+    """``km``, ``miles`` or ``unknown``, from the ratio of a reported distance to the true one in km."""
+    fits = {unit: F.abs(ratio - size) <= tolerance * size for unit, size in UNITS_PER_KM.items()}
+    return first_that_holds(fits).otherwise("unknown")
+
+
 def register_sql_functions(spark: SparkSession) -> None:
     """Define ``great_circle_km(lat_a, lon_a, lat_b, lon_b)`` and ``is_long_haul(distance)``.
 
@@ -44,7 +57,7 @@ def register_sql_functions(spark: SparkSession) -> None:
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION "
         "great_circle_km(lat_a DOUBLE, lon_a DOUBLE, lat_b DOUBLE, lon_b DOUBLE) RETURNS DECIMAL(8,3) "
-        f"RETURN {_great_circle_sql(('lat_a', 'lon_a'), ('lat_b', 'lon_b'))}"
+        f"RETURN CAST({_arc_length_sql(('lat_a', 'lon_a'), ('lat_b', 'lon_b'))} AS DECIMAL(8,3))"
     )
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION is_long_haul(distance DOUBLE) RETURNS BOOLEAN "

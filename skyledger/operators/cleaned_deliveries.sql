@@ -30,7 +30,7 @@ SELECT CASE WHEN regexp_full_match(flight_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AN
        CASE WHEN departure_hour < 6 OR departure_hour >= 24 THEN 'Night' WHEN departure_hour < 12 THEN 'Morning'
             WHEN departure_hour < 18 THEN 'Afternoon' ELSE 'Evening' END AS day_part,
        coalesce(distance > 1000, false) AS is_long_haul,
-       drop_date
+       COLUMNS('^(drop_date|file_path)$')
 FROM readable
 WHERE readable.flight_date IS NOT NULL AND readable.day_of_week IS NOT NULL
   AND readable.flight_number IS NOT NULL AND tail_number IS NOT NULL

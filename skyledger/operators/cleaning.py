@@ -1,13 +1,13 @@
 """Turn delivered flight records into typed rows."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
-from operator import and_
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.casts import is_true, parse_date, parse_int, to_flag, truncate_to_int, within_int_range
+from skyledger.functions.casts import parse_date, parse_int, to_flag, truncate_to_int, within_int_range
+from skyledger.functions.conditions import all_of, first_that_holds, is_true
 from skyledger.functions.geo import is_long_haul
 from skyledger.functions.schedule import HOURS_PER_DAY, day_part, weekday_code
 from skyledger.schemas import (
@@ -31,7 +31,7 @@ def _keep_rules() -> dict[str, Column]:
     """
     hour = F.col("departure_hour")
     return {
-        "missing_required": reduce(and_, (F.isnotnull(name) for name in REQUIRED_COLUMNS)),
+        "missing_required": all_of(map(F.isnotnull, REQUIRED_COLUMNS)),
         "bad_hour": (hour > -1) & (hour < HOURS_PER_DAY + 1),
         "bad_origin": F.length("origin_airport") == AIRPORT_CODE_LENGTH,
         "bad_destination": F.length("destination_airport") == AIRPORT_CODE_LENGTH,
@@ -49,7 +49,7 @@ def _cleaned_columns() -> list[Column]:
         "distance": within_int_range,
         **dict.fromkeys(FLAG_COLUMNS, to_flag),
         **dict.fromkeys(HOUR_COLUMNS, truncate_to_int),
-        **dict.fromkeys(DELAY_COLUMNS, lambda minutes: F.zeroifnull(truncate_to_int(minutes))),
+        **dict.fromkeys(DELAY_COLUMNS, partial(truncate_to_int, default=0)),
     }
     columns = {name: F.col(name) for name in FLIGHT_FIELDS}
     columns |= {name: convert(columns[name]) for name, convert in conversions.items()}
@@ -65,7 +65,7 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     batch reports still count it, and the commit sets it aside. Text is never trimmed. ``keep`` names
     further columns to carry along. Works on batches and streams, without a shuffle.
     """
-    return raw.where(reduce(and_, _keep_rules().values())).select(*_cleaned_columns(), *keep)
+    return raw.where(all_of(_keep_rules().values())).select(*_cleaned_columns(), *keep)
 
 
 def drop_statistics(raw: DataFrame, by: str = "drop_date") -> DataFrame:
@@ -74,6 +74,6 @@ def drop_statistics(raw: DataFrame, by: str = "drop_date") -> DataFrame:
     A record counts under the first rule it fails, so the counts add up.
     """
     rules = _keep_rules()
-    verdict = F.coalesce(*(F.when(~is_true(rule), fault) for fault, rule in rules.items()), F.lit("kept"))
+    verdict = first_that_holds({fault: ~is_true(rule) for fault, rule in rules.items()}).otherwise("kept")
     counts = (F.count_if(F.col("verdict") == name).alias(name) for name in (*rules, "kept"))
     return raw.select(by, verdict.alias("verdict")).groupBy(by).agg(F.count("*").alias("delivered"), *counts)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.casts import is_missing
+from skyledger.functions.conditions import first_that_holds
 from skyledger.schemas import AIRLINE_CODE_LENGTH, AIRLINES, AIRPORT_CODE_LENGTH, AIRPORTS, FLIGHTS
 
 
@@ -67,7 +68,7 @@ CONSTRAINTS = {
 @cache
 def first_violation(constraints: tuple[Constraint, ...]) -> Column:
     """The first constraint that a row breaks, in words, or null if it breaks none."""
-    return F.coalesce(*(F.when(each.is_broken(), f"{each.column} {each.complaint}") for each in constraints))
+    return first_that_holds({f"{each.column} {each.complaint}": each.is_broken() for each in constraints})
 
 
 def count_violations(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:

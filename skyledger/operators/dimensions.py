@@ -104,10 +104,17 @@ def airports_to_quarantine(delivered: DataFrame, cities: DataFrame, load_date: d
 
 
 def new_cities(airports: DataFrame, cities: DataFrame) -> DataFrame:
-    """The cities of the airports that the lookup lacks, with ids above all existing ones.
+    """The cities of the airports that the lookup lacks, with ids that carry on from the existing ones.
 
     The ids may have gaps, which lets every task number its own rows.
     """
-    highest = cities.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     names = city_names(in_unknown_cities(airports, cities)).sortWithinPartitions("name")
-    return names.select((highest + 1 + F.monotonically_increasing_id()).alias("id"), "name")
+    return names.select((_first_free_id(cities) + F.monotonically_increasing_id()).alias("id"), "name")
+
+
+def _first_free_id(cities: DataFrame) -> Column:
+    """The start of a run of 2**48 unused ids. That is the highest id plus one, unless some lie far out."""
+    used = cities.groupBy(F.shiftright("id", 48).alias("block")).agg(F.max("id").alias("last"))
+    has_next = F.col("block") < 2**15 - 1
+    before_a_gap = used.where(has_next).join(used.selectExpr("block - 1 AS block"), "block", "left_anti")
+    return before_a_gap.agg(F.zeroifnull(F.min("last")) + 1).scalar()

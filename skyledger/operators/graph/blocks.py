@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import broadcast_if_small
 
+# Large blocks save passes on route graphs, which stay small however many flights there are.
 EDGES_PER_BLOCK = 500_000
+# Graphs that grow with the flights shrink fast from pass to pass, so they gain more from many tasks.
+GROWING_EDGES_PER_BLOCK = 50_000
 
 
 def count_blocks(rows: DataFrame, rows_per_block: int) -> int:

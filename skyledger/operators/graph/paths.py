@@ -31,25 +31,25 @@ def lowest_costs(
     ``still_useful(edges, costs)`` may leave out edges that can't beat the costs found so far. Both
     inputs are read several times, so pass them materialized.
     """
-    costs = starts
+    costs = frontier = starts
     teams = count_blocks(starts, SEARCHES_PER_TASK)
     blocks = count_blocks(edges, edges_per_block)
-    while True:
-        lowered = _search_blocks(edges, costs, blocks, teams)
-        if blocks == 1:
-            return _cheapest(costs, lowered)
-        lowered = materialize(_cheapest(lowered))
-        if lowered.isEmpty():
+    while blocks > 1:
+        merged = materialize(_cheapest(costs, _search_blocks(edges, frontier, blocks, teams)))
+        costs, frontier = merged.drop("has_fallen"), merged.where("has_fallen").drop("has_fallen")
+        if frontier.isEmpty():
             return costs
-        costs = materialize(_cheapest(costs, lowered))
         if still_useful is not None:
             edges = materialize(still_useful(edges, costs))
             blocks = count_blocks(edges, edges_per_block)
+    return _cheapest(costs, _search_blocks(edges, frontier, blocks, teams)).drop("has_fallen")
 
 
-def _cheapest(costs: DataFrame, more: DataFrame | None = None) -> DataFrame:
-    offers = costs if more is None else costs.unionByName(more)
-    return offers.groupBy(*_LABEL).agg(F.min("cost").alias("cost"))
+def _cheapest(costs: DataFrame, offers: DataFrame) -> DataFrame:
+    """The lower of the known and the offered costs, and whether that one ``has_fallen``."""
+    both = costs.withColumn("known", F.col("cost")).unionByName(offers, allowMissingColumns=True)
+    lowest = F.min("cost")
+    return both.groupBy(*_LABEL).agg(lowest.alias("cost"), (~lowest.eqNullSafe(F.min("known"))).alias("has_fallen"))
 
 
 def _search_blocks(edges: DataFrame, costs: DataFrame, blocks: int, teams: int) -> DataFrame:
@@ -60,7 +60,8 @@ def _search_blocks(edges: DataFrame, costs: DataFrame, blocks: int, teams: int)
     else:
         costs = costs.join(edges.selectExpr("graph", "src AS node", "block").distinct(), ["graph", "node"])
     costs = costs.withColumn("team", block_of(teams, "search"))
-    edges = edges.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1).cast("bigint"))))
+    # Naming the columns afresh tells them apart from those that the costs took from the same edges.
+    edges = edges.toDF(*edges.columns).withColumn("team", F.explode(F.expr(f"sequence(0L, {teams - 1}L)")))
 
     # The work per byte is high, so the task count is fixed rather than left to adaptive coalescing.
     task = ("graph", "block", "team")

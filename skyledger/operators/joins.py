@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import Point
 
-BROADCAST_LIMIT_BYTES = 16 * 2**20
+BROADCAST_LIMIT_BYTES = 10 * 2**20
 
 ORIGIN: Point = ("origin_latitude", "origin_longitude")
 DESTINATION: Point = ("destination_latitude", "destination_longitude")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import great_circle, is_long_haul
+from skyledger.functions.conditions import first_that_holds
+from skyledger.functions.geo import arc_length, is_long_haul
 from skyledger.operators.constraints import CONSTRAINTS, first_violation
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.schemas import (
@@ -40,23 +41,19 @@ def route(flights: DataFrame, airports: DataFrame, airlines: DataFrame, load_dat
     unknown to flights whose ``load_date`` is earlier.
     """
     matched, unknown_code = _match_codes(flights, airports, airlines, load_date)
-    violation = first_violation(CONSTRAINTS[FLIGHTS])
-    table = (
-        F.when(violation.isNotNull(), FLIGHTS_REJECTED.name)
-        .when(unknown_code.isNotNull(), FLIGHTS_QUARANTINE.name)
-        .otherwise(FLIGHTS.name)
-    )
-    fits, distance = F.col("table") == FLIGHTS.name, F.col("distance")
+    judged = matched.withColumns({"violation": first_violation(CONSTRAINTS[FLIGHTS]), "unknown_code": unknown_code})
+    faults = {FLIGHTS_REJECTED.name: F.isnotnull("violation"), FLIGHTS_QUARANTINE.name: F.isnotnull("unknown_code")}
+    fits, distance = F.isnull("violation") & F.isnull("unknown_code"), F.col("distance")
     ends = [(f"{end}_latitude", f"{end}_longitude") for end in ROUTE]
     filled = {
-        "distance": F.when(fits, F.coalesce(distance.try_cast(FLIGHTS.columns["distance"]), great_circle(*ends))),
+        "table": first_that_holds(faults).otherwise(FLIGHTS.name),
+        "distance": F.when(fits, F.coalesce(distance, arc_length(*ends)).try_cast(FLIGHTS.columns["distance"])),
         "delivered_distance": F.when(~fits, distance),
-        "reject_reason": F.when(~fits, F.coalesce(violation, unknown_code)),
+        "reject_reason": F.coalesce("violation", "unknown_code"),
         "rejected_at": F.when(~fits, load_date),
     }
     return (
-        matched.withColumn("table", table)
-        .withColumns(filled)
+        judged.withColumns(filled)
         .withColumn("is_long_haul", F.coalesce(is_long_haul(distance), "is_long_haul"))
         .selectExpr(*flights.columns, "delivered_distance", *REJECTION, "table")
     )
@@ -67,16 +64,15 @@ def _match_codes(
 ) -> tuple[DataFrame, Column]:
     """The flights beside the rows that their three codes name, and the reason to quarantine each, if any."""
     lookups = {AIRPORTS: broadcast_if_small(airports), AIRLINES: broadcast_if_small(airlines)}
-    reasons = []
+    reasons = {}
     for column, reason in UNKNOWN_CODE_REASONS.items():
         lookup = lookups[FOREIGN_KEYS[column]]
         prefixed = lookup.toDF(*(f"{column}_{name}" for name in lookup.columns))
         flights = flights.join(prefixed, F.expr(f"{column} = {column}_iata"), "left")
-        is_unknown = F.isnull(f"{column}_iata")
+        reasons[reason] = F.isnull(f"{column}_iata")
         if "known_from" in lookup.columns:
-            is_unknown |= F.col(f"{column}_known_from") > load_date
-        reasons.append(F.when(is_unknown, reason))
-    return flights, F.coalesce(*reasons)
+            reasons[reason] |= F.col(f"{column}_known_from") > load_date
+    return flights, first_that_holds(reasons)
 
 
 def bound_for(table: Table, routed: DataFrame) -> DataFrame:

@@ -101,3 +101,18 @@ def top_per_group(
     """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= limit)
+
+
+def fill_calendar(daily: DataFrame, key: str, date: str, counts: Sequence[str]) -> DataFrame:
+    """Add the days that are missing between each key's first and last, with 0 for the ``counts``.
+
+    ``daily`` has one row per key and date. Each row also yields the quiet days that follow it, which
+    takes no join and leaves the rows divided by key.
+    """
+    quiet_days = F.zeroifnull(F.datediff(F.lead(date).over(Window.partitionBy(key).orderBy(date)), date) - 1)
+    steps = daily.withColumn("quiet_days", quiet_days).withColumn("step", F.explode(F.sequence(F.lit(0), "quiet_days")))
+    return steps.select(
+        key,
+        F.date_add(date, "step").alias(date),
+        *(F.when(F.col("step") == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
+    )

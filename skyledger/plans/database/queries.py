@@ -32,7 +32,7 @@ def database_flight_time_report(spark: SparkSession, data_dir: str) -> DataFrame
     flights = read_table(spark, data_dir, FLIGHTS).select("airline", *HOUR_COLUMNS)
     with embedded_database(spark) as database:
         database.replace_rows(FLIGHTS.name, _upper_case(flights), column_types="AIRLINE VARCHAR(2000)")
-        database.replace_rows(AIRLINES.name, _upper_case(read_table(spark, data_dir, AIRLINES)), writers=1)
+        database.replace_rows(AIRLINES.name, _upper_case(read_table(spark, data_dir, AIRLINES)))
         return materialize(hours_by_airline(database))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.dimensions import absent_rows, airports_to_quarantine, conflict_statistics
 from skyledger.operators.routing import bound_for, route
-from skyledger.plans.load.staging import PROGRESS, STAGED, TEMP_FILES
+from skyledger.plans.load.staging import PROGRESS, STAGED
 from skyledger.schemas import (
     AIRLINES,
     AIRPORTS,
@@ -16,15 +16,16 @@ from skyledger.schemas import (
     FLIGHTS,
     FLIGHTS_QUARANTINE,
     FLIGHTS_REJECTED,
+    HANDLED_FILES,
     STAGING_TABLES,
     TEMP_AIRLINES,
     TEMP_AIRPORTS,
+    TEMP_FILES,
     TEMP_FLIGHTS,
     Table,
 )
 from skyledger.sources.store import Append, Change, Distribute, Store, truncate
 
-HANDLED_FILES = Table("handled_files", {**TEMP_FILES.columns, "loaded_on": "date"})
 CONFLICT_STATS = Table(
     "conflict_stats",
     {

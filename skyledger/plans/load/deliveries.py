@@ -18,12 +18,15 @@ def delivered_batch(spark: SparkSession, data_dir: str) -> Batch:
     return Batch(*(read_table(spark, data_dir, table) for table in (RAW_FLIGHTS, RAW_AIRPORTS, RAW_AIRLINES)))
 
 
+def with_delivered_codes(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The airports or airlines as a load of the whole batch leaves them."""
+    stored = read_table(spark, data_dir, table)
+    added = absent_rows(read_table(spark, data_dir, DELIVERED_AS[table]), stored, table)
+    return stored.union(added.select(*table.columns))
+
+
 def delivered_for(spark: SparkSession, data_dir: str, destination: Table) -> DataFrame:
     """The delivered flights, with ``drop_date``, that a load of the whole batch puts into ``destination``."""
-    dimensions = []
-    for table, raw in DELIVERED_AS.items():
-        stored = read_table(spark, data_dir, table)
-        added = absent_rows(read_table(spark, data_dir, raw), stored, table)
-        dimensions.append(stored.union(added.select(*table.columns)))
     flights = clean(read_table(spark, data_dir, RAW_FLIGHTS), keep=["drop_date"])
+    dimensions = (with_delivered_codes(spark, data_dir, table) for table in DELIVERED_AS)
     return bound_for(destination, route(flights, *dimensions, load_date=F.lit(load_date(spark))))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.load.commit import HANDLED_FILES, commit_batch
-from skyledger.plans.load.staging import PROGRESS, STAGED, Batch, stage_batch, write_batch_reports
-from skyledger.plans.reports.flight_time import write_flight_time_chart
-from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, LandingFolder, new_files
+from skyledger.plans.load.commit import commit_batch
+from skyledger.plans.load.staging import PROGRESS, REPORTS_DUE, Batch, stage_batch, write_batch_reports
+from skyledger.plans.reports.flight_time import CHART_DUE, write_flight_time_chart
+from skyledger.schemas import FILE_LOG, HANDLED_FILES
+from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, LandingFolder, new_files, new_paths
 from skyledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -32,21 +33,26 @@ def load_new_files(spark: SparkSession, landing_root: str, store_root: str, load
     Landed files are never moved or removed: the store remembers their names.
     """
     store, landing = Store(spark, store_root), LandingFolder(spark, landing_root)
-    resumed = _finish_staged_batch(store, load_date)
+    _finish_staged_batch(store, load_date)
 
-    files = new_files(landing.discover(handled=store.read(HANDLED_FILES)))
-    paths = [path for (path,) in files.select("file_path").collect()]
-    if not paths and not resumed:
-        logger.info("Skipped: nothing new under %s", landing.root)
-        return LoadResult(skipped=True)
+    files = new_files(landing.discover(handled_files(store)))
+    paths = new_paths(files)
     if paths:
         stage_batch(store, _read_batch(landing, paths, files, load_date))
         _finish_staged_batch(store, load_date)
+    elif not store.mark(CHART_DUE):
+        logger.info("Skipped: nothing new under %s", landing.root)
+        return LoadResult(skipped=True)
     chart_folder = write_flight_time_chart(store)
     logger.info("Loaded %d files; the chart data is in %s", len(paths), chart_folder)
     return LoadResult(skipped=False, files_loaded=len(paths), chart_folder=chart_folder)
 
 
+def handled_files(store: Store) -> DataFrame:
+    """The ``file_path`` of every file that a batch or the stream has loaded into the store."""
+    return store.read(HANDLED_FILES).select("file_path").union(store.read(FILE_LOG).select("file_path"))
+
+
 def _read_batch(landing: LandingFolder, paths: list[str], files: DataFrame, load_date: datetime.date) -> Batch:
     records = (
         landing.read(FLIGHT_FILES, paths),
@@ -56,7 +62,7 @@ def _read_batch(landing: LandingFolder, paths: list[str], files: DataFrame, load
     return Batch(*(rows.withColumn("drop_date", F.lit(load_date)) for rows in records), files=files)
 
 
-def _finish_staged_batch(store: Store, load_date: datetime.date) -> bool:
-    if store.mark(PROGRESS) == STAGED:
+def _finish_staged_batch(store: Store, load_date: datetime.date) -> None:
+    if store.mark(PROGRESS) and store.mark(REPORTS_DUE):
         write_batch_reports(store)
-    return commit_batch(store, load_date)
+    commit_batch(store, load_date)

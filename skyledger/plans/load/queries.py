@@ -1,5 +1,6 @@
 """The load and each of its parts, run on a dataset folder against a working store."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -37,9 +38,11 @@ from skyledger.schemas import (
     Table,
 )
 from skyledger.sources.dataset import load_date, read_table, working_landing_folder, working_store
-from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, FileKind, LandingFolder
+from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, FileKind, LandingFolder, has_new_files
 from skyledger.sources.store import Append, Store
 
+logger = logging.getLogger(__name__)
+
 
 def load_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files, run again to find nothing new, and give flights and hours per airline."""
@@ -55,7 +58,9 @@ def load_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file in the landing folder, with its size and whether it still needs loading."""
-    return LandingFolder(spark, working_landing_folder(spark, data_dir)).discover()
+    files = LandingFolder(spark, working_landing_folder(spark, data_dir)).discover()
+    logger.info("New files are waiting." if has_new_files(files) else "No file is new.")
+    return files
 
 
 def scan_flights_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from skyledger.operators.cleaning import clean
 from skyledger.operators.dimensions import city_names
 from skyledger.plans.reports.batch import batch_reports
-from skyledger.schemas import TEMP_AIRLINES, TEMP_AIRPORTS, TEMP_CITIES, TEMP_FLIGHTS, Table
+from skyledger.plans.reports.flight_time import CHART_DUE
+from skyledger.schemas import TEMP_AIRLINES, TEMP_AIRPORTS, TEMP_CITIES, TEMP_FILES, TEMP_FLIGHTS, Table
 from skyledger.sources.store import Replace, Store
 
 # The mark that names the last finished step of the batch in staging. It is unset between loads.
 PROGRESS = "load/progress"
 STAGED = "staged"
 
-TEMP_FILES = Table("temp_files", {"file_path": "string", "file_name": "string", "size_bytes": "bigint"})
+# The mark that is set until the batch in staging has been reported on.
+REPORTS_DUE = "load/reports_due"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ def stage_batch(store: Store, batch: Batch) -> None:
         Replace(TEMP_AIRLINES, batch.airlines),
         Replace(TEMP_CITIES, city_names(batch.airports)),
         Replace(TEMP_FILES, batch.files),
-        marks={PROGRESS: STAGED},
+        marks={PROGRESS: STAGED, REPORTS_DUE: True, CHART_DUE: True},
     )
 
 
@@ -48,5 +50,5 @@ def write_batch_reports(store: Store) -> list[Table]:
     """
     reports = batch_reports(store.read(TEMP_FLIGHTS), store.read(TEMP_AIRPORTS), store.read(TEMP_AIRLINES))
     changes = [Replace(Table.like(name, rows), rows) for name, rows in reports.items()]
-    store.commit(*changes)
+    store.commit(*changes, marks={REPORTS_DUE: False})
     return [change.table for change in changes]

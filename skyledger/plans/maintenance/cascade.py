@@ -3,13 +3,12 @@
 The dimension and the flights change in one commit, so no reader ever sees an orphan.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.conditions import any_of
 from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.profiling import union_labelled
 from skyledger.schemas import AIRPORT_CODE_LENGTH, FLIGHTS, FOREIGN_KEYS, Table
 from skyledger.sources.store import Replace, Store
 
@@ -40,7 +39,8 @@ def change_codes(store: Store, dimension: Table, changes: DataFrame) -> None:
         return _look_up(rows, columns, changes).withColumns({name: F.coalesce(f"new_{name}", name) for name in columns})
 
     renamed = recoded(store.read(dimension), ["iata"])
-    claims = renamed.selectExpr("'new' AS side", "iata").union(changes.selectExpr("'old'", "nvl2(iata, old_iata, NULL)"))
+    replaced = changes.select(F.when(F.isnotnull("iata"), F.col("old_iata")))
+    claims = union_labelled("side", {"new": renamed.select("iata"), "old": replaced})
     clash = claims.groupBy("side", "iata").count().where("count > 1 OR iata IS NULL").first()
     if clash is not None:
         raise ValueError(f"The changes must map codes one to one, but don't for the {clash.side} code {clash.iata!r}.")
@@ -79,4 +79,4 @@ def _look_up(rows: DataFrame, columns: list[str], changes: DataFrame) -> DataFra
 
 
 def _any_found(columns: list[str]) -> Column:
-    return reduce(or_, (F.isnotnull(f"new_{name}") for name in columns))
+    return any_of(F.isnotnull(f"new_{name}") for name in columns)

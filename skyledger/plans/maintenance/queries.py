@@ -10,6 +10,7 @@ from skyledger.plans.maintenance.cascade import change_codes, delete_codes, deli
 from skyledger.plans.maintenance.layout import monthly_growth, rewrite_by_month
 from skyledger.plans.maintenance.merging import append_unseen, apply_corrections, remove_copies
 from skyledger.plans.maintenance.totals import build_totals, fold_in, read_totals
+from skyledger.plans.maintenance.units import convert_miles
 from skyledger.schemas import AIRPORTS, CITIES, FLIGHTS, RAW_AIRPORTS, Table
 from skyledger.scratch import materialize
 from skyledger.sources.dataset import load_date, read_table, working_store
@@ -55,6 +56,11 @@ def recode_airports_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.join(traffic, "iata", "left").fillna(0)
 
 
+def convert_distances_to_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the distances stored in miles as km, and count per airline what that changes."""
+    return convert_miles(working_store(spark, data_dir, FLIGHTS, AIRPORTS))
+
+
 def append_to_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the stored flights by month, add the delivered ones to theirs, and show each month's growth."""
     store = working_store(spark, data_dir, FLIGHTS)

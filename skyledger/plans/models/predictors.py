@@ -22,7 +22,9 @@ from skyledger.scratch import materialize
 
 HOLD_OUT_DAYS = 28
 
-_HASH_BUCKETS = 2**15
+_HASH_BUCKETS = 2**14
+# Each step is a Spark job, and held-out accuracy stops changing well before this many.
+_MAX_STEPS = 20
 # Pulls the effects of rarely seen codes toward zero. It is set against the summed loss, so it fades
 # as flights accumulate.
 _PENALTY = 20.0
@@ -60,7 +62,7 @@ class Predictor:
         seen = examples.agg(F.sum("weight")).first()[0]
         if not seen:
             return None
-        learner.setParams(weightCol="weight", regParam=_PENALTY / seen, standardization=False, tol=1e-5)
+        learner.setParams(weightCol="weight", regParam=_PENALTY / seen, standardization=False, maxIter=_MAX_STEPS)
         return PipelineModel([describe, encode, learner.fit(encode.transform(examples))])
 
     def score(self, model: PipelineModel, flights: DataFrame) -> DataFrame:

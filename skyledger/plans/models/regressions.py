@@ -5,7 +5,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_operated, n_flights, total
@@ -68,7 +68,13 @@ def adjusted_delays(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
         VectorAssembler(inputCols=indicators, outputCol="features"),
         ridge,
     ]
-    fitted = Pipeline(stages=stages).fit(cells.unionByName(neutral, allowMissingColumns=True)).stages
+    # The encoder names its inputs after the codes, and refuses an empty name.
+    named = cells.withColumns({name: _tagged(name) for name in factors})
+    fitted = Pipeline(stages=stages).fit(named.unionByName(neutral, allowMissingColumns=True)).stages
     codes = fitted[0].labelsArray[0]
     effects = F.map_from_arrays(F.lit(list(codes)), F.lit(fitted[-1].coefficients.toArray()[: len(codes)].tolist()))
-    return airlines.withColumn("adjusted_delay", mean + effects[F.col("airline")])
+    return airlines.withColumn("adjusted_delay", mean + effects[_tagged("airline")])
+
+
+def _tagged(code: str) -> Column:
+    return F.concat(F.lit("#"), code)

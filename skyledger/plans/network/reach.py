@@ -14,6 +14,7 @@ from skyledger.functions.schedule import (
     has_valid_hours,
     midnight_clock,
 )
+from skyledger.operators.graph.blocks import GROWING_EDGES_PER_BLOCK
 from skyledger.operators.graph.paths import lowest_costs
 from skyledger.operators.joins import DESTINATION, ORIGIN, broadcast_if_small, with_route_ends
 from skyledger.plans.network.structure import flown_routes
@@ -59,23 +60,24 @@ def network_distances(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return with_route_ends(paths, airports, "latitude", "longitude").select(*paths.columns, direct)
 
 
-def earliest_arrivals(flights: DataFrame, transfer_hours: int = 1) -> DataFrame:
+def earliest_arrivals(
+    flights: DataFrame, transfer_hours: int = 1, edges_per_block: int = GROWING_EDGES_PER_BLOCK
+) -> DataFrame:
     """When a traveller who starts at the busiest airport on the first of a month can first be at each other."""
     usable = flights.where(is_completed() & has_valid_hours()).withColumn("graph", F.lit(""))
     usable = usable.withColumnsRenamed({"origin_airport": "src", "destination_airport": "dst"})
-    timetable = usable.groupBy("graph", "src", "dst", departure_clock().alias("departs")).agg(
-        F.min(arrival_clock() + transfer_hours).alias("ready")
+    slots = usable.groupBy("graph", "src", "dst", flight_month(), departure_clock().alias("departs")).agg(
+        F.min(arrival_clock() + transfer_hours).alias("ready"), F.count("*").alias("weight")
     )
-    monthly = materialize(usable.groupBy("graph", "src", flight_month()).agg(F.count("*").alias("weight")))
-    journeys = monthly.select("graph", "flight_month").distinct()
-    starts = journeys.select(
+    slots = materialize(slots)
+    journeys = slots.select("graph", "flight_month").distinct().select(
         "graph",
         F.col("flight_month").cast("string").alias("search"),
-        _busiest_origins(monthly).select("hub").scalar().alias("node"),
+        _busiest_origins(slots).select("hub").scalar().alias("node"),
         midnight_clock("flight_month").alias("cost"),
     )
-    starts = materialize(starts)
-    reached = lowest_costs(materialize(timetable), starts, still_useful=_arrives_in_time)
+    starts = materialize(journeys)
+    reached = lowest_costs(slots.drop("flight_month", "weight"), starts, _arrives_in_time, edges_per_block)
     return reached.join(starts, ["search", "node"], "left_anti").select(
         F.col("search").cast("date").alias("start_date"),
         F.col("node").alias("airport"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_operated, total
+from skyledger.operators.graph.blocks import GROWING_EDGES_PER_BLOCK
 from skyledger.operators.graph.communities import communities
 from skyledger.operators.graph.components import connected_components
 from skyledger.operators.graph.pagerank import pagerank
@@ -37,8 +38,9 @@ def sub_fleets(flights: DataFrame) -> DataFrame:
     service = ["airline", "flight_number"]
     assignments = materialize(flights.select(*service, "tail_number").distinct())
     anchors = materialize(assignments.groupBy(*service).agg(F.min("tail_number").alias("dst")))
-    edges = assignments.join(broadcast_if_small(anchors), service).selectExpr("'' AS graph", "tail_number AS src", "dst")
-    pools = connected_components(edges.distinct())
+    linked = assignments.join(broadcast_if_small(anchors), service)
+    edges = linked.selectExpr("'' AS graph", "tail_number AS src", "dst").distinct()
+    pools = connected_components(edges, GROWING_EDGES_PER_BLOCK)
     return pools.selectExpr("node AS tail_number", "component AS pool", "component_size AS pool_size")
 
 
@@ -61,4 +63,5 @@ def regions(flights: DataFrame) -> DataFrame:
         F.min_by("airport", F.struct(-F.col("movements"), "airport")).alias("community"),
         F.count("*").alias("community_size"),
     )
-    return airports.join(names, "src_label").select("airport", "community", "community_size", "movements", "internal_share")
+    named = airports.join(names, "src_label")
+    return named.select("airport", "community", "community_size", "movements", "internal_share")

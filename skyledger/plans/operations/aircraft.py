@@ -7,7 +7,7 @@ than ``hot_rows`` flights is therefore cut into pieces that are sorted apart.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.casts import is_true
+from skyledger.functions.conditions import is_true
 from skyledger.functions.measures import is_operated, n_flights, total
 from skyledger.functions.schedule import (
     arrival_clock,

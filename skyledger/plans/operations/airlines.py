@@ -67,7 +67,8 @@ def disruption_totals(flights: DataFrame) -> DataFrame:
         F.count_if(is_disrupted()).alias("disrupted"),
         F.sum("departure_delay").alias("delay_minutes"),
     )
-    cube = cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *totals(*counts, "delay_minutes"))
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    cube = cells.cube(*dimensions).agg(rolled_up, *totals(*counts, "delay_minutes"))
     return cube.selectExpr("rolled_up", *dimensions, *counts, "delay_minutes / n_flights AS average_delay")
 
 

@@ -19,6 +19,7 @@ from skyledger.functions.schedule import (
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.quantiles import percentile_position, values_at
+from skyledger.operators.windows import fill_calendar
 from skyledger.schemas import ROUTE
 
 CANCELLATION_REASONS = ("A", "B", "C", "D")
@@ -47,20 +48,13 @@ def delay_percentiles(flights: DataFrame) -> DataFrame:
 
 def rolling_cancellations(flights: DataFrame) -> DataFrame:
     """Daily and seven-day cancellations of each airport, for every day from its first to its last."""
-    by_date = Window.partitionBy("origin_airport").orderBy("flight_date")
     active = flights.groupBy("origin_airport", "flight_date").agg(
         n_flights(), F.count_if("cancelled").alias("cancelled")
     )
-    # Each active day also yields the quiet days that follow it.
-    quiet_days = F.zeroifnull(F.datediff(F.lead("flight_date").over(by_date), "flight_date") - 1)
-    spread = active.withColumn("quiet_days", quiet_days).withColumn("step", F.explode(F.sequence(F.lit(0), "quiet_days")))
-    daily = spread.select(
-        "origin_airport",
-        F.date_add("flight_date", "step").alias("flight_date"),
-        *(F.when(F.col("step") == 0, F.col(name)).otherwise(0).alias(name) for name in ("n_flights", "cancelled")),
+    week = Window.partitionBy("origin_airport").orderBy("flight_date").rowsBetween(-6, 0)
+    weekly = fill_calendar(active, "origin_airport", "flight_date", ["n_flights", "cancelled"]).withColumns(
+        {"flights_7d": F.sum("n_flights").over(week), "cancelled_7d": F.sum("cancelled").over(week)}
     )
-    week = by_date.rowsBetween(-6, 0)
-    weekly = daily.withColumns({"flights_7d": F.sum("n_flights").over(week), "cancelled_7d": F.sum("cancelled").over(week)})
     return weekly.withColumn("percent_7d", F.zeroifnull(F.try_divide(F.col("cancelled_7d") * 100, "flights_7d")))
 
 
@@ -71,7 +65,8 @@ def disruption_streaks(flights: DataFrame, min_days: int = 2) -> DataFrame:
     )
     bad_days = daily.where(F.col("disrupted") * 2 > F.col("n_flights"))
     # The date and the number of bad days so far rise together within a streak, and only there.
-    streak = F.unix_date("flight_date") - F.row_number().over(Window.partitionBy("origin_airport").orderBy("flight_date"))
+    by_date = Window.partitionBy("origin_airport").orderBy("flight_date")
+    streak = F.unix_date("flight_date") - F.row_number().over(by_date)
     streaks = bad_days.withColumn("streak", streak).groupBy("origin_airport", "streak").agg(
         F.min("flight_date").alias("first_date"),
         F.max("flight_date").alias("last_date"),

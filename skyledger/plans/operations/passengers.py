@@ -44,13 +44,12 @@ def connections(flights: DataFrame, min_wait: int = 1, max_wait: int = 3) -> Dat
     """
     hub = ["airline", "airport"]
     usable = flights.where(is_completed() & has_valid_hours())
-    inbound = usable.groupBy(
-        "airline",
-        F.col("destination_airport").alias("airport"),
-        F.col("origin_airport").alias("spoke"),
-        arrival_clock().alias("hour"),
-    ).agg(F.count("*").alias("arrivals"))
-    onward = _onward_flights(usable, min_wait, max_wait)
+    clocks = (departure_clock().alias("departs"), arrival_clock().alias("hour"))
+    timetable = materialize(usable.groupBy("airline", *ROUTE, *clocks).count())
+    inbound = timetable.selectExpr(
+        "airline", "destination_airport AS airport", "origin_airport AS spoke", "hour", "count AS arrivals"
+    )
+    onward = _onward_flights(timetable, min_wait, max_wait)
 
     def weighted(name: str) -> Column:
         return F.col("arrivals") * F.col(name)
@@ -67,21 +66,23 @@ def connections(flights: DataFrame, min_wait: int = 1, max_wait: int = 3) -> Dat
         F.lit(-1).alias("markets"),
     )
     net = all_pairs.drop("word").unionByName(trips_back).groupBy(*hub).agg(*totals("connections", "markets", "waits"))
-    return net.where("connections > 0").selectExpr(*hub, "connections", "markets", "waits / connections AS average_wait")
+    average_wait = (F.col("waits") / F.col("connections")).alias("average_wait")
+    return net.where("connections > 0").select(*hub, "connections", "markets", average_wait)
 
 
-def _onward_flights(flights: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
+def _onward_flights(timetable: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
     """Departures per destination, listed under each arrival ``hour`` that can catch them.
 
     ``word`` and ``bit`` give the destination its own place in a bitmap of its airline and airport.
     """
     route = ["airline", "airport", "spoke"]
-    outbound = flights.withColumnsRenamed({"origin_airport": "airport", "destination_airport": "spoke"})
+    outbound = timetable.selectExpr(
+        "airline", "origin_airport AS airport", "destination_airport AS spoke", "departs", "count AS departures"
+    )
     place = F.row_number().over(Window.partitionBy("airline", "airport").orderBy("spoke")) - 1
-    places = materialize(outbound.select(*route).distinct().withColumn("place", place))
-    hourly = outbound.groupBy(*route, departure_clock().alias("departs")).agg(F.count("*").alias("departures"))
+    places = outbound.select(*route).distinct().withColumn("place", place)
     waits = F.explode(F.sequence(F.lit(min_wait), F.lit(max_wait)))
-    return hourly.join(broadcast_if_small(places), route).withColumn("wait", waits).selectExpr(
+    return outbound.join(broadcast_if_small(materialize(places)), route).withColumn("wait", waits).selectExpr(
         *route,
         "departs - wait AS hour",
         "departures",

@@ -55,9 +55,9 @@ def monthly_changes(flights: DataFrame) -> DataFrame:
     def is_gap(step: int) -> Column:
         return ~F.lead("flight_month", step).over(history).eqNullSafe(F.add_months("flight_month", step))
 
-    edges = served.withColumns(
-        {"opened": F.when(is_gap(-1), F.col("flight_month")), "closed": F.when(is_gap(1), F.add_months("flight_month", 1))}
-    )
+    opened = F.when(is_gap(-1), F.col("flight_month"))
+    closed = F.when(is_gap(1), F.add_months("flight_month", 1))
+    edges = served.withColumns({"opened": opened, "closed": closed})
     changes = edges.unpivot([*service, "n_flights"], ["opened", "closed"], "route_change", "flight_month")
     first_day, last_day = (flights.agg(bound("flight_date")).scalar() for bound in (F.min, F.max))
     observed = changes.where((F.col("flight_month") > first_day) & (F.col("flight_month") <= last_day))

@@ -1,11 +1,9 @@
 """Find the malformed lines that the tolerant CSV read turns into nulls without a word."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.conditions import any_of
 from skyledger.functions.measures import totals
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.schemas import Table
@@ -72,9 +70,9 @@ def _judge(lines: DataFrame, kind: FileKind) -> DataFrame:
     faults = {
         "is_short": F.col("width") < len(kind.fields),
         "is_long": F.col("width") > len(kind.fields),
-        "is_bad_number": reduce(or_, unreadable, F.lit(False)),
+        "is_bad_number": any_of(unreadable),
     }
-    is_suspect = F.col("is_filled") & reduce(or_, map(F.col, faults))
+    is_suspect = F.col("is_filled") & any_of(map(F.col, faults))
     suspect = F.when(is_suspect, F.struct("scan_no", "line_text", *faults))
     return parsed.withColumns(faults).withColumn("suspect", suspect)
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.cleaning import clean, drop_statistics
 from skyledger.operators.constraints import apply_defaults
 from skyledger.operators.profiling import profile_columns
-from skyledger.plans.load.deliveries import delivered_batch
-from skyledger.plans.quality import deliveries, stored
+from skyledger.plans.load.deliveries import delivered_batch, delivered_for, with_delivered_codes
+from skyledger.plans.quality import deliveries, senders, stored
 from skyledger.plans.quality.csv_audit import audit_files
-from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_DEFAULTS, FLIGHTS, RAW_FLIGHTS
+from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_DEFAULTS, FLIGHTS, FLIGHTS_QUARANTINE, RAW_FLIGHTS
 from skyledger.sources.dataset import read_table, working_landing_folder, working_store
 from skyledger.sources.landing import FLIGHT_FILES, LandingFolder
 
@@ -50,6 +50,22 @@ def late_rows_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_and_resent(delivered, read_table(spark, data_dir, FLIGHTS))
 
 
+def revised_columns_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns senders revise when they resend a flight, so which first figures can't be trusted."""
+    return senders.revisions(clean(read_table(spark, data_dir, RAW_FLIGHTS), keep=["drop_date"]))
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's delivered flights per day, flagged where so few came that a file may be missing."""
+    return senders.daily_volumes(clean(read_table(spark, data_dir, RAW_FLIGHTS)))
+
+
+def quarantine_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown codes that hold flights in quarantine, what fixing each would release, and a likely fix."""
+    dimensions = (with_delivered_codes(spark, data_dir, table) for table in (AIRPORTS, AIRLINES))
+    return senders.code_repairs(delivered_for(spark, data_dir, FLIGHTS_QUARANTINE), *dimensions)
+
+
 def sql_distance_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the distance functions for SQL callers and measure every delivered route with them."""
     return deliveries.route_distances(read_table(spark, data_dir, RAW_FLIGHTS), read_table(spark, data_dir, AIRPORTS))

@@ -1,12 +1,10 @@
 """Audits of the stored flights, for faults that no constraint catches."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import UNITS_PER_KM, great_circle
+from skyledger.functions.conditions import any_of
+from skyledger.functions.geo import great_circle, unit_of
 from skyledger.functions.measures import n_flights
 from skyledger.functions.schedule import is_valid_hour
 from skyledger.operators.joins import DESTINATION, ORIGIN, with_route_ends
@@ -14,21 +12,19 @@ from skyledger.operators.quantiles import percentile_position, values_at
 from skyledger.schemas import CAUSE_COLUMNS, HOUR_COLUMNS, ROUTE
 from skyledger.scratch import materialize
 
-UNIT_TOLERANCE = 0.05
-
 
 def contradictions(flights: DataFrame) -> DataFrame:
     """Per airline, the number of flights with each kind of contradiction between their columns."""
     cancelled, has_reason = F.col("cancelled"), F.isnotnull("cancellation_reason")
     causes = [F.col(name).cast("bigint") for name in CAUSE_COLUMNS]
-    has_causes = reduce(or_, (minutes != 0 for minutes in causes))
+    has_causes = any_of(minutes != 0 for minutes in causes)
     faults = {
         "wrong_weekday": F.col("day_of_week") != F.dayofweek("flight_date") - 1,
         "cancelled_without_reason": cancelled & ~has_reason,
         "reason_without_cancellation": ~cancelled & has_reason,
         "cancelled_and_diverted": cancelled & F.col("diverted"),
         "causes_mismatch": has_causes & (sum(causes) != F.col("arrival_delay")),
-        "bad_hours": reduce(or_, (~is_valid_hour(F.col(name)) for name in HOUR_COLUMNS)),
+        "bad_hours": any_of(~is_valid_hour(F.col(name)) for name in HOUR_COLUMNS),
         "bad_distance": F.col("distance") <= 0,
     }
     return flights.groupBy("airline").agg(n_flights(), *(F.count_if(test).alias(name) for name, test in faults.items()))
@@ -56,12 +52,11 @@ def distance_units(flights: DataFrame, airports: DataFrame) -> DataFrame:
     ratios = values_at(materialize(histogram).dropna(), ["airline"], "ratio", positions, split_by=band)
 
     median = (F.col("lower_middle") + F.col("upper_middle")) / 2
-    units = (F.when(F.abs(median - size) <= UNIT_TOLERANCE * size, unit) for unit, size in UNITS_PER_KM.items())
     return ratios.select(
         "airline",
         F.col("count").alias("n_flights"),
         "min_ratio",
         median.alias("median_ratio"),
         "max_ratio",
-        F.coalesce(*units, F.lit("unknown")).alias("unit"),
+        unit_of(median).alias("unit"),
     )

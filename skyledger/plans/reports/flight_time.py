@@ -14,6 +14,9 @@ FLIGHT_TIME_CHART = Table(
     {"iata": "string", "name": "string", "n_flights": "bigint", "summary_time": "bigint", "label_x": "double"},
 )
 
+# The mark that is set while a load has yet to refresh the chart.
+CHART_DUE = "load/chart_due"
+
 # The gap between a bar and its label, as a share of the longest bar.
 LABEL_GAP = 0.01
 
@@ -34,7 +37,7 @@ def write_flight_time_chart(store: Store) -> str:
     """Write the chart data for the stored flights and return the folder that holds it."""
     hours = hours_by_airline(store.read(FLIGHTS), store.read(AIRLINES)).persist()
     try:
-        store.commit(Replace(FLIGHT_TIME_CHART, with_label_positions(hours)))
+        store.commit(Replace(FLIGHT_TIME_CHART, with_label_positions(hours)), marks={CHART_DUE: False})
     finally:
         hours.unpersist()
     return store.folders(FLIGHT_TIME_CHART)[0]

@@ -62,8 +62,12 @@ def busiest_routes(flights: DataFrame, one_in: int = 1000) -> DataFrame:
     merged = partial.groupBy(F.lit(True)).agg(
         *totals("n_flights"), F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch")
     )
-    counted = merged.select("n_flights", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))))
-    notable = counted.where(F.col("count") * one_in >= F.col("n_flights"))
-    return notable.selectExpr(
-        "int(substring_index(item, ':', 1)) AS cut", "substr(item, instr(item, ':') + 1) AS codes", "count"
-    ).selectExpr("left(codes, cut) AS origin_airport", "substr(codes, cut + 1) AS destination_airport", "count AS estimated_flights")
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
+    notable = merged.select("n_flights", F.inline(frequent)).where(F.col("count") * one_in >= F.col("n_flights"))
+    parts = F.split("item", ":", 2)
+    origin_length, codes = parts[0].cast("int"), parts[1]
+    return notable.select(
+        F.left(codes, origin_length).alias("origin_airport"),
+        F.substr(codes, origin_length + 1).alias("destination_airport"),
+        F.col("count").alias("estimated_flights"),
+    )

@@ -132,3 +132,11 @@ AIRPORTS_QUARANTINE = Table(
     "airports_quarantine", {"iata": "string", "name": "string", "city": "string", **REJECTION}
 )
 SIDE_TABLES = (FLIGHTS_REJECTED, FLIGHTS_QUARANTINE, AIRPORTS_QUARANTINE)
+
+# The landed files of the batch in staging, those of committed batches, and those that the stream loaded.
+TEMP_FILES = Table("temp_files", {"file_path": "string", "file_name": "string", "size_bytes": "bigint"})
+HANDLED_FILES = Table("handled_files", {**TEMP_FILES.columns, "loaded_on": "date"})
+FILE_LOG = Table(
+    "file_log",
+    {"file_path": "string", **dict.fromkeys(("records", "dropped", "rejected", "quarantined", "committed"), "bigint")},
+)

@@ -9,8 +9,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS_PREFIX = "spark.skyledger.jdbc."
-DEFAULT_WRITERS = 10
-DEFAULT_BATCH_SIZE = 5000
 
 # Derby confirms that it dropped a database by raising this SQL state.
 _DERBY_DROPPED = "08006"
@@ -18,11 +16,16 @@ _DERBY_DROPPED = "08006"
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with its connection properties, such as ``user`` and ``password``."""
+    """A JDBC address with its connection properties, such as ``user`` and ``password``.
+
+    Large tables move over ``connections`` parallel connections, ``batch_size`` rows at a time.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 10
+    batch_size: int = 5000
 
     def read_table(self, table: str, **options: str | int) -> DataFrame:
         """A table. ``partitionColumn`` and Spark's related options make the read parallel."""
@@ -32,41 +35,41 @@ class Database:
         """The result of a query that the database itself evaluates."""
         return self._read(query=query)
 
-    def replace_rows(
-        self,
-        table: str,
-        rows: DataFrame,
-        writers: int = DEFAULT_WRITERS,
-        batch_size: int = DEFAULT_BATCH_SIZE,
-        column_types: str | None = None,
-    ) -> None:
-        """Empty a table, keeping its definition, and insert ``rows`` over ``writers`` connections.
+    def replace_rows(self, table: str, rows: DataFrame, column_types: str | None = None) -> None:
+        """Empty a table, keeping its definition, and insert ``rows``, each partition over one connection.
 
         A missing table is created, with ``column_types`` in place of Spark's choice for the columns
         that it names.
         """
-        options = {"truncate": True, "batchsize": batch_size, "numPartitions": writers}
+        options = {"truncate": True, "batchsize": self.batch_size, "numPartitions": self.connections}
         if column_types:
             options["createTableColumnTypes"] = column_types
-        writer = rows.repartition(writers).write.options(**options)
-        writer.jdbc(self.url, table, mode="overwrite", properties=self.properties)
+        rows.write.options(**options).jdbc(self.url, table, mode="overwrite", properties=self.properties)
+
+    def count_rows(self, table: str) -> int:
+        """The size of a table, counted by the database."""
+        return int(self.read_query(f"SELECT COUNT(*) AS n FROM {table}").first()[0])
 
     def _read(self, **options: str | int) -> DataFrame:
-        settings = {"url": self.url, "fetchsize": DEFAULT_BATCH_SIZE, **self.properties, **options}
+        settings = {"url": self.url, "fetchsize": self.batch_size, **self.properties, **options}
         return self.spark.read.format("jdbc").options(**settings).load()
 
 
 def configured_database(spark: SparkSession) -> Database | None:
     """The database that ``spark.skyledger.jdbc.url`` names, if that is set.
 
-    Every other ``spark.skyledger.jdbc.*`` setting becomes a connection property.
+    ``connections`` and ``batch_size`` can be set under the same prefix. Every other such setting
+    becomes a connection property.
     """
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    return Database(spark, settings.pop("url"), settings) if "url" in settings else None
+    if "url" not in settings:
+        return None
+    sizes = {name: int(settings.pop(name)) for name in ("connections", "batch_size") if name in settings}
+    return Database(spark, settings.pop("url"), settings, **sizes)
 
 
 @contextmanager

@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.cleaning import clean
-from skyledger.operators.routing import FLIGHT_TABLES, OUTCOMES, count_outcomes, route
-from skyledger.schemas import AIRLINES, AIRPORTS, Table
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.routing import FLIGHT_TABLES, count_outcomes, route
+from skyledger.schemas import AIRLINES, AIRPORTS, FILE_LOG, HANDLED_FILES
 from skyledger.sources.landing import FLIGHT_FILES, LandingFolder
 from skyledger.sources.store import Append, Change, Distribute, Store
 from skyledger.streaming.sinks import into_store
 
-FILE_LOG = Table("file_log", {"file_path": "string", **dict.fromkeys(("records", "dropped", *OUTCOMES), "bigint")})
-
 
 def load_as_they_land(
     landing: LandingFolder, store: Store, today: Callable[[], datetime.date] = datetime.date.today
 ) -> DataStreamWriter:
     """Append each record under ``incoming/`` to the flights or a side table, and log each file's counts.
 
-    Every micro-batch is judged by the airports and airlines stored at that time.
+    Every micro-batch is judged by the airports and airlines stored at that time. Files that a batch load
+    has already put into this store are passed over.
     """
 
     def load(records: DataFrame) -> list[Change]:
+        handled = broadcast_if_small(store.read(HANDLED_FILES).select("file_path"))
+        records = records.join(handled, "file_path", "left_anti")
         flights = clean(records, keep=["file_path"])
         routed = route(flights, store.read(AIRPORTS), store.read(AIRLINES), F.lit(today()))
         log = count_outcomes(records, routed, "file_path").withColumnRenamed("delivered", "records")

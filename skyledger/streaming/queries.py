@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, RAW_FLIGHTS, Table
+from skyledger.schemas import AIRLINES, AIRPORTS, FILE_LOG, FLIGHTS, RAW_FLIGHTS, Table
 from skyledger.sources.dataset import load_date, stream_table, working_landing_folder, working_store
 from skyledger.sources.landing import FLIGHT_FILES, LandingFolder
 from skyledger.sources.store import Store
 from skyledger.streaming import monitors, records, sessions
-from skyledger.streaming.landing import FILE_LOG, load_as_they_land
+from skyledger.streaming.landing import load_as_they_land
 from skyledger.streaming.sinks import catch_up
 
 Job = Callable[[DataFrame, Store], DataStreamWriter]

@@ -23,12 +23,14 @@ def into_store(
     recognized. The stream's checkpoint lies in the store, since neither makes sense without the other.
     Set ``cache`` if the batch is costly to compute and ``changes`` reads it more than once.
     """
-    mark = f"stream/{name}"
+    owner_mark, batch_mark = f"stream/{name}/checkpoint", f"stream/{name}/batch"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        last_committed = store.mark(mark)
-        if last_committed is not None and batch_id < last_committed:
-            raise RuntimeError(f"The checkpoint of {name} is behind the store; it was lost or replaced.")
+        # Spark keeps this id in the checkpoint, so it tells whose batch numbers the store has seen.
+        checkpoint = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_committed = store.mark(batch_mark)
+        if last_committed is not None and (checkpoint != store.mark(owner_mark) or batch_id < last_committed):
+            raise RuntimeError(f"The checkpoint of {name} doesn't match the store; it was lost or replaced.")
         if batch_id == last_committed:
             # The rows are stored already, but Spark rebuilds its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -36,7 +38,7 @@ def into_store(
         if cache:
             batch.persist()
         try:
-            store.commit(*changes(batch), marks={mark: batch_id})
+            store.commit(*changes(batch), marks={owner_mark: checkpoint, batch_mark: batch_id})
         finally:
             batch.unpersist()
 

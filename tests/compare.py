@@ -2,19 +2,19 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_flights", "raw_airports", "raw_airlines", "landing_lines", "flights", "airports", "airlines", "cities")
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str):
     """A DuckDB connection with a dataset's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

@@ -1,7 +1,7 @@
 """The Spark session and the datasets that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from skyledger.session import build_session
 from skyledger.sources.store import Store
+from tests.oddities import ODD_ROWS
+from tests.rows import DATASET_TABLES, read_rows, write_dataset
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -18,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -37,6 +41,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dataset(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The smallest dataset with the odd rows added."""
+    tables = {table.name: read_rows(data_root / "sf0.001", table) + ODD_ROWS[table.name] for table in DATASET_TABLES}
+    for name in ("airports", "airlines"):
+        tables[name] = {row["iata"]: row for row in tables[name]}.values()
+    return write_dataset(tmp_path_factory.mktemp("odd"), **tables)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty store."""
@@ -44,7 +57,7 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings until the test ends."""
     before = {}
 
