@@ -13,10 +13,12 @@ from skyledger.catalog import QUERIES
 from skyledger.plans.database import jobs as database_jobs
 from skyledger.plans.load.landing import handled_files, load_new_files
 from skyledger.plans.load.replay import release_quarantined
+from skyledger.plans.maintenance.cascade import change_codes, delete_codes
 from skyledger.plans.maintenance.layout import rewrite_by_month
 from skyledger.plans.maintenance.merging import remove_copies
 from skyledger.plans.maintenance.units import convert_miles
 from skyledger.schemas import AIRLINES, AIRPORTS, CITIES, FLIGHTS
+from skyledger.scratch import materialize
 from skyledger.session import build_session
 from skyledger.sources.jdbc import SETTINGS_PREFIX, Database, configured_database
 from skyledger.sources.landing import (
@@ -34,6 +36,7 @@ from skyledger.streaming.sinks import catch_up
 # The exit status of ``discover`` when there is nothing to load, for a scheduler to branch on.
 NOTHING_NEW = 3
 
+_DIMENSIONS = {table.name: table for table in (AIRPORTS, AIRLINES)}
 _ATTACHABLE = {table.name: table for table in (FLIGHTS, AIRPORTS, AIRLINES, CITIES)}
 _UPKEEP = {
     "release-quarantine": release_quarantined,
@@ -52,7 +55,8 @@ def _discover(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new files as one batch, and print what was done as JSON."""
-    print(json.dumps(dataclasses.asdict(load_new_files(spark, args.landing, args.store, args.date))))
+    result = load_new_files(spark, args.landing, args.store, args.date, args.skip_known)
+    print(json.dumps(dataclasses.asdict(result)))
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,6 +90,18 @@ def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     _UPKEEP[args.job](Store(spark, args.store))
 
 
+def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete airports or airlines together with their flights."""
+    codes = spark.createDataFrame([(code,) for code in args.codes], "iata string")
+    delete_codes(Store(spark, args.store), _DIMENSIONS[args.table], materialize(codes))
+
+
+def _recode(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Change the codes of airports or airlines, in their flights too."""
+    changes = spark.createDataFrame(args.changes, "old_iata string, iata string")
+    change_codes(Store(spark, args.store), _DIMENSIONS[args.table], materialize(changes))
+
+
 def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that no table uses any more."""
     for folder in Store(spark, args.store).retired_folders():
@@ -121,10 +137,10 @@ def _database(spark: SparkSession) -> Database:
     raise SystemExit(f"Name the database in the setting {SETTINGS_PREFIX}url.")
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+        raise argparse.ArgumentTypeError(f"{text!r} has no equals sign")
     return name, value
 
 
@@ -140,7 +156,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         "--landing": {"required": True, "help": "the folder into which senders deliver CSV files"},
         "--store": {"required": True, "help": "the folder of the store"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to print (default: 20)"},
-        "--conf": {"type": _setting, "action": "append", "default": [], "help": "a Spark setting, as NAME=VALUE"},
+        "--conf": {"type": _pair, "action": "append", "default": [], "help": "a Spark setting, as NAME=VALUE"},
     }
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
@@ -155,6 +171,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     command("discover", _discover, "--landing", "--store", "--rows")
     load = command("load", _load, "--landing", "--store")
     load.add_argument("--date", type=datetime.date.fromisoformat, default=datetime.date.today(), help="default: today")
+    load.add_argument("--skip-known", action="store_true", help="add only flights that the store lacks, once each")
     follow = command("follow", _follow, "--landing", "--store")
     follow.add_argument("--every", type=int, metavar="SECONDS", help="keep running; default: stop when caught up")
     attach = command("attach", _attach, "--store")
@@ -164,6 +181,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     show.add_argument("table", nargs="?")
     show.add_argument("--top", metavar="COLUMN", help="print the rows with the highest values in this column")
     command("maintain", _maintain, "--store").add_argument("job", choices=_UPKEEP)
+    delete = command("delete", _delete, "--store")
+    delete.add_argument("table", choices=_DIMENSIONS)
+    delete.add_argument("codes", nargs="+")
+    recode = command("recode", _recode, "--store")
+    recode.add_argument("table", choices=_DIMENSIONS)
+    recode.add_argument("changes", nargs="+", type=_pair, metavar="OLD=NEW")
     command("retired", _retired, "--store")
     command("stage-database", _stage_database, "--landing")
     command("report-database", _report_database, "--rows")

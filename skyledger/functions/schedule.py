@@ -19,7 +19,7 @@ DAY_PARTS = ("Night", "Morning", "Afternoon", "Evening")
 
 def weekday_code(name: Column) -> Column:
     """0 for ``Sunday`` to 6 for ``Saturday``, and -1 for any other spelling."""
-    return (F.array_position(F.lit(list(WEEKDAYS)), name) - 1).cast("int")
+    return F.find_in_set(name, F.lit(",".join(WEEKDAYS))) - 1
 
 
 def is_valid_hour(hour: Column) -> Column:

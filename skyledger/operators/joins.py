@@ -11,14 +11,18 @@ ORIGIN: Point = ("origin_latitude", "origin_longitude")
 DESTINATION: Point = ("destination_latitude", "destination_longitude")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects from the files behind ``rows``, or a huge one if it can't tell. Starts no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``lookup`` for broadcast if the files behind it are small.
 
     Otherwise it is returned as it is, and the join becomes a shuffle join whose hot keys adaptive
-    execution splits. The check reads plan statistics and starts no job.
+    execution splits.
     """
-    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= limit_bytes else lookup
 
 
 def with_route_ends(rows: DataFrame, airports: DataFrame, *columns: str, how: str = "inner") -> DataFrame:

@@ -63,7 +63,8 @@ def _match_codes(
     flights: DataFrame, airports: DataFrame, airlines: DataFrame, load_date: Column
 ) -> tuple[DataFrame, Column]:
     """The flights beside the rows that their three codes name, and the reason to quarantine each, if any."""
-    lookups = {AIRPORTS: broadcast_if_small(airports), AIRLINES: broadcast_if_small(airlines)}
+    located = airports.withColumns({name: F.col(name).cast("double") for name in ("latitude", "longitude")})
+    lookups = {AIRPORTS: broadcast_if_small(located), AIRLINES: broadcast_if_small(airlines)}
     reasons = {}
     for column, reason in UNKNOWN_CODE_REASONS.items():
         lookup = lookups[FOREIGN_KEYS[column]]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.dimensions import absent_rows, airports_to_quarantine, conflict_statistics
 from skyledger.operators.routing import bound_for, route
-from skyledger.plans.load.staging import PROGRESS, STAGED
+from skyledger.plans.load.staging import PROGRESS, SKIP_KNOWN, STAGED
+from skyledger.plans.maintenance.merging import unseen_flights
 from skyledger.schemas import (
     AIRLINES,
     AIRPORTS,
@@ -49,8 +50,12 @@ def _insert_dimensions(store: Store, load_date: datetime.date) -> list[Change]:
 
 
 def _append_flights(store: Store, load_date: datetime.date) -> list[Change]:
-    """The flights that fit and those that break a constraint, from one pass."""
-    return [Distribute((FLIGHTS, FLIGHTS_REJECTED), _routed(store, load_date))]
+    """The flights that fit and those that break a constraint."""
+    routed = _routed(store, load_date)
+    if store.mark(SKIP_KNOWN):
+        unseen = unseen_flights(store, bound_for(FLIGHTS, routed).withColumn("drop_date", F.lit(load_date)))
+        return [Append(FLIGHTS, unseen), Append(FLIGHTS_REJECTED, bound_for(FLIGHTS_REJECTED, routed))]
+    return [Distribute((FLIGHTS, FLIGHTS_REJECTED), routed.where(F.col("table") != FLIGHTS_QUARANTINE.name))]
 
 
 def _quarantine(store: Store, load_date: datetime.date) -> list[Change]:

@@ -26,11 +26,14 @@ class LoadResult:
     chart_folder: str | None = None
 
 
-def load_new_files(spark: SparkSession, landing_root: str, store_root: str, load_date: datetime.date) -> LoadResult:
+def load_new_files(
+    spark: SparkSession, landing_root: str, store_root: str, load_date: datetime.date, skip_known: bool = False
+) -> LoadResult:
     """Load the files that are new in the landing folder as one batch, then refresh the report.
 
     A load that was interrupted is finished first. With nothing to do, the store is left as it is.
-    Landed files are never moved or removed: the store remembers their names.
+    Landed files are never moved or removed: the store remembers their names. ``skip_known`` keeps
+    resent flights out of the store, at the price of a shuffle.
     """
     store, landing = Store(spark, store_root), LandingFolder(spark, landing_root)
     _finish_staged_batch(store, load_date)
@@ -38,7 +41,7 @@ def load_new_files(spark: SparkSession, landing_root: str, store_root: str, load
     files = new_files(landing.discover(handled_files(store)))
     paths = new_paths(files)
     if paths:
-        stage_batch(store, _read_batch(landing, paths, files, load_date))
+        stage_batch(store, _read_batch(landing, paths, files, load_date), skip_known)
         _finish_staged_batch(store, load_date)
     elif not store.mark(CHART_DUE):
         logger.info("Skipped: nothing new under %s", landing.root)

@@ -18,6 +18,9 @@ STAGED = "staged"
 # The mark that is set until the batch in staging has been reported on.
 REPORTS_DUE = "load/reports_due"
 
+# The mark that tells the commit, also after a restart, to leave out flights that are stored already.
+SKIP_KNOWN = "load/skip_known"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -29,8 +32,11 @@ class Batch:
     files: DataFrame | None = None
 
 
-def stage_batch(store: Store, batch: Batch) -> None:
-    """Replace the contents of all staging tables in one step. The delivered flights are read once."""
+def stage_batch(store: Store, batch: Batch, skip_known: bool = False) -> None:
+    """Replace the contents of all staging tables in one step. The delivered flights are read once.
+
+    With ``skip_known``, the commit adds one row per flight that the store lacks instead of every row.
+    """
     if store.mark(PROGRESS) not in (None, STAGED):
         raise RuntimeError("The batch in staging is partly committed. Finish its commit before staging another.")
     store.commit(
@@ -39,7 +45,7 @@ def stage_batch(store: Store, batch: Batch) -> None:
         Replace(TEMP_AIRLINES, batch.airlines),
         Replace(TEMP_CITIES, city_names(batch.airports)),
         Replace(TEMP_FILES, batch.files),
-        marks={PROGRESS: STAGED, REPORTS_DUE: True, CHART_DUE: True},
+        marks={PROGRESS: STAGED, REPORTS_DUE: True, CHART_DUE: True, SKIP_KNOWN: skip_known},
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.conditions import any_of
+from skyledger.operators.constraints import CONSTRAINTS, first_violation
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.profiling import union_labelled
 from skyledger.schemas import AIRPORT_CODE_LENGTH, FLIGHTS, FOREIGN_KEYS, Table
@@ -31,7 +32,7 @@ def delete_codes(store: Store, dimension: Table, codes: DataFrame) -> None:
 def change_codes(store: Store, dimension: Table, changes: DataFrame) -> None:
     """Replace each ``old_iata`` of ``changes`` by its ``iata``, in ``dimension`` and in the flights.
 
-    Raises ValueError, changing nothing, if a code would be missing, ambiguous or held by two rows.
+    Raises ValueError, changing nothing, if a code would be too long, missing, ambiguous or held by two rows.
     """
     columns = _columns_naming(dimension)
 
@@ -39,16 +40,22 @@ def change_codes(store: Store, dimension: Table, changes: DataFrame) -> None:
         return _look_up(rows, columns, changes).withColumns({name: F.coalesce(f"new_{name}", name) for name in columns})
 
     renamed = recoded(store.read(dimension), ["iata"])
-    replaced = changes.select(F.when(F.isnotnull("iata"), F.col("old_iata")))
-    claims = union_labelled("side", {"new": renamed.select("iata"), "old": replaced})
-    clash = claims.groupBy("side", "iata").count().where("count > 1 OR iata IS NULL").first()
-    if clash is not None:
-        raise ValueError(f"The changes must map codes one to one, but don't for the {clash.side} code {clash.iata!r}.")
-
+    _check_codes(renamed, dimension, changes)
     months = store.months_touched(FLIGHTS, _look_up(store.read(FLIGHTS), columns, changes).where(_any_found(columns)))
     store.commit(Replace(dimension, renamed), Replace(FLIGHTS, recoded(store.read(FLIGHTS, months), columns), months))
 
 
+def _check_codes(renamed: DataFrame, dimension: Table, changes: DataFrame) -> None:
+    claims = {
+        "new": renamed.select("iata", first_violation(CONSTRAINTS[dimension]).isNull().alias("is_valid")),
+        "old": changes.select("old_iata", F.isnotnull("iata")),
+    }
+    is_sound = (F.count("*") == 1) & F.bool_and("is_valid")
+    codes = union_labelled("side", claims).groupBy("side", "iata").agg(is_sound.alias("is_sound"))
+    if fault := codes.where("NOT is_sound").first():
+        raise ValueError(f"Changes must map one to one onto valid codes; see the {fault.side} code {fault.iata!r}.")
+
+
 def delivered_code_changes(airports: DataFrame, delivered: DataFrame) -> DataFrame:
     """Stored airports that a delivery lists, by name and city, under a new code: ``old_iata``, ``iata``.
 

@@ -12,14 +12,24 @@ from skyledger.sources.store import Replace, Store
 _IDENTITY = list(FLIGHT_IDENTITY)
 
 
-def append_unseen(store: Store, candidates: DataFrame) -> DataFrame:
-    """Append the earliest version of each flight that the store lacks, and return those rows.
+def unseen_flights(store: Store, candidates: DataFrame) -> DataFrame:
+    """The earliest version of each flight whose identity the store lacks.
 
-    ``candidates`` are flights fit to commit, with their ``drop_date``. A rerun adds nothing.
+    ``candidates`` are flights fit to commit, with their ``drop_date``.
     """
     earliest = first_per_key(candidates.selectExpr(*FLIGHTS.columns, "drop_date"), _IDENTITY, ["drop_date"])
-    stored = store.read(FLIGHTS, store.months_touched(FLIGHTS, candidates)).select(*_IDENTITY).distinct()
-    return store.append(FLIGHTS, earliest.join(stored, _IDENTITY, "left_anti"))
+    stored = store.read(FLIGHTS, store.months_touched(FLIGHTS, candidates))
+    return earliest.join(_identities(stored), _IDENTITY, "left_anti")
+
+
+def append_unseen(store: Store, candidates: DataFrame) -> DataFrame:
+    """Append the ``unseen_flights`` and return them, as written. A rerun adds nothing."""
+    return store.append(FLIGHTS, unseen_flights(store, candidates))
+
+
+def _identities(flights: DataFrame) -> DataFrame:
+    """Each identity once. Unlike ``distinct``, grouping keeps the keys in order, so a join reuses its shuffle."""
+    return flights.groupBy(*_IDENTITY).count().drop("count")
 
 
 def apply_corrections(store: Store, candidates: DataFrame) -> DataFrame:
@@ -34,7 +44,7 @@ def apply_corrections(store: Store, candidates: DataFrame) -> DataFrame:
     everything, touched = store.read(FLIGHTS), store.read(FLIGHTS, months)
 
     # Few flights are corrected. Finding them on the key columns alone spares shuffling whole rows.
-    overlap = touched.select(*_IDENTITY).distinct().join(winners.select(*_IDENTITY), _IDENTITY)
+    overlap = _identities(touched).join(winners.select(*_IDENTITY), _IDENTITY)
     corrected = broadcast_if_small(materialize(overlap))
     store.commit(Replace(FLIGHTS, touched.join(corrected, _IDENTITY, "left_anti").unionByName(winners), months))
 

@@ -7,8 +7,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, so Spark should compile such a stage operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load generates more classes than the default of 100, and a stream needs its own again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketch aggregates keep a buffer per route; the default of 128 would make them sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Streams keep an entry per aircraft, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -38,12 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(*map(escape_glob, _locations(spark, data_dir, table)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = 2**40) -> DataFrame:
-    """One table of a dataset as a stream of its files, at most ``batch_bytes`` at a time."""
+def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of a dataset as a stream of its files.
+
+    A micro-batch takes all files that are waiting, so a backlog rewrites each month of a result once.
+    """
     # A stream's path must be a folder or a pattern; the braces make a single file a pattern too.
     pattern = f"{escape_glob(str(data_dir))}/{{{table.name}.parquet}}"
-    reader = spark.readStream.schema(table.ddl).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
-    return reader.parquet(pattern)
+    return spark.readStream.schema(table.ddl).option("maxFileAge", ANY_AGE).parquet(pattern)
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # For ``maxFileAge``: by default a stream skips files a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
+COPY_LIMIT_BYTES = 2**30
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches only ``path``. Spark's readers take every path as a pattern."""
@@ -20,8 +22,9 @@ class FileSystem:
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._is_mounted = system.getUri().getScheme() == "file"
         # The checksumming wrapper of mounted folders can neither join files nor rename in one step.
-        self._system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+        self._system = system.getRawFileSystem() if self._is_mounted else system
 
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme, as Spark reports it."""
@@ -66,8 +69,13 @@ class FileSystem:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def can_concatenate(self, path: str) -> bool:
-        """Whether ``concatenate`` works under ``path``. It does on HDFS and mounted folders."""
+    def can_concatenate(self, path: str, total_bytes: int) -> bool:
+        """Whether ``concatenate`` is fit for so many bytes under ``path``.
+
+        HDFS only relinks blocks, and object stores can't do it. In a mounted folder this process copies the bytes.
+        """
+        if self._is_mounted:
+            return total_bytes <= COPY_LIMIT_BYTES
         return self._system.hasPathCapability(self._path(path), "fs.capability.paths.concat")
 
     def concatenate(self, parts: list[str], target: str) -> None:

@@ -58,7 +58,7 @@ class Distribute:
     """Add each row to the one of several monthly ``tables`` that its ``table`` column names.
 
     This takes one pass over the rows, where an ``Append`` per table would take one each. ``rows`` has
-    the columns of all the tables. Rows that name another table are left out.
+    the columns of all the tables, and must name no other.
     """
 
     tables: Sequence[Table]
@@ -171,18 +171,16 @@ class Store:
             return {change.table: []}
         columns = _checked_columns(change.rows, tables)
         if isinstance(change, Distribute):
-            name = F.col("table")
-            rows = change.rows.where(name.isin([table.name for table in tables]))
-            month = F.coalesce(*(F.when(name == table.name, _month(table)) for table in tables))
-            home, levels = self.root, {"table": name, "month": month}
+            home, levels = self.root, {"table": F.col("table"), "month": _month_in_own_table(tables)}
         elif change.table.monthly_by:
-            rows, home, levels = change.rows, f"{self.root}/table={change.table.name}", {"month": _month(change.table)}
+            home, levels = f"{self.root}/table={change.table.name}", {"month": _month(change.table)}
         else:
             folder = f"table={change.table.name}/write={write_id}"
             change.rows.selectExpr(*columns).write.parquet(self._absolute(folder))
             return {change.table: [folder]}
         levels["write"] = F.lit(write_id)
-        rows.withColumns(levels).selectExpr(*columns, *levels).write.parquet(home, "append", list(levels))
+        placed = change.rows.withColumns(levels).selectExpr(*columns, *levels)
+        placed.write.partitionBy(*levels).mode("append").parquet(home)
         return {table: self._monthly_folders(table, write_id) for table in tables}
 
     def _monthly_folders(self, table: Table, write_id: str) -> list[str]:
@@ -235,6 +233,14 @@ def _month(table: Table) -> Column:
     return F.trunc(table.monthly_by, "month")
 
 
+def _month_in_own_table(tables: Sequence[Table]) -> Column:
+    *others, last = tables
+    date = F.col(last.monthly_by)
+    for table in others:
+        date = F.when(F.col("table") == table.name, F.col(table.monthly_by)).otherwise(date)
+    return F.trunc(date, "month")
+
+
 def _month_of(folder: str) -> str | None:
     """The month of a folder that the store wrote, or None if it may hold rows of any month."""
     match = re.fullmatch(r"table=\w+/month=([^/]+)/write=\w+", folder)

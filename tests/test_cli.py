@@ -5,9 +5,11 @@ import json
 import pytest
 
 from skyledger.cli import NOTHING_NEW, parse_arguments
+from skyledger.schemas import FLIGHTS, ROUTE
 from skyledger.sources.jdbc import embedded_database
+from skyledger.sources.store import Store
 from tests.compare import assert_rows
-from tests.rows import FLIGHT_HEADER, airport, csv_line, tuples, write_dataset, write_files
+from tests.rows import FLIGHT_HEADER, airport, csv_line, flight, stock, tuples, write_dataset, write_files
 
 DELIVERY = {
     "incoming/flights_1.csv": [FLIGHT_HEADER, csv_line()],
@@ -49,6 +51,13 @@ def test_from_an_empty_store_to_a_report(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "report")), [("XA", "Example Air", 4, 4.04)])
 
 
+def test_recoding_and_deleting(spark, run, store):
+    stock(store, [flight("AAA-BBB"), flight("AAA-CCC")])
+    run("recode", "--store", store.root, "airports", "AAA=NEW")
+    run("delete", "--store", store.root, "airports", "BBB")
+    assert_rows(Store(spark, store.root).read(FLIGHTS).select(*ROUTE), [("NEW", "CCC")])
+
+
 def test_staging_into_and_reporting_from_a_database(spark, run, configure, tmp_path):
     with pytest.raises(SystemExit, match="spark.skyledger.jdbc.url"):
         run("report-database")

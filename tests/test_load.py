@@ -89,6 +89,14 @@ def test_staging_again_replaces_the_batch(spark, store):
     assert_rows(store.read(TEMP_FLIGHTS).select("flight_number"), [(2,)])
 
 
+def test_a_load_can_skip_the_flights_it_knows(spark, store):
+    records = [delivered(flight_number=number) for number in ("1", "2", "2", "?")]
+    stage_batch(stock(store, [flight()]), batch(spark, records), skip_known=True)
+    commit_batch(store, TODAY)
+    assert_rows(store.read(FLIGHTS).select("flight_number"), [(1,), (2,)])
+    assert store.read(FLIGHTS_REJECTED).count() == 1
+
+
 def test_a_half_committed_batch_must_be_finished_and_keeps_its_date(spark, store):
     stage_batch(stock(store), batch(spark, [delivered(), delivered(airline="??")]))
     commit_batch(store, TODAY, stop_after="flights")

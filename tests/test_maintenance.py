@@ -78,7 +78,7 @@ def test_two_airports_can_swap_codes(spark, stocked):
 
 def test_code_changes_that_are_not_one_to_one_are_refused(spark, stocked):
     version = stocked.version
-    for changes in ([("AAA", "BBB")], [("AAA", "NEW"), ("AAA", "TWO")], [("AAA", None)]):
+    for changes in ([("AAA", "BBB")], [("AAA", "NEW"), ("AAA", "TWO")], [("AAA", None)], [("AAA", "LONG")]):
         with pytest.raises(ValueError, match="one to one"):
             cascade.change_codes(stocked, AIRPORTS, tuples(spark, changes, old_iata="string", iata="string"))
     assert stocked.version == version
