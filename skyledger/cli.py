@@ -14,12 +14,13 @@ from skyledger.plans.database import jobs as database_jobs
 from skyledger.plans.load.landing import handled_files, load_new_files
 from skyledger.plans.load.replay import release_quarantined
 from skyledger.plans.maintenance.cascade import change_codes, delete_codes
-from skyledger.plans.maintenance.layout import rewrite_by_month
+from skyledger.plans.maintenance.layout import compact
 from skyledger.plans.maintenance.merging import remove_copies
 from skyledger.plans.maintenance.units import convert_miles
 from skyledger.schemas import AIRLINES, AIRPORTS, CITIES, FLIGHTS
 from skyledger.scratch import materialize
 from skyledger.session import build_session
+from skyledger.sources.dataset import IN_PLACE_SETTING
 from skyledger.sources.jdbc import SETTINGS_PREFIX, Database, configured_database
 from skyledger.sources.landing import (
     AIRLINE_FILES,
@@ -42,7 +43,7 @@ _UPKEEP = {
     "release-quarantine": release_quarantined,
     "remove-copies": remove_copies,
     "convert-miles": convert_miles,
-    "compact": rewrite_by_month,
+    "compact": compact,
 }
 
 
@@ -123,7 +124,8 @@ def _report_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a store or a dataset folder, which it leaves unchanged."""
+    """Run a ready-made query on a store or a dataset folder."""
+    spark.conf.set(IN_PLACE_SETTING, str(args.in_place).lower())
     result = QUERIES[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -193,6 +195,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     query = command("query", _query, "--rows")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="a store or a dataset folder")
+    query.add_argument("--in-place", action="store_true", help="commit its writes to that folder; default: a dry run")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
     query.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in QUERIES.items())
     return parser.parse_args(argv)

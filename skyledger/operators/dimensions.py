@@ -19,7 +19,8 @@ def _is_valid(table: Table) -> Column:
 
 
 def _as_stored(delivered: DataFrame, table: Table) -> DataFrame:
-    return delivered.withColumns({name: F.col(name).try_cast(kind) for name, kind in table.columns.items()})
+    numbers = {name: sql_type for name, sql_type in table.columns.items() if sql_type != "string"}
+    return delivered.withColumns({name: F.col(name).try_cast(sql_type) for name, sql_type in numbers.items()})
 
 
 def _details(table: Table) -> Column:

@@ -1,8 +1,6 @@
 """Communities by modularity, with the multi-level method of Blondel et al. (2008)."""
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.graph.blocks import EDGES_PER_BLOCK, block_of, count_blocks, rename_nodes
@@ -18,37 +16,61 @@ def communities(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> Dat
     """A ``community`` label for each ``node`` of ``edges`` (src, dst, whole-number weight).
 
     Direction is ignored. At each level, nodes join the neighbouring community that raises modularity
-    most, and every community becomes one node of the next level. It ends when no node moves.
+    most, and every community becomes one node of the next level. That can carry a node along with
+    early partners to where it fits badly, so in the end each may choose once more on its own.
     """
     links = materialize(_summed(edges.union(edges.select("dst", "src", "weight"))))
     total_weight = links.agg(F.sum("weight")).first()[0]
-    members = links.selectExpr("src AS node", "src AS community").distinct()
-    idle_levels = 0
-    for level in itertools.count():
+    members = materialize(_merge_level_by_level(links, total_weight, edges_per_block))
+    volumes = members.groupBy("community").agg(F.sum("weight").alias("volume"))
+    options = _options(links, members.join(broadcast_if_small(volumes), "community"))
+    moves = _moves(options, total_weight, count_blocks(links, edges_per_block))
+    return members.join(moves, "node", "left").select("node", F.coalesce("joins", "community").alias("community"))
+
+
+def _merge_level_by_level(links: DataFrame, total_weight: int, edges_per_block: int) -> DataFrame:
+    """Each ``node`` with its ``weight`` and the ``community`` it is in once no level changes anything."""
+    members = _singletons(links).drop("volume")
+    level = idle_levels = 0
+    while idle_levels < _IDLE_LEVELS_TO_STOP:
+        level += 1
         blocks = count_blocks(links, edges_per_block)
-        moves = materialize(_moves(links, total_weight, blocks, F.lit(level)))
-        if moves.isEmpty():
-            idle_levels += 1
-            if blocks == 1 or idle_levels == _IDLE_LEVELS_TO_STOP:
-                return members.select("node", "community")
-        else:
+        options = _options(links, _singletons(links))
+        if blocks > 1:
+            # Tasks can't see each other's moves, so half of the nodes hold still for the others to join.
+            options = options.where(block_of(2, F.lit(level), "src") < block_of(2, F.lit(level), "dst"))
+        moves = materialize(_moves(options, total_weight, blocks))
+        if not moves.isEmpty():
             idle_levels = 0
             members = rename_nodes(members, moves, "community")
             links = materialize(_summed(rename_nodes(links, moves, "src", "dst")))
+        elif blocks > 1:
+            idle_levels += 1
+        else:
+            break
+    return members
 
 
 def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _moves(links: DataFrame, total_weight: int, blocks: int, level: Column) -> DataFrame:
-    weights = broadcast_if_small(links.groupBy("src").agg(F.sum("weight")))
+def _singletons(links: DataFrame) -> DataFrame:
+    """Each node as a community of its own. A community's ``volume`` is the weight of all its nodes."""
+    weights = links.groupBy("src").agg(F.sum("weight").alias("weight"))
+    return weights.selectExpr("src AS node", "weight", "src AS community", "weight AS volume")
+
+
+def _options(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links between different nodes, with the weight, community and volume at both ends."""
+    nodes = broadcast_if_small(nodes.select("node", "weight", "community", "volume"))
     options = links.where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
-        options = options.join(weights.toDF(end, f"{end}_weight"), end)
-    if blocks > 1:
-        # Tasks can't see each other's moves, so half of the nodes hold still for the others to join.
-        options = options.where((block_of(2, level, "src") == 0) & (block_of(2, level, "dst") == 1))
+        options = options.join(nodes.toDF(end, f"{end}_weight", f"{end}_community", f"{end}_volume"), end)
+    return options
+
+
+def _moves(options: DataFrame, total_weight: int, blocks: int) -> DataFrame:
     return options.groupBy(block_of(blocks, "src")).applyInPandas(
         lambda block: choose_communities(block, total_weight), "node string, joins string"
     )

@@ -78,13 +78,16 @@ def settle_scores(links: pd.DataFrame, damping: float, tolerance: float) -> pd.D
 def choose_communities(links: pd.DataFrame, total_weight: float) -> pd.DataFrame:
     """Move each source node to the neighbouring community that raises modularity most, until none moves."""
     links = links.sort_values(["src", "dst"])
-    weight_of = dict(zip(links["src"], links["src_weight"])) | dict(zip(links["dst"], links["dst_weight"]))
+    weight_of = dict(zip(links["src"], links["src_weight"]))
     neighbours = defaultdict(list)
     for node, other, weight in zip(links["src"], links["dst"], links["weight"]):
         neighbours[node].append((other, weight))
+    start, volume = {}, {}
+    for end in ("src", "dst"):
+        start.update(zip(links[end], links[f"{end}_community"]))
+        volume.update(zip(links[f"{end}_community"], links[f"{end}_volume"]))
 
-    community = {node: node for node in weight_of}
-    volume = dict(weight_of)
+    community = dict(start)
     moved = True
     while moved:
         moved = False
@@ -98,4 +101,4 @@ def choose_communities(links: pd.DataFrame, total_weight: float) -> pd.DataFrame
             volume[best] += weight_of[node]
             community[node] = best
             moved |= best != home
-    return pd.DataFrame([pair for pair in community.items() if pair[0] != pair[1]], columns=["node", "joins"])
+    return pd.DataFrame(sorted(community.items() - start.items()), columns=["node", "joins"])

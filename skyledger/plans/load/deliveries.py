@@ -1,5 +1,7 @@
 """The deliveries that wait in a dataset folder, in the forms that the jobs take."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from skyledger.operators.routing import bound_for, route
 from skyledger.plans.load.staging import Batch
 from skyledger.schemas import AIRLINES, AIRPORTS, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, Table
 from skyledger.sources.dataset import load_date, read_table
+from skyledger.sources.files import escape_glob
 
 DELIVERED_AS = {AIRPORTS: RAW_AIRPORTS, AIRLINES: RAW_AIRLINES}
 
@@ -18,6 +21,13 @@ def delivered_batch(spark: SparkSession, data_dir: str) -> Batch:
     return Batch(*(read_table(spark, data_dir, table) for table in (RAW_FLIGHTS, RAW_AIRPORTS, RAW_AIRLINES)))
 
 
+def delivery_id(spark: SparkSession, data_dir: str) -> str:
+    """A fingerprint of the files that hold the delivered flights, by which a repeated delivery is recognized."""
+    paths = read_table(spark, data_dir, RAW_FLIGHTS).inputFiles()
+    files = spark.read.format("binaryFile").load([escape_glob(unquote(path)) for path in paths])
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def with_delivered_codes(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The airports or airlines as a load of the whole batch leaves them."""
     stored = read_table(spark, data_dir, table)

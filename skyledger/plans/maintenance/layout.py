@@ -1,22 +1,34 @@
-"""How the flights are laid out in folders and files."""
+"""How the tables are laid out in folders and files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import totals
 from skyledger.functions.schedule import flight_month
-from skyledger.schemas import FLIGHTS
+from skyledger.schemas import Table
 from skyledger.sources.store import Months, Replace, Store
 
 
-def rewrite_by_month(store: Store, months: Months = None) -> None:
-    """Rewrite the flights, or those of some months, into monthly folders of well-sized files.
+def rewrite(store: Store, table: Table, months: Months = None) -> None:
+    """Rewrite a table, or some of its months, into well-sized files.
 
-    This divides attached data and merges the small files that late rows leave. Rebalancing lets many
-    tasks share a large month.
+    This also divides attached data by month. Rebalancing lets many tasks share a large month.
     """
-    flights = store.read(FLIGHTS, months).select("*", flight_month())
-    store.commit(Replace(FLIGHTS, flights.hint("rebalance", "flight_month"), months))
+    rows = store.read(table, months)
+    if table.monthly_by:
+        rows = rows.withColumn("month", F.trunc(table.monthly_by, "month")).hint("rebalance", "month")
+    else:
+        rows = rows.hint("rebalance")
+    store.commit(Replace(table, rows, months))
+
+
+def compact(store: Store, max_folders: int = 16) -> None:
+    """Rewrite the months, or small tables, that loads and late rows have spread over too many folders."""
+    for table in store.tables.values():
+        spread = store.folders_per_month(table)
+        crowded = {month for month, folders in spread.items() if folders > max_folders}
+        if crowded or (table.monthly_by and None in spread):
+            rewrite(store, table, crowded - {None})
 
 
 def monthly_growth(before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:

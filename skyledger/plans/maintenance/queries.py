@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.dimensions import in_unknown_cities, version_history
 from skyledger.operators.profiling import count_side_by_side
-from skyledger.plans.load.deliveries import delivered_for
+from skyledger.plans.load.deliveries import delivered_for, delivery_id
 from skyledger.plans.maintenance.cascade import change_codes, delete_codes, delivered_code_changes
-from skyledger.plans.maintenance.layout import monthly_growth, rewrite_by_month
+from skyledger.plans.maintenance.layout import monthly_growth, rewrite
 from skyledger.plans.maintenance.merging import append_unseen, apply_corrections, remove_copies
-from skyledger.plans.maintenance.totals import build_totals, fold_in, read_totals
+from skyledger.plans.maintenance.totals import AIRLINE_TOTALS, build_totals, fold_in, read_totals
 from skyledger.plans.maintenance.units import convert_miles
 from skyledger.schemas import AIRPORTS, CITIES, FLIGHTS, RAW_AIRPORTS, Table
 from skyledger.scratch import materialize
-from skyledger.sources.dataset import load_date, read_table, working_store
+from skyledger.sources.dataset import read_table, working_store
 
 
 def merge_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def convert_distances_to_km(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the stored flights by month, add the delivered ones to theirs, and show each month's growth."""
     store = working_store(spark, data_dir, FLIGHTS)
-    rewrite_by_month(store)
+    rewrite(store, FLIGHTS)
     before = store.read(FLIGHTS)
     added = store.append(FLIGHTS, delivered_for(spark, data_dir, FLIGHTS))
     return monthly_growth(before, added, store.read(FLIGHTS))
@@ -73,8 +73,9 @@ def append_to_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFram
 def refresh_airline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per airline: built from the stored flights, then updated from the batch alone."""
     store = working_store(spark, data_dir, FLIGHTS)
-    build_totals(store)
-    fold_in(store, delivered_for(spark, data_dir, FLIGHTS), batch_id=load_date(spark).isoformat())
+    if not store.folders(AIRLINE_TOTALS):
+        build_totals(store)
+    fold_in(store, delivered_for(spark, data_dir, FLIGHTS), delivery_id(spark, data_dir))
     return read_totals(store)
 
 

@@ -38,6 +38,7 @@ class Predictor:
     probability. A numeric one is learned as its difference from the column ``offset``.
     """
 
+    name: str
     applies_to: Callable[[], Column]
     target: Callable[[], Column]
     inputs: dict[str, str]
@@ -85,6 +86,7 @@ class Predictor:
 
 
 LATE_DEPARTURE = Predictor(
+    name="late_departure",
     applies_to=is_operated,
     target=is_delayed,
     inputs={
@@ -95,11 +97,13 @@ LATE_DEPARTURE = Predictor(
     },
 )
 CANCELLATION = Predictor(
+    name="cancellation",
     applies_to=lambda: F.lit(True),
     target=lambda: F.col("cancelled"),
     inputs={"carrier": "airline", "origin": "origin_airport"},
 )
 ARRIVAL_DELAY = Predictor(
+    name="arrival_delay",
     applies_to=is_completed,
     target=lambda: F.col("arrival_delay"),
     inputs={

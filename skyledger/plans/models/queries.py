@@ -1,5 +1,6 @@
 """The models, fitted and tried on the stored flights of a dataset folder."""
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from skyledger.plans.models.peer_groups import airport_peer_groups
 from skyledger.plans.models.predictors import ARRIVAL_DELAY, CANCELLATION, LATE_DEPARTURE, Predictor
 from skyledger.plans.models.regressions import adjusted_delays, missing_hours
 from skyledger.schemas import FLIGHT_IDENTITY, FLIGHTS
-from skyledger.scratch import scratch_folder
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_table, working_store
 
 logger = logging.getLogger(__name__)
 
 
 def _backtest(spark: SparkSession, data_dir: str, predictor: Predictor) -> DataFrame:
-    model_path = scratch_folder(spark, "model")
+    fitted_at = datetime.datetime.now(datetime.timezone.utc)
+    model_path = f"{working_store(spark, data_dir).root}/models/{predictor.name}/{fitted_at:%Y%m%dT%H%M%S.%f}"
     logger.info("The fitted model goes to %s", model_path)
     return predictor.backtest(read_table(spark, data_dir, FLIGHTS), model_path)
 

@@ -7,6 +7,7 @@ from skyledger.functions.measures import n_flights
 from skyledger.functions.schedule import flight_hours
 from skyledger.operators.joins import with_airline_names
 from skyledger.schemas import AIRLINES, FLIGHTS, Table
+from skyledger.scratch import materialize
 from skyledger.sources.store import Replace, Store
 
 FLIGHT_TIME_CHART = Table(
@@ -35,9 +36,6 @@ def with_label_positions(hours: DataFrame) -> DataFrame:
 
 def write_flight_time_chart(store: Store) -> str:
     """Write the chart data for the stored flights and return the folder that holds it."""
-    hours = hours_by_airline(store.read(FLIGHTS), store.read(AIRLINES)).persist()
-    try:
-        store.commit(Replace(FLIGHT_TIME_CHART, with_label_positions(hours)), marks={CHART_DUE: False})
-    finally:
-        hours.unpersist()
+    hours = materialize(hours_by_airline(store.read(FLIGHTS), store.read(AIRLINES)))
+    store.commit(Replace(FLIGHT_TIME_CHART, with_label_positions(hours)), marks={CHART_DUE: False})
     return store.folders(FLIGHT_TIME_CHART)[0]

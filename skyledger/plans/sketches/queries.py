@@ -10,7 +10,7 @@ from skyledger.sources.dataset import read_table, working_store
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write monthly sketches of the aircraft leaving each airport, and count aircraft from them alone."""
     sketches = estimates.aircraft_sketches(read_table(spark, data_dir, FLIGHTS))
-    return estimates.distinct_aircraft(working_store(spark, data_dir).append(estimates.AIRCRAFT_SKETCHES, sketches))
+    return estimates.distinct_aircraft(working_store(spark, data_dir).replace(estimates.AIRCRAFT_SKETCHES, sketches))
 
 
 def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""A *dataset*: a read-only folder with one ``<table>.parquet`` per table.
+"""A *dataset*: a folder with one ``<table>.parquet`` per table.
 
 It holds a store as it stood before a load (``flights``, ``airports``, ``airlines``, ``cities``) and
-the deliveries waiting for it (``raw_*`` and ``landing_lines``). Jobs that write are run on a
-working store in the checkpoint folder, so the dataset never changes.
+the deliveries waiting for it (``raw_*`` and ``landing_lines``). The root of a live ``Store`` serves
+as a dataset too, so every analysis also runs on what a load wrote.
 
-The root of a live ``Store`` serves as a dataset too, so every analysis also runs on what a load wrote.
+Jobs that write do so in a working store in the checkpoint folder, which makes them dry runs. With
+``spark.skyledger.inPlace`` set to true, they commit to the folder itself.
 """
 
 import datetime
@@ -19,13 +20,20 @@ from skyledger.sources.files import ANY_AGE, escape_glob
 from skyledger.sources.landing import FileKind
 from skyledger.sources.store import Store
 
+IN_PLACE_SETTING = "spark.skyledger.inPlace"
 LOAD_DATE_SETTING = "spark.skyledger.loadDate"
-DEFAULT_LOAD_DATE = "2024-10-03"
+DRY_RUN_DATE = datetime.date(2024, 10, 3)
+
+
+def _is_in_place(spark: SparkSession) -> bool:
+    return spark.conf.get(IN_PLACE_SETTING, "false") == "true"
 
 
 def load_date(spark: SparkSession) -> datetime.date:
-    """The date stamped on rows set aside in a dataset run. It is fixed so that runs are repeatable."""
-    return datetime.date.fromisoformat(spark.conf.get(LOAD_DATE_SETTING, DEFAULT_LOAD_DATE))
+    """The date stamped on rows that are set aside. Unless set, it is today, or fixed for a dry run to repeat."""
+    if chosen := spark.conf.get(LOAD_DATE_SETTING, None):
+        return datetime.date.fromisoformat(chosen)
+    return datetime.date.today() if _is_in_place(spark) else DRY_RUN_DATE
 
 
 def _locations(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
@@ -49,10 +57,10 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    """A new store that starts with the given tables of a dataset, attached rather than copied."""
-    store = Store(spark, scratch_folder(spark, "store"))
-    if tables:
-        store.attach({table: _locations(spark, data_dir, table) for table in tables})
+    """The store that a job writes to. It has the given tables of the dataset, attached rather than copied."""
+    store = Store(spark, str(data_dir) if _is_in_place(spark) else scratch_folder(spark, "store"))
+    if missing := [table for table in tables if table.name not in store.tables]:
+        store.attach({table: _locations(spark, data_dir, table) for table in missing})
     return store
 
 

@@ -52,7 +52,9 @@ class Database:
 
     def _read(self, **options: str | int) -> DataFrame:
         settings = {"url": self.url, "fetchsize": self.batch_size, **self.properties, **options}
-        return self.spark.read.format("jdbc").options(**settings).load()
+        rows = self.spark.read.format("jdbc").options(**settings).load()
+        # Databases differ in the case to which they fold unquoted names.
+        return rows.toDF(*map(str.lower, rows.columns))
 
 
 def configured_database(spark: SparkSession) -> Database | None:

@@ -17,6 +17,7 @@ import json
 import re
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -116,11 +117,15 @@ class Store:
 
         If the table has no monthly folder to skip, this is None, for all, and ``rows`` aren't read.
         """
-        if not any(map(_month_of, self._listed(table))):
+        if not any(self.folders_per_month(table)):
             return None
         months = rows.select(_month(table).alias("month")).distinct().selectExpr("string(month)")
         return {month or _NO_MONTH for (month,) in months.collect()}
 
+    def folders_per_month(self, table: Table) -> Counter[str | None]:
+        """Over how many folders each month is spread. Those that aren't divided by month count under None."""
+        return Counter(map(_month_of, self._listed(table)))
+
     def retired_folders(self) -> list[str]:
         """Folders that no table uses: replaced contents, and writes that failed or are still running."""
         live = {folder for table in self.tables.values() for folder in self.folders(table)}

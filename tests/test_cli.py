@@ -5,11 +5,24 @@ import json
 import pytest
 
 from skyledger.cli import NOTHING_NEW, parse_arguments
+from skyledger.plans.maintenance.totals import read_totals
 from skyledger.schemas import FLIGHTS, ROUTE
+from skyledger.sources.dataset import IN_PLACE_SETTING
 from skyledger.sources.jdbc import embedded_database
 from skyledger.sources.store import Store
 from tests.compare import assert_rows
-from tests.rows import FLIGHT_HEADER, airport, csv_line, flight, stock, tuples, write_dataset, write_files
+from tests.rows import (
+    FLIGHT_HEADER,
+    airline,
+    airport,
+    csv_line,
+    delivered,
+    flight,
+    stock,
+    tuples,
+    write_dataset,
+    write_files,
+)
 
 DELIVERY = {
     "incoming/flights_1.csv": [FLIGHT_HEADER, csv_line()],
@@ -18,8 +31,9 @@ DELIVERY = {
 
 
 @pytest.fixture
-def run(spark, capsys):
+def run(spark, capsys, configure):
     """Runs a command line and gives its exit status and output."""
+    configure(IN_PLACE_SETTING, "false")
 
     def command(*words):
         args = parse_arguments(list(map(str, words)))
@@ -51,6 +65,33 @@ def test_from_an_empty_store_to_a_report(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "report")), [("XA", "Example Air", 4, 4.04)])
 
 
+def test_a_query_is_a_dry_run_unless_it_runs_in_place(run, tmp_path):
+    cities, airports = [{"id": 7, "name": None}], [airport("AAA", city="Beta")]
+    query = ("query", "register_new_cities", "--data", write_dataset(tmp_path, cities=cities, raw_airports=airports))
+    files = sorted(tmp_path.iterdir())
+    assert "|8  |Beta|true" in run(*query)[1]
+    assert sorted(tmp_path.iterdir()) == files
+    assert "|8  |Beta|true" in run(*query, "--in-place")[1]
+    assert "|8  |Beta|false" in run(*query)[1]
+
+
+def test_totals_kept_in_place_take_in_each_delivery_once(spark, run, tmp_path):
+    folder = tmp_path / "month end"
+
+    def deliver(records: int) -> None:
+        known = {"airports": [airport("AAA"), airport("BBB")], "airlines": [airline("XA")], "flights": [flight()]}
+        write_dataset(folder, raw_flights=[delivered()] * records, **known)
+
+    def refresh() -> int:
+        run("query", "refresh_airline_totals", "--data", folder, "--in-place")
+        return read_totals(Store(spark, str(folder))).first().n_flights
+
+    deliver(2)
+    assert [refresh(), refresh()] == [3, 3]
+    deliver(10)
+    assert refresh() == 13
+
+
 def test_recoding_and_deleting(spark, run, store):
     stock(store, [flight("AAA-BBB"), flight("AAA-CCC")])
     run("recode", "--store", store.root, "airports", "AAA=NEW")

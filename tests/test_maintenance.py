@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.plans.maintenance import cascade, merging, totals
-from skyledger.plans.maintenance.layout import rewrite_by_month
+from skyledger.plans.maintenance.layout import compact
 from skyledger.plans.maintenance.units import convert_miles
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, RAW_AIRPORTS, ROUTE, Table
 from tests.compare import assert_rows
@@ -101,11 +101,12 @@ def test_miles_are_converted_once(spark, stocked, december_untouched):
     assert_rows(distances, [(1112.057, True), *[(500.0, False)] * 3])
 
 
-def test_compacting_a_month_merges_its_files(spark, stocked, december_untouched):
+def test_compacting_merges_the_files_of_crowded_months_and_tables(spark, stocked, december_untouched):
     stocked.append(FLIGHTS, frame(spark, FLIGHTS, [flight()] * 3))
-    rewrite_by_month(stocked, JANUARY)
-    january = stocked.read(FLIGHTS, JANUARY)
-    assert (january.count(), len(january.inputFiles())) == (5, 1)
+    stocked.append(AIRPORTS, frame(spark, AIRPORTS, [airport("NEW")]))
+    compact(stocked, max_folders=1)
+    merged = stocked.read(FLIGHTS, JANUARY), stocked.read(AIRPORTS)
+    assert [(rows.count(), len(rows.inputFiles())) for rows in merged] == [(5, 1), (4, 1)]
 
 
 def test_a_batch_is_folded_into_the_totals_once(spark, stocked):

@@ -17,7 +17,7 @@ from tests.compare import assert_rows
 from tests.rows import day, flight, frame
 
 SHARES = ["delayed_share", "cancelled_share", "long_haul_share"]
-PREDICTORS = {"late departure": LATE_DEPARTURE, "cancellation": CANCELLATION, "arrival delay": ARRIVAL_DELAY}
+PREDICTORS = {predictor.name: predictor for predictor in (LATE_DEPARTURE, CANCELLATION, ARRIVAL_DELAY)}
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +82,19 @@ def test_a_saved_model_scores_unseen_codes_without_their_outcome(spark, tmp_path
     assert_rows(rescored.select(predictor.output), estimates)
 
 
+@pytest.mark.parametrize("predictor", PREDICTORS.values(), ids=PREDICTORS)
+def test_a_planted_effect_is_learned_from_the_earlier_flights_alone(spark, tmp_path, predictor):
+    def troubled(code: str, date: str) -> list[dict]:
+        slow = flight(airline=code, flight_date=date, arrival_delay=60)
+        return [slow, slow | {"departure_delay": 1}, slow | {"cancelled": True}]
+
+    history = [*troubled("XB", "2024-01-15"), flight()] * 200
+    reversed_lately = [*troubled("XA", "2024-03-01"), flight(airline="XB", flight_date="2024-03-01")] * 600
+    scored = predictor.backtest(frame(spark, FLIGHTS, history + reversed_lately), str(tmp_path / "model"))
+    estimates = dict(scored.where("departure_delay = 0").select("airline", predictor.output).distinct().collect())
+    assert estimates["XB"] > estimates["XA"] + 0.2
+
+
 @pytest.mark.parametrize("predictor", PREDICTORS.values(), ids=PREDICTORS)
 def test_an_outcome_that_never_varied_is_predicted_again(spark, tmp_path, predictor):
     rows = [flight(), flight(flight_date="2024-02-12")]

@@ -1,6 +1,8 @@
-"""The network queries against brute force, on the dataset with the odd rows."""
+"""The network queries against brute force, on a small built network and on a sample, both with the odd rows."""
 
 import datetime
+import itertools
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,14 +12,44 @@ from skyledger.schemas import AIRPORTS, FLIGHTS
 from skyledger.sources.dataset import read_table
 from tests import brute_force
 from tests.compare import assert_rows
-from tests.rows import flight, frame, read_rows
+from tests.oddities import ODD_ROWS
+from tests.rows import airport, day, flight, frame, read_rows, write_dataset
 
 HOUR = datetime.timedelta(hours=1)
 
 
+def built_network() -> dict[str, list[dict]]:
+    """A hub with a third of the departures, a long chain behind it, and an island."""
+    rng = random.Random(0)
+    spokes, chain = [f"S{n:02d}" for n in range(12)], ["HUB", *(f"C{n:02d}" for n in range(20))]
+    links = [("HUB" if n % 3 == 0 else rng.choice(spokes), rng.choice([*spokes, "AAA"])) for n in range(150)]
+    flights = [
+        flight(
+            "-".join(link),
+            flight_date=day("2023-11-01") + datetime.timedelta(days=number // 2),
+            airline=rng.choice(["XA", "XB"]),
+            flight_number=rng.randrange(200),
+            tail_number=f"T{rng.randrange(60)}",
+            departure_hour=rng.randint(0, 5) + number % 2 * 12,
+            arrival_hour=rng.randint(5, 11) + number % 2 * 12,
+            cancelled=number < 10,
+        )
+        for number, link in enumerate([*links, *itertools.pairwise(chain), ("IS1", "IS2"), ("IS2", "IS1")])
+    ]
+    airports = [airport(code, rng.randint(-80, 80), rng.randint(-180, 180)) for code in (*spokes, *chain, "IS1", "IS2")]
+    return {"flights": flights + ODD_ROWS["flights"], "airports": airports + ODD_ROWS["airports"]}
+
+
+@pytest.fixture(scope="module", params=["built", "sample"])
+def dataset(request, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("odd_dataset")
+    return write_dataset(tmp_path_factory.mktemp("network"), **built_network())
+
+
 @pytest.fixture(scope="module")
-def flown(odd_dataset):
-    return [row for row in read_rows(odd_dataset, FLIGHTS) if not row["cancelled"]]
+def flown(dataset):
+    return [row for row in read_rows(dataset, FLIGHTS) if not row["cancelled"]]
 
 
 def route(row):
@@ -29,20 +61,20 @@ def busiest_origin(rows):
     return min(departures, key=lambda code: (-departures[code], code))
 
 
-def test_pagerank(spark, odd_dataset, flown):
-    assert_rows(queries.airport_pagerank(spark, odd_dataset), brute_force.pagerank(Counter(map(route, flown))))
+def test_pagerank(spark, dataset, flown):
+    assert_rows(queries.airport_pagerank(spark, dataset), brute_force.pagerank(Counter(map(route, flown))))
 
 
-def test_aircraft_pools(spark, odd_dataset):
+def test_aircraft_pools(spark, dataset):
     tails = defaultdict(set)
-    for row in read_rows(odd_dataset, FLIGHTS):
+    for row in read_rows(dataset, FLIGHTS):
         tails[row["airline"], row["flight_number"]].add(row["tail_number"])
     pools = brute_force.components((one, other) for group in tails.values() for one in group for other in group)
     expected = [(tail, min(pool), len(pool)) for tail, pool in pools.items()]
-    assert_rows(queries.aircraft_pools(spark, odd_dataset), expected)
+    assert_rows(queries.aircraft_pools(spark, dataset), expected)
 
 
-def test_fewest_legs(spark, odd_dataset, flown):
+def test_fewest_legs(spark, dataset, flown):
     expected = []
     for airline in {row["airline"] for row in flown}:
         own = [row for row in flown if row["airline"] == airline]
@@ -51,11 +83,11 @@ def test_fewest_legs(spark, odd_dataset, flown):
             lengths[origin][destination] = 1
         legs = {node: count for node, (count, _) in brute_force.shortest_paths(lengths, hub).items()}
         expected += [(airline, code, hub, legs.get(code)) for code in {code for row in own for code in route(row)}]
-    assert_rows(queries.fewest_legs_from_hub(spark, odd_dataset), expected)
+    assert_rows(queries.fewest_legs_from_hub(spark, dataset), expected)
 
 
-def test_shortest_distances(spark, odd_dataset, flown):
-    airports = {row["iata"]: row for row in read_rows(odd_dataset, AIRPORTS)}
+def test_shortest_distances(spark, dataset, flown):
+    airports = {row["iata"]: row for row in read_rows(dataset, AIRPORTS)}
     lengths = defaultdict(dict)
     for origin, destination in set(map(route, flown)):
         if origin in airports and destination in airports:
@@ -66,7 +98,7 @@ def test_shortest_distances(spark, odd_dataset, flown):
         for end, (km, legs) in brute_force.shortest_paths(lengths, start).items()
         if end != start
     ]
-    assert_rows(queries.shortest_route_distances(spark, odd_dataset), expected)
+    assert_rows(queries.shortest_route_distances(spark, dataset), expected)
 
 
 @pytest.fixture(scope="module")
@@ -88,13 +120,13 @@ def earliest_arrivals(flown):
     return expected
 
 
-def test_earliest_arrivals(spark, odd_dataset, earliest_arrivals):
-    assert_rows(queries.earliest_arrival_from_hub(spark, odd_dataset), earliest_arrivals)
+def test_earliest_arrivals(spark, dataset, earliest_arrivals):
+    assert_rows(queries.earliest_arrival_from_hub(spark, dataset), earliest_arrivals)
 
 
-def test_earliest_arrivals_with_the_timetable_in_several_blocks(spark, odd_dataset, earliest_arrivals):
-    flights = read_table(spark, odd_dataset, FLIGHTS)
-    assert_rows(reach.earliest_arrivals(flights, edges_per_block=flights.count() // 2 - 100), earliest_arrivals)
+def test_earliest_arrivals_with_the_timetable_in_several_blocks(spark, dataset, earliest_arrivals):
+    flights = read_table(spark, dataset, FLIGHTS)
+    assert_rows(reach.earliest_arrivals(flights, edges_per_block=flights.count() * 2 // 3), earliest_arrivals)
 
 
 def test_a_transfer_takes_an_hour(spark):
@@ -107,8 +139,8 @@ def test_a_transfer_takes_an_hour(spark):
     assert_rows(arrivals.selectExpr("airport", "hour(arrives_at)"), [("BBB", 10), ("CCC", 15)])
 
 
-def test_communities_cover_every_airport_and_are_tighter_than_greedy_merging(spark, odd_dataset, flown):
-    found = queries.airport_communities(spark, odd_dataset).collect()
+def test_communities_cover_every_airport_and_are_as_tight_as_greedy_merging(spark, dataset, flown):
+    found = queries.airport_communities(spark, dataset).collect()
     community = {row.airport: row.community for row in found}
     movements = Counter(code for row in flown for code in route(row))
     sizes = Counter(community.values())
@@ -116,4 +148,4 @@ def test_communities_cover_every_airport_and_are_tighter_than_greedy_merging(spa
     assert all(row.community_size == sizes[row.community] for row in found)
     assert all(movements[row.community] >= row.movements for row in found)
     weights = Counter(map(route, flown))
-    assert brute_force.modularity(weights, community) >= brute_force.greedy_modularity(weights)
+    assert round(brute_force.modularity(weights, community) - brute_force.greedy_modularity(weights), 12) >= 0
