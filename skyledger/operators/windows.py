@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.scratch import materialize
 
-HOT_GROUP_ROWS = 50_000
+HOT_GROUP_ROWS = 20_000
 
 # How often a group at the limit is expected to turn up in the probe for hot groups.
 _PROBE_HITS = 100

@@ -37,7 +37,7 @@ from skyledger.schemas import (
     STAGING_TABLES,
     Table,
 )
-from skyledger.sources.dataset import load_date, read_table, working_landing_folder, working_store
+from skyledger.sources.dataset import is_in_place, load_date, read_table, working_landing_folder, working_store
 from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, FileKind, LandingFolder, has_new_files
 from skyledger.sources.store import Append, Store
 
@@ -126,6 +126,9 @@ def load_drops_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_quarantined_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine flights drop by drop, release those that later drops complete, and say when."""
+    if is_in_place(spark):
+        # This takes only the quarantined share of the drops, which a real load of them would add again.
+        raise ValueError("On a live store, load the drops and then run `maintain release-quarantine`.")
     store = working_store(spark, data_dir, FLIGHTS, AIRPORTS, AIRLINES)
     plan = plan_drops(store, delivered_batch(spark, data_dir))
     store.commit(*plan.dimension_changes(), Append(FLIGHTS_QUARANTINE, bound_for(FLIGHTS_QUARANTINE, plan.routed)))

@@ -46,8 +46,9 @@ def change_codes(store: Store, dimension: Table, changes: DataFrame) -> None:
 
 
 def _check_codes(renamed: DataFrame, dimension: Table, changes: DataFrame) -> None:
+    is_valid = F.isnull("new_iata") | first_violation(CONSTRAINTS[dimension]).isNull()
     claims = {
-        "new": renamed.select("iata", first_violation(CONSTRAINTS[dimension]).isNull().alias("is_valid")),
+        "new": renamed.select("iata", is_valid.alias("is_valid")),
         "old": changes.select("old_iata", F.isnotnull("iata")),
     }
     is_sound = (F.count("*") == 1) & F.bool_and("is_valid")

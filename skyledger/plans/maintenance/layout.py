@@ -12,7 +12,8 @@ from skyledger.sources.store import Months, Replace, Store
 def rewrite(store: Store, table: Table, months: Months = None) -> None:
     """Rewrite a table, or some of its months, into well-sized files.
 
-    This also divides attached data by month. Rebalancing lets many tasks share a large month.
+    Attached data is always included, and so gets divided by month. Rebalancing lets many tasks share a
+    large month.
     """
     rows = store.read(table, months)
     if table.monthly_by:

@@ -40,13 +40,13 @@ def apply_corrections(store: Store, candidates: DataFrame) -> DataFrame:
     """
     latest = last_per_key(candidates.selectExpr(*FLIGHTS.columns, "drop_date"), _IDENTITY, ["drop_date"])
     winners = materialize(latest.drop("drop_date"))
-    months = store.months_touched(FLIGHTS, winners)
-    everything, touched = store.read(FLIGHTS), store.read(FLIGHTS, months)
+    everything, same_months = store.read(FLIGHTS), store.read(FLIGHTS, store.months_touched(FLIGHTS, winners))
 
-    # Few flights are corrected. Finding them on the key columns alone spares shuffling whole rows.
-    overlap = _identities(touched).join(winners.select(*_IDENTITY), _IDENTITY)
-    corrected = broadcast_if_small(materialize(overlap))
-    store.commit(Replace(FLIGHTS, touched.join(corrected, _IDENTITY, "left_anti").unionByName(winners), months))
+    # Few flights are corrected. They are found on the key columns alone, and only their months are rewritten.
+    overlap = materialize(_identities(same_months).join(winners.select(*_IDENTITY), _IDENTITY))
+    corrected, months = broadcast_if_small(overlap), store.months_touched(FLIGHTS, overlap)
+    uncorrected = store.read(FLIGHTS, months).join(corrected, _IDENTITY, "left_anti")
+    store.commit(Replace(FLIGHTS, uncorrected.unionByName(winners), months))
 
     kept = everything.join(corrected, _IDENTITY, "left_anti").withColumn("outcome", F.lit("kept"))
     written = winners.join(corrected.withColumn("outcome", F.lit("updated")), _IDENTITY, "left")

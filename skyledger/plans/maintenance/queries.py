@@ -64,7 +64,7 @@ def convert_distances_to_km(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the stored flights by month, add the delivered ones to theirs, and show each month's growth."""
     store = working_store(spark, data_dir, FLIGHTS)
-    rewrite(store, FLIGHTS)
+    rewrite(store, FLIGHTS, months=())
     before = store.read(FLIGHTS)
     added = store.append(FLIGHTS, delivered_for(spark, data_dir, FLIGHTS))
     return monthly_growth(before, added, store.read(FLIGHTS))

@@ -27,3 +27,8 @@ def build_session(app_name: str = "skyledger", settings: dict[str, str] | None =
     """Start a session with the recommended settings; ``settings`` adds to them or overrides them."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -25,7 +25,8 @@ LOAD_DATE_SETTING = "spark.skyledger.loadDate"
 DRY_RUN_DATE = datetime.date(2024, 10, 3)
 
 
-def _is_in_place(spark: SparkSession) -> bool:
+def is_in_place(spark: SparkSession) -> bool:
+    """Whether jobs commit to the dataset's own folder."""
     return spark.conf.get(IN_PLACE_SETTING, "false") == "true"
 
 
@@ -33,7 +34,7 @@ def load_date(spark: SparkSession) -> datetime.date:
     """The date stamped on rows that are set aside. Unless set, it is today, or fixed for a dry run to repeat."""
     if chosen := spark.conf.get(LOAD_DATE_SETTING, None):
         return datetime.date.fromisoformat(chosen)
-    return datetime.date.today() if _is_in_place(spark) else DRY_RUN_DATE
+    return datetime.date.today() if is_in_place(spark) else DRY_RUN_DATE
 
 
 def _locations(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
@@ -58,7 +59,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """The store that a job writes to. It has the given tables of the dataset, attached rather than copied."""
-    store = Store(spark, str(data_dir) if _is_in_place(spark) else scratch_folder(spark, "store"))
+    store = Store(spark, str(data_dir) if is_in_place(spark) else scratch_folder(spark, "store"))
     if missing := [table for table in tables if table.name not in store.tables]:
         store.attach({table: _locations(spark, data_dir, table) for table in missing})
     return store

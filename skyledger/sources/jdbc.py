@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import is_local
+
 SETTINGS_PREFIX = "spark.skyledger.jdbc."
 
 # Derby confirms that it dropped a database by raising this SQL state.
@@ -80,6 +82,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Only the session's own process sees it, so it serves local mode and not a cluster.
     """
+    if not is_local(spark):
+        raise RuntimeError(f"Executors can't reach an embedded database. Name a shared one in {SETTINGS_PREFIX}url.")
     java = spark._jvm.java
     if java.lang.System.getProperty("derby.stream.error.file") is None:
         java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

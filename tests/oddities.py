@@ -89,6 +89,7 @@ ODD_ROWS = {
         *(flight(airline=mark, tail_number=mark, departure_hour=12) for mark in (BEFORE, AFTER)),
         *(flight(airline=code, arrival_hour=hour) for code, hour in (("X", 9), ("X ", None))),
         *(flight(cancelled=True, cancellation_reason=reason, departure_hour=11) for reason in ("A", "a", "", None)),
+        flight("OVERLONG-BBB"),
         flight("BBB-OPP", departure_hour=11, arrival_hour=3),
         flight("ZZ1-ZZ2", airline="ZC", cancelled=True, diverted=True),
     ],
@@ -96,6 +97,7 @@ ODD_ROWS = {
         airport("AAA"),
         airport("BBB", 0, 10),
         airport("OPP", 0, 180, city="alpha"),
+        airport("OVERLONG", "9999.999999", "-9999.999999"),
         airport("WST", 60, "179.999999", city=BEFORE),
         airport("EST", 60, -179, city=AFTER),
     ],

@@ -92,6 +92,12 @@ def test_totals_kept_in_place_take_in_each_delivery_once(spark, run, tmp_path):
     assert refresh() == 13
 
 
+def test_the_replay_of_drops_is_only_a_dry_run(run, tmp_path):
+    with pytest.raises(ValueError, match="release-quarantine"):
+        run("query", "replay_quarantined_flights", "--data", tmp_path, "--in-place")
+    assert not list(tmp_path.iterdir())
+
+
 def test_recoding_and_deleting(spark, run, store):
     stock(store, [flight("AAA-BBB"), flight("AAA-CCC")])
     run("recode", "--store", store.root, "airports", "AAA=NEW")

@@ -2,10 +2,14 @@
 
 import itertools
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import pytest
+from pyspark import cloudpickle
 
+from skyledger.operators.graph import kernels
 from skyledger.operators.graph.communities import communities
 from skyledger.operators.graph.components import connected_components
 from skyledger.operators.graph.pagerank import pagerank
@@ -72,3 +76,9 @@ def test_communities_finds_cliques_joined_by_thin_bridges(spark, edges_per_block
     for node, label in sorted(communities(edges, edges_per_block).collect()):
         members[label].append(node)
     assert sorted(members.values()) == sorted([*cliques, ["alone"]])
+
+
+def test_executors_need_not_have_the_package(tmp_path):
+    shipped = cloudpickle.dumps([kernels.link_to_roots, kernels.lower_costs, kernels.choose_communities])
+    script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'skyledger' not in sys.modules"
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
