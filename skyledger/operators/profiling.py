@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.casts import is_missing
 from skyledger.functions.measures import total
 
 
@@ -24,27 +23,24 @@ def count_side_by_side(key: str, **tables: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame, by: str) -> DataFrame:
     """Per value of ``by`` and other column: rows, missing values, exact distinct values and extremes.
 
-    Columns are text or numbers; the extremes of text are lengths. All columns share one scan and one
-    count per value, so a frequent value leaves each task as a single row.
+    Columns are text or numbers; the extremes of text are lengths. Each column is read once and
+    counted per value, so a frequent value leaves each task as a single row.
     """
-    types = {name: kind for name, kind in rows.dtypes if name != by}
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    cells = []
-    for position, (name, kind) in enumerate(types.items()):
-        value = F.col(name)
-        text, number = value, no_number
-        if kind != "string":
-            text, number = no_text, F.when(~is_missing(value, kind), value.cast("double"))
-        cells += [F.lit(position), text, number]
-    values = rows.select(by, F.stack(F.lit(len(types)), *cells).alias("position", "text", "number"))
-
-    measure = F.coalesce("number", F.length("text").cast("double"))
-    profile = values.groupBy(*values.columns).count().groupBy(by, "position").agg(
+    texts = [name for name, sql_type in rows.dtypes if name != by and sql_type == "string"]
+    numbers = [name for name in rows.columns if name not in (by, *texts)]
+    value = F.col("value")
+    histograms = (
+        rows.unpivot(by, names, "column_name", "value")
+        .groupBy(by, "column_name", "value")
+        .count()
+        .withColumn("value", measure.cast("double"))
+        for names, measure in ((texts, F.length(value)), (numbers, F.when(~F.isnan(value), value)))
+        if names
+    )
+    return reduce(DataFrame.union, histograms).groupBy(by, "column_name").agg(
         F.sum("count").alias("row_count"),
-        total(F.when(measure.isNull(), F.col("count"))).alias("missing"),
-        F.count(measure).alias("distinct_values"),
-        F.min(measure).alias("min_value"),
-        F.max(measure).alias("max_value"),
+        total(F.when(value.isNull(), F.col("count"))).alias("missing"),
+        F.count(value).alias("distinct_values"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
     )
-    named = profile.withColumn("position", F.get(F.lit(list(types)), "position"))
-    return named.withColumnRenamed("position", "column_name")

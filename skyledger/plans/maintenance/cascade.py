@@ -75,7 +75,9 @@ def delivered_code_changes(airports: DataFrame, delivered: DataFrame) -> DataFra
 
 
 def _columns_naming(dimension: Table) -> list[str]:
-    return [column for column, table in FOREIGN_KEYS.items() if table is dimension]
+    if dimension not in FOREIGN_KEYS.values():
+        raise ValueError(f"No column of the flights refers to {dimension.name}.")
+    return [column for column, table in FOREIGN_KEYS.items() if table == dimension]
 
 
 def _look_up(rows: DataFrame, columns: list[str], changes: DataFrame) -> DataFrame:

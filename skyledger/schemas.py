@@ -1,11 +1,11 @@
 """Declared layouts of the delivered, staged and stored tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Table:
     """A table's name and its columns with their SQL types.
 
@@ -13,7 +13,7 @@ class Table:
     """
 
     name: str
-    columns: dict[str, str]
+    columns: dict[str, str] = field(hash=False)
     monthly_by: str | None = None
 
     @classmethod

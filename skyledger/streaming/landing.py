@@ -27,10 +27,10 @@ def load_as_they_land(
 
     def load(records: DataFrame) -> list[Change]:
         handled = broadcast_if_small(store.read(HANDLED_FILES).select("file_path"))
-        records = records.join(handled, "file_path", "left_anti")
+        records = records.persist().join(handled, "file_path", "left_anti")
         flights = clean(records, keep=["file_path"])
         routed = route(flights, store.read(AIRPORTS), store.read(AIRLINES), F.lit(today()))
         log = count_outcomes(records, routed, "file_path").withColumnRenamed("delivered", "records")
         return [Distribute(FLIGHT_TABLES, routed), Append(FILE_LOG, log)]
 
-    return into_store(landing.stream(FLIGHT_FILES), store, "landing", load, cache=True)
+    return into_store(landing.stream(FLIGHT_FILES), store, "landing", load)

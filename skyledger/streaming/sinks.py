@@ -11,17 +11,13 @@ from skyledger.sources.store import Change, Replace, Store
 
 
 def into_store(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    changes: Callable[[DataFrame], Sequence[Change]],
-    cache: bool = False,
+    stream: DataFrame, store: Store, name: str, changes: Callable[[DataFrame], Sequence[Change]]
 ) -> DataStreamWriter:
     """A writer that commits ``changes(batch)`` once per micro-batch. Give it a trigger and start it.
 
     The batch's number is committed with its rows, so a batch that Spark repeats after a stop is
     recognized. The stream's checkpoint lies in the store, since neither makes sense without the other.
-    Set ``cache`` if the batch is costly to compute and ``changes`` reads it more than once.
+    ``changes`` may persist the batch, which is released after the commit.
     """
     owner_mark, batch_mark = f"stream/{name}/checkpoint", f"stream/{name}/batch"
 
@@ -35,8 +31,6 @@ def into_store(
             # The rows are stored already, but Spark rebuilds its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        if cache:
-            batch.persist()
         try:
             store.commit(*changes(batch), marks={owner_mark: checkpoint, batch_mark: batch_id})
         finally:
@@ -50,12 +44,15 @@ def upserting(aggregate: DataFrame, store: Store, table: Table, keys: Sequence[s
     values = F.struct(*(name for name in table.columns if name not in keys))
 
     def upsert(changed: DataFrame) -> list[Change]:
+        if table.monthly_by and store.folders(table):
+            # Finding the months reads the batch, and the aggregation behind it should run only once.
+            changed.persist()
         months = store.months_touched(table, changed)
         old = store.read(table, months).select(*keys, values.alias("old"))
         both = old.join(changed.select(*keys, values.alias("new")), list(keys), "full")
         return [Replace(table, both.withColumn("now", F.coalesce("new", "old")).select(*keys, "now.*"), months)]
 
-    return into_store(aggregate, store, table.name, upsert, cache=bool(table.monthly_by)).outputMode("update")
+    return into_store(aggregate, store, table.name, upsert).outputMode("update")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

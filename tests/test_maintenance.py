@@ -65,7 +65,7 @@ def test_deleting_an_airport_takes_its_flights_along(spark, stocked, december_un
 def test_airlines_cascade_too(spark, stocked):
     cascade.change_codes(stocked, AIRLINES, tuples(spark, [("XA", "XB")], old_iata="string", iata="string"))
     assert_rows(stocked.read(FLIGHTS).select("airline"), [("XB",)] * 3)
-    cascade.delete_codes(stocked, AIRLINES, stocked.read(AIRLINES))
+    cascade.delete_codes(stocked, stocked.tables["airlines"], stocked.read(AIRLINES))
     assert stocked.read(FLIGHTS).isEmpty() and stocked.read(AIRLINES).isEmpty()
 
 

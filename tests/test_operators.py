@@ -13,6 +13,7 @@ from skyledger.operators.cleaning import clean, drop_statistics
 from skyledger.operators.constraints import apply_defaults
 from skyledger.operators.duplicates import first_per_key, last_per_key
 from skyledger.operators.neighbours import nearest_neighbours
+from skyledger.operators.profiling import profile_columns
 from skyledger.operators.routing import route
 from skyledger.operators.windows import look_back
 from skyledger.schemas import AIRLINES, AIRPORTS, CITIES, FLIGHT_DEFAULTS, RAW_AIRPORTS, RAW_FLIGHTS
@@ -111,6 +112,13 @@ def test_defaults_fill_only_what_is_missing_and_only_once(spark):
     assert_rows(apply_defaults(filled, FLIGHT_DEFAULTS).select(*shown), [(0.0, 0, None, 0)])
 
 
+def test_a_profile_takes_nan_for_missing_and_both_zeros_for_one_value(spark):
+    values = [(1, "ab", 0.0), (1, "ba", -0.0), (1, "", math.nan), (2, None, None)]
+    found = profile_columns(tuples(spark, values, batch="int", text="string", number="double"), by="batch")
+    empty = [(2, name, 1, 1, 0, None, None) for name in ("text", "number")]
+    assert_rows(found, [(1, "text", 3, 0, 3, 0.0, 2.0), (1, "number", 3, 1, 1, 0.0, 0.0), *empty])
+
+
 def test_one_whole_row_per_key_with_nulls_lowest(spark):
     values = [("k", 1, "b"), ("k", 1, None), ("k", 2, "a"), ("k", 2, None), ("k", 2, "a"), (None, 5, "z")]
     rows = tuples(spark, values, key="string", version="int", text="string")
