@@ -60,7 +60,7 @@ def code_repairs(quarantined: DataFrame, airports: DataFrame, airlines: DataFram
     ``suggestion`` is the known code that differs from it only in case or padding, if exactly one does.
     """
     by_table = {AIRPORTS.name: airports.select("iata"), AIRLINES.name: airlines.select("iata")}
-    codes = union_labelled("table_name", by_table)
+    codes = materialize(union_labelled("table_name", by_table))
     known = broadcast_if_small(codes).select(F.struct("table_name", "iata").alias("known"))
     services = quarantined.groupBy(*FOREIGN_KEYS).agg(n_flights())
     for column, table in FOREIGN_KEYS.items():
