@@ -21,20 +21,20 @@ def communities(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> Dat
     """
     links = materialize(_summed(edges.union(edges.select("dst", "src", "weight"))))
     total_weight = links.agg(F.sum("weight")).first()[0]
-    members = materialize(_merge_level_by_level(links, total_weight, edges_per_block))
+    blocks = count_blocks(links, edges_per_block)
+    members = materialize(_merge_level_by_level(links, total_weight, blocks, edges_per_block))
     volumes = members.groupBy("community").agg(F.sum("weight").alias("volume"))
     options = _options(links, members.join(broadcast_if_small(volumes), "community"))
-    moves = _moves(options, total_weight, count_blocks(links, edges_per_block))
+    moves = _moves(options, total_weight, blocks)
     return members.join(moves, "node", "left").select("node", F.coalesce("joins", "community").alias("community"))
 
 
-def _merge_level_by_level(links: DataFrame, total_weight: int, edges_per_block: int) -> DataFrame:
+def _merge_level_by_level(links: DataFrame, total_weight: int, blocks: int, edges_per_block: int) -> DataFrame:
     """Each ``node`` with its ``weight`` and the ``community`` it is in once no level changes anything."""
     members = _singletons(links).drop("volume")
     level = idle_levels = 0
     while idle_levels < _IDLE_LEVELS_TO_STOP:
         level += 1
-        blocks = count_blocks(links, edges_per_block)
         options = _options(links, _singletons(links))
         if blocks > 1:
             # Tasks can't see each other's moves, so half of the nodes hold still for the others to join.
@@ -44,6 +44,7 @@ def _merge_level_by_level(links: DataFrame, total_weight: int, edges_per_block:
             idle_levels = 0
             members = rename_nodes(members, moves, "community")
             links = materialize(_summed(rename_nodes(links, moves, "src", "dst")))
+            blocks = count_blocks(links, edges_per_block) if blocks > 1 else 1
         elif blocks > 1:
             idle_levels += 1
         else:
