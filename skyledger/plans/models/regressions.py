@@ -12,6 +12,10 @@ from skyledger.functions.measures import is_operated, n_flights, total
 from skyledger.functions.schedule import flight_hours, has_valid_hours
 from skyledger.scratch import materialize
 
+_FACTORS = ["airline", "origin_airport"]
+# The most inputs for which Spark solves the normal equations.
+_DIRECT_SOLVER_INPUTS = 4096
+
 
 def missing_hours(flights: DataFrame) -> DataFrame:
     """Per airline, a line of flight hours on distance, and the hours it gives the flights that lack some.
@@ -40,40 +44,65 @@ def adjusted_delays(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     an origin effect; ``penalty`` weighs the squared effects against the summed squared errors. It is
     fitted on one weighted row per airline and origin, which has the same solution.
     """
-    factors = ["airline", "origin_airport"]
     cells = materialize(
-        flights.where(is_operated()).groupBy(*factors).agg(n_flights(), F.sum("departure_delay").alias("minutes"))
+        flights.where(is_operated()).groupBy(*_FACTORS).agg(n_flights(), F.sum("departure_delay").alias("minutes"))
     )
     average = F.sum("minutes") / F.sum("n_flights")
     airlines = cells.groupBy("airline").agg(F.sum("n_flights").alias("n_flights"), average.alias("average_delay"))
 
-    count, mean = cells.agg(F.sum("n_flights"), average).first()
-    cells = cells.withColumn("label", F.col("minutes") / F.col("n_flights") - mean)
-    squares = cells.agg(F.sum(F.col("n_flights") * F.pow("label", 2))).first()[0]
-    if not squares:
+    mean = cells.agg(average).first()[0]
+    # The encoder names its inputs after the codes, and refuses an empty name.
+    deviations = cells.select(
+        *(_tagged(name).alias(name) for name in _FACTORS),
+        F.col("n_flights").alias("weight"),
+        (F.col("minutes") / F.col("n_flights") - mean).alias("label"),
+    )
+    if deviations.where("label != 0").isEmpty():
         return airlines.withColumn("adjusted_delay", F.col("average_delay"))
 
-    numbers, indicators = [f"{name}_no" for name in factors], [f"is_{name}" for name in factors]
     # Spark gives no effect to an input that never varies, such as a sole airline. One extra flight of no
     # airline and no airport, exactly on the mean, makes every input vary and adds no error.
-    neutral = flights.sparkSession.range(1, numPartitions=1).selectExpr("1L AS n_flights", "0D AS label")
-    # Spark minimizes the mean error of labels scaled to unit variance, so the penalty is scaled to match.
-    strength = penalty * math.sqrt(squares / (count + 1)) / (count + 1)
+    neutral = flights.sparkSession.range(1, numPartitions=1).selectExpr("1L AS weight", "0D AS label")
+    examples = deviations.unionByName(neutral, allowMissingColumns=True)
+    encoding = _one_hot(_FACTORS).fit(examples)
+    codes = list(encoding.stages[0].labelsArray[0])
+    effects = _ridge_coefficients(encoding.transform(examples), penalty)[: len(codes)]
+    effect = F.map_from_arrays(F.lit(codes), F.lit(effects))[_tagged("airline")]
+    return airlines.withColumn("adjusted_delay", mean + effect)
+
+
+def _one_hot(factors: list[str]) -> Pipeline:
+    numbers, indicators = [f"{name}_no" for name in factors], [f"is_{name}" for name in factors]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=factors, outputCols=numbers, handleInvalid="keep"),
+            OneHotEncoder(inputCols=numbers, outputCols=indicators),
+            VectorAssembler(inputCols=indicators, outputCol="features"),
+        ]
+    )
+
+
+def _ridge_coefficients(examples: DataFrame, penalty: float) -> list[float]:
+    """What minimizes the weighted squared errors of labels with mean 0, plus ``penalty`` times its own squares.
+
+    Spark minimizes the mean error of labels scaled to unit variance, so the penalty is scaled to match.
+    Its direct solver takes the population variance for that, and its iterative one the sample variance.
+    """
+    weight, squared_weights, squares = examples.selectExpr(
+        "sum(weight)", "sum(pow(weight, 2))", "sum(weight * pow(label, 2))"
+    ).first()
+    is_direct = examples.schema["features"].metadata["ml_attr"]["num_attrs"] <= _DIRECT_SOLVER_INPUTS
+    variance = squares / (weight if is_direct else weight - squared_weights / weight)
     ridge = LinearRegression(
-        weightCol="n_flights", regParam=strength, fitIntercept=False, standardization=False, tol=1e-14, maxIter=2000
+        solver="normal" if is_direct else "l-bfgs",
+        weightCol="weight",
+        regParam=penalty * math.sqrt(variance) / weight,
+        fitIntercept=False,
+        standardization=False,
+        tol=1e-14,
+        maxIter=2000,
     )
-    stages = [
-        StringIndexer(inputCols=factors, outputCols=numbers, handleInvalid="keep"),
-        OneHotEncoder(inputCols=numbers, outputCols=indicators),
-        VectorAssembler(inputCols=indicators, outputCol="features"),
-        ridge,
-    ]
-    # The encoder names its inputs after the codes, and refuses an empty name.
-    named = cells.withColumns({name: _tagged(name) for name in factors})
-    fitted = Pipeline(stages=stages).fit(named.unionByName(neutral, allowMissingColumns=True)).stages
-    codes = fitted[0].labelsArray[0]
-    effects = F.map_from_arrays(F.lit(list(codes)), F.lit(fitted[-1].coefficients.toArray()[: len(codes)].tolist()))
-    return airlines.withColumn("adjusted_delay", mean + effects[_tagged("airline")])
+    return ridge.fit(examples).coefficients.toArray().tolist()
 
 
 def _tagged(code: str) -> Column:

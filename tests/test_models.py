@@ -158,6 +158,15 @@ def test_adjusted_delays_where_a_factor_never_varies(spark, rows):
     assert_rows(adjusted_delays(frame(spark, FLIGHTS, rows)), ridge_solution(pd.DataFrame(rows)))
 
 
+def test_adjusted_delays_with_too_many_codes_for_the_direct_solver(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.plans.models.regressions._DIRECT_SOLVER_INPUTS", 5)
+    rows = [flight(f"S{n % 7}-AAA", airline=f"X{n % 3}", departure_delay=n * n % 50) for n in range(40)]
+    rows += [flight("HUB-AAA", departure_delay=60)] * 40
+    found = adjusted_delays(frame(spark, FLIGHTS, rows)).select("airline", "adjusted_delay")
+    expected = {code: adjusted for code, *_, adjusted in ridge_solution(pd.DataFrame(rows))}
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-6)
+
+
 def test_every_airport_is_nearest_to_its_own_peer_group(spark, dataset, flights):
     found = queries.cluster_airports(spark, dataset).toPandas().set_index("origin_airport").sort_index()
     traits = flights.assign(delayed=flights.departure_delay > 0).groupby("origin_airport")
