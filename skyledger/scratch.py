@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import is_local
+from skyledger.session import changed_setting, is_local
+
+Save = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -30,7 +36,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that outlives any executor. Unlike ``DataFrame.checkpoint`` the copy
     is columnar and has a known size, so later steps prune columns and choose joins by real bytes.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Save]:
+    """A ``materialize`` for the steps of a job, whose tables last only until the block ends.
+
+    The job's result must not depend on them, so it is materialized inside the block. Each step's
+    shuffle files are released as soon as it is written, and the disk in use is that of one step.
+    """
+    own_folder = scratch_folder(spark, "steps")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+    with changed_setting(spark, _RELEASE_SHUFFLES, "true"):
+        try:
+            yield lambda rows: _write_and_read(rows, f"{own_folder}/{uuid.uuid4().hex}")
+        finally:
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

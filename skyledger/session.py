@@ -1,5 +1,8 @@
 """The Spark session that the command line uses. The library itself works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -32,3 +35,14 @@ def build_session(app_name: str = "skyledger", settings: dict[str, str] | None =
 def is_local(spark: SparkSession) -> bool:
     """Whether the tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

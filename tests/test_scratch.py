@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.scratch import materialize, scratch_folder
+from skyledger.scratch import materialize, scratch_folder, workspace
 from skyledger.sources.jdbc import embedded_database
 
 
@@ -20,6 +20,16 @@ def test_rows_are_materialized_in_the_checkpoint_folder(spark):
     assert files and all(path.startswith(shared) for path in files)
 
 
+def test_a_workspace_frees_its_own_tables_and_nothing_else(spark, configure, tmp_path):
+    configure("spark.checkpoint.dir", str(tmp_path))
+    earlier = materialize(spark.range(2))
+    with workspace(spark) as save:
+        result = materialize(save(spark.range(5)).where("id > 1"))
+        assert len(list(tmp_path.glob("skyledger/*"))) == 3
+    assert len(list(tmp_path.glob("skyledger/*"))) == 2
+    assert (earlier.count(), result.count()) == (2, 3)
+
+
 def test_every_use_gets_its_own_part_of_the_folder_that_the_cluster_names():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     first, second = (scratch_folder(session, "rows") for _ in range(2))
