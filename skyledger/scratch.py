@@ -8,10 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import changed_setting, is_local
+from skyledger.sources.files import NO_CHECKSUM_FILES
 
 Save = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FILE_BYTES = 2**26
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -56,5 +58,17 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    # Parquet has checksums of its own, so mounted folders are spared a second file beside each.
+    _in_few_files(rows).write.options(**NO_CHECKSUM_FILES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark doesn't merge small shuffle partitions, each would become a file however little it holds."""
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, input_bytes // _FILE_BYTES)
+    return rows.repartition(files) if 2 * files < int(spark.conf.get("spark.sql.shuffle.partitions")) else rows

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 # For ``maxFileAge``: by default a stream skips files a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
+# Options that make Spark treat mounted folders without Hadoop's ``.crc`` files.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 COPY_LIMIT_BYTES = 2**30
 
 
