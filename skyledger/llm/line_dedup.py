@@ -7,7 +7,7 @@ bitmap filter of Sandes et al. (2020), and the remaining pairs are verified on t
 Word hashes only ever add candidates; they decide no match.
 
 A line needs just one earlier match to go, so families of copies and variants never form all their
-pairs. Exact copies collapse in an aggregation, most variants match their neighbour on some word, and
+pairs. Exact copies collapse in an aggregation, most variants match the first partner they try, and
 only the lines still standing after that are paired with all their candidates.
 """
 
@@ -25,6 +25,7 @@ RARITY_COUNTERS = 2**20
 
 # A word that occurs more often than this is divided among several tasks.
 _WORDS_PER_TASK = 2**17
+_SALTS = 8
 # Long lines fill the bitmap, so for every so many words of overlap their prefixes must share one more.
 _OVERLAP_PER_EXTRA_MATCH = 80
 _BITMAPS = ("bitmap_0", "bitmap_1")
@@ -77,10 +78,10 @@ def _later_lines(texts: DataFrame, threshold: Fraction, counters: int, save: Sav
     suspects = save(_suspects(entries, threshold))
     suspect_lines = save(_fetch_lines(texts, suspects, save))
 
-    by_neighbour = save(_verify(_neighbours(suspects).where(_may_match(threshold)), suspect_lines, threshold))
-    standing = suspects.join(suspect_lines.join(by_neighbour, _LINE, "left_anti"), _PLACE, "left_semi")
+    easy = save(_verify(_likeliest_partners(suspects).where(_may_match(threshold)), suspect_lines, threshold))
+    standing = suspects.join(suspect_lines.join(easy, _LINE, "left_anti"), _PLACE, "left_semi")
     others = standing.join(_as_other(suspects), _may_match(threshold) & (_place("other_") < _place()))
-    return copies.union(by_neighbour).union(_verify(others, suspect_lines, threshold))
+    return copies.union(easy).union(_verify(others, suspect_lines, threshold))
 
 
 def _place(side: str = "") -> Column:
@@ -180,10 +181,17 @@ def _suspects(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return has_candidate.union(entries.where(_tasks_for_word() > 1))
 
 
-def _neighbours(entries: DataFrame) -> DataFrame:
-    """Each entry beside the last one before it that has the same word."""
-    same_word = Window.partitionBy("word", F.pmod(F.xxhash64("word", *_PLACE), _tasks_for_word())).orderBy(*_PLACE)
-    paired = entries.select("*", *(F.lag(name).over(same_word).alias(f"other_{name}") for name in entries.columns))
+def _likeliest_partners(entries: DataFrame) -> DataFrame:
+    """Each entry beside one earlier entry of its word: the one with the fewest rarer words before it.
+
+    Edits tend to bring rare words, so in a family of variants that is the line nearest to the original.
+    Any earlier line will do, which lets the entries of one word be salted at will.
+    """
+    salt = F.pmod(F.xxhash64("word", *_PLACE), _SALTS * _tasks_for_word())
+    before = Window.partitionBy("word", salt).orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    details = ["position", *(name for name in entries.columns if name != "position")]
+    best = F.min(F.struct(*(F.col(name).alias(f"other_{name}") for name in details))).over(before)
+    paired = entries.withColumn("best", best).select(*entries.columns, "best.*")
     return paired.where(_place("other_") < _place())
 
 
