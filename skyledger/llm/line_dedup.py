@@ -11,6 +11,7 @@ pairs. Exact copies collapse in an aggregation, most variants match the first pa
 only the lines still standing after that are paired with all their candidates.
 """
 
+import operator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +24,8 @@ from skyledger.scratch import Save, materialize, workspace
 THRESHOLD = 0.8
 RARITY_COUNTERS = 2**20
 
-# A word that occurs more often than this is divided among several tasks.
-_WORDS_PER_TASK = 2**17
+# The entries of a word that occurs two to this power times, or more, never all go to one task.
+_COMMON_LEVEL = 17
 _SALTS = 8
 # Long lines fill the bitmap, so for every so many words of overlap their prefixes must share one more.
 _OVERLAP_PER_EXTRA_MATCH = 80
@@ -74,8 +75,7 @@ def _later_lines(texts: DataFrame, threshold: Fraction, counters: int, save: Sav
     lines = texts.select("doc", "text_hash", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
     sketches = save(_sketch(lines, save(_count_words(lines, counters)), counters, threshold))
     copies, originals = _split_off_copies(sketches, save)
-    entries = originals.select(*_PLACE, "size", *_BITMAPS, F.posexplode("prefix").alias("position", "word"))
-    suspects = save(_suspects(entries, threshold))
+    suspects = save(_suspects(originals, threshold))
     suspect_lines = save(_fetch_lines(texts, suspects, save))
 
     easy = save(_verify(_likeliest_partners(suspects).where(_may_match(threshold)), suspect_lines, threshold))
@@ -120,16 +120,20 @@ def _sketch(lines: DataFrame, levels: DataFrame, counters: int, threshold: Fract
         *_LINE, "line", F.sort_array(F.transform(hashes, ranked)).alias("words")
     )
     size = F.size("words").cast("long")
-    may_differ = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
     return ordered.where(F.col("line").rlike(WORD)).select(
         *_LINE,
         F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
         size.alias("size"),
-        F.slice("words", 1, (may_differ + _needed_matches(size, threshold)).cast("int")).alias("prefix"),
+        F.slice("words", 1, (_may_differ(size, threshold) + _needed_matches(size, threshold)).cast("int")).alias("prefix"),
         *(bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)),
     )
 
 
+def _may_differ(size: Column, threshold: Fraction) -> Column:
+    """How many of a line's words a match may lack."""
+    return F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
+
+
 def _needed_matches(size: Column, threshold: Fraction) -> Column:
     """How many words two prefixes must share. Each one beyond the first makes the prefixes a word longer."""
     return 1 + F.floor(size * float(threshold / _OVERLAP_PER_EXTRA_MATCH))
@@ -151,34 +155,51 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _may_match(threshold: Fraction) -> Column:
-    """Whether two prefix entries meet on a word and pass the length, positional and bitmap filters."""
-    size, other_size = F.col("size"), F.col("other_size")
+def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Column:
+    """Whether two prefix entries meet on a word and pass the bitmap, length and positional filters."""
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(own + name), F.col(other + name)
 
     def suffices(overlap: Column) -> Column:
-        return overlap * (threshold.numerator + threshold.denominator) >= (size + other_size) * threshold.numerator
+        return overlap * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
 
-    shorter = F.least(size, other_size)
-    words_left = F.least(size - F.col("position"), other_size - F.col("other_position"))
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAPS)
+    total, shorter = operator.add(*both("size")), F.least(*both("size"))
+    words_left = F.least(*map(operator.sub, both("size"), both("position")))
+    differing = operator.add(*(F.bit_count(left.bitwiseXOR(right)) for left, right in map(both, _BITMAPS)))
     return (
-        (F.col("word") == F.col("other_word"))
+        operator.eq(*both("word"))
+        & suffices(F.shiftright(total - differing, 1))
         & suffices(shorter)
-        & suffices(F.shiftright(size + other_size - differing, 1))
         & suffices(words_left + _needed_matches(shorter, threshold) - 1)
     )
 
 
-def _tasks_for_word() -> Column:
-    level = F.shiftright(F.col("word") + 2**31, 32)
-    return F.ceil(F.pow(2, level + 1) / _WORDS_PER_TASK)
+def _level(word: Column) -> Column:
+    return F.shiftright(word + 2**31, 32)
+
 
+def _entries(sketches: DataFrame) -> DataFrame:
+    return sketches.select(*_PLACE, "size", *_BITMAPS, F.posexplode("prefix").alias("position", "word"))
 
-def _suspects(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The entries that have some candidate. Those of very common words are all taken, to be sorted out later."""
-    rare = entries.where(_tasks_for_word() == 1)
-    has_candidate = rare.join(_as_other(rare), _may_match(threshold) & (_place("other_") != _place()), "left_semi")
-    return has_candidate.union(entries.where(_tasks_for_word() > 1))
+
+def _suspects(sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix entries that have some candidate. Those of very common words are all taken, to be sorted out later.
+
+    An entry's size and position confine the overlap that any match of it would need. Joining on the
+    binary logarithm of that overlap as well keeps most lines of unlike length from ever meeting.
+    """
+    is_common = _level(F.col("word")) >= _COMMON_LEVEL
+    common = _entries(sketches.where(_level(F.element_at("prefix", -1)) >= _COMMON_LEVEL)).where(is_common)
+    size = F.col("size")
+    overlaps = size - _may_differ(size, threshold), size - F.col("position") + _needed_matches(size, threshold) - 1
+    bands = F.sequence(*(F.floor(F.log2(overlap)) for overlap in overlaps))
+    banded = _entries(sketches).where(~is_common).withColumn("band", F.explode(bands))
+    keyed = banded.withColumn("word", F.col("word").cast("long") * 32 + F.col("band")).drop("band")
+    # Both sides are the same plan, so Spark shuffles them once.
+    has_candidate = _may_match(threshold, "own.", "other.") & (_place("own.") != _place("other."))
+    found = keyed.alias("own").join(keyed.alias("other"), has_candidate, "left_semi")
+    return found.withColumn("word", F.shiftright("word", 5)).union(common).distinct()
 
 
 def _likeliest_partners(entries: DataFrame) -> DataFrame:
@@ -187,7 +208,8 @@ def _likeliest_partners(entries: DataFrame) -> DataFrame:
     Edits tend to bring rare words, so in a family of variants that is the line nearest to the original.
     Any earlier line will do, which lets the entries of one word be salted at will.
     """
-    salt = F.pmod(F.xxhash64("word", *_PLACE), _SALTS * _tasks_for_word())
+    salts = _SALTS * F.ceil(F.pow(2, _level(F.col("word")) - _COMMON_LEVEL))
+    salt = F.pmod(F.xxhash64("word", *_PLACE), salts)
     before = Window.partitionBy("word", salt).orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, -1)
     details = ["position", *(name for name in entries.columns if name != "position")]
     best = F.min(F.struct(*(F.col(name).alias(f"other_{name}") for name in details))).over(before)

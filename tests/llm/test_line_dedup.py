@@ -45,9 +45,9 @@ def families(seed):
     return ["\n".join(variant() for _ in range(5)) for _ in range(80)]
 
 
-@pytest.mark.parametrize("threshold, counters, words_per_task", [("0.8", 2**12, 2**17), ("0.7", 7, 2**11), ("1", 64, 8)])
-def test_result_matches_all_pairs(spark, monkeypatch, threshold, counters, words_per_task):
-    monkeypatch.setattr(line_dedup, "_WORDS_PER_TASK", words_per_task)
+@pytest.mark.parametrize("threshold, counters, common_level", [("0.8", 2**12, 17), ("0.7", 8, 12), ("1", 64, 3)])
+def test_result_matches_all_pairs(spark, monkeypatch, threshold, counters, common_level):
+    monkeypatch.setattr(line_dedup, "_COMMON_LEVEL", common_level)
     rows = with_odd_rows(families(counters))
     docs = documents(spark, rows)
     result = remove_similar_lines(docs, float(threshold), counters, report_as="removed")
