@@ -4,7 +4,6 @@ The join is that of Xiao et al. (2008), "Efficient Similarity Joins for Near Dup
 With the words of each line ordered from rare to common, two similar lines share a word in their
 short prefixes. Lines that meet on such a word must pass the length and positional filters and the
 bitmap filter of Sandes et al. (2020), and the remaining pairs are verified on their actual words.
-Word hashes only ever add candidates; they decide no match.
 
 A line needs just one earlier match to go, so families of copies and variants never form all their
 pairs. Exact copies collapse in an aggregation, most variants match the first partner they try, and
@@ -17,6 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.conditions import any_of
 from skyledger.llm.text import WORD, document_text, let, lines_of, words_of
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.scratch import Save, materialize, workspace
@@ -29,7 +29,9 @@ _COMMON_LEVEL = 17
 _SALTS = 8
 # Long lines fill the bitmap, so for every so many words of overlap their prefixes must share one more.
 _OVERLAP_PER_EXTRA_MATCH = 80
-_BITMAPS = ("bitmap_0", "bitmap_1")
+# A word stands as an int with the level of its counter above its hash, so that sorting puts rare words first.
+_LEVELS, _HASH_BITS = 32, 27
+_BITMAPS = ("lower_bits", "upper_bits")
 
 _PLACE = ["doc", "line_no"]
 _LINE = [*_PLACE, "text_hash"]
@@ -46,8 +48,8 @@ def remove_similar_lines(
     null text stays null, and a text that loses every line becomes empty.
 
     All rows and columns are kept. ``report_as`` names a column to add, or replace, with the numbers of
-    the removed lines, from 0. Word frequencies are kept in so many hashed ``counters``; more of them
-    order rare words better, which saves time on a large corpus but never changes the result.
+    the removed lines, from 0. Word frequencies are kept in hashed ``counters``, a power of two; more of
+    them order rare words better, which saves time on a large corpus but never changes the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -88,45 +90,61 @@ def _place(side: str = "") -> Column:
     return F.struct(*(F.col(side + name).alias(name) for name in _PLACE))
 
 
+def _pieces(line: Column) -> Column:
+    """The words of a line, perhaps among empty strings. Splitting at spaces takes half the time of a pattern."""
+    has_other_space = any_of(line.contains(space) for space in "\t\x0b\x0c\r")
+    return F.when(has_other_space, words_of(line)).otherwise(F.split(line, " "))
+
+
+def _counter(word_hash: Column, counters: int) -> Column:
+    return word_hash.bitwiseAND(counters - 1).cast("int")
+
+
 def _count_words(lines: DataFrame, counters: int) -> DataFrame:
-    """One row with the array of all counters, each as the binary logarithm of its count."""
-    words = lines.select(F.explode(words_of(F.col("line"))).alias("word"))
-    counts = words.groupBy(F.pmod(F.hash("word"), F.lit(counters)).alias("id")).count()
+    """One row with the array of all counters, each as its *level*: the binary logarithm of its count."""
+    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
+    counts = words.groupBy(_counter(F.xxhash64("word"), counters).alias("id")).count()
     every_counter = lines.sparkSession.range(counters).select(F.col("id").cast("int")).join(counts, "id", "left")
-    packed = F.col("id").cast("long") * 64 + F.zeroifnull(F.floor(F.log2("count")))
-    levels = F.transform(F.sort_array(F.collect_list(packed)), lambda each: (each % 64).cast("byte"))
-    return every_counter.agg(levels.alias("levels"))
+    level = F.least(F.zeroifnull(F.floor(F.log2("count"))), F.lit(_LEVELS - 1))
+    in_order = F.sort_array(F.collect_list(F.col("id").cast("long") * _LEVELS + level))
+    as_top_bits = F.transform(in_order, lambda each: ((each % _LEVELS - _LEVELS // 2) * 2**_HASH_BITS).cast("int"))
+    return every_counter.agg(as_top_bits.alias("levels"))
 
 
-def _sketch(lines: DataFrame, levels: DataFrame, counters: int, threshold: Fraction) -> DataFrame:
-    """What the filters need of each line that has a word.
+def _level(word: Column) -> Column:
+    return F.shiftright(word, _HASH_BITS) + _LEVELS // 2
 
-    A word stands as its hash with the level of its counter above it, so sorting puts rare words first.
-    """
-    hashes = F.transform(F.array_distinct(words_of(F.col("line"))), lambda word: F.hash(word))
 
-    def ranked(word: Column) -> Column:
-        return F.coalesce(F.col("levels")[F.pmod(word, F.lit(counters))] * 2**32 + word, F.lit(0))
+def _sketch(lines: DataFrame, levels: DataFrame, counters: int, threshold: Fraction) -> DataFrame:
+    """What the filters need of each line that has a word."""
+
+    def ranked(word_hash: Column) -> Column:
+        level = F.zeroifnull(F.col("levels")[_counter(word_hash, counters)])
+        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS).cast("int"))
 
-    def bitmap(half: int) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            belongs = F.shiftright(word, 6).bitwiseXOR(half).bitwiseAND(1)
-            return bits.bitwiseXOR(F.call_function("shiftleft", belongs, word.bitwiseAND(63).cast("int")))
+    def flip(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word))
 
-        return F.aggregate("words", F.lit(0).cast("long"), flip)
+    def flip_upper(bits: Column, word: Column) -> Column:
+        return F.when(word.bitwiseAND(64) == 0, bits).otherwise(flip(bits, word))
 
+    hashes = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
+    words = F.sort_array(F.transform(F.array_except(hashes, F.array(F.xxhash64(F.lit("")))), ranked))
     # As a subquery, the counters reach each task once instead of being joined to every word.
-    ordered = lines.withColumn("levels", levels.scalar()).select(
-        *_LINE, "line", F.sort_array(F.transform(hashes, ranked)).alias("words")
-    )
-    size = F.size("words").cast("long")
-    return ordered.where(F.col("line").rlike(WORD)).select(
+    filled = lines.where(F.col("line").rlike(WORD)).withColumn("levels", levels.scalar())
+    ordered = filled.select(*_LINE, "line", words.alias("words"))
+
+    # Each word flips one of 128 bits, chosen by its last seven.
+    size, no_bits = F.size("words").cast("long"), F.lit(0).cast("long")
+    sketches = ordered.select(
         *_LINE,
-        F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
+        F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
         size.alias("size"),
-        F.slice("words", 1, (_may_differ(size, threshold) + _needed_matches(size, threshold)).cast("int")).alias("prefix"),
-        *(bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)),
+        F.slice("words", 1, _may_differ(size, threshold) + _needed_matches(size, threshold)).alias("prefix"),
+        F.aggregate("words", no_bits, flip).alias("lower_bits"),
+        F.aggregate("words", no_bits, flip_upper).alias("upper_bits"),
     )
+    return sketches.withColumn("lower_bits", F.col("lower_bits").bitwiseXOR(F.col("upper_bits")))
 
 
 def _may_differ(size: Column, threshold: Fraction) -> Column:
@@ -175,10 +193,6 @@ def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Col
     )
 
 
-def _level(word: Column) -> Column:
-    return F.shiftright(word + 2**31, 32)
-
-
 def _entries(sketches: DataFrame) -> DataFrame:
     return sketches.select(*_PLACE, "size", *_BITMAPS, F.posexplode("prefix").alias("position", "word"))
 
@@ -236,5 +250,5 @@ def _verify(meetings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataF
         overlap, total = F.size(F.array_intersect(sets[0], sets[1])).cast("long"), F.size(sets[0]) + F.size(sets[1])
         return overlap * (threshold.numerator + threshold.denominator) >= total.cast("long") * threshold.numerator
 
-    word_sets = F.array(*(F.array_distinct(words_of(F.col(name))) for name in ("line", "other_line")))
+    word_sets = F.array(*(F.array_except(_pieces(F.col(name)), F.lit([""])) for name in ("line", "other_line")))
     return with_lines.where(let(word_sets, is_similar)).select(*_LINE).distinct()
