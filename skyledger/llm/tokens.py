@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import os
 import sys
 import zlib
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from skyledger.llm.text import document_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 256
 
 
 def cut_into_pieces(
@@ -40,6 +41,8 @@ def cut_into_pieces(
     encode = _encode_by_word if by_word else _encode_whole
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has given the other cores to other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition.value)
         for batch in batches:
             pieces = []
@@ -66,13 +69,19 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    ids, lengths = [np.empty(0, np.int32)], [[0]]
-    for start in range(0, len(coded.dictionary), _WORDS_PER_CALL):
-        distinct = coded.dictionary.slice(start, _WORDS_PER_CALL).to_pylist()
-        encoding = tokenizer.encode(distinct, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(distinct)))
-    ids_of_word = pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(lengths)), np.concatenate(ids))
+    ids_of_word = _encode_words(tokenizer, coded.dictionary)
     bounds = words.offsets.to_pylist()
     for start, stop in zip(bounds, bounds[1:]):
         yield ids_of_word.take(coded.indices[start:stop]).values.to_numpy()
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
+    """Each word's ids. No word has a line feed, so a token for that can mark the ends, which spares the offsets."""
+    tokenizer.add_special_tokens(["\n"])
+    portions = []
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        lines = "\n".join(words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)) + "\n"
+        portions.append(np.array(tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.int32))
+    ids = np.concatenate([np.empty(0, np.int32), *portions])
+    is_end = ids == tokenizer.token_to_id("\n")
+    return pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(is_end) - np.arange(len(words))), ids[~is_end])
