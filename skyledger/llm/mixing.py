@@ -15,6 +15,8 @@ from skyledger.llm.text import repeat_rows, same_document
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.scratch import Save, materialize, workspace
 
+# Fitting ends when every domain is this near its target, or else when the rates move less than the tolerance.
+ACCURACY = 1e-3
 TOLERANCE = 1e-4
 
 _STEPS_PER_SAVE = 8
@@ -88,13 +90,14 @@ def fit_rates(
         limits = (max_rate * supply / share for supply, share in zip(supplies, shares) if share)
         total_tokens = min(sum(supplies), *limits)
 
+    targets = [share * total_tokens for share in shares]
     expected = before = supplies
     for step in range(_SAFETY_STEPS):
         momentum = step / (step + 3)
         # The totals are linear in the rates, so those at the point ahead need no pass of their own.
         excess = [
-            (now + momentum * (now - earlier) - share * total_tokens) / supply if supply else 0.0
-            for now, earlier, share, supply in zip(expected, before, shares, supplies)
+            (now + momentum * (now - earlier) - target) / supply if supply else 0.0
+            for now, earlier, target, supply in zip(expected, before, targets, supplies)
         ]
         ahead = F.col("rate") + momentum * (F.col("rate") - F.col("rate_before"))
         gradient = sum(_posterior(no) * each for no, each in enumerate(excess))
@@ -103,7 +106,9 @@ def fit_rates(
         if (step + 1) % _STEPS_PER_SAVE == 0:
             state = save(state)
         before, (expected, movement) = expected, _expected_tokens(state, len(shares))
-        if movement <= TOLERANCE * total_tokens / sum(supplies):
+        # Soft members never bring an unwanted domain to zero, so its rest is measured against the whole.
+        is_met = all(abs(now - target) <= ACCURACY * (target or total_tokens) for now, target in zip(expected, targets))
+        if is_met or movement <= TOLERANCE * total_tokens / sum(supplies):
             return state.drop("rate_before")
     raise RuntimeError(f"The mixing rates did not settle within {_SAFETY_STEPS} steps.")
 
