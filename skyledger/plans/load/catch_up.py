@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import totals
 from skyledger.operators.cleaning import clean
 from skyledger.operators.dimensions import known_since
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.routing import FLIGHT_TABLES, OUTCOMES, count_outcomes, route
 from skyledger.plans.load.staging import Batch
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, Table
@@ -47,8 +48,7 @@ def plan_drops(store: Store, drops: Batch) -> DropPlan:
 def load_drops(store: Store, drops: Batch) -> None:
     """Load the drops that ``load_log`` doesn't list yet, all in one commit, and log each."""
     if store.folders(LOAD_LOG):
-        # At most one row per calendar day.
-        done = F.broadcast(store.read(LOAD_LOG).select("drop_date"))
+        done = broadcast_if_small(store.read(LOAD_LOG).select("drop_date"))
         delivered = (drops.flights, drops.airports, drops.airlines)
         drops = Batch(*(rows.join(done, "drop_date", "left_anti") for rows in delivered))
     plan = plan_drops(store, drops)

@@ -36,6 +36,8 @@ CONFLICT_STATS = Table(
     },
 )
 
+_WAITING = Table("temp_quarantine", FLIGHTS_QUARANTINE.columns)
+
 _LOAD_DATE = "load/date"
 
 
@@ -50,19 +52,19 @@ def _insert_dimensions(store: Store, load_date: datetime.date) -> list[Change]:
 
 
 def _append_flights(store: Store, load_date: datetime.date) -> list[Change]:
-    """The flights that fit and those that break a constraint."""
-    routed = _routed(store, load_date)
+    """Route every staged flight, once. Those with unknown codes wait for the next step."""
+    routed = route(store.read(TEMP_FLIGHTS), store.read(AIRPORTS), store.read(AIRLINES), F.lit(load_date))
+    routed = routed.replace(FLIGHTS_QUARANTINE.name, _WAITING.name, "table")
     if store.mark(SKIP_KNOWN):
         unseen = unseen_flights(store, bound_for(FLIGHTS, routed).withColumn("drop_date", F.lit(load_date)))
-        return [Append(FLIGHTS, unseen), Append(FLIGHTS_REJECTED, bound_for(FLIGHTS_REJECTED, routed))]
-    return [Distribute((FLIGHTS, FLIGHTS_REJECTED), routed.where(F.col("table") != FLIGHTS_QUARANTINE.name))]
+        return [Append(FLIGHTS, unseen), Distribute((FLIGHTS_REJECTED, _WAITING), routed)]
+    return [Distribute((FLIGHTS, FLIGHTS_REJECTED, _WAITING), routed)]
 
 
 def _quarantine(store: Store, load_date: datetime.date) -> list[Change]:
     """Flights with unknown codes and airports in unknown cities."""
-    flights = bound_for(FLIGHTS_QUARANTINE, _routed(store, load_date))
     airports = airports_to_quarantine(store.read(TEMP_AIRPORTS), store.read(CITIES), load_date)
-    return [Append(FLIGHTS_QUARANTINE, flights), Append(AIRPORTS_QUARANTINE, airports)]
+    return [Append(FLIGHTS_QUARANTINE, store.read(_WAITING)), truncate(_WAITING), Append(AIRPORTS_QUARANTINE, airports)]
 
 
 def _close(store: Store, load_date: datetime.date) -> list[Change]:
@@ -102,9 +104,5 @@ def commit_batch(store: Store, load_date: datetime.date, stop_after: str | None
     return True
 
 
-def _routed(store: Store, load_date: datetime.date) -> DataFrame:
-    return route(store.read(TEMP_FLIGHTS), store.read(AIRPORTS), store.read(AIRLINES), F.lit(load_date))
-
-
 def _dated(rows: DataFrame, load_date: datetime.date) -> DataFrame:
     return rows.withColumn("loaded_on", F.lit(load_date))

@@ -1,13 +1,12 @@
 """Total flight hours per airline."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import n_flights
 from skyledger.functions.schedule import flight_hours
 from skyledger.operators.joins import with_airline_names
 from skyledger.schemas import AIRLINES, FLIGHTS, Table
-from skyledger.scratch import materialize
 from skyledger.sources.store import Replace, Store
 
 FLIGHT_TIME_CHART = Table(
@@ -30,12 +29,13 @@ def hours_by_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 
 def with_label_positions(hours: DataFrame) -> DataFrame:
     """Add ``label_x``, the place just past each bar where a chart prints its total."""
-    longest = hours.agg(F.max("summary_time")).scalar()
+    # The window is over one row per bar of the chart.
+    longest = F.max("summary_time").over(Window.partitionBy())
     return hours.withColumn("label_x", F.col("summary_time") + longest * LABEL_GAP)
 
 
 def write_flight_time_chart(store: Store) -> str:
     """Write the chart data for the stored flights and return the folder that holds it."""
-    hours = materialize(hours_by_airline(store.read(FLIGHTS), store.read(AIRLINES)))
+    hours = hours_by_airline(store.read(FLIGHTS), store.read(AIRLINES))
     store.commit(Replace(FLIGHT_TIME_CHART, with_label_positions(hours)), marks={CHART_DUE: False})
     return store.folders(FLIGHT_TIME_CHART)[0]

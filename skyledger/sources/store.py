@@ -20,6 +20,7 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Table
-from skyledger.sources.files import FileSystem, escape_glob
+from skyledger.sources.files import NO_CHECKSUM_FILES, FileSystem, escape_glob
 
 # Spark's name for the folder of rows whose month is null.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -56,15 +57,19 @@ class Replace:
 
 @dataclass(frozen=True)
 class Distribute:
-    """Add each row to the one of several monthly ``tables`` that its ``table`` column names.
+    """Add each row to the one of several ``tables`` that its ``table`` column names.
 
-    This takes one pass over the rows, where an ``Append`` per table would take one each. ``rows`` has
-    the columns of all the tables, and must name no other.
+    ``rows`` has the columns of all the tables, and each table gets only its own. The rows are computed
+    once and cached during the commit, also for its other changes.
     """
 
     tables: Sequence[Table]
     rows: DataFrame
 
+    def appends(self) -> list[Append]:
+        """Each table's share."""
+        return [Append(table, self.rows.where(F.col("table") == table.name)) for table in self.tables]
+
 
 Change = Append | Replace | Distribute
 
@@ -75,7 +80,7 @@ def truncate(table: Table) -> Replace:
 
 
 class Store:
-    """The tables under ``root``, as they stood when this object was made or last committed."""
+    """The tables under ``root``, as they stood when this object was made, refreshed or last committed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -83,6 +88,10 @@ class Store:
         self.root = self._files.qualified(root)
         self._lock = threading.Lock()
         self._manifest = {"version": 0, "schemas": {}, "folders": {}, "marks": {}}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed meanwhile."""
         if newest := self._files.last_match(f"{escape_glob(self.root)}/_manifests/*.json"):
             self._manifest = json.loads(self._files.read_text(newest))
 
@@ -155,13 +164,18 @@ class Store:
 
         Returns the folders that were written for each table.
         """
-        names = [table.name for change in changes for table in _tables_of(change)]
-        if len(set(names)) < len(names) or sum(isinstance(change, Distribute) for change in changes) > 1:
-            raise ValueError("A commit may change each table only once, and distribute only once.")
-        with ThreadPoolExecutor() as pool:
+        shared = [change for change in changes if isinstance(change, Distribute)]
+        changes = [change for change in changes if not isinstance(change, Distribute)]
+        changes += [share for change in shared for share in change.appends()]
+        if len({change.table.name for change in changes}) < len(changes):
+            raise ValueError("A commit may change each table only once.")
+        with ExitStack() as cached, ThreadPoolExecutor() as pool:
+            for change in shared:
+                cached.callback(change.rows.unpersist)
+                change.rows.persist().select().write.format("noop").mode("append").save()
             in_same_job_group = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_same_job_group(self._write), change) for change in changes]
-            written = {table: folders for write in writes for table, folders in write.result().items()}
+            writes = {change.table: pool.submit(in_same_job_group(self._write), change) for change in changes}
+            written = {table: write.result() for table, write in writes.items()}
         with self._lock:
             kept = {table: self._listed(table) for table in written}
             for change in changes:
@@ -170,26 +184,17 @@ class Store:
             self._publish({table: kept[table] + written[table] for table in written}, marks or {})
         return {table: list(map(self._absolute, folders)) for table, folders in written.items()}
 
-    def _write(self, change: Change) -> Folders:
-        tables, write_id = _tables_of(change), uuid.uuid4().hex
+    def _write(self, change: Append | Replace) -> list[str]:
         if change.rows is None:
-            return {change.table: []}
-        columns = _checked_columns(change.rows, tables)
-        if isinstance(change, Distribute):
-            home, levels = self.root, {"table": F.col("table"), "month": _month_in_own_table(tables)}
-        elif change.table.monthly_by:
-            home, levels = f"{self.root}/table={change.table.name}", {"month": _month(change.table)}
-        else:
-            folder = f"table={change.table.name}/write={write_id}"
-            change.rows.selectExpr(*columns).write.parquet(self._absolute(folder))
-            return {change.table: [folder]}
-        levels["write"] = F.lit(write_id)
-        placed = change.rows.withColumns(levels).selectExpr(*columns, *levels)
-        placed.write.partitionBy(*levels).mode("append").parquet(home)
-        return {table: self._monthly_folders(table, write_id) for table in tables}
-
-    def _monthly_folders(self, table: Table, write_id: str) -> list[str]:
-        found = self._files.glob(f"{escape_glob(self.root)}/table={table.name}/month=*/write={write_id}")
+            return []
+        table, write_id = change.table, uuid.uuid4().hex
+        rows, home = _declared_columns(change.rows, table), f"{self.root}/table={table.name}"
+        if not table.monthly_by:
+            rows.write.options(**NO_CHECKSUM_FILES).parquet(f"{home}/write={write_id}")
+            return [f"table={table.name}/write={write_id}"]
+        levels = {"month": _month(table), "write": F.lit(write_id)}
+        rows.withColumns(levels).write.options(**NO_CHECKSUM_FILES).partitionBy(*levels).mode("append").parquet(home)
+        found = self._files.glob(f"{escape_glob(home)}/month=*/write={write_id}")
         return [folder.removeprefix(f"{self.root}/") for folder in found]
 
     def _publish(self, folders: Folders, marks: Marks) -> None:
@@ -220,32 +225,19 @@ class Store:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
 
-def _tables_of(change: Change) -> Sequence[Table]:
-    return change.tables if isinstance(change, Distribute) else [change.table]
-
-
-def _checked_columns(rows: DataFrame, tables: Sequence[Table]) -> list[str]:
-    """The columns that the tables declare, once ``rows`` is known to have each in its declared type."""
+def _declared_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """The columns that the table declares, once ``rows`` is known to have each in its declared type."""
     found = dict(rows.dtypes)
-    for table in tables:
-        for name, sql_type in table.columns.items():
-            if found.get(name) != sql_type:
-                raise TypeError(f"{table.name}.{name} must be {sql_type}, but is {found.get(name, 'missing')}.")
-    return list(dict.fromkeys(name for table in tables for name in table.columns))
+    for name, sql_type in table.columns.items():
+        if found.get(name) != sql_type:
+            raise TypeError(f"{table.name}.{name} must be {sql_type}, but is {found.get(name, 'missing')}.")
+    return rows.selectExpr(*table.columns)
 
 
 def _month(table: Table) -> Column:
     return F.trunc(table.monthly_by, "month")
 
 
-def _month_in_own_table(tables: Sequence[Table]) -> Column:
-    *others, last = tables
-    date = F.col(last.monthly_by)
-    for table in others:
-        date = F.when(F.col("table") == table.name, F.col(table.monthly_by)).otherwise(date)
-    return F.trunc(date, "month")
-
-
 def _month_of(folder: str) -> str | None:
     """The month of a folder that the store wrote, or None if it may hold rows of any month."""
     match = re.fullmatch(r"table=\w+/month=([^/]+)/write=\w+", folder)

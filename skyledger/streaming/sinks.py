@@ -24,6 +24,7 @@ def into_store(
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Spark keeps this id in the checkpoint, so it tells whose batch numbers the store has seen.
         checkpoint = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store.refresh()
         last_committed = store.mark(batch_mark)
         if last_committed is not None and (checkpoint != store.mark(owner_mark) or batch_id < last_committed):
             raise RuntimeError(f"The checkpoint of {name} doesn't match the store; it was lost or replaced.")

@@ -20,16 +20,23 @@ def test_rows_are_materialized_in_the_checkpoint_folder(spark):
     assert files and all(path.startswith(shared) for path in files)
 
 
-def test_a_workspace_frees_its_own_tables_and_nothing_else(spark, configure, tmp_path):
-    configure("spark.checkpoint.dir", str(tmp_path))
-    earlier = materialize(spark.range(2))
+def test_a_workspace_frees_its_own_tables_and_nothing_else(spark):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")) / "skyledger", materialize(spark.range(2))
+    before = set(shared.iterdir())
     with workspace(spark) as save:
         result = materialize(save(spark.range(5)).where("id > 1"))
-        assert len(list(tmp_path.glob("skyledger/*"))) == 3
-    assert len(list(tmp_path.glob("skyledger/*"))) == 2
+        assert len(set(shared.iterdir()) - before) == 2
+    assert len(set(shared.iterdir()) ^ before) == 1
     assert (earlier.count(), result.count()) == (2, 3)
 
 
+def test_a_small_table_gets_few_files_even_without_adaptive_coalescing(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", str(5 * spark.sparkContext.defaultParallelism))
+    counts = materialize(spark.range(1000).groupBy("id").count())
+    assert counts.count() == 1000 and len(counts.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_every_use_gets_its_own_part_of_the_folder_that_the_cluster_names():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     first, second = (scratch_folder(session, "rows") for _ in range(2))
