@@ -11,7 +11,7 @@ from skyledger.plans.load.commit import commit_batch
 from skyledger.plans.load.staging import PROGRESS, REPORTS_DUE, Batch, stage_batch, write_batch_reports
 from skyledger.plans.reports.flight_time import CHART_DUE, write_flight_time_chart
 from skyledger.schemas import FILE_LOG, HANDLED_FILES
-from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, LandingFolder, new_files, new_paths
+from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, LandingFolder, new_files
 from skyledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -38,10 +38,10 @@ def load_new_files(
     store, landing = Store(spark, store_root), LandingFolder(spark, landing_root)
     _finish_staged_batch(store, load_date)
 
-    files = new_files(landing.discover(handled_files(store)))
-    paths = new_paths(files)
+    files = new_files(landing.discover(handled_files(store))).toArrow()
+    paths = files["file_path"].to_pylist()
     if paths:
-        stage_batch(store, _read_batch(landing, paths, files, load_date), skip_known)
+        stage_batch(store, _read_batch(landing, paths, spark.createDataFrame(files), load_date), skip_known)
         _finish_staged_batch(store, load_date)
     elif not store.mark(CHART_DUE):
         logger.info("Skipped: nothing new under %s", landing.root)
@@ -62,7 +62,7 @@ def _read_batch(landing: LandingFolder, paths: list[str], files: DataFrame, load
         landing.read_in_order(AIRPORT_FILES, paths),
         landing.read_in_order(AIRLINE_FILES, paths),
     )
-    return Batch(*(rows.withColumn("drop_date", F.lit(load_date)) for rows in records), files=files)
+    return Batch(*(rows.withColumn("drop_date", F.lit(load_date)) for rows in records), files=files.coalesce(1))
 
 
 def _finish_staged_batch(store: Store, load_date: datetime.date) -> None:

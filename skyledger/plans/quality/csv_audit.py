@@ -8,7 +8,7 @@ from skyledger.functions.measures import totals
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.schemas import Table
 from skyledger.scratch import materialize
-from skyledger.sources.landing import CSV_DIALECT, FileKind, LandingFolder
+from skyledger.sources.landing import NOT_BLANK, FileKind, LandingFolder
 from skyledger.sources.store import Store
 
 _FAULTS = ("short", "long", "bad_number")
@@ -22,9 +22,7 @@ BAD_RECORDS = Table(
     },
 )
 
-_SPLIT = ["file_path", "split_start"]
-_NOT_BLANK = r"[^\x00-\x20]"
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
+_SPLIT = ["file_path", "split"]
 
 
 def audit_files(landing: LandingFolder, kind: FileKind, store: Store) -> DataFrame:
@@ -56,20 +54,16 @@ def audit_files(landing: LandingFolder, kind: FileKind, store: Store) -> DataFra
 def _judge(lines: DataFrame, kind: FileKind) -> DataFrame:
     """Add ``is_filled``, and ``suspect``: the line with its faults if it has any, as a header also may."""
     text = F.col("line_text")
-    bare = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
-    record = F.struct(
-        text.rlike(_NOT_BLANK).alias("is_filled"),
-        F.from_csv(text, kind.text_schema, CSV_DIALECT).alias("fields"),
-        (F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1).alias("width"),
-    )
+    record = F.struct(text.rlike(NOT_BLANK).alias("is_filled"), kind.split(text).alias("fields"))
     # Going through a generator keeps Spark from repeating the parse for every field that is tested.
     parsed = lines.select("*", F.inline(F.array(record)))
 
-    numbers = {name: F.col(f"fields.{name}") for name, sql_type in kind.fields.items() if sql_type != "string"}
+    fields = F.col("fields")
+    numbers = {name: kind.text_of(name, fields) for name, sql_type in kind.fields.items() if sql_type != "string"}
     unreadable = (field.isNotNull() & kind.parse(name, field).isNull() for name, field in numbers.items())
     faults = {
-        "is_short": F.col("width") < len(kind.fields),
-        "is_long": F.col("width") > len(kind.fields),
+        "is_short": F.size(fields) < len(kind.fields),
+        "is_long": F.size(fields) > len(kind.fields),
         "is_bad_number": any_of(unreadable),
     }
     is_suspect = F.col("is_filled") & any_of(map(F.col, faults))
@@ -84,7 +78,7 @@ def _describe_splits(digest: DataFrame) -> DataFrame:
         F.max("last_scan_no").alias("last_scan_no"),
         F.min("first_filled").alias("first_filled"),
     )
-    so_far = Window.partitionBy("file_path").orderBy("split_start")
+    so_far = Window.partitionBy("file_path").orderBy("split")
     header = F.when(F.sum("filled").over(so_far) == F.col("filled"), F.col("first_filled"))
     return splits.select(
         *_SPLIT,

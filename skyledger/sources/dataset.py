@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.schemas import LANDING_LINES, Table
 from skyledger.scratch import scratch_folder
 from skyledger.sources.archive import unpack
-from skyledger.sources.files import ANY_AGE, escape_glob
+from skyledger.sources.files import ANY_AGE, BATCH_BYTES, escape_glob
 from skyledger.sources.landing import FileKind
 from skyledger.sources.store import Store
 
@@ -47,14 +47,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(*map(escape_glob, _locations(spark, data_dir, table)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One table of a dataset as a stream of its files.
 
-    A micro-batch takes all files that are waiting, so a backlog rewrites each month of a result once.
+    A micro-batch takes up to ``batch_bytes``. That is large, since each one rewrites the months it touches.
     """
     # A stream's path must be a folder or a pattern; the braces make a single file a pattern too.
     pattern = f"{escape_glob(str(data_dir))}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.ddl).option("maxFileAge", ANY_AGE).parquet(pattern)
+    reader = spark.readStream.schema(table.ddl).options(maxFileAge=ANY_AGE, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(pattern)
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

@@ -1,16 +1,20 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 # For ``maxFileAge``: by default a stream skips files a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
-# Options that make Spark treat mounted folders without Hadoop's ``.crc`` files.
+# Options that make Spark treat mounted folders without Hadoop's ``.crc`` files, which rule out colons in names.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-COPY_LIMIT_BYTES = 2**30
+# The most input that a micro-batch takes, unless a single file is larger.
+BATCH_BYTES = 2**37
+
+_LISTING_THREADS = 16
 
 
 def escape_glob(path: str) -> str:
@@ -26,7 +30,7 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._is_mounted = system.getUri().getScheme() == "file"
-        # The checksumming wrapper of mounted folders can neither join files nor rename in one step.
+        # The checksumming wrapper of mounted folders hides files and does not rename in one step.
         self._system = system.getRawFileSystem() if self._is_mounted else system
 
     def qualified(self, path: str) -> str:
@@ -43,6 +47,21 @@ class FileSystem:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def list_files(self, folder: str) -> dict[str, int]:
+        """The size of every file at any depth under ``folder``, by relative path. No name is hidden."""
+
+        def entries(below: str) -> list[tuple[str, int | None]]:
+            found = self._system.listStatus(self._path(f"{folder}/{below}"))
+            return [(below + each.getPath().getName(), each.getLen() if each.isFile() else None) for each in found]
+
+        sizes, level = {}, [""]
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            while level:
+                listed = [entry for found in pool.map(entries, level) for entry in found]
+                sizes.update((path, size) for path, size in listed if size is not None)
+                level = [f"{path}/" for path, size in listed if size is None]
+        return sizes
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(path))
@@ -71,20 +90,3 @@ class FileSystem:
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
-
-    def can_concatenate(self, path: str, total_bytes: int) -> bool:
-        """Whether ``concatenate`` is fit for so many bytes under ``path``.
-
-        HDFS only relinks blocks, and object stores can't do it. In a mounted folder this process copies the bytes.
-        """
-        if self._is_mounted:
-            return total_bytes <= COPY_LIMIT_BYTES
-        return self._system.hasPathCapability(self._path(path), "fs.capability.paths.concat")
-
-    def concatenate(self, parts: list[str], target: str) -> None:
-        """Have the file system join ``parts`` into a new file in the same folder."""
-        self.write_text(target, "")
-        sources = self._gateway.new_array(self._path, len(parts))
-        for position, part in enumerate(parts):
-            sources[position] = self._path(part)
-        self._system.concat(self._path(target), sources)

@@ -1,6 +1,13 @@
-"""Load flights files as they land."""
+"""Load flights files as they land.
+
+Spark's own file stream passes over folders whose names start with ``_`` or ``.``. So the landing
+folder is listed as a batch load lists it, new files are announced in small notices, and the stream
+follows those notices.
+"""
 
 import datetime
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,29 +15,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.cleaning import clean
-from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.routing import FLIGHT_TABLES, count_outcomes, route
 from skyledger.schemas import AIRLINES, AIRPORTS, FILE_LOG, HANDLED_FILES
-from skyledger.sources.landing import FLIGHT_FILES, LandingFolder
+from skyledger.sources.files import ANY_AGE, BATCH_BYTES, FileSystem, escape_glob
+from skyledger.sources.landing import FLIGHT_FILES, INCOMING_FOLDER, LandingFolder
 from skyledger.sources.store import Append, Change, Distribute, Store
 from skyledger.streaming.sinks import into_store
 
+_NOTICE = "file_path string"
+
 
 def load_as_they_land(
-    landing: LandingFolder, store: Store, today: Callable[[], datetime.date] = datetime.date.today
+    landing: LandingFolder,
+    store: Store,
+    today: Callable[[], datetime.date] = datetime.date.today,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataStreamWriter:
-    """Append each record under ``incoming/`` to the flights or a side table, and log each file's counts.
+    """Append each record now under ``incoming/`` to the flights or a side table, and log each file's counts.
 
-    Every micro-batch is judged by the airports and airlines stored at that time. Files that a batch load
-    has already put into this store are passed over.
+    A micro-batch takes whole files, up to ``batch_bytes`` of them, and is judged by the airports and
+    airlines stored at that time. Files that a batch load has put into this store are passed over.
     """
+    notices = f"{store.root}/_streams/landing-notices"
+    _announce(landing, notices, batch_bytes)
 
-    def load(records: DataFrame) -> list[Change]:
-        handled = broadcast_if_small(store.read(HANDLED_FILES).select("file_path"))
-        records = records.persist().join(handled, "file_path", "left_anti")
+    def load(announced: DataFrame) -> list[Change]:
+        unhandled = announced.join(store.read(HANDLED_FILES), "file_path", "left_anti")
+        records = landing.read(FLIGHT_FILES, [path for (path,) in unhandled.collect()])
         flights = clean(records, keep=["file_path"])
         routed = route(flights, store.read(AIRPORTS), store.read(AIRLINES), F.lit(today()))
         log = count_outcomes(records, routed, "file_path").withColumnRenamed("delivered", "records")
         return [Distribute(FLIGHT_TABLES, routed), Append(FILE_LOG, log)]
 
-    return into_store(landing.stream(FLIGHT_FILES), store, "landing", load)
+    reader = landing.spark.readStream.schema(_NOTICE).options(maxFilesPerTrigger=1, maxFileAge=ANY_AGE)
+    return into_store(reader.json(escape_glob(notices)), store, "landing", load)
+
+
+def _announce(landing: LandingFolder, notices: str, batch_bytes: int) -> None:
+    """Write a notice for each micro-batch of the incoming flights files that no notice names yet."""
+    files, path = FileSystem(landing.spark, notices), F.col("file_path")
+    files.make_folder(notices)
+    incoming = landing.files().where(path.startswith(INCOMING_FOLDER) & FLIGHT_FILES.includes(path))
+    known = landing.spark.read.schema(_NOTICE).json(escape_glob(notices))
+    batches, room = [], -1
+    for file_path, size in sorted(incoming.join(known, "file_path", "left_anti").collect()):
+        if size > room:
+            batches.append([])
+            room = batch_bytes
+        batches[-1].append(json.dumps({"file_path": file_path}))
+        room -= size
+    for lines in batches:
+        name = f"{uuid.uuid4().hex}.json"
+        files.write_text(f"{notices}/_{name}", "\n".join(lines))
+        files.rename(f"{notices}/_{name}", f"{notices}/{name}")

@@ -70,6 +70,10 @@ ODD_ROWS = {
                 "  ",
             ],
             "incoming/flights.csv/inner.txt": ["not a flights file"],
+            "incoming/_resend/flights_b.csv": [FLIGHT_HEADER, csv_line()],
+            "incoming/10:00/.x/flights_2024-09-01T10:00.csv": [FLIGHT_HEADER, csv_line() + "," * 200_000],
+            "incoming/_notes.csv": ["hidden"],
+            "incoming/.csv": ["hidden"],
             "incoming/flights_blank.csv": ["", " "],
             f"incoming/{BEFORE}/flights_twin.csv": [FLIGHT_HEADER, csv_line()],
             f"incoming/{AFTER}/flights_twin.csv": [FLIGHT_HEADER, csv_line(), csv_line()],

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.definitions import sql_definition
-from skyledger.schemas import AIRLINES, FILE_LOG, FLIGHTS, FLIGHTS_QUARANTINE, FLIGHTS_REJECTED, RAW_FLIGHTS
+from skyledger.schemas import AIRLINES, AIRPORTS, FILE_LOG, FLIGHTS, FLIGHTS_QUARANTINE, FLIGHTS_REJECTED, RAW_FLIGHTS
 from skyledger.sources.dataset import stream_table
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.store import Store
@@ -16,7 +16,7 @@ from skyledger.streaming import monitors, records, sessions
 from skyledger.streaming.landing import load_as_they_land
 from skyledger.streaming.sinks import catch_up
 from tests.compare import assert_matches_sql, assert_rows, connect
-from tests.rows import FLIGHT_HEADER, csv_line, delivered, read_rows, stock, to_arrow, write_files
+from tests.rows import FLIGHT_HEADER, airport, csv_line, delivered, frame, read_rows, stock, to_arrow, write_files
 
 JOBS = {
     "stream_airline_delay": (monitors.track_airline_delay, None),
@@ -105,6 +105,15 @@ def test_landed_files_are_loaded_once_across_a_crash(spark, store, tmp_path):
     assert [final.read(table).count() for table in (FLIGHTS, FLIGHTS_QUARANTINE, FLIGHTS_REJECTED)] == [2, 2, 2]
 
 
+def test_micro_batches_are_bounded_by_bytes_and_see_airports_added_meanwhile(spark, store, tmp_path):
+    lines = [FLIGHT_HEADER, csv_line("AAA-NEW")]
+    root = write_files(tmp_path / "landing", {f"incoming/flights_{n}.csv": lines for n in range(3)})
+    writer = load_as_they_land(LandingFolder(spark, root), stock(store), batch_bytes=2 * len("\n".join(lines)) + 2)
+    Store(spark, store.root).append(AIRPORTS, frame(spark, AIRPORTS, [airport("NEW")]))
+    catch_up(writer)
+    assert (store.read(FLIGHTS).count(), len(store.folders(FILE_LOG))) == (3, 2)
+
+
 def test_a_stream_with_another_checkpoint_is_refused(spark, store, feed, tmp_path):
     final = feed(records.track_status, [delivered()])
     writer = records.track_status(stream_table(spark, str(tmp_path), RAW_FLIGHTS), final)
