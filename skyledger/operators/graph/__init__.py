@@ -1,7 +1,7 @@
-"""Graph algorithms that work block by block.
+"""Graph algorithms.
 
-Passing one message per Spark job makes a chain of forty airports cost forty jobs. Instead, Spark
-hashes the edges into blocks of bounded size, a task settles everything it can inside its block with
-numpy, and joins and aggregations carry the results between blocks until nothing changes. The number
-of blocks follows the number of edges, so no task's share grows with the data.
+PageRank and communities are rounds of joins and aggregations over the edges. For components and
+paths, passing one message per Spark job would make a chain of forty airports cost forty jobs. So
+Spark hashes their edges into blocks of bounded size, a task settles everything it can inside its
+block with numpy, and joins carry the results between blocks until nothing changes.
 """

@@ -1,55 +1,59 @@
-"""Communities by modularity, with the multi-level method of Blondel et al. (2008)."""
+"""Communities by modularity, with the multi-level method of Blondel et al. (2008).
+
+All nodes weigh their options at once, by a join and two aggregations. The arithmetic is exact and
+every choice is made by value or by hash, so the result doesn't depend on the partitioning.
+"""
+
+import itertools
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.graph.blocks import EDGES_PER_BLOCK, block_of, count_blocks, rename_nodes
-from skyledger.operators.graph.kernels import choose_communities
+from skyledger.operators.graph.blocks import block_of, rename_nodes
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.scratch import materialize
+from skyledger.scratch import Save, materialize, workspace
+
+# The other nodes hold still for a sweep, so that neighbours don't keep swapping places.
+_MOVING_SHARE = 0.6
+
+
+class _Options(NamedTuple):
+    """Each node with the ``best`` community for it, the modularity (scaled), and the node that would gain most."""
 
-# With several blocks a level can be idle by chance, because of which nodes were held still.
-_IDLE_LEVELS_TO_STOP = 3
+    nodes: DataFrame
+    modularity: Decimal | None
+    keenest: str | None
 
 
-def communities(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """A ``community`` label for each ``node`` of ``edges`` (src, dst, whole-number weight).
 
     Direction is ignored. At each level, nodes join the neighbouring community that raises modularity
-    most, and every community becomes one node of the next level. That can carry a node along with
-    early partners to where it fits badly, so in the end each may choose once more on its own.
+    most until none can, and every community becomes one node of the next level. That can carry a node
+    along with early partners to where it fits badly, so on the way back down each level may choose again
+    (Rotta and Noack 2011).
     """
-    links = materialize(_summed(edges.union(edges.select("dst", "src", "weight"))))
-    total_weight = links.agg(F.sum("weight")).first()[0]
-    blocks = count_blocks(links, edges_per_block)
-    members = materialize(_merge_level_by_level(links, total_weight, blocks, edges_per_block))
-    volumes = members.groupBy("community").agg(F.sum("weight").alias("volume"))
-    options = _options(links, members.join(broadcast_if_small(volumes), "community"))
-    moves = _moves(options, total_weight, blocks)
-    return members.join(moves, "node", "left").select("node", F.coalesce("joins", "community").alias("community"))
-
-
-def _merge_level_by_level(links: DataFrame, total_weight: int, blocks: int, edges_per_block: int) -> DataFrame:
-    """Each ``node`` with its ``weight`` and the ``community`` it is in once no level changes anything."""
-    members = _singletons(links).drop("volume")
-    level = idle_levels = 0
-    while idle_levels < _IDLE_LEVELS_TO_STOP:
-        level += 1
-        options = _options(links, _singletons(links))
-        if blocks > 1:
-            # Tasks can't see each other's moves, so half of the nodes hold still for the others to join.
-            options = options.where(block_of(2, F.lit(level), "src") < block_of(2, F.lit(level), "dst"))
-        moves = materialize(_moves(options, total_weight, blocks))
-        if not moves.isEmpty():
-            idle_levels = 0
-            members = rename_nodes(members, moves, "community")
-            links = materialize(_summed(rename_nodes(links, moves, "src", "dst")))
-            blocks = count_blocks(links, edges_per_block) if blocks > 1 else 1
-        elif blocks > 1:
-            idle_levels += 1
-        else:
-            break
-    return members
+    with workspace(edges.sparkSession) as save:
+        links = save(_summed(edges.union(edges.select("dst", "src", "weight"))))
+        total_weight = links.agg(F.zeroifnull(F.sum("weight"))).first()[0]
+        members = _merge_level_by_level(links, total_weight, save)
+        return materialize((_singletons(links) if members is None else members).select("node", "community"))
+
+
+def _merge_level_by_level(links: DataFrame, total_weight: int, save: Save) -> DataFrame | None:
+    """Each node with its ``degree`` and ``community``, or None if all are best left alone."""
+    singletons = _singletons(links)
+    members = _settle(links, singletons, total_weight, save)
+    if members is singletons:
+        return None
+    contracted = rename_nodes(links, members.selectExpr("node", "community AS joins"), "src", "dst")
+    above = _merge_level_by_level(save(_summed(contracted)), total_weight, save)
+    if above is None:
+        return members
+    carried = rename_nodes(members, above.selectExpr("node", "community AS joins"), "community")
+    return _settle(links, save(carried), total_weight, save)
 
 
 def _summed(links: DataFrame) -> DataFrame:
@@ -57,21 +61,50 @@ def _summed(links: DataFrame) -> DataFrame:
 
 
 def _singletons(links: DataFrame) -> DataFrame:
-    """Each node as a community of its own. A community's ``volume`` is the weight of all its nodes."""
-    weights = links.groupBy("src").agg(F.sum("weight").alias("weight"))
-    return weights.selectExpr("src AS node", "weight", "src AS community", "weight AS volume")
-
+    """Each node, with the weight of its links as ``degree``, in a community of its own."""
+    degrees = links.groupBy("src").agg(F.sum("weight").alias("degree"))
+    return degrees.selectExpr("src AS node", "degree", "src AS community")
 
-def _options(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The links between different nodes, with the weight, community and volume at both ends."""
-    nodes = broadcast_if_small(nodes.select("node", "weight", "community", "volume"))
-    options = links.where(F.col("src") != F.col("dst"))
-    for end in ("src", "dst"):
-        options = options.join(nodes.toDF(end, f"{end}_weight", f"{end}_community", f"{end}_volume"), end)
-    return options
 
+def _settle(links: DataFrame, members: DataFrame, total_weight: int, save: Save) -> DataFrame:
+    """Move nodes until none would gain. Returns ``members`` itself if none ever would.
 
-def _moves(options: DataFrame, total_weight: int, blocks: int) -> DataFrame:
-    return options.groupBy(block_of(blocks, "src")).applyInPandas(
-        lambda block: choose_communities(block, total_weight), "node string, joins string"
+    Moves made at the same time can spoil each other. A sweep that fails to raise modularity is undone
+    and tried with fewer nodes, in the end with the keenest alone, so the sweeps are sure to end.
+    """
+    current, caution = _weigh_options(links, members, total_weight, save), 0
+    for sweep in map(F.lit, itertools.count()):
+        if current.keenest is None:
+            return members
+        takes_turn = block_of(2**62, sweep, "node") < 2**62 * _MOVING_SHARE / 4**caution
+        moves = takes_turn | (F.col("node") == current.keenest)
+        moved = current.nodes.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
+        attempt = _weigh_options(links, moved, total_weight, save)
+        if attempt.modularity > current.modularity:
+            members, current, caution = moved, attempt, 0
+        else:
+            caution += 1
+
+
+def _weigh_options(links: DataFrame, members: DataFrame, total_weight: int, save: Save) -> _Options:
+    members = members.select("node", "degree", "community")
+    homes = broadcast_if_small(members.selectExpr("node AS dst", "community AS option"))
+    outward = links.where("src != dst").join(homes, "dst").selectExpr("src AS node", "option", "weight")
+    # Staying is always an option, even without a link into the node's own community.
+    ties = outward.union(members.selectExpr("node", "community", "0")).groupBy("node", "option")
+    volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    options = ties.agg(F.sum("weight").alias("ties")).join(broadcast_if_small(members), "node")
+    appeal = (
+        f"CAST(ties AS DECIMAL(18)) * CAST({total_weight} AS DECIMAL(18))"
+        " - CAST(degree AS DECIMAL(18)) * CAST(volume - if(option = community, degree, 0) AS DECIMAL(18))"
+    )
+    rated = options.join(broadcast_if_small(volumes), "option").withColumn("appeal", F.expr(appeal))
+    nodes = save(
+        rated.groupBy(*members.columns).agg(
+            F.expr("max_by(option, struct(appeal, option = community, option)) AS best"),
+            F.expr("max(appeal) AS best_appeal"),
+            F.expr("max(if(option = community, appeal, NULL)) AS own_appeal"),
+        )
     )
+    keenest = "max_by(node, if(best != community, struct(best_appeal - own_appeal, node), NULL))"
+    return _Options(nodes, *nodes.selectExpr("sum(own_appeal)", keenest).first())

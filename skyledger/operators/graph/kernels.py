@@ -1,7 +1,6 @@
 """What one task does with one block of edges."""
 
 import sys
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -59,46 +58,3 @@ def lower_costs(labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         fell = best < start
         improvements.append(pd.DataFrame({"graph": graph, "search": search, "node": nodes[fell], "cost": best[fell]}))
     return pd.concat(improvements, ignore_index=True)
-
-
-def settle_scores(links: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    """Solve for the scores of this block's destinations while all other scores stand still."""
-    nodes, src, dst = _number_nodes(links)
-    score = np.empty(len(nodes))
-    score[src] = links["score"]
-    own, share = np.unique(dst), links["share"].to_numpy()
-    start = score[own]
-    while True:
-        before = score[own]
-        score[own] = 1 + damping * np.bincount(dst, share * score[src])[own]
-        if np.abs(score[own] - before).sum() <= tolerance * before.sum():
-            return pd.DataFrame({"node": nodes[own], "score": score[own], "change": np.abs(score[own] - start)})
-
-
-def choose_communities(links: pd.DataFrame, total_weight: float) -> pd.DataFrame:
-    """Move each source node to the neighbouring community that raises modularity most, until none moves."""
-    links = links.sort_values(["src", "dst"])
-    weight_of = dict(zip(links["src"], links["src_weight"]))
-    neighbours = defaultdict(list)
-    for node, other, weight in zip(links["src"], links["dst"], links["weight"]):
-        neighbours[node].append((other, weight))
-    start, volume = {}, {}
-    for end in ("src", "dst"):
-        start.update(zip(links[end], links[f"{end}_community"]))
-        volume.update(zip(links[f"{end}_community"], links[f"{end}_volume"]))
-
-    community = dict(start)
-    moved = True
-    while moved:
-        moved = False
-        for node, adjacent in neighbours.items():
-            home = community[node]
-            volume[home] -= weight_of[node]
-            ties = defaultdict(int, {home: 0})
-            for other, weight in adjacent:
-                ties[community[other]] += weight
-            best = max(ties, key=lambda each: ties[each] * total_weight - volume[each] * weight_of[node])
-            volume[best] += weight_of[node]
-            community[node] = best
-            moved |= best != home
-    return pd.DataFrame(sorted(community.items() - start.items()), columns=["node", "joins"])

@@ -1,41 +1,58 @@
 """Weighted PageRank."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.graph.blocks import EDGES_PER_BLOCK, block_of, count_blocks
-from skyledger.operators.graph.kernels import settle_scores
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, workspace
 
+_STEPS_PER_ROUND = 8
+_SAFETY_ROUNDS = 200
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The ``score`` of each ``node`` of ``edges`` (src, dst, weight). Scores add up to 1.
 
     What is spread evenly, including the scores of nodes without outgoing edges, is the same amount
     for every node. The scores are therefore proportional to the solution of
-    ``x = 1 + damping * inflow(x)``, which needs no global sum per step. Each block solves that for its
-    destinations, and passes repeat until the scores move by less than ``tolerance`` in all.
+    ``x = 1 + damping * inflow(x)``, which needs no global sum per step. A round passes what ``x`` still
+    lacks along the edges several times, and adds the mix of those flows that leaves the least lacking
+    (restarted GMRES). Rounds repeat until that is less than ``tolerance`` of the whole.
     """
-    edges = materialize(edges)
-    blocks = count_blocks(edges, edges_per_block)
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(broadcast_if_small(outflow), "src").selectExpr("src", "dst", "weight / outflow AS share")
-    # An empty link to itself puts every node, with its score, into the block that owns it.
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    links = shares.union(nodes.select("node", "node", F.lit(0.0)))
-    if blocks > 1:
-        links = materialize(links)
-
-    scored = links.withColumn("score", F.lit(1 / (1 - damping)))
-    while True:
-        settled = scored.groupBy(block_of(blocks, "dst")).applyInPandas(
-            lambda block: settle_scores(block, damping, tolerance), "node string, score double, change double"
-        )
-        scores = materialize(settled)
-        mass, change = scores.agg(F.sum("score"), F.sum("change")).first()
-        if blocks == 1 or change <= tolerance * mass:
-            return scores.select("node", (F.col("score") / mass).alias("score"))
-        scored = links.join(broadcast_if_small(scores.selectExpr("node AS src", "score")), "src")
+    with workspace(edges.sparkSession) as save:
+        edges = save(edges)
+        outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+        share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+        shares = edges.join(broadcast_if_small(outflow), "src").select(F.col("src").alias("node"), "dst", share)
+        nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        # An empty link to itself carries each node's own columns through the aggregation.
+        links = save(shares.union(nodes.select("node", "node", F.lit(0.0))))
+
+        state = nodes.selectExpr("node", "0D AS score", "1D AS flow_0")
+        for _ in range(_SAFETY_ROUNDS):
+            for step in range(_STEPS_PER_ROUND):
+                own = [F.expr(f"max(if(node = dst, {name}, NULL)) AS {name}") for name in state.columns[1:]]
+                inflow = F.expr(f"sum(share * flow_{step}) AS flow_{step + 1}")
+                state = links.join(state, "node").groupBy("dst").agg(*own, inflow).withColumnRenamed("dst", "node")
+            state = _add_best_mix(save(state))
+            mass, lacking = state.agg(F.sum("score"), F.sum(F.abs("flow_0"))).first()
+            if mass is None or lacking <= tolerance * mass:
+                return materialize(state.select("node", (F.col("score") / mass).alias("score")))
+    raise RuntimeError(f"PageRank did not converge within {_SAFETY_ROUNDS} rounds.")
+
+
+def _add_best_mix(state: DataFrame) -> DataFrame:
+    """Adding one flow to the scores makes them lack the next flow instead of that one."""
+    steps = range(_STEPS_PER_ROUND)
+    reliefs = [f"(flow_{step} - flow_{step + 1})" for step in steps]
+    # Errors count relative to a node's size, a measure in which every step is a contraction.
+    size = f"greatest(1, score + {' + '.join(f'flow_{step}' for step in steps)})"
+    products = (f"zeroifnull(sum({left} * {right} / size))" for left in reliefs for right in (*reliefs, "flow_0"))
+    system = np.reshape(state.withColumn("size", F.expr(size)).selectExpr(*products).first(), (len(steps), -1))
+    mix = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-13)[0].tolist()
+    return state.select(
+        "node",
+        (F.col("score") + sum(mix[step] * F.col(f"flow_{step}") for step in steps)).alias("score"),
+        (F.col("flow_0") - sum(mix[step] * F.expr(reliefs[step]) for step in steps)).alias("flow_0"),
+    )

@@ -1,4 +1,4 @@
-"""The graph operators with blocks so small that the edges are spread over many tasks and passes."""
+"""The graph operators on made-up graphs, with blocks so small that they take many tasks and passes."""
 
 import itertools
 import random
@@ -59,26 +59,29 @@ def test_lowest_costs_of_more_searches_than_one_task_takes(spark):
     assert_rows(found, expected)
 
 
-def test_pagerank_converges_across_blocks(spark):
+def test_pagerank_with_a_dead_end_and_a_source(spark):
     links = random_links(nodes=20, links=60, seed=3) | {("n1", "dead end"): 5, ("source", "n1"): 1}
     edges = tuples(spark, [(*link, n) for link, n in links.items()], src="string", dst="string", weight="bigint")
-    found = pagerank(edges, damping=0.3, tolerance=1e-5, edges_per_block=30)
+    found = pagerank(edges, damping=0.3, tolerance=1e-5)
     assert dict(found.collect()) == pytest.approx(dict(brute_force.pagerank(links, damping=0.3)), abs=1e-6)
 
 
-@pytest.mark.parametrize("edges_per_block", [1000, 40])
-def test_communities_finds_cliques_joined_by_thin_bridges(spark, edges_per_block):
+def test_communities_finds_cliques_joined_by_thin_bridges(spark, configure):
     cliques = [[f"{name}{n}" for n in range(5)] for name in "abcd"]
     links = [(*pair, 10) for clique in cliques for pair in itertools.combinations(clique, 2)]
     links += [("a0", "b0", 1), ("b1", "c0", 1), ("c1", "d0", 1), ("alone", "alone", 1)]
     members = defaultdict(list)
     edges = tuples(spark, links, src="string", dst="string", weight="bigint")
-    for node, label in sorted(communities(edges, edges_per_block).collect()):
+    found = sorted(communities(edges).collect())
+    for node, label in found:
         members[label].append(node)
     assert sorted(members.values()) == sorted([*cliques, ["alone"]])
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "3")
+    assert_rows(communities(edges.repartition(5)), found)
 
 
 def test_executors_need_not_have_the_package(tmp_path):
-    shipped = cloudpickle.dumps([kernels.link_to_roots, kernels.lower_costs, kernels.choose_communities])
+    shipped = cloudpickle.dumps([kernels.link_to_roots, kernels.lower_costs])
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'skyledger' not in sys.modules"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
