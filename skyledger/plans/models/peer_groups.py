@@ -9,7 +9,7 @@ from skyledger.functions.measures import is_delayed
 from skyledger.scratch import materialize
 
 _ATTEMPTS = 20
-_MAX_ITERATIONS = 500
+_SAFETY_STEPS = 5000
 
 
 def airport_peer_groups(flights: DataFrame, groups: int = 5) -> DataFrame:
@@ -29,9 +29,11 @@ def airport_peer_groups(flights: DataFrame, groups: int = 5) -> DataFrame:
 
     # Running until no centre moves puts every airport nearest to the mean of its own group.
     points = airports.withColumn("features", array_to_vector(F.array(*traits)))
-    kmeans = KMeans(k=groups, predictionCol="cluster_no", tol=1e-12, maxIter=_MAX_ITERATIONS)
+    kmeans = KMeans(k=groups, predictionCol="cluster_no", tol=1e-12, maxIter=_SAFETY_STEPS)
     for seed in range(_ATTEMPTS):
         model = kmeans.setSeed(seed).fit(points)
+        if model.summary.numIter >= _SAFETY_STEPS:
+            raise RuntimeError(f"k-means did not converge within {_SAFETY_STEPS} steps.")
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means left a group empty in each of {_ATTEMPTS} attempts.")

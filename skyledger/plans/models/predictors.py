@@ -1,17 +1,17 @@
 """Models that score single flights: late departure, cancellation and arrival delay.
 
-They are ridge-penalized linear models over a few hashed categories. Flights with equal inputs are
-merged into one weighted example before fitting, which gives the same model as fitting every flight.
-A code that training never saw, or a missing hour, simply has no effect on the score.
+They are ridge-penalized linear models over a few categories, with a coefficient for each code.
+Flights with equal inputs are merged into one weighted example before fitting, which gives the same
+model as fitting every flight. A value that training never saw simply has no effect on the score.
 """
 
 import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,9 +22,8 @@ from skyledger.scratch import materialize
 
 HOLD_OUT_DAYS = 28
 
-_HASH_BUCKETS = 2**14
-# Each step is a Spark job, and held-out accuracy stops changing well before this many.
-_MAX_STEPS = 20
+# Fitting stops on Spark's tolerance, within about a hundred steps. Reaching this many is an error.
+_SAFETY_STEPS = 5000
 # Pulls the effects of rarely seen codes toward zero. It is set against the summed loss, so it fades
 # as flights accumulate.
 _PENALTY = 20.0
@@ -49,7 +48,6 @@ class Predictor:
         """Learn from the flights that the model applies to; None if there are none."""
         derived = ", ".join(f"{expression} AS {name}" for name, expression in self.inputs.items())
         describe = SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")
-        encode = FeatureHasher(inputCols=list(self.inputs), outputCol="features", numFeatures=_HASH_BUCKETS)
 
         described = describe.transform(flights.where(self.applies_to()))
         label, weight = self.target().cast("double"), F.count("*").alias("weight")
@@ -63,8 +61,12 @@ class Predictor:
         seen = examples.agg(F.sum("weight")).first()[0]
         if not seen:
             return None
-        learner.setParams(weightCol="weight", regParam=_PENALTY / seen, standardization=False, maxIter=_MAX_STEPS)
-        return PipelineModel([describe, encode, learner.fit(encode.transform(examples))])
+        learner.setParams(weightCol="weight", regParam=_PENALTY / seen, standardization=False, maxIter=_SAFETY_STEPS)
+        encode = _one_hot(examples.select(*self.inputs)).fit(examples)
+        fitted = learner.fit(encode.transform(examples))
+        if fitted.summary.totalIterations >= _SAFETY_STEPS:
+            raise RuntimeError(f"The {self.name} model did not converge within {_SAFETY_STEPS} steps.")
+        return PipelineModel([describe, *encode.stages, fitted])
 
     def score(self, model: PipelineModel, flights: DataFrame) -> DataFrame:
         """Add the model's estimate to flights, which need only the columns that ``inputs`` read."""
@@ -85,6 +87,22 @@ class Predictor:
         return self.score(model, flights.where(is_recent & self.applies_to()))
 
 
+def _one_hot(inputs: DataFrame) -> Pipeline:
+    """Builds ``features`` from the numbers among ``inputs`` and an indicator for each value of the texts."""
+    texts = [name for name, sql_type in inputs.dtypes if sql_type == "string"]
+    tagged, codes, indicators = ([f"{name}_{suffix}" for name in texts] for suffix in ("tag", "code", "indicators"))
+    # The encoder names its outputs after the values, and refuses an empty or missing name.
+    tags = (f"coalesce('#' || {name}, 'missing') AS {tag}" for name, tag in zip(texts, tagged))
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {', '.join(tags)} FROM __THIS__"),
+            StringIndexer(inputCols=tagged, outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=codes, outputCols=indicators),
+            VectorAssembler(inputCols=[*indicators, *inputs.drop(*texts).columns], outputCol="features"),
+        ]
+    )
+
+
 LATE_DEPARTURE = Predictor(
     name="late_departure",
     applies_to=is_operated,

@@ -1,20 +1,19 @@
 """Least-squares fits whose coefficients are the result."""
 
-import math
+from collections.abc import Callable
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import is_operated, n_flights, total
+from skyledger.functions.measures import is_operated, n_flights, total, totals
 from skyledger.functions.schedule import flight_hours, has_valid_hours
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.scratch import materialize
 
-_FACTORS = ["airline", "origin_airport"]
-# The most inputs for which Spark solves the normal equations.
-_DIRECT_SOLVER_INPUTS = 4096
+_TOLERANCE = 1e-13
+_SAFETY_STEPS = 1000
 
 
 def missing_hours(flights: DataFrame) -> DataFrame:
@@ -43,67 +42,49 @@ def adjusted_delays(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     A ridge regression explains a flight's deviation from the overall mean as an airline effect plus
     an origin effect; ``penalty`` weighs the squared effects against the summed squared errors. It is
     fitted on one weighted row per airline and origin, which has the same solution.
+    Given the airlines' effects, each origin's follows in closed form, so the origins never leave the
+    executors, and conjugate gradients solve for the one number per airline that remains.
     """
-    cells = materialize(
-        flights.where(is_operated()).groupBy(*_FACTORS).agg(n_flights(), F.sum("departure_delay").alias("minutes"))
-    )
-    average = F.sum("minutes") / F.sum("n_flights")
-    airlines = cells.groupBy("airline").agg(F.sum("n_flights").alias("n_flights"), average.alias("average_delay"))
-
-    mean = cells.agg(average).first()[0]
-    # The encoder names its inputs after the codes, and refuses an empty name.
-    deviations = cells.select(
-        *(_tagged(name).alias(name) for name in _FACTORS),
-        F.col("n_flights").alias("weight"),
-        (F.col("minutes") / F.col("n_flights") - mean).alias("label"),
-    )
-    if deviations.where("label != 0").isEmpty():
-        return airlines.withColumn("adjusted_delay", F.col("average_delay"))
-
-    # Spark gives no effect to an input that never varies, such as a sole airline. One extra flight of no
-    # airline and no airport, exactly on the mean, makes every input vary and adds no error.
-    neutral = flights.sparkSession.range(1, numPartitions=1).selectExpr("1L AS weight", "0D AS label")
-    examples = deviations.unionByName(neutral, allowMissingColumns=True)
-    encoding = _one_hot(_FACTORS).fit(examples)
-    codes = list(encoding.stages[0].labelsArray[0])
-    effects = _ridge_coefficients(encoding.transform(examples), penalty)[: len(codes)]
-    effect = F.map_from_arrays(F.lit(codes), F.lit(effects))[_tagged("airline")]
-    return airlines.withColumn("adjusted_delay", mean + effect)
-
-
-def _one_hot(factors: list[str]) -> Pipeline:
-    numbers, indicators = [f"{name}_no" for name in factors], [f"is_{name}" for name in factors]
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=factors, outputCols=numbers, handleInvalid="keep"),
-            OneHotEncoder(inputCols=numbers, outputCols=indicators),
-            VectorAssembler(inputCols=indicators, outputCol="features"),
-        ]
-    )
-
-
-def _ridge_coefficients(examples: DataFrame, penalty: float) -> list[float]:
-    """What minimizes the weighted squared errors of labels with mean 0, plus ``penalty`` times its own squares.
-
-    Spark minimizes the mean error of labels scaled to unit variance, so the penalty is scaled to match.
-    Its direct solver takes the population variance for that, and its iterative one the sample variance.
-    """
-    weight, squared_weights, squares = examples.selectExpr(
-        "sum(weight)", "sum(pow(weight, 2))", "sum(weight * pow(label, 2))"
-    ).first()
-    is_direct = examples.schema["features"].metadata["ml_attr"]["num_attrs"] <= _DIRECT_SOLVER_INPUTS
-    variance = squares / (weight if is_direct else weight - squared_weights / weight)
-    ridge = LinearRegression(
-        solver="normal" if is_direct else "l-bfgs",
-        weightCol="weight",
-        regParam=penalty * math.sqrt(variance) / weight,
-        fitIntercept=False,
-        standardization=False,
-        tol=1e-14,
-        maxIter=2000,
-    )
-    return ridge.fit(examples).coefficients.toArray().tolist()
-
-
-def _tagged(code: str) -> Column:
-    return F.concat(F.lit("#"), code)
+    routes = flights.where(is_operated()).groupBy("airline", "origin_airport")
+    cells = materialize(routes.agg(n_flights(), F.sum("departure_delay").alias("minutes")))
+    airlines = cells.groupBy("airline").agg(*totals("n_flights", "minutes")).toArrow()
+    sizes, minutes = airlines["n_flights"].to_numpy(), airlines["minutes"].to_numpy()
+    mean = float(minutes.sum() / max(sizes.sum(), 1))
+
+    def per_airline(**columns: np.ndarray) -> DataFrame:
+        return flights.sparkSession.createDataFrame(pa.table({"airline": airlines["airline"], **columns}))
+
+    def absorbed_by_origins(deviations: DataFrame) -> np.ndarray:
+        """How many of each airline's minutes the origins would explain, if they alone had to."""
+        origin = Window.partitionBy("origin_airport")
+        effect = F.sum("minutes").over(origin) / (F.sum("n_flights").over(origin) + penalty)
+        shares = deviations.withColumn("share", F.col("n_flights") * effect)
+        found = dict(shares.groupBy("airline").sum("share").collect())
+        return np.array([found[code] for code in airlines["airline"].to_pylist()])
+
+    def minutes_explained(effects: np.ndarray) -> np.ndarray:
+        joined = cells.join(broadcast_if_small(per_airline(effect=effects)), "airline")
+        caused = joined.withColumn("minutes", F.col("n_flights") * F.col("effect"))
+        return (sizes + penalty) * effects - absorbed_by_origins(caused)
+
+    centred = cells.withColumn("minutes", F.col("minutes") - F.col("n_flights") * mean)
+    unexplained = minutes - sizes * mean - absorbed_by_origins(centred)
+    effects = _conjugate_gradients(minutes_explained, unexplained, diagonal=sizes + penalty)
+    return per_airline(n_flights=sizes, average_delay=minutes / sizes, adjusted_delay=mean + effects)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve ``multiply(x) = target`` for a positive definite map with roughly the given ``diagonal``."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = first_error = residual @ direction
+    for _ in range(_SAFETY_STEPS):
+        if error <= _TOLERANCE**2 * first_error:
+            return solution
+        image = multiply(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, error_before = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / error_before * direction
+    raise RuntimeError(f"The ridge regression did not converge within {_SAFETY_STEPS} steps.")

@@ -158,8 +158,26 @@ def test_adjusted_delays_where_a_factor_never_varies(spark, rows):
     assert_rows(adjusted_delays(frame(spark, FLIGHTS, rows)), ridge_solution(pd.DataFrame(rows)))
 
 
-def test_adjusted_delays_with_too_many_codes_for_the_direct_solver(spark, monkeypatch):
-    monkeypatch.setattr("skyledger.plans.models.regressions._DIRECT_SOLVER_INPUTS", 5)
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [
+        ("predictors", queries.predict_cancellation),
+        ("regressions", queries.adjusted_airline_delay),
+        ("peer_groups", queries.cluster_airports),
+    ],
+)
+def test_a_fit_that_reaches_its_safety_limit_raises(spark, odd_dataset, monkeypatch, module, query):
+    monkeypatch.setattr(f"skyledger.plans.models.{module}._SAFETY_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, odd_dataset)
+
+
+def test_every_code_has_a_coefficient_of_its_own(spark):
+    rows = [flight(f"S{n}-AAA", airline=f"X{n % 3}", cancelled=n % 5 == 0) for n in range(600)]
+    assert len(CANCELLATION.fit(frame(spark, FLIGHTS, rows)).stages[-1].coefficients) == 603
+
+
+def test_adjusted_delays_with_a_hub(spark):
     rows = [flight(f"S{n % 7}-AAA", airline=f"X{n % 3}", departure_delay=n * n % 50) for n in range(40)]
     rows += [flight("HUB-AAA", departure_delay=60)] * 40
     found = adjusted_delays(frame(spark, FLIGHTS, rows)).select("airline", "adjusted_delay")
