@@ -13,6 +13,7 @@ from skyledger.operators.joins import broadcast_if_small, with_route_ends
 from skyledger.operators.profiling import union_labelled
 from skyledger.plans.load.staging import Batch
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_IDENTITY, FLIGHTS, FOREIGN_KEYS, ROUTE
+from skyledger.scratch import materialize
 
 
 def key_violations(batch: Batch) -> DataFrame:
@@ -54,8 +55,8 @@ def late_and_resent(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     calendar month after it.
     """
     delivered = delivered.dropna(subset=list(FLIGHT_IDENTITY)).select(*FLIGHT_IDENTITY, "drop_date")
-    # Only stored flights of the delivered days are shuffled. The calendar bounds the broadcast.
-    days = F.broadcast(delivered.select("flight_date").distinct())
+    # Only stored flights of the delivered days are shuffled.
+    days = broadcast_if_small(materialize(delivered.select("flight_date").distinct()))
     known = stored.select(*FLIGHT_IDENTITY).join(days, "flight_date", "left_semi")
 
     sightings = delivered.unionByName(known, allowMissingColumns=True).groupBy(*delivered.columns).count()

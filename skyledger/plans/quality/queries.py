@@ -8,9 +8,10 @@ from skyledger.operators.profiling import profile_columns
 from skyledger.plans.load.deliveries import delivered_batch, delivered_for, with_delivered_codes
 from skyledger.plans.quality import deliveries, senders, stored
 from skyledger.plans.quality.csv_audit import audit_files
-from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_DEFAULTS, FLIGHTS, FLIGHTS_QUARANTINE, RAW_FLIGHTS
+from skyledger.plans.quality.reconciliation import reconcile
+from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, FLIGHTS_QUARANTINE, FLIGHT_DEFAULTS, RAW_FLIGHTS
 from skyledger.sources.dataset import read_table, working_landing_folder, working_store
-from skyledger.sources.landing import FLIGHT_FILES, LandingFolder
+from skyledger.sources.landing import FLIGHT_FILES, LOADED_FOLDER, LandingFolder
 
 
 def cleaning_drop_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,10 @@ def flight_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit of each airline's stored distances, since miles and km meet the same long-haul test."""
     return stored.distance_units(read_table(spark, data_dir, FLIGHTS), read_table(spark, data_dir, AIRPORTS))
+
+
+def reconcile_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight, whether the store holds exactly the rows that the files under loaded/ should have given it."""
+    landing = LandingFolder(spark, working_landing_folder(spark, data_dir, FLIGHT_FILES))
+    stored = (read_table(spark, data_dir, table) for table in (FLIGHTS, AIRPORTS, AIRLINES))
+    return reconcile(landing.read(FLIGHT_FILES, landing.paths(LOADED_FOLDER)), *stored)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.conditions import is_true
 from skyledger.functions.measures import n_flights, total, totals
 from skyledger.operators.duplicates import last_per_key
 from skyledger.operators.joins import broadcast_if_small
@@ -20,18 +21,30 @@ def daily_volumes(flights: DataFrame, weeks: int = 4) -> DataFrame:
     A file that was never sent breaks no constraint; it only shows as days that are ``is_short``. Every
     day with flights, real or expected, is listed up to the last one delivered. ``flights`` are cleaned and
     have their ``drop_date``; those dated after their own drop are typing errors and don't count.
+
+    Only weeks within the delivered period make up the mean, and without any it is null. The period starts
+    on the first day with a third of the median day's flights, since stragglers from before it arrive too.
     """
     counted = flights.where(F.col("flight_date") <= F.col("drop_date")).groupBy("airline", "flight_date").count()
     counted = materialize(counted)
+    days = counted.groupBy("flight_date").agg(F.sum("count").alias("count"))
+    is_full = 3 * F.col("count") >= days.agg(F.median("count")).scalar()
+    numbered = days.select(F.unix_date("flight_date").alias("day"), is_full.alias("is_full"))
+    period = numbered.selectExpr("min(if(is_full, day, NULL))", "max(day)").first()
+    first_day, last_day = (F.date_from_unix_date(F.lit(day)) for day in period)
+
     weeks_on = F.col("weeks_on")
-    echoes = counted.withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+    reach = F.when(F.col("flight_date") >= first_day, weeks).otherwise(0)
+    echoes = counted.withColumn("weeks_on", F.explode(F.sequence(F.lit(0), reach)))
     daily = echoes.groupBy("airline", F.date_add("flight_date", weeks_on * 7).alias("flight_date")).agg(
         total(F.when(weeks_on == 0, F.col("count"))).alias("n_flights"),
-        (total(F.when(weeks_on > 0, F.col("count"))) / weeks).alias("expected"),
+        total(F.when(weeks_on > 0, F.col("count"))).alias("earlier"),
     )
-    so_far = daily.where(F.col("flight_date") <= counted.agg(F.max("flight_date")).scalar())
+    weeks_known = F.least(F.floor(F.datediff("flight_date", first_day) / 7), F.lit(weeks))
+    expected = F.when(weeks_known > 0, F.col("earlier") / weeks_known)
+    so_far = daily.where(F.col("flight_date") <= last_day).withColumn("expected", expected).drop("earlier")
     shortfall = F.col("expected") - F.col("n_flights")
-    return so_far.withColumn("is_short", shortfall > SHORTFALL_DEVIATIONS * F.sqrt("expected"))
+    return so_far.withColumn("is_short", is_true(shortfall > SHORTFALL_DEVIATIONS * F.sqrt("expected")))
 
 
 def revisions(flights: DataFrame) -> DataFrame:
