@@ -1,17 +1,16 @@
 """The deliveries that wait in a dataset folder, in the forms that the jobs take."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import clean
 from skyledger.operators.dimensions import absent_rows
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.routing import bound_for, route
 from skyledger.plans.load.staging import Batch
-from skyledger.schemas import AIRLINES, AIRPORTS, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, Table
+from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_FIELDS, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, Table
+from skyledger.scratch import materialize
 from skyledger.sources.dataset import load_date, read_table
-from skyledger.sources.files import escape_glob
 
 DELIVERED_AS = {AIRPORTS: RAW_AIRPORTS, AIRLINES: RAW_AIRLINES}
 
@@ -21,11 +20,12 @@ def delivered_batch(spark: SparkSession, data_dir: str) -> Batch:
     return Batch(*(read_table(spark, data_dir, table) for table in (RAW_FLIGHTS, RAW_AIRPORTS, RAW_AIRLINES)))
 
 
-def delivery_id(spark: SparkSession, data_dir: str) -> str:
-    """A fingerprint of the files that hold the delivered flights, by which a repeated delivery is recognized."""
-    paths = read_table(spark, data_dir, RAW_FLIGHTS).inputFiles()
-    files = spark.read.format("binaryFile").load([escape_glob(unquote(path)) for path in paths])
-    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+def fingerprinted_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered flights with a ``batch_id``, which stands for the name and the contents of their file."""
+    flights = read_table(spark, data_dir, RAW_FLIGHTS).withColumn("file", F.col("_metadata.file_name"))
+    contents = F.sum(F.xxhash64(*RAW_FLIGHTS.columns).cast("decimal(20,0)")).cast("string")
+    ids = materialize(flights.groupBy("file").agg(F.concat_ws(":", "file", contents).alias("batch_id")))
+    return flights.join(broadcast_if_small(ids), "file").drop("file")
 
 
 def with_delivered_codes(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -35,8 +35,14 @@ def with_delivered_codes(spark: SparkSession, data_dir: str, table: Table) -> Da
     return stored.union(added.select(*table.columns))
 
 
-def delivered_for(spark: SparkSession, data_dir: str, destination: Table) -> DataFrame:
-    """The delivered flights, with ``drop_date``, that a load of the whole batch puts into ``destination``."""
-    flights = clean(read_table(spark, data_dir, RAW_FLIGHTS), keep=["drop_date"])
+def delivered_for(
+    spark: SparkSession, data_dir: str, destination: Table, records: DataFrame | None = None
+) -> DataFrame:
+    """The delivered flights, with ``drop_date``, that a load of the whole batch puts into ``destination``.
+
+    ``records`` can stand in for the delivered flights, with more columns to carry along.
+    """
+    records = read_table(spark, data_dir, RAW_FLIGHTS) if records is None else records
+    flights = clean(records, keep=[name for name in records.columns if name not in FLIGHT_FIELDS])
     dimensions = (with_delivered_codes(spark, data_dir, table) for table in DELIVERED_AS)
     return bound_for(destination, route(flights, *dimensions, load_date=F.lit(load_date(spark))))

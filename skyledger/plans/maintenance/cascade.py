@@ -74,6 +74,12 @@ def delivered_code_changes(airports: DataFrame, delivered: DataFrame) -> DataFra
     return per_code.where("airports = 1 AND codes = 1").select("old_iata", "iata")
 
 
+def renamed_by_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored airports or airlines whose code some delivery lists under another name."""
+    is_renamed = (stored["iata"] == delivered["iata"]) & (stored["name"] != delivered["name"])
+    return stored.join(delivered, is_renamed, "left_semi")
+
+
 def _columns_naming(dimension: Table) -> list[str]:
     if dimension not in FOREIGN_KEYS.values():
         raise ValueError(f"No column of the flights refers to {dimension.name}.")

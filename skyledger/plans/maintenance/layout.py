@@ -1,13 +1,19 @@
 """How the tables are laid out in folders and files."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import totals
 from skyledger.functions.schedule import flight_month
+from skyledger.operators.duplicates import count_copies
 from skyledger.schemas import Table
+from skyledger.sources.files import FileSystem
 from skyledger.sources.store import Months, Replace, Store
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 def rewrite(store: Store, table: Table, months: Months = None) -> None:
     """Rewrite a table, or some of its months, into well-sized files.
@@ -32,6 +38,57 @@ def compact(store: Store, max_folders: int = 16) -> None:
             rewrite(store, table, crowded - {None})
 
 
+def file_sizes(store: Store, table: Table) -> dict[str, list[int]]:
+    """The sizes of the data files in each monthly folder of a table."""
+    files = FileSystem(store.spark, store.root)
+    attached = set(store.folders(table, months=()))
+    return {
+        month: [
+            size
+            for folder in set(store.folders(table, [month])) - attached
+            for name, size in files.list_files(folder).items()
+            if name.endswith(".parquet")
+        ]
+        for month in filter(None, store.folders_per_month(table))
+    }
+
+
+def merge_small_files(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the months whose files are on average under half of ``target_bytes``, and no others."""
+    wanted = {
+        month: math.ceil(sum(sizes) / target_bytes)
+        for month, sizes in file_sizes(store, table).items()
+        if len(sizes) > math.ceil(2 * sum(sizes) / target_bytes)
+    }
+    if not wanted:
+        return
+    month = F.trunc(table.monthly_by, "month")
+    # Dealing rows out by their place spreads even a row that is repeated many times.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    dealt = store.read(table, wanted).withColumn("file_no", F.pmod(place, _for_month(wanted, month)))
+    store.commit(Replace(table, dealt.repartitionByRange(sum(wanted.values()), month, "file_no"), wanted))
+
+
+def compaction_report(flights: DataFrame, before: dict[str, list[int]], after: dict[str, list[int]]) -> DataFrame:
+    """Per month: control totals of the compacted flights, and the number of its ``file_sizes`` before and after."""
+    copies = F.col("copies")
+    months = count_copies(flights).groupBy(flight_month()).agg(
+        F.sum(copies).alias("n_flights"),
+        F.count("*").alias("distinct_rows"),
+        F.sum(copies * F.col("distance")).cast("decimal(28,3)").alias("total_distance"),
+        F.sum(copies * F.col("departure_delay")).alias("delay_minutes"),
+    )
+    for name, sizes in {"files_before": before, "files_after": after}.items():
+        counts = {month: len(each) for month, each in sizes.items()}
+        months = months.withColumn(name, _for_month(counts, F.col("flight_month")))
+    return months
+
+
+def _for_month(numbers: dict[str, int], month: Column) -> Column:
+    lookup = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values()))).cast("map<string, bigint>")
+    return lookup[month.cast("string")]
+
+
 def monthly_growth(before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:
     """Per month, the rows before an append, added by it and found afterwards, with their distance."""
     rows = after.selectExpr("flight_date", "distance", "1 AS rows_after")

@@ -18,8 +18,19 @@ def unseen_flights(store: Store, candidates: DataFrame) -> DataFrame:
     ``candidates`` are flights fit to commit, with their ``drop_date``.
     """
     earliest = first_per_key(candidates.selectExpr(*FLIGHTS.columns, "drop_date"), _IDENTITY, ["drop_date"])
-    stored = store.read(FLIGHTS, store.months_touched(FLIGHTS, candidates))
-    return earliest.join(_identities(stored), _IDENTITY, "left_anti")
+    return earliest.join(_identities(stored_on_same_days(store, candidates)), _IDENTITY, "left_anti")
+
+
+def stored_on_same_days(store: Store, flights: DataFrame) -> DataFrame:
+    """The stored flights of the days that ``flights`` have, which are all that can share an identity with them.
+
+    Folders of other months are skipped. Attached data has none, so the range of days goes into the scan too.
+    """
+    days = materialize(flights.select("flight_date").distinct())
+    ends = days.selectExpr("unix_date(min(flight_date))", "unix_date(max(flight_date))").first()
+    in_range = F.col("flight_date").between(*(F.date_from_unix_date(F.lit(day)) for day in ends))
+    stored = store.read(FLIGHTS, store.months_touched(FLIGHTS, days)).where(in_range)
+    return stored.join(broadcast_if_small(days), "flight_date", "left_semi")
 
 
 def append_unseen(store: Store, candidates: DataFrame) -> DataFrame:
@@ -40,10 +51,10 @@ def apply_corrections(store: Store, candidates: DataFrame) -> DataFrame:
     """
     latest = last_per_key(candidates.selectExpr(*FLIGHTS.columns, "drop_date"), _IDENTITY, ["drop_date"])
     winners = materialize(latest.drop("drop_date"))
-    everything, same_months = store.read(FLIGHTS), store.read(FLIGHTS, store.months_touched(FLIGHTS, winners))
+    everything, same_days = store.read(FLIGHTS), stored_on_same_days(store, winners)
 
     # Few flights are corrected. They are found on the key columns alone, and only their months are rewritten.
-    overlap = materialize(_identities(same_months).join(winners.select(*_IDENTITY), _IDENTITY))
+    overlap = materialize(_identities(same_days).join(winners.select(*_IDENTITY), _IDENTITY))
     corrected, months = broadcast_if_small(overlap), store.months_touched(FLIGHTS, overlap)
     uncorrected = store.read(FLIGHTS, months).join(corrected, _IDENTITY, "left_anti")
     store.commit(Replace(FLIGHTS, uncorrected.unionByName(winners), months))
@@ -58,10 +69,13 @@ def remove_copies(store: Store) -> DataFrame:
 
     Returns those rows with the ``copies`` there were of each and the ``versions`` of its identity.
     Versions all stay, because nothing stored says which is right.
+    Only the identities are shuffled, and the few rows that share one; the rest are written straight through.
     """
-    different = materialize(count_copies(store.read(FLIGHTS)))
-    store.commit(Replace(FLIGHTS, different))
-    versions = different.groupBy(*_IDENTITY).agg(F.count("*").alias("versions"))
-    disputed = broadcast_if_small(materialize(versions.where(F.col("versions") > 1)))
-    flagged = different.join(disputed, _IDENTITY, "left").fillna(1, "versions")
-    return flagged.selectExpr(*FLIGHTS.columns, "copies", "versions")
+    flights = store.read(FLIGHTS)
+    shared = broadcast_if_small(materialize(flights.groupBy(*_IDENTITY).count().where("count > 1").drop("count")))
+    different = materialize(count_copies(flights.join(shared, _IDENTITY, "left_semi")))
+    store.commit(Replace(FLIGHTS, flights.join(shared, _IDENTITY, "left_anti").unionByName(different.drop("copies"))))
+
+    flagged = different.join(different.groupBy(*_IDENTITY).agg(F.count("*").alias("versions")), _IDENTITY)
+    single = store.read(FLIGHTS).join(shared, _IDENTITY, "left_anti").selectExpr("*", "1L AS copies", "1L AS versions")
+    return single.unionByName(flagged).selectExpr(*FLIGHTS.columns, "copies", "versions")

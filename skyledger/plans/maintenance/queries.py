@@ -3,15 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.schedule import flight_hours
 from skyledger.operators.dimensions import in_unknown_cities, version_history
-from skyledger.operators.profiling import count_side_by_side
-from skyledger.plans.load.deliveries import delivered_for, delivery_id
-from skyledger.plans.maintenance.cascade import change_codes, delete_codes, delivered_code_changes
-from skyledger.plans.maintenance.layout import monthly_growth, rewrite
+from skyledger.operators.profiling import count_side_by_side, union_labelled
+from skyledger.plans.load.catch_up import load_drops
+from skyledger.plans.load.deliveries import delivered_batch, delivered_for, fingerprinted_flights
+from skyledger.plans.maintenance.cascade import (
+    change_codes,
+    delete_codes,
+    delivered_code_changes,
+    renamed_by_deliveries,
+)
+from skyledger.plans.maintenance.layout import (
+    compaction_report,
+    file_sizes,
+    merge_small_files,
+    monthly_growth,
+    rewrite,
+)
 from skyledger.plans.maintenance.merging import append_unseen, apply_corrections, remove_copies
+from skyledger.plans.maintenance.retraction import retract
 from skyledger.plans.maintenance.totals import AIRLINE_TOTALS, build_totals, fold_in, read_totals
 from skyledger.plans.maintenance.units import convert_miles
-from skyledger.schemas import AIRPORTS, CITIES, FLIGHTS, RAW_AIRPORTS, Table
+from skyledger.schemas import (
+    AIRLINES,
+    AIRPORTS,
+    CITIES,
+    FLIGHTS,
+    FLIGHTS_QUARANTINE,
+    FLIGHTS_REJECTED,
+    RAW_AIRLINES,
+    RAW_AIRPORTS,
+    Table,
+)
 from skyledger.scratch import materialize
 from skyledger.sources.dataset import read_table, working_store
 
@@ -41,6 +65,36 @@ def delete_airports_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("airline", "flights_before", deleted, "flights_after")
 
 
+def delete_airlines_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the airlines that were delivered under another name with their flights, and show what is left."""
+    store = working_store(spark, data_dir, FLIGHTS, AIRLINES)
+    airlines, flights = store.read(AIRLINES), store.read(FLIGHTS)
+    delete_codes(store, AIRLINES, renamed_by_deliveries(airlines, read_table(spark, data_dir, RAW_AIRLINES)))
+    counts = count_side_by_side(
+        "airline",
+        listed_before=airlines.selectExpr("iata AS airline"),
+        listed_after=store.read(AIRLINES).selectExpr("iata AS airline"),
+        flights_before=flights,
+        flights_after=store.read(FLIGHTS),
+    )
+    return counts.withColumns({name: F.col(name) > 0 for name in ("listed_before", "listed_after")})
+
+
+def retract_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all drops, take the earliest back out, and count each airline's rows that went and that stay."""
+    store, drops = working_store(spark, data_dir, FLIGHTS, AIRPORTS, AIRLINES), delivered_batch(spark, data_dir)
+    load_drops(store, drops)
+    tables = {"n_stored": FLIGHTS, "n_rejected": FLIGHTS_REJECTED, "n_quarantined": FLIGHTS_QUARANTINE}
+    before = union_labelled("table", {name: store.read(table).select("airline") for name, table in tables.items()})
+    if faulty := drops.flights.agg(F.min("drop_date")).first()[0]:
+        retract(store, drops.flights, faulty)
+    after = {name: store.read(table) for name, table in tables.items()}
+    removed = (F.col("n_before") - sum(map(F.col, tables))).alias("n_removed")
+    counts = count_side_by_side("airline", n_before=before, **after).select("airline", removed, *tables)
+    hours = store.read(FLIGHTS).groupBy("airline").agg(F.sum(flight_hours()).alias("summary_time"))
+    return counts.join(hours, "airline", "left")
+
+
 def recode_airports_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adopt the new codes under which airports were delivered, and count each airport's flights after."""
     store = working_store(spark, data_dir, FLIGHTS, AIRPORTS)
@@ -70,12 +124,24 @@ def append_to_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFram
     return monthly_growth(before, added, store.read(FLIGHTS))
 
 
+def compact_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each drop to the monthly flights, merge the small files that leaves, and total every month."""
+    store = working_store(spark, data_dir, FLIGHTS)
+    rewrite(store, FLIGHTS, months=())
+    added = materialize(delivered_for(spark, data_dir, FLIGHTS))
+    for (drop_date,) in sorted(added.select("drop_date").distinct().collect()):
+        store.append(FLIGHTS, added.where(F.col("drop_date") == drop_date))
+    before = file_sizes(store, FLIGHTS)
+    merge_small_files(store, FLIGHTS)
+    return compaction_report(store.read(FLIGHTS), before, file_sizes(store, FLIGHTS))
+
+
 def refresh_airline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals per airline: built from the stored flights, then updated from the batch alone."""
+    """Monthly totals per airline: built from the stored flights, then updated from new files alone."""
     store = working_store(spark, data_dir, FLIGHTS)
     if not store.folders(AIRLINE_TOTALS):
         build_totals(store)
-    fold_in(store, delivered_for(spark, data_dir, FLIGHTS), delivery_id(spark, data_dir))
+    fold_in(store, delivered_for(spark, data_dir, FLIGHTS, fingerprinted_flights(spark, data_dir)), F.col("batch_id"))
     return read_totals(store)
 
 

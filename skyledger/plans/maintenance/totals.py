@@ -1,12 +1,13 @@
 """Monthly totals per airline, kept current from each batch without rereading the stored flights."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import n_flights
 from skyledger.functions.schedule import flight_hours, flight_month
 from skyledger.schemas import FLIGHTS, Table
-from skyledger.sources.store import Replace, Store
+from skyledger.scratch import workspace
+from skyledger.sources.store import Append, Replace, Store
 
 _KEY = ("airline", "flight_month")
 # Only sums are kept, because sums can be added to. The average is worked out on reading.
@@ -14,10 +15,11 @@ _SUMS = ("n_flights", "cancelled", "new_flights", "summary_time", "delay_minutes
 AIRLINE_TOTALS = Table(
     "airline_totals", {"airline": "string", "flight_month": "date", **dict.fromkeys(_SUMS, "bigint")}
 )
+FOLDED_BATCHES = Table("airline_totals_batches", {"batch_id": "string"})
 
 
-def _summarize(flights: DataFrame) -> DataFrame:
-    return flights.groupBy("airline", flight_month()).agg(
+def _summarize(flights: DataFrame, *by: Column) -> DataFrame:
+    return flights.groupBy("airline", flight_month(), *by).agg(
         n_flights(),
         F.count_if("cancelled").alias("cancelled"),
         F.sum(flight_hours()).alias("summary_time"),
@@ -34,15 +36,17 @@ def build_totals(store: Store) -> None:
     store.commit(Replace(AIRLINE_TOTALS, _as_old(_summarize(store.read(FLIGHTS)))))
 
 
-def fold_in(store: Store, flights: DataFrame, batch_id: str) -> bool:
-    """Add newly committed flights to the totals. False, and no change, if ``batch_id`` was added before."""
-    mark = f"{AIRLINE_TOTALS.name}/{batch_id}"
-    if store.mark(mark):
-        return False
-    added = _summarize(flights).withColumn("new_flights", F.col("n_flights"))
-    both = _as_old(store.read(AIRLINE_TOTALS)).unionByName(added)
-    merged = both.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
-    store.commit(Replace(AIRLINE_TOTALS, merged), marks={mark: "folded"})
+def fold_in(store: Store, flights: DataFrame, batch_id: str | Column) -> bool:
+    """Add the flights whose ``batch_id``, one for all or a column, wasn't added before. False if there are none."""
+    summary = _summarize(flights, F.lit(batch_id).alias("batch_id"))
+    with workspace(store.spark) as save:
+        unseen = save(summary.join(store.read(FOLDED_BATCHES), "batch_id", "left_anti"))
+        if unseen.isEmpty():
+            return False
+        added = unseen.drop("batch_id").withColumn("new_flights", F.col("n_flights"))
+        both = _as_old(store.read(AIRLINE_TOTALS)).unionByName(added)
+        merged = both.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))
+        store.commit(Replace(AIRLINE_TOTALS, merged), Append(FOLDED_BATCHES, unseen.select("batch_id").distinct()))
     return True
 
 

@@ -11,10 +11,12 @@ from skyledger.operators.cleaning import clean
 from skyledger.operators.duplicates import first_per_key
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.routing import route
+from skyledger.plans.maintenance.merging import stored_on_same_days, unseen_flights
 from skyledger.plans.operations import aircraft
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_IDENTITY, FLIGHTS, RAW_FLIGHTS
 from skyledger.sources.dataset import read_table
 from tests.compare import assert_matches_sql, connect
+from tests.rows import flight, frame
 
 # HotSpot leaves a method with more bytecode than this to its interpreter.
 JIT_LIMIT_BYTES = 8000
@@ -58,6 +60,13 @@ def test_a_lookup_is_broadcast_only_below_the_limit(table, plan):
     assert "Broadcast" not in plan(flights.join(broadcast_if_small(airports, limit_bytes=100), "origin_airport"))
 
 
+def test_merges_push_the_delivered_days_into_the_scan_of_attached_flights(spark, odd_dataset, store, plan):
+    store.attach({FLIGHTS: [f"{odd_dataset}/flights.parquet"]})
+    batch = frame(spark, FLIGHTS, [flight(flight_date="2024-02-10"), flight(flight_date="2024-02-20")])
+    for rows in (stored_on_same_days(store, batch), unseen_flights(store, batch.selectExpr("*", "1 AS drop_date"))):
+        assert "GreaterThanOrEqual(flight_date,2024-02-10), LessThanOrEqual(flight_date,2024-02-20)" in plan(rows)
+
+
 def test_copies_are_dropped_before_the_shuffle(table, plan):
     text = plan(first_per_key(table(FLIGHTS), FLIGHT_IDENTITY, ["tail_number"]), "simple")
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
