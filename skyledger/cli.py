@@ -5,6 +5,7 @@ import dataclasses
 import datetime
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ from skyledger.plans.database import jobs as database_jobs
 from skyledger.plans.load.landing import handled_files, load_new_files
 from skyledger.plans.load.replay import release_quarantined
 from skyledger.plans.maintenance.cascade import change_codes, delete_codes
-from skyledger.plans.maintenance.layout import compact
+from skyledger.plans.maintenance.layout import compact, merge_small_files
 from skyledger.plans.maintenance.merging import remove_copies
 from skyledger.plans.maintenance.units import convert_miles
 from skyledger.schemas import AIRLINES, AIRPORTS, CITIES, FLIGHTS
@@ -22,14 +23,7 @@ from skyledger.scratch import materialize
 from skyledger.session import build_session
 from skyledger.sources.dataset import IN_PLACE_SETTING
 from skyledger.sources.jdbc import SETTINGS_PREFIX, Database, configured_database
-from skyledger.sources.landing import (
-    AIRLINE_FILES,
-    AIRPORT_FILES,
-    FLIGHT_FILES,
-    LandingFolder,
-    has_new_files,
-    new_paths,
-)
+from skyledger.sources.landing import LandingFolder, has_new_files
 from skyledger.sources.store import Store
 from skyledger.streaming.landing import load_as_they_land
 from skyledger.streaming.sinks import catch_up
@@ -44,6 +38,7 @@ _UPKEEP = {
     "remove-copies": remove_copies,
     "convert-miles": convert_miles,
     "compact": compact,
+    "merge-small-files": lambda store: merge_small_files(store, FLIGHTS),
 }
 
 
@@ -62,11 +57,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the flights files under incoming/ into the store."""
-    writer = load_as_they_land(LandingFolder(spark, args.landing), Store(spark, args.store))
-    if args.every is None:
-        catch_up(writer)
-    else:
-        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+    while True:
+        catch_up(load_as_they_land(LandingFolder(spark, args.landing), Store(spark, args.store)))
+        if args.every is None:
+            return
+        time.sleep(args.every)
 
 
 def _attach(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,12 +105,9 @@ def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stage_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the four staging tables of the database with the files outside loaded/."""
-    database, landing = _database(spark), LandingFolder(spark, args.landing)
-    paths = new_paths(landing.discover())
-    dimensions = (landing.read_in_order(kind, paths) for kind in (AIRPORT_FILES, AIRLINE_FILES))
-    database_jobs.stage_dimensions(database, *dimensions)
-    database_jobs.stage_flights(database, landing.read(FLIGHT_FILES, paths))
+    """Replace the four staging tables of the database with the files outside loaded/, if there are any."""
+    staged = database_jobs.stage_new_files(_database(spark), LandingFolder(spark, args.landing))
+    print(json.dumps({"skipped": not staged, "files_staged": staged}))
 
 
 def _report_database(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,16 +2,18 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import NOTHING_NEW, parse_arguments
 from skyledger.plans.maintenance.totals import read_totals
-from skyledger.schemas import FLIGHTS, ROUTE
+from skyledger.schemas import FLIGHTS, RAW_FLIGHTS, ROUTE
 from skyledger.sources.dataset import IN_PLACE_SETTING
 from skyledger.sources.jdbc import embedded_database
 from skyledger.sources.store import Store
 from tests.compare import assert_rows
 from tests.rows import (
+    DATASET_TABLES,
     FLIGHT_HEADER,
     airline,
     airport,
@@ -19,6 +21,7 @@ from tests.rows import (
     delivered,
     flight,
     stock,
+    to_arrow,
     tuples,
     write_dataset,
     write_files,
@@ -92,6 +95,24 @@ def test_totals_kept_in_place_take_in_each_delivery_once(spark, run, tmp_path):
     assert refresh() == 13
 
 
+def test_totals_take_in_only_the_files_that_are_new(spark, run, tmp_path):
+    known = {"airports": [airport("AAA"), airport("BBB")], "airlines": [airline("XA")], "flights": [flight()]}
+    for table in DATASET_TABLES:
+        (tmp_path / f"{table.name}.parquet").mkdir()
+        pq.write_table(to_arrow(table, known.get(table.name, [])), tmp_path / f"{table.name}.parquet/0.parquet")
+
+    def refresh() -> int:
+        run("query", "refresh_airline_totals", "--data", tmp_path, "--in-place")
+        return read_totals(Store(spark, str(tmp_path))).first().n_flights
+
+    for number, total in ((1, 3), (2, 5)):
+        newest = tmp_path / f"raw_flights.parquet/{number}.parquet"
+        pq.write_table(to_arrow(RAW_FLIGHTS, [delivered()] * 2), newest)
+        assert refresh() == total
+    newest.touch()
+    assert refresh() == 5
+
+
 def test_the_replay_of_drops_is_only_a_dry_run(run, tmp_path):
     with pytest.raises(ValueError, match="release-quarantine"):
         run("query", "replay_quarantined_flights", "--data", tmp_path, "--in-place")
@@ -110,7 +131,9 @@ def test_staging_into_and_reporting_from_a_database(spark, run, configure, tmp_p
         run("report-database")
     with embedded_database(spark) as database:
         configure("spark.skyledger.jdbc.url", database.url)
-        run("stage-database", "--landing", write_files(tmp_path, DELIVERY))
+        run("stage-database", "--landing", write_files(tmp_path / "new", DELIVERY))
+        nothing_new = write_files(tmp_path / "old", {"loaded/flights.csv": [FLIGHT_HEADER]})
+        assert '"skipped": true' in run("stage-database", "--landing", nothing_new)[1]
         assert [database.count_rows(f"temp_{name}") for name in ("flights", "airlines", "airports")] == [1, 1, 0]
 
         flights = tuples(spark, [("XA", 22, 3)], AIRLINE="string", DEPARTURE_HOUR="int", ARRIVAL_HOUR="int")
