@@ -34,7 +34,7 @@ ORDER = 4
 END = b"\xff"
 
 _ALPHABET = 256
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**19
 
 
 @dataclass(frozen=True)
