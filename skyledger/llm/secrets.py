@@ -19,10 +19,7 @@ from skyledger.sources.files import FileSystem, escape_glob
 
 
 class SecretRule(NamedTuple):
-    """The secret is ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
-
-    The group must reach to the end of the match.
-    """
+    """Each leftmost, non-overlapping match of ``pattern`` is a finding if its ``group`` reaches ``min_length``."""
 
     kind: str
     pattern: str
@@ -48,7 +45,7 @@ RULES = (
     SecretRule("prefixed_token", r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}"),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("bearer", r"Bearer +([\w.~+/-]+=*)", 1, 20),
-    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1),
+    SecretRule("url_password", r"://[^\s:/@]++:[^\s/@]++@"),
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\w+/=]*+(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
 )
 
@@ -128,7 +125,7 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 
 
 def _matches(rule: SecretRule) -> Column:
-    """For each match: how far its end lies beyond the end of the one before, and the length of its secret."""
+    """For each match: how far its end lies beyond the end of the one before, its length, and whether it counts."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -141,7 +138,7 @@ def _matches(rule: SecretRule) -> Column:
             F.lit(rule.kind).alias("kind"),
             F.lit(rule.version).alias("rule_version"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
-            F.length(piece["secret"]).alias("length"),
+            F.length(piece["whole"]).alias("length"),
             (F.length(piece["secret"]) >= rule.min_length).alias("is_secret"),
         ),
     )

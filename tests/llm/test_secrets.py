@@ -19,7 +19,7 @@ PATTERNS = {
 
 def scanned(doc_id, text):
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,11 +50,11 @@ def test_other_credentials_add_spans(spark, tmp_path):
     hidden = {
         "prefixed_token": "ghp_" + "X" * 36,
         "jwt": "eyJmadeupXX.eyJmadeupXX.signature",
-        "bearer": "Z" * 20,
-        "url_password": "hunter",
+        "bearer": "Bearer " + "Z" * 20,
+        "url_password": "://me:made-up@",
         "private_key": "-----BEGIN RSA PRIVATE KEY-----\nMADE+UP=\n-----END RSA PRIVATE KEY-----",
     }
-    text = "{} {} Bearer {} db://me:{}@host {}.".format(*hidden.values())
+    text = "{} {} {} db{}host {}.".format(*hidden.values())
     findings = scan_versions(versions(spark, ("a", 1, text)), str(tmp_path / "ledger")).first().findings
     assert {each.kind: text[each.start : each.end] for each in findings} == hidden
 
