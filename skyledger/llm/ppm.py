@@ -123,7 +123,7 @@ def _weigh(model: PpmModel, grams: DataFrame) -> DataFrame:
         (F.coalesce(longest, F.lit(-math.log10(_ALPHABET))) + escapes).alias("weight"),
         longest.isNotNull().alias("known"),
     )
-    # A fresh shuffle of both sides lets adaptive execution split an n-gram that many texts share.
+    # Adaptive execution can split a hot n-gram only if the other side is a table and not an aggregation.
     return grams.join(materialize(weights), "unit")
 
 

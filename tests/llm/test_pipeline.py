@@ -51,6 +51,24 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert ids("best_fit_packing") == mixed
 
 
+@pytest.mark.parametrize(
+    "name, survivors",
+    [
+        ("quality_rules", [0, 1, 1]),
+        ("line_dedup", [0, 1, 1]),
+        ("simhash_near_dedup", [0, 1, 2]),
+        ("mix_to_target_weights", [0, 1, 1, 2, 3, 4]),
+        ("best_fit_packing", [0, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, survivors):
+    docs = [(None, prose(0, 30_000)), *[(1, prose(1, 60), "en")] * 2, (2, None, "en"), (3, ""), (4, " \n")]
+    folder = write_corpus(tmp_path, docs, [(1, 1), (1, 1), (2, 1), (3, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_corpus_table(spark, folder, "documents"), folder)
+    firsts = result.where("piece = 0") if name == "best_fit_packing" else result
+    assert sorted(row.doc_id or 0 for row in firsts.collect()) == survivors
+
+
 @pytest.mark.parametrize("docs", [[], [(1, prose(1, 30_000), None)]])
 def test_an_empty_corpus_and_one_long_unlabelled_text(spark, tmp_path, docs):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, [])).collect()
