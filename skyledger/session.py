@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load generates more classes than the default of 100, and a stream needs its own again in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A commit caches its batch for moments only, so encoding the columns would cost more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Sketch aggregates keep a buffer per route; the default of 128 would make them sort their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Streams keep an entry per aircraft, which must not have to fit on the heap.
