@@ -6,6 +6,7 @@ sequence, and not on the number of pieces.
 """
 
 import bisect
+import math
 from collections import Counter, deque
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -14,6 +15,7 @@ import numpy as np
 
 # The linear program stops within this share of its optimum.
 _GAP = 1e-4
+_ACCEPTED_WASTE = 0.005
 
 
 class Run(NamedTuple):
@@ -31,7 +33,22 @@ def plan_runs(histogram: Mapping[int, int], capacity: int, groups: int, small_sh
     2. A linear program picks the fewest configurations of these few sizes that hold them all.
     3. The actual pieces take the places of the rounded ones, which frees room.
     4. The small pieces, and any that rounding the program down left over, go in by best fit.
+
+    The program doesn't see the small pieces, and can leave gaps that they don't fit. If that wastes
+    over half a percent, the plan is made again with half the ``small_share``, and the better one taken.
     """
+    runs = _plan(histogram, capacity, groups, small_share)
+    needed = math.ceil(sum(length * count for length, count in histogram.items()) / capacity)
+    if _sequences(runs) <= (1 + _ACCEPTED_WASTE) * needed + 1:
+        return runs
+    return min(runs, _plan(histogram, capacity, groups, small_share / 2), key=_sequences)
+
+
+def _sequences(runs: list[Run]) -> int:
+    return sum(run.sequences for run in runs)
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Run]:
     large = {length: count for length, count in histogram.items() if small_share * capacity < length < capacity}
     queues = _group_linearly(large, groups)
     sizes = np.array([queue[0][0] for queue in queues], np.int64)
