@@ -7,11 +7,18 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.database.jobs import hours_by_airline, stage_flights, staged_flight_summary
+from skyledger.plans.database.jobs import (
+    hours_by_airline,
+    stage_flights,
+    stage_new_files,
+    staged_flight_summary,
+    staging_summary,
+)
 from skyledger.schemas import AIRLINES, FLIGHTS, HOUR_COLUMNS, RAW_FLIGHTS
 from skyledger.scratch import materialize
-from skyledger.sources.dataset import read_table
+from skyledger.sources.dataset import read_table, working_landing_folder
 from skyledger.sources.jdbc import configured_database, embedded_database
+from skyledger.sources.landing import LandingFolder
 
 
 def database_stage_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +29,15 @@ def database_stage_flights(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(staged_flight_summary(database))
 
 
+def database_stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the new files in the database, run again to find nothing new, and summarize the four tables."""
+    named, landing = configured_database(spark), LandingFolder(spark, working_landing_folder(spark, data_dir))
+    with nullcontext(named) if named else embedded_database(spark) as database:
+        stage_new_files(database, landing)
+        stage_new_files(database, landing, handled=landing.files())
+        return materialize(staging_summary(database))
+
+
 def database_flight_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight hours per airline, added up inside the database.
 

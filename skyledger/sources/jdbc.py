@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import is_local
@@ -48,6 +49,13 @@ class Database:
             options["createTableColumnTypes"] = column_types
         rows.write.options(**options).jdbc(self.url, table, mode="overwrite", properties=self.properties)
 
+    def columns_of(self, table: str) -> list[str] | None:
+        """The names of a table's columns, or None if it can't be read, as when it doesn't exist yet."""
+        try:
+            return self.read_table(table).columns
+        except (AnalysisException, Py4JJavaError):
+            return None
+
     def count_rows(self, table: str) -> int:
         """The size of a table, counted by the database."""
         return int(self.read_query(f"SELECT COUNT(*) AS n FROM {table}").first()[0])

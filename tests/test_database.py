@@ -3,11 +3,11 @@
 import pytest
 
 from skyledger.operators.cleaning import clean
-from skyledger.plans.database import jobs
-from skyledger.schemas import RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, TEMP_FLIGHTS
+from skyledger.plans.database import jobs, queries
+from skyledger.schemas import AIRLINES, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, TEMP_FLIGHTS
 from skyledger.sources.jdbc import Database, configured_database, embedded_database
 from tests.compare import assert_rows
-from tests.rows import airline, airport, delivered, frame
+from tests.rows import FLIGHT_HEADER, airline, airport, csv_line, delivered, frame, landing_lines, write_dataset
 
 
 @pytest.fixture
@@ -50,6 +50,32 @@ def test_dimensions_are_staged_as_delivered_and_in_order(spark, database):
     assert_rows(database.read_table("temp_cities"), [("Alpha",)])
 
 
+def test_a_table_defined_without_row_numbers_keeps_its_definition(spark, database):
+    database.replace_rows("temp_airlines", frame(spark, AIRLINES, [airline("XB")]))
+    jobs.stage_dimensions(database, frame(spark, RAW_AIRPORTS, []), frame(spark, RAW_AIRLINES, [airline("XA")]))
+    assert_rows(database.read_table("temp_airlines"), [("XA", "XA Air")])
+
+
+def test_a_landed_batch_fills_all_four_tables_and_nothing_new_fills_none(spark, tmp_path):
+    files = {
+        "b/airlines_1.csv": ["iata,name", "XA,", "XA ,Padded"],
+        "a/airlines_2.csv": ["iata,name", "XA,First", "XA,Second"],
+        "a/airports.csv": ["header", ",Nameless,Alpha,NaN,1"],
+        "a/flights.csv": [FLIGHT_HEADER, *[csv_line(departure_delay=4.9)] * 2],
+    }
+    staged = queries.database_stage_batch(spark, write_dataset(tmp_path / "new", landing_lines=landing_lines(files)))
+    expected = [
+        ("temp_airlines", "XA", 3, "First", None, None),
+        ("temp_airlines", "XA ", 1, "Padded", "Padded", None),
+        ("temp_airports", None, 1, "Nameless", "Nameless", None),
+        ("temp_cities", "Alpha", 1, None, None, None),
+        ("temp_flights", "XA", 2, None, None, 8),
+    ]
+    assert_rows(staged, expected)
+    untouched = queries.database_stage_batch(spark, write_dataset(tmp_path / "empty"))
+    assert untouched.dtypes == staged.dtypes and untouched.isEmpty()
+
+
 def test_the_session_settings_name_the_database(spark, configure):
     assert configured_database(spark) is None
     # The address and the credentials are made up for the test.

@@ -2,12 +2,15 @@
 
 import pytest
 
+from skyledger.plans.load.catch_up import load_drops
+from skyledger.plans.load.staging import Batch
 from skyledger.plans.maintenance import cascade, merging, totals
-from skyledger.plans.maintenance.layout import compact
+from skyledger.plans.maintenance.layout import compact, file_sizes, merge_small_files
+from skyledger.plans.maintenance.retraction import retract
 from skyledger.plans.maintenance.units import convert_miles
-from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, RAW_AIRPORTS, ROUTE, Table
+from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, ROUTE, Table
 from tests.compare import assert_rows
-from tests.rows import airport, day, flight, frame, stock, tuples
+from tests.rows import airport, day, delivered, flight, frame, stock, tuples
 
 CANDIDATES = Table("candidates", {**FLIGHTS.columns, "drop_date": "date"})
 JANUARY, DECEMBER = {"2024-01-01"}, {"2023-12-01"}
@@ -115,3 +118,23 @@ def test_a_batch_is_folded_into_the_totals_once(spark, stocked):
     assert [totals.fold_in(stocked, batch, "batch-1") for _ in range(2)] == [True, False]
     expected = [("XA", day("2024-01-01"), 3, 0, 1, 4, 10.0), ("XA", day("2023-12-01"), 1, 0, 0, 2, 0.0)]
     assert_rows(totals.read_totals(stocked), expected)
+
+
+def test_only_months_with_small_files_are_merged(spark, stocked):
+    for _ in range(2):
+        stocked.append(FLIGHTS, frame(spark, FLIGHTS, [flight()]))
+    rows, december = stocked.read(FLIGHTS).collect(), stocked.folders(FLIGHTS, {"2023-12-01"})
+    merge_small_files(stocked, FLIGHTS, target_bytes=1000)
+    assert len(file_sizes(stocked, FLIGHTS)["2024-01-01"]) == 3
+    merge_small_files(stocked, FLIGHTS)
+    assert len(file_sizes(stocked, FLIGHTS)["2024-01-01"]) == 1
+    assert stocked.folders(FLIGHTS, {"2023-12-01"}) == december
+    assert_rows(stocked.read(FLIGHTS), rows)
+
+
+def test_a_drop_is_retracted_only_if_it_was_loaded_and_only_once(spark, stocked):
+    rows, records = stocked.read(FLIGHTS).collect(), frame(spark, RAW_FLIGHTS, [delivered()])
+    assert not retract(stocked, records, day("2024-02-03"))
+    load_drops(stocked, Batch(records, frame(spark, RAW_AIRPORTS, []), frame(spark, RAW_AIRLINES, [])))
+    assert [retract(stocked, records, day("2024-02-03")) for _ in range(2)] == [True, False]
+    assert_rows(stocked.read(FLIGHTS), rows)
