@@ -4,6 +4,7 @@ The join is that of Xiao et al. (2008), "Efficient Similarity Joins for Near Dup
 With the words of each line ordered from rare to common, two similar lines share a word in their
 short prefixes. Lines that meet on such a word must pass the length and positional filters and the
 bitmap filter of Sandes et al. (2020), and the remaining pairs are verified on their actual words.
+Words whose hashes collide only ever add candidates.
 
 A line needs just one earlier match to go, so families of copies and variants never form all their
 pairs. Exact copies collapse in an aggregation, most variants match the first partner they try, and
@@ -96,14 +97,18 @@ def _pieces(line: Column) -> Column:
     return F.when(has_other_space, words_of(line)).otherwise(F.split(line, " "))
 
 
-def _counter(word_hash: Column, counters: int) -> Column:
-    return word_hash.bitwiseAND(counters - 1).cast("int")
+def _word_set(line: Column) -> Column:
+    return F.array_except(_pieces(line), F.lit([""]))
+
+
+def _counter(word: Column, counters: int) -> Column:
+    return F.hash(word).bitwiseAND(counters - 1)
 
 
 def _count_words(lines: DataFrame, counters: int) -> DataFrame:
     """One row with the array of all counters, each as its *level*: the binary logarithm of its count."""
     words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
-    counts = words.groupBy(_counter(F.xxhash64("word"), counters).alias("id")).count()
+    counts = words.groupBy(_counter(F.col("word"), counters).alias("id")).count()
     every_counter = lines.sparkSession.range(counters).select(F.col("id").cast("int")).join(counts, "id", "left")
     level = F.least(F.zeroifnull(F.floor(F.log2("count"))), F.lit(_LEVELS - 1))
     in_order = F.sort_array(F.collect_list(F.col("id").cast("long") * _LEVELS + level))
@@ -118,9 +123,9 @@ def _level(word: Column) -> Column:
 def _sketch(lines: DataFrame, levels: DataFrame, counters: int, threshold: Fraction) -> DataFrame:
     """What the filters need of each line that has a word."""
 
-    def ranked(word_hash: Column) -> Column:
-        level = F.zeroifnull(F.col("levels")[_counter(word_hash, counters)])
-        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS).cast("int"))
+    def ranked(word: Column) -> Column:
+        level = F.zeroifnull(F.col("levels")[_counter(word, counters)])
+        return level.bitwiseOR(F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS))
 
     def flip(bits: Column, word: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word))
@@ -128,8 +133,7 @@ def _sketch(lines: DataFrame, levels: DataFrame, counters: int, threshold: Fract
     def flip_upper(bits: Column, word: Column) -> Column:
         return F.when(word.bitwiseAND(64) == 0, bits).otherwise(flip(bits, word))
 
-    hashes = F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word))
-    words = F.sort_array(F.transform(F.array_except(hashes, F.array(F.xxhash64(F.lit("")))), ranked))
+    words = F.sort_array(F.transform(_word_set(F.col("line")), ranked))
     # As a subquery, the counters reach each task once instead of being joined to every word.
     filled = lines.where(F.col("line").rlike(WORD)).withColumn("levels", levels.scalar())
     ordered = filled.select(*_LINE, "line", words.alias("words"))
@@ -250,5 +254,5 @@ def _verify(meetings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataF
         overlap, total = F.size(F.array_intersect(sets[0], sets[1])).cast("long"), F.size(sets[0]) + F.size(sets[1])
         return overlap * (threshold.numerator + threshold.denominator) >= total.cast("long") * threshold.numerator
 
-    word_sets = F.array(*(F.array_except(_pieces(F.col(name)), F.lit([""])) for name in ("line", "other_line")))
+    word_sets = F.array(*(_word_set(F.col(name)) for name in ("line", "other_line")))
     return with_lines.where(let(word_sets, is_similar)).select(*_LINE).distinct()
