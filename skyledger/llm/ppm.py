@@ -57,8 +57,8 @@ def train_ppm(docs: DataFrame, order: int = ORDER) -> PpmModel:
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must lie between 0 and 6, so that an n-gram fits a 64-bit number.")
+    counts = count_units(docs, _grams(order))
     with workspace(docs.sparkSession) as save:
-        counts = materialize(count_units(docs, _grams(order)))
         edges = _with_contexts(counts, order).groupBy("depth", "context", "symbol").agg(F.sum("count").alias("count"))
         # A node's mass is its count of bytes and of escapes together.
         edges = save(edges.withColumn("mass", F.sum(F.col("count") + 1).over(Window.partitionBy("depth", "context"))))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.units import BROADCAST_UNITS, Splitter, add_up_weights, count_units
-from skyledger.scratch import materialize, workspace
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,8 +32,7 @@ class UnigramModel:
 
 def train_unigram(docs: DataFrame) -> UnigramModel:
     """Count the tokens of all rows of ``docs``. A null or empty text is one end token."""
-    with workspace(docs.sparkSession):
-        counts = materialize(count_units(docs, _TOKENS))
+    counts = count_units(docs, _TOKENS)
     return UnigramModel(counts, *counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.text import document_text, text_hash
 from skyledger.scratch import materialize, workspace
+from skyledger.session import changed_setting
 
 # Sent along with the tasks, so executors don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BROADCAST_UNITS = 2**20
 
 _BROADCAST_UNIT_BYTES = 32
-_COUNTS_PER_TASK = 2**21
+_COUNTS_PER_TASK = 2**19
+# Both ends keep the memory of the largest batch they ever held.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 class Splitter(NamedTuple):
@@ -36,7 +39,7 @@ class Splitter(NamedTuple):
 
 
 def count_units(docs: DataFrame, splitter: Splitter) -> DataFrame:
-    """Each ``unit`` of the texts with its ``count``."""
+    """Each ``unit`` of the texts with its ``count``, as a written table."""
 
     def merge(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         merged = pa.Table.from_batches(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
@@ -54,7 +57,8 @@ def count_units(docs: DataFrame, splitter: Splitter) -> DataFrame:
             yield from merge(parts)
 
     partial = docs.select(document_text().alias("text")).mapInArrow(count, f"unit {splitter.unit_type}, count long")
-    return partial.groupBy("unit").agg(F.sum("count").alias("count"))
+    with workspace(docs.sparkSession), changed_setting(docs.sparkSession, *_SMALL_BATCHES):
+        return materialize(partial.groupBy("unit").agg(F.sum("count").alias("count")))
 
 
 def add_up_weights(
@@ -70,14 +74,15 @@ def add_up_weights(
     units are frequent; at most ``broadcast_units`` of them, of at most 32 bytes each, are broadcast.
     """
     spark = docs.sparkSession
-    with workspace(spark) as save:
+    with workspace(spark) as save, changed_setting(spark, *_SMALL_BATCHES):
         frequent = weigh(_most_frequent(counts, broadcast_units)).select("unit", "weight", "known")
         table = spark.sparkContext.broadcast(frequent.toArrow())
 
         def weigh_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lookup = table.value.to_pandas(use_threads=False).set_index("unit")
+            index = pd.Index(table.value["unit"].to_numpy())
+            weights, known = table.value["weight"].to_numpy(), table.value["known"].to_numpy()
             for batch in batches:
-                yield from _weigh_batch(batch, splitter, lookup)
+                yield from _weigh_batch(batch, splitter, index, weights, known)
 
         keyed = docs.select(F.col("doc_id").cast("long"), text_hash(), document_text().alias("text"))
         layout = f"doc_id long, text_hash long, unit {splitter.unit_type}, n_units long, n_known long, subtotal double"
@@ -108,10 +113,11 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return leveled.where(F.col("level") >= lowest).select("unit")
 
 
-def _weigh_batch(batch: pa.RecordBatch, splitter: Splitter, lookup: pd.DataFrame) -> Iterator[pa.RecordBatch]:
-    """A row without a unit for what ``lookup`` knows of each text, and a row for each other unit of the text."""
+def _weigh_batch(
+    batch: pa.RecordBatch, splitter: Splitter, index: pd.Index, weights: np.ndarray, known: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A row without a unit for what ``index`` has of each text, and a row for each other unit of the text."""
     keys = batch.select(["doc_id", "text_hash"])
-    weights, known = lookup["weight"].to_numpy(), lookup["known"].to_numpy()
     totals = np.zeros((3, len(batch)))
 
     def rows(owners: pa.RecordBatch, units: pa.Array, n_units, n_known, subtotals) -> pa.RecordBatch:
@@ -122,7 +128,7 @@ def _weigh_batch(batch: pa.RecordBatch, splitter: Splitter, lookup: pd.DataFrame
     for units, owners in splitter.split(batch["text"]):
         encoded = units.dictionary_encode()
         distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
-        places = lookup.index.get_indexer(distinct.to_numpy(zero_copy_only=False))[codes]
+        places = index.get_indexer(distinct.to_numpy(zero_copy_only=False))[codes]
         found = places >= 0
         hits, hit_owners = places[found], owners[found]
         totals += [np.bincount(hit_owners, each, len(batch)) for each in (None, known[hits], weights[hits])]
