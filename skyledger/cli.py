@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from skyledger.catalog import QUERIES
 from skyledger.plans.database import jobs as database_jobs
+from skyledger.plans.database.importing import import_store
 from skyledger.plans.load.landing import handled_files, load_new_files
 from skyledger.plans.load.replay import release_quarantined
 from skyledger.plans.maintenance.cascade import change_codes, delete_codes
@@ -115,6 +116,11 @@ def _report_database(spark: SparkSession, args: argparse.Namespace) -> None:
     database_jobs.hours_by_airline(_database(spark)).show(args.rows, truncate=False)
 
 
+def _import_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the database's flights, airports, airlines and cities into a new store."""
+    import_store(_database(spark), Store(spark, args.store))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a store or a dataset folder."""
     spark.conf.set(IN_PLACE_SETTING, str(args.in_place).lower())
@@ -184,6 +190,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     command("retired", _retired, "--store")
     command("stage-database", _stage_database, "--landing")
     command("report-database", _report_database, "--rows")
+    command("import-database", _import_database, "--store")
     query = command("query", _query, "--rows")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="a store or a dataset folder")

@@ -1 +1 @@
-"""Staging to, and reporting from, a store that lives in a relational database."""
+"""Staging to, reporting from and importing a store that lives in a relational database."""

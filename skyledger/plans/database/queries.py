@@ -4,9 +4,11 @@ They use the database that the ``spark.skyledger.jdbc.*`` settings name, or else
 """
 
 from contextlib import nullcontext
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans.database.importing import IMPORTED_TABLES, control_totals, import_store
 from skyledger.plans.database.jobs import (
     hours_by_airline,
     stage_flights,
@@ -16,7 +18,7 @@ from skyledger.plans.database.jobs import (
 )
 from skyledger.schemas import AIRLINES, FLIGHTS, HOUR_COLUMNS, RAW_FLIGHTS
 from skyledger.scratch import materialize
-from skyledger.sources.dataset import read_table, working_landing_folder
+from skyledger.sources.dataset import read_table, working_landing_folder, working_store
 from skyledger.sources.jdbc import configured_database, embedded_database
 from skyledger.sources.landing import LandingFolder
 
@@ -52,6 +54,20 @@ def database_flight_time_report(spark: SparkSession, data_dir: str) -> DataFrame
         return materialize(hours_by_airline(database))
 
 
+def database_import_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the database's four tables into a new store, and give each column's control totals from the copy.
+
+    A named database is only read. The embedded one is first filled with the dataset's tables.
+    """
+    named, store = configured_database(spark), working_store(spark, data_dir)
+    with nullcontext(named) if named else embedded_database(spark) as database:
+        if not named:
+            for table in IMPORTED_TABLES:
+                database.replace_rows(table.name, _upper_case(read_table(spark, data_dir, table)))
+        import_store(database, store)
+    return reduce(DataFrame.union, (control_totals(table, store.read(table)) for table in IMPORTED_TABLES))
+
+
 def _upper_case(rows: DataFrame) -> DataFrame:
     """Spark quotes the column names it creates, and Derby reads unquoted names as upper case."""
     return rows.toDF(*map(str.upper, rows.columns))

@@ -1,11 +1,16 @@
 """The database jobs, against an embedded database."""
 
+import datetime
+from decimal import Decimal
+
 import pytest
 
 from skyledger.operators.cleaning import clean
 from skyledger.plans.database import jobs, queries
-from skyledger.schemas import AIRLINES, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, TEMP_FLIGHTS
+from skyledger.plans.database.importing import IMPORTED_TABLES, control_totals, import_store
+from skyledger.schemas import AIRLINES, FLIGHTS, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, TEMP_FLIGHTS, Table
 from skyledger.sources.jdbc import Database, configured_database, embedded_database
+from skyledger.sources.store import Store
 from tests.compare import assert_rows
 from tests.rows import FLIGHT_HEADER, airline, airport, csv_line, delivered, frame, landing_lines, write_dataset
 
@@ -76,6 +81,43 @@ def test_a_landed_batch_fills_all_four_tables_and_nothing_new_fills_none(spark,
     assert untouched.dtypes == staged.dtypes and untouched.isEmpty()
 
 
+def test_an_import_keeps_every_row_and_is_withdrawn_if_a_count_differs(spark, database, tmp_path, monkeypatch):
+    odd = dict.fromkeys(FLIGHTS.columns) | {"airline": "", "tail_number": "Ж " * 40_000, "distance": Decimal("0.001")}
+    days = [None, datetime.date(2023, 9, 1), datetime.date(2024, 2, 29), datetime.date(2024, 2, 29)]
+    flights = spark.createDataFrame([odd | {"flight_date": day} for day in days], FLIGHTS.ddl)
+    for table in IMPORTED_TABLES:
+        rows = flights if table == FLIGHTS else frame(spark, table, [])
+        database.replace_rows(table.name, rows.toDF(*map(str.upper, rows.columns)))
+    store = Store(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="4 rows of flights .* holds 5"):
+        patch.setattr(Database, "count_rows", lambda self, table: 5)
+        import_store(database, store)
+    assert store.read(FLIGHTS).isEmpty()
+    import_store(database, store)
+    assert_rows(store.read(FLIGHTS), flights)
+    with pytest.raises(ValueError, match="already holds data"):
+        import_store(database, store)
+
+
+def test_control_totals_of_each_type(spark):
+    table = Table("t", {"text": "string", "day": "date", "flag": "boolean", "id": "bigint", "km": "decimal(8,3)"})
+    largest, day = 2**63 - 1, datetime.date(1970, 1, 11)
+    rows = [("a", day, True, largest, Decimal("0.125")), ("a ", day, False, largest, None), ("\U0001f6eb", *[None] * 4)]
+    expected = [
+        ("t", "text", 3, 0, 3, Decimal(4)),
+        ("t", "day", 3, 1, 1, Decimal(20)),
+        ("t", "flag", 3, 1, 2, Decimal(1)),
+        ("t", "id", 3, 1, 1, Decimal(2 * largest)),
+        ("t", "km", 3, 2, 1, Decimal("0.125")),
+    ]
+    assert sorted(control_totals(table, spark.createDataFrame(rows, table.ddl)).collect()) == sorted(expected)
+
+
+def test_an_import_of_empty_tables_still_lists_every_column(spark, tmp_path):
+    totals = queries.database_import_store(spark, write_dataset(tmp_path))
+    assert [row[2:] for row in totals.collect()] == [(0, 0, 0, 0)] * 30
+
+
 def test_the_session_settings_name_the_database(spark, configure):
     assert configured_database(spark) is None
     # The address and the credentials are made up for the test.
