@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import NOTHING_NEW, parse_arguments
+from skyledger.plans.database.importing import IMPORTED_TABLES
 from skyledger.plans.maintenance.totals import read_totals
 from skyledger.schemas import FLIGHTS, RAW_FLIGHTS, ROUTE
 from skyledger.sources.dataset import IN_PLACE_SETTING
@@ -126,6 +127,16 @@ def test_recoding_and_deleting(spark, run, store):
     assert_rows(Store(spark, store.root).read(FLIGHTS).select(*ROUTE), [("NEW", "CCC")])
 
 
+def test_importing_a_database(spark, run, configure, tmp_path):
+    with embedded_database(spark) as database:
+        configure("spark.skyledger.jdbc.url", database.url)
+        for table in IMPORTED_TABLES:
+            nulls = spark.createDataFrame([dict.fromkeys(table.columns)], table.ddl)
+            database.replace_rows(table.name, nulls.toDF(*map(str.upper, nulls.columns)))
+        run("import-database", "--store", str(tmp_path))
+    assert [Store(spark, str(tmp_path)).read(table).count() for table in IMPORTED_TABLES] == [1] * 4
+
+
 def test_staging_into_and_reporting_from_a_database(spark, run, configure, tmp_path):
     with pytest.raises(SystemExit, match="spark.skyledger.jdbc.url"):
         run("report-database")
