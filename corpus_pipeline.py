@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATASET OUTPUT
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATASET OUTPUT [--stages FOLDER]
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but the
 last return the columns they were given, whatever those are called. A null text counts as empty, a
@@ -8,11 +8,14 @@ null id as an id like any other, and an empty table passes through as one.
 """
 
 import argparse
+import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import line_dedup, mixing, quality, recipe, simhash
+from skyledger.llm.stages import StageTables
 from skyledger.llm.text import WORD
 from skyledger.scratch import materialize, workspace
 from skyledger.session import build_session
@@ -71,9 +74,34 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, data_dir))
 
 
-if __name__ == "__main__":
+def run_resumably(spark: SparkSession, data_dir: str, stage_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every stage's table under ``stage_dir``, and return them all by name, in order.
+
+    Called again for the same corpus and folder, it runs only the stages that haven't finished.
+    """
+    kept = StageTables(spark, stage_dir, [f"{data_dir}/{table}.parquet" for table in ("documents", "labels")])
+    docs, tables = recipe.read_corpus_table(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = tables[name] = kept.read_or_build(name, partial(stage, spark, docs, data_dir))
+    return tables
+
+
+def main() -> None:
+    """The command line. With ``--stages`` it also prints how many rows each stage left."""
     parser = argparse.ArgumentParser(description="Filter, de-duplicate, mix and pack a corpus.")
     parser.add_argument("dataset", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--stages", help="keep each stage's table in this folder, and resume from those already there")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.dataset).write.parquet(arguments.output)
+    spark = build_session("corpus pipeline")
+    if arguments.stages:
+        tables = run_resumably(spark, arguments.dataset, arguments.stages)
+        print(json.dumps({name: rows.count() for name, rows in tables.items()}))
+        *_, pieces = tables.values()
+    else:
+        pieces = run(spark, arguments.dataset)
+    pieces.write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

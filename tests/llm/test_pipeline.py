@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyledger.llm.recipe import read_corpus_table
@@ -74,3 +75,31 @@ def test_an_empty_corpus_and_one_long_unlabelled_text(spark, tmp_path, docs):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, [])).collect()
     assert {row.doc_id for row in pieces} == {doc_id for doc_id, *_ in docs}
     assert sum(row.length for row in pieces) >= 30_000 * len(docs)
+
+
+def test_a_resumed_run_repeats_only_unfinished_stages(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, data_dir):
+        calls.append("drop_first")
+        return docs.where("doc_id > 1")
+
+    def shout(spark, docs, data_dir):
+        calls.append("shout")
+        breaks_off = F.lit(calls.count("shout") == 1) & (F.col("doc_id") == 3)
+        return docs.withColumn("text", F.when(breaks_off, F.raise_error("broke off")).otherwise(F.upper("text")))
+
+    def resume():
+        tables = corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "stages [1]"))
+        return [sorted(row.text for row in rows.collect()) for rows in tables.values()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first), ("shout", shout)])
+    write_corpus(tmp_path, [(1, "a"), (2, "b"), (3, "c")], [])
+    with pytest.raises(Exception, match="broke off"):
+        resume()
+    assert resume() == resume() == [["b", "c"], ["B", "C"]]
+    assert calls == ["drop_first", "shout", "shout"]
+
+    write_corpus(tmp_path, [(1, "another corpus, of which nothing stays")], [])
+    assert resume() == [[], []]
+    assert calls[3:] == ["drop_first", "shout"]
