@@ -15,18 +15,22 @@ from skyledger.sources.store import Months, Replace, Store
 TARGET_FILE_BYTES = 128 * 2**20
 
 
+def gather_for_writing(rows: DataFrame, table: Table) -> DataFrame:
+    """The same rows in well-sized tasks that hold few months each. Several tasks share a large month.
+
+    After a shuffle on any other key, every task would write a small file into every month's folder.
+    """
+    if not table.monthly_by:
+        return rows.hint("rebalance")
+    return rows.withColumn("month", F.trunc(table.monthly_by, "month")).hint("rebalance", "month").drop("month")
+
+
 def rewrite(store: Store, table: Table, months: Months = None) -> None:
     """Rewrite a table, or some of its months, into well-sized files.
 
-    Attached data is always included, and so gets divided by month. Rebalancing lets many tasks share a
-    large month.
+    Attached data is always included, and so gets divided by month.
     """
-    rows = store.read(table, months)
-    if table.monthly_by:
-        rows = rows.withColumn("month", F.trunc(table.monthly_by, "month")).hint("rebalance", "month")
-    else:
-        rows = rows.hint("rebalance")
-    store.commit(Replace(table, rows, months))
+    store.commit(Replace(table, gather_for_writing(store.read(table, months), table), months))
 
 
 def compact(store: Store, max_folders: int = 16) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.duplicates import count_copies, first_per_key, last_per_key
 from skyledger.operators.joins import broadcast_if_small
+from skyledger.plans.maintenance.layout import gather_for_writing
 from skyledger.schemas import FLIGHT_IDENTITY, FLIGHTS
 from skyledger.scratch import materialize
 from skyledger.sources.store import Replace, Store
@@ -13,12 +14,13 @@ _IDENTITY = list(FLIGHT_IDENTITY)
 
 
 def unseen_flights(store: Store, candidates: DataFrame) -> DataFrame:
-    """The earliest version of each flight whose identity the store lacks.
+    """The earliest version of each flight whose identity the store lacks, gathered by month.
 
     ``candidates`` are flights fit to commit, with their ``drop_date``.
     """
     earliest = first_per_key(candidates.selectExpr(*FLIGHTS.columns, "drop_date"), _IDENTITY, ["drop_date"])
-    return earliest.join(_identities(stored_on_same_days(store, candidates)), _IDENTITY, "left_anti")
+    unseen = earliest.join(_identities(stored_on_same_days(store, candidates)), _IDENTITY, "left_anti")
+    return gather_for_writing(unseen, FLIGHTS)
 
 
 def stored_on_same_days(store: Store, flights: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def apply_corrections(store: Store, candidates: DataFrame) -> DataFrame:
     with each row's ``outcome``: ``inserted``, ``updated`` or ``kept``.
     """
     latest = last_per_key(candidates.selectExpr(*FLIGHTS.columns, "drop_date"), _IDENTITY, ["drop_date"])
-    winners = materialize(latest.drop("drop_date"))
+    winners = materialize(gather_for_writing(latest.drop("drop_date"), FLIGHTS))
     everything, same_days = store.read(FLIGHTS), stored_on_same_days(store, winners)
 
     # Few flights are corrected. They are found on the key columns alone, and only their months are rewritten.

@@ -5,7 +5,7 @@ import pytest
 from skyledger.plans.load.catch_up import load_drops
 from skyledger.plans.load.staging import Batch
 from skyledger.plans.maintenance import cascade, merging, totals
-from skyledger.plans.maintenance.layout import compact, file_sizes, merge_small_files
+from skyledger.plans.maintenance.layout import compact, file_sizes, gather_for_writing, merge_small_files
 from skyledger.plans.maintenance.retraction import retract
 from skyledger.plans.maintenance.units import convert_miles
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHTS, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, ROUTE, Table
@@ -138,3 +138,21 @@ def test_a_drop_is_retracted_only_if_it_was_loaded_and_only_once(spark, stocked)
     load_drops(stocked, Batch(records, frame(spark, RAW_AIRPORTS, []), frame(spark, RAW_AIRLINES, [])))
     assert [retract(stocked, records, day("2024-02-03")) for _ in range(2)] == [True, False]
     assert_rows(stocked.read(FLIGHTS), rows)
+
+
+@pytest.mark.parametrize("merge", [merging.append_unseen, merging.apply_corrections])
+def test_a_merge_writes_each_month_from_one_task_however_wide_its_shuffle(spark, stocked, configure, merge):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    months = [f"2024-0{month}-01" for month in (3, 4, 5)]
+    rows = [flight(flight_date=date, flight_number=no, drop_date="2024-06-03") for date in months for no in range(40)]
+    merge(stocked, frame(spark, CANDIDATES, rows))
+    sizes = file_sizes(stocked, FLIGHTS)
+    assert [len(sizes[month]) for month in months] == [1, 1, 1]
+    assert stocked.read(FLIGHTS, months).count() == len(rows)
+
+
+def test_a_large_month_is_still_written_by_several_tasks(spark, store, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    flights = frame(spark, FLIGHTS, [flight(flight_number=no) for no in range(4000)]).repartition(8)
+    assert store.append(FLIGHTS, gather_for_writing(flights, FLIGHTS)).count() == 4000
+    assert len(file_sizes(store, FLIGHTS)["2024-01-01"]) > 2
