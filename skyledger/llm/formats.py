@@ -1,6 +1,7 @@
 """The kinds of personal data that get pseudonyms: how each is found, validated and taken apart."""
 
 import datetime
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -152,24 +153,28 @@ IPV4 = Format(
 )
 
 _FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
-# By separator: the layout, and the places of year, month and day in it.
-_DATE_LAYOUTS = {"-": ("yyyy-MM-dd", (0, 1, 2)), ".": ("dd.MM.yyyy", (2, 1, 0)), "/": ("MM/dd/yyyy", (2, 0, 1))}
+_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")
+
+
+def _date_pattern(layout: str) -> str:
+    return re.sub("[yMd]", r"\\d", re.escape(layout))
+
+
+def _by_layout(value: Column, step: Callable[[str], Column]) -> Column:
+    return F.coalesce(*(F.when(value.rlike(_date_pattern(layout)), step(layout)) for layout in _DATE_LAYOUTS))
 
 
 def _read_date(value: Column) -> Column:
-    parts = F.split(value, r"\D")
-    readings = [
-        F.when(value.contains(separator), F.concat_ws("-", *(parts[place] for place in places)))
-        for separator, (_, places) in _DATE_LAYOUTS.items()
-    ]
-    return F.coalesce(*readings).try_cast("date")
+    def year_first(layout: str) -> Column:
+        parts = (F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+        return F.concat_ws("-", *parts)
+
+    return _by_layout(value, year_first).try_cast("date")
 
 
 def _write_date(value: Column, ranks: Column) -> Column:
     day = F.date_add(F.lit(_FIRST_DAY), ranks[0] * _DAYS_PER_SPAN + ranks[1])
-    return F.coalesce(
-        *(F.when(value.contains(mark), F.date_format(day, layout)) for mark, (layout, _) in _DATE_LAYOUTS.items())
-    )
+    return _by_layout(value, lambda layout: F.date_format(day, layout))
 
 
 def _date_fields(value: Column) -> Column:
@@ -181,7 +186,7 @@ def _date_fields(value: Column) -> Column:
 _SPANS, _DAYS_PER_SPAN = 17, 4297
 
 DATE = Format(
-    pattern=r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}",
+    pattern="|".join(map(_date_pattern, _DATE_LAYOUTS)),
     is_valid=lambda value: _read_date(value).between(_FIRST_DAY, _LAST_DAY),
     fields=_date_fields,
     write=_write_date,

@@ -18,6 +18,8 @@ ROUNDS = 10
 
 # A value stands on its own: not inside a word, nor as part of a longer dotted or dashed number.
 _BEFORE, _AFTER = r"(?<![\p{L}\d])(?<!\d[.-])", r"(?![\p{L}\d]|[.-]\d)"
+# The exception is the date of a timestamp, which runs into its time of day.
+_TIME_OF_DAY = r"(?<=-\d\d-\d\d)(?=T\d\d:\d\d)"
 # Every format needs one of these, and looking for them is far cheaper than trying the patterns.
 _HINT = r"[\d@]"
 
@@ -26,8 +28,8 @@ def pseudonymize(docs: DataFrame, key: str, formats: Mapping[str, Format] = FORM
     """One row per row of ``docs``: ``doc_id``, the ``text`` with pseudonyms, ``n_replaced`` and their ``kinds``.
 
     Whatever fails validation, such as a number with a wrong check digit or the 30th of February,
-    stays as it is, and so does the length of every text. A null text stays null. Rows are rewritten
-    one by one, so repeated rows and null ids change nothing.
+    stays as it is, and so do the length of every text and a timestamp's time of day. A null text stays
+    null. Rows are rewritten one by one, so repeated rows and null ids change nothing.
 
     Whoever has ``key`` can undo the pseudonyms, and it is part of the query plan, so guard the event
     logs like the key. As in any permutation, about one value in each domain maps to itself.
@@ -66,7 +68,7 @@ def _rewrite(docs: DataFrame, key: str, formats: Mapping[str, Format], direction
     if not key:
         raise ValueError("Pseudonyms need a key.")
     text = F.col("text")
-    candidate = f"{_BEFORE}(?:{'|'.join(each.pattern for each in formats.values())}){_AFTER}"
+    candidate = f"{_BEFORE}(?:{'|'.join(each.pattern for each in formats.values())})(?:{_AFTER}|{_TIME_OF_DAY})"
 
     def replace(value: Column) -> Column:
         def replace_as(kind: Column) -> Column:
