@@ -28,11 +28,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Table
+from skyledger.session import changed_setting
 from skyledger.sources.files import NO_CHECKSUM_FILES, FileSystem, escape_glob
 
 # Spark's name for the folder of rows whose month is null.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
+# A task keeps a file open for each of so many months. Without that, Spark sorts all its rows by month first.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
+
 Months = Collection[str] | None
 Marks = Mapping[str, str | int | None]
 Folders = dict[Table, list[str]]
@@ -169,9 +173,12 @@ class Store:
         changes += [share for change in shared for share in change.appends()]
         if len({change.table.name for change in changes}) < len(changes):
             raise ValueError("A commit may change each table only once.")
-        with ExitStack() as cached, ThreadPoolExecutor() as pool:
+        with ExitStack() as writing, ThreadPoolExecutor() as pool:
+            # The rows of a micro-batch belong to their stream's own session.
+            for session in {change.rows.sparkSession for change in changes if change.rows is not None}:
+                writing.enter_context(changed_setting(session, _OPEN_FILES_SETTING, _OPEN_FILES))
             for change in shared:
-                cached.callback(change.rows.unpersist)
+                writing.callback(change.rows.unpersist)
                 change.rows.persist().select().write.format("noop").mode("append").save()
             in_same_job_group = inheritable_thread_target(self.spark)
             writes = {change.table: pool.submit(in_same_job_group(self._write), change) for change in changes}
