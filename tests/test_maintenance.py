@@ -1,6 +1,7 @@
 """Maintenance on a store that is divided by month: reruns change nothing, and other months aren't rewritten."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.plans.load.catch_up import load_drops
 from skyledger.plans.load.staging import Batch
@@ -132,6 +133,22 @@ def test_only_months_with_small_files_are_merged(spark, stocked):
     assert_rows(stocked.read(FLIGHTS), rows)
 
 
+def test_drops_are_written_without_a_sort_by_month_and_leave_the_session_as_it_was(spark, stocked, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        if "table=flights" in path:
+            open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    records = frame(spark, RAW_FLIGHTS, [delivered()])
+    drops = Batch(records, frame(spark, RAW_AIRPORTS, []), frame(spark, RAW_AIRLINES, []))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    load_drops(stocked, drops)
+    assert len(open_files) == 3 and min(open_files) >= 12
+    assert spark.conf.get(setting) == "0"
+
+
 def test_a_drop_is_retracted_only_if_it_was_loaded_and_only_once(spark, stocked):
     rows, records = stocked.read(FLIGHTS).collect(), frame(spark, RAW_FLIGHTS, [delivered()])
     assert not retract(stocked, records, day("2024-02-03"))
