@@ -37,6 +37,7 @@ from skyledger.schemas import (
     STAGING_TABLES,
     Table,
 )
+from skyledger.scratch import materialize_in_small_tasks
 from skyledger.sources.dataset import is_in_place, load_date, read_table, working_landing_folder, working_store
 from skyledger.sources.landing import AIRLINE_FILES, AIRPORT_FILES, FLIGHT_FILES, FileKind, LandingFolder, has_new_files
 from skyledger.sources.store import Append, Store
@@ -95,7 +96,7 @@ def extract_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table in (*write_batch_reports(store), *STAGING_TABLES)
     )
-    return reduce(DataFrame.union, sizes)
+    return materialize_in_small_tasks(reduce(DataFrame.union, sizes))
 
 
 def commit_staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:

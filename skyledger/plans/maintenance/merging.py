@@ -7,7 +7,7 @@ from skyledger.operators.duplicates import count_copies, first_per_key, last_per
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans.maintenance.layout import gather_for_writing
 from skyledger.schemas import FLIGHT_IDENTITY, FLIGHTS
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialize_in_small_tasks
 from skyledger.sources.store import Replace, Store
 
 _IDENTITY = list(FLIGHT_IDENTITY)
@@ -74,8 +74,9 @@ def remove_copies(store: Store) -> DataFrame:
     Only the identities are shuffled, and the few rows that share one; the rest are written straight through.
     """
     flights = store.read(FLIGHTS)
-    shared = broadcast_if_small(materialize(flights.groupBy(*_IDENTITY).count().where("count > 1").drop("count")))
-    different = materialize(count_copies(flights.join(shared, _IDENTITY, "left_semi")))
+    repeated = flights.groupBy(*_IDENTITY).count().where("count > 1").drop("count")
+    shared = broadcast_if_small(materialize_in_small_tasks(repeated))
+    different = materialize_in_small_tasks(count_copies(flights.join(shared, _IDENTITY, "left_semi")))
     store.commit(Replace(FLIGHTS, flights.join(shared, _IDENTITY, "left_anti").unionByName(different.drop("copies"))))
 
     flagged = different.join(different.groupBy(*_IDENTITY).agg(F.count("*").alias("versions")), _IDENTITY)

@@ -14,6 +14,8 @@ Save = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FILE_BYTES = 2**26
+_TASK_BYTES = 2**23
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -41,6 +43,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """A ``materialize`` for aggregations in which nearly every row read is a group of its own.
+
+    Their tasks hold all that they read, in some twenty times the bytes that it has in Parquet. Here a
+    larger input gets more tasks instead of larger ones, both before and after the shuffle.
+    """
+    spark = rows.sparkSession
+    split_bytes = min(_TASK_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    known_bytes = sum(size for size in _input_sizes(rows) if size < _UNKNOWN_BYTES)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), known_bytes // _TASK_BYTES)
+    with (
+        changed_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)),
+        changed_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+    ):
+        return materialize(rows)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Save]:
     """A ``materialize`` for the steps of a job, whose tables last only until the block ends.
@@ -68,7 +87,10 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
         return rows
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    input_bytes = sum(int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size()))
-    files = max(spark.sparkContext.defaultParallelism, input_bytes // _FILE_BYTES)
+    files = max(spark.sparkContext.defaultParallelism, sum(_input_sizes(rows)) // _FILE_BYTES)
     return rows.repartition(files) if 2 * files < int(spark.conf.get("spark.sql.shuffle.partitions")) else rows
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [int(inputs.apply(no).stats().sizeInBytes()) for no in range(inputs.size())]

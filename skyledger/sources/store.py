@@ -36,6 +36,8 @@ _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 # A task keeps a file open for each of so many months. Without that, Spark sorts all its rows by month first.
 _OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
+# Readers can't divide a row group, so its size is the least that one of their tasks has to take.
+_FILE_OPTIONS = {**NO_CHECKSUM_FILES, "parquet.block.row.count.limit": 2**19}
 
 Months = Collection[str] | None
 Marks = Mapping[str, str | int | None]
@@ -197,10 +199,10 @@ class Store:
         table, write_id = change.table, uuid.uuid4().hex
         rows, home = _declared_columns(change.rows, table), f"{self.root}/table={table.name}"
         if not table.monthly_by:
-            rows.write.options(**NO_CHECKSUM_FILES).parquet(f"{home}/write={write_id}")
+            rows.write.options(**_FILE_OPTIONS).parquet(f"{home}/write={write_id}")
             return [f"table={table.name}/write={write_id}"]
         levels = {"month": _month(table), "write": F.lit(write_id)}
-        rows.withColumns(levels).write.options(**NO_CHECKSUM_FILES).partitionBy(*levels).mode("append").parquet(home)
+        rows.withColumns(levels).write.options(**_FILE_OPTIONS).partitionBy(*levels).mode("append").parquet(home)
         found = self._files.glob(f"{escape_glob(home)}/month=*/write={write_id}")
         return [folder.removeprefix(f"{self.root}/") for folder in found]
 
