@@ -1,6 +1,7 @@
 """How the tables are laid out in folders and files."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from skyledger.functions.measures import totals
 from skyledger.functions.schedule import flight_month
 from skyledger.operators.duplicates import count_copies
 from skyledger.schemas import Table
+from skyledger.scratch import materialize_in_small_tasks
+from skyledger.session import changed_setting
 from skyledger.sources.files import FileSystem
 from skyledger.sources.store import Months, Replace, Store
 
@@ -58,19 +61,27 @@ def file_sizes(store: Store, table: Table) -> dict[str, list[int]]:
 
 
 def merge_small_files(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the months whose files are on average under half of ``target_bytes``, and no others."""
-    wanted = {
-        month: math.ceil(sum(sizes) / target_bytes)
-        for month, sizes in file_sizes(store, table).items()
-        if len(sizes) > math.ceil(2 * sum(sizes) / target_bytes)
-    }
-    if not wanted:
+    """Rewrite the months whose files are on average under half of ``target_bytes``, and no others.
+
+    Each task copies some files of one month into a single one, so no row is shuffled or sorted.
+    If there is anything to merge, attached data is divided by month first.
+    """
+    sizes = file_sizes(store, table)
+    months = [month for month, each in sizes.items() if len(each) > math.ceil(2 * sum(each) / target_bytes)]
+    if not months:
         return
-    month = F.trunc(table.monthly_by, "month")
-    # Dealing rows out by their place spreads even a row that is repeated many times.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = store.read(table, wanted).withColumn("file_no", F.pmod(place, _for_month(wanted, month)))
-    store.commit(Replace(table, dealt.repartitionByRange(sum(wanted.values()), month, "file_no"), wanted))
+    if store.folders(table, months=()):
+        rewrite(store, table, months=())
+        sizes = file_sizes(store, table)
+    merged = (store.read(table, [month]).coalesce(math.ceil(sum(sizes[month]) / target_bytes)) for month in months)
+    with (
+        # Splits that are small and weighed by their bytes alone add up to files of like size.
+        changed_setting(store.spark, "spark.sql.files.maxPartitionBytes", str(math.ceil(target_bytes / 4))),
+        changed_setting(store.spark, "spark.sql.files.openCostInBytes", "1"),
+        # Otherwise a union of months with one partition each becomes a single task.
+        changed_setting(store.spark, "spark.sql.unionOutputPartitioning", "false"),
+    ):
+        store.commit(Replace(table, reduce(DataFrame.union, merged), months))
 
 
 def compaction_report(flights: DataFrame, before: dict[str, list[int]], after: dict[str, list[int]]) -> DataFrame:
@@ -85,7 +96,7 @@ def compaction_report(flights: DataFrame, before: dict[str, list[int]], after: d
     for name, sizes in {"files_before": before, "files_after": after}.items():
         counts = {month: len(each) for month, each in sizes.items()}
         months = months.withColumn(name, _for_month(counts, F.col("flight_month")))
-    return months
+    return materialize_in_small_tasks(months)
 
 
 def _for_month(numbers: dict[str, int], month: Column) -> Column:

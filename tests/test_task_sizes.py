@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from skyledger import scratch
 from skyledger.catalog import QUERIES
-from skyledger.schemas import RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, Table
-from tests.rows import delivered, frame
+from skyledger.plans.maintenance.layout import file_sizes, merge_small_files
+from skyledger.schemas import FLIGHTS, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, Table
+from tests.compare import assert_rows
+from tests.rows import delivered, flight, frame
 
 
 @pytest.fixture
@@ -55,3 +57,26 @@ def test_staged_rows_are_counted_in_small_tasks(spark, large_delivery, stage_wid
     assert ("temp_flights", 30_001, 30_000) in rows
     assert max(widths) > 12
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_small_files_are_merged_without_a_shuffle_by_one_task_a_month(spark, store, stage_widths):
+    months = ["2024-01-01", "2024-02-01", "2024-03-01"]
+    for _ in range(2):
+        store.append(FLIGHTS, frame(spark, FLIGHTS, [flight(flight_date=month) for month in months]))
+    rows = store.read(FLIGHTS).collect()
+    _, widths = stage_widths(lambda: merge_small_files(store, FLIGHTS))
+    assert widths == [3]
+    assert [len(sizes) for sizes in file_sizes(store, FLIGHTS).values()] == [1, 1, 1]
+    assert_rows(store.read(FLIGHTS), rows)
+
+
+def test_merging_small_files_keeps_attached_rows_once(spark, store, tmp_path):
+    flights = frame(spark, FLIGHTS, [flight(flight_date="2024-01-01"), flight(flight_date="2024-02-01")])
+    flights.union(frame(spark, FLIGHTS, [flight(flight_date="2024-03-01")])).write.parquet(f"{tmp_path}/older")
+    store.attach({FLIGHTS: [f"{tmp_path}/older"]})
+    for _ in range(2):
+        store.append(FLIGHTS, flights)
+    rows = store.read(FLIGHTS).collect()
+    merge_small_files(store, FLIGHTS)
+    assert [len(sizes) for sizes in file_sizes(store, FLIGHTS).values()] == [1, 1, 1]
+    assert_rows(store.read(FLIGHTS), rows)
