@@ -13,7 +13,7 @@ from skyledger.operators.joins import broadcast_if_small, with_route_ends
 from skyledger.operators.profiling import union_labelled
 from skyledger.plans.load.staging import Batch
 from skyledger.schemas import AIRLINES, AIRPORTS, FLIGHT_IDENTITY, FLIGHTS, FOREIGN_KEYS, ROUTE
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialize_in_small_tasks
 
 
 def key_violations(batch: Batch) -> DataFrame:
@@ -24,7 +24,7 @@ def key_violations(batch: Batch) -> DataFrame:
         "raw_airlines": (batch.airlines, ["iata"]),
     }
     repeats = {name: repeated_keys(rows.drop("row_no", "drop_date"), key) for name, (rows, key) in keyed.items()}
-    return union_labelled("table_name", repeats)
+    return materialize_in_small_tasks(union_labelled("table_name", repeats))
 
 
 def constraint_violations(batch: Batch) -> DataFrame:

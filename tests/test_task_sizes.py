@@ -80,3 +80,9 @@ def test_merging_small_files_keeps_attached_rows_once(spark, store, tmp_path):
     merge_small_files(store, FLIGHTS)
     assert [len(sizes) for sizes in file_sizes(store, FLIGHTS).values()] == [1, 1, 1]
     assert_rows(store.read(FLIGHTS), rows)
+
+
+def test_repeated_keys_are_found_in_small_tasks(spark, large_delivery, stage_widths):
+    rows, widths = stage_widths(lambda: QUERIES["check_primary_keys"](spark, large_delivery).collect())
+    assert [(row.table_name, row.row_count, row.variants) for row in rows] == [("raw_flights", 2, 1)]
+    assert max(widths) > 12
