@@ -28,6 +28,8 @@ RARITY_COUNTERS = 2**20
 # The entries of a word that occurs two to this power times, or more, never all go to one task.
 _COMMON_LEVEL = 17
 _SALTS = 8
+# A word is crowded if two to this power lines of like length, or more, have candidates under it.
+_CROWD_LEVEL = 4
 # Long lines fill the bitmap, so for every so many words of overlap their prefixes must share one more.
 _OVERLAP_PER_EXTRA_MATCH = 80
 # A word stands as an int with the level of its counter above its hash, so that sorting puts rare words first.
@@ -35,6 +37,7 @@ _LEVELS, _HASH_BITS = 32, 27
 _BITMAPS = ("lower_bits", "upper_bits")
 
 _PLACE = ["doc", "line_no"]
+_OTHER_PLACE = ["other_doc", "other_line_no"]
 _LINE = [*_PLACE, "text_hash"]
 
 
@@ -81,9 +84,9 @@ def _later_lines(texts: DataFrame, threshold: Fraction, counters: int, save: Sav
     suspects = save(_suspects(originals, threshold))
     suspect_lines = save(_fetch_lines(texts, suspects, save))
 
-    easy = save(_verify(_likeliest_partners(suspects).where(_may_match(threshold)), suspect_lines, threshold))
+    easy = save(_verify(_likeliest_pairs(suspects, threshold, save), suspect_lines, threshold))
     standing = suspects.join(suspect_lines.join(easy, _LINE, "left_anti"), _PLACE, "left_semi")
-    others = standing.join(_as_other(suspects), _may_match(threshold) & (_place("other_") < _place()))
+    others = _candidate_pairs(standing, suspects, threshold)
     return copies.union(easy).union(_verify(others, suspect_lines, threshold))
 
 
@@ -177,6 +180,10 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
+def _differing_bits(own: str = "", other: str = "other_") -> Column:
+    return operator.add(*(F.bit_count(F.col(own + name).bitwiseXOR(F.col(other + name))) for name in _BITMAPS))
+
+
 def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Column:
     """Whether two prefix entries meet on a word and pass the bitmap, length and positional filters."""
 
@@ -188,10 +195,9 @@ def _may_match(threshold: Fraction, own: str = "", other: str = "other_") -> Col
 
     total, shorter = operator.add(*both("size")), F.least(*both("size"))
     words_left = F.least(*map(operator.sub, both("size"), both("position")))
-    differing = operator.add(*(F.bit_count(left.bitwiseXOR(right)) for left, right in map(both, _BITMAPS)))
     return (
         operator.eq(*both("word"))
-        & suffices(F.shiftright(total - differing, 1))
+        & suffices(F.shiftright(total - _differing_bits(own, other), 1))
         & suffices(shorter)
         & suffices(words_left + _needed_matches(shorter, threshold) - 1)
     )
@@ -220,19 +226,42 @@ def _suspects(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     return found.withColumn("word", F.shiftright("word", 5)).union(common).distinct()
 
 
-def _likeliest_partners(entries: DataFrame) -> DataFrame:
-    """Each entry beside one earlier entry of its word: the one with the fewest rarer words before it.
+def _likeliest_pairs(entries: DataFrame, threshold: Fraction, save: Save) -> DataFrame:
+    """Each line beside one earlier line: of a few that its words suggest, the one with the closest bitmap.
 
-    Edits tend to bring rare words, so in a family of variants that is the line nearest to the original.
-    Any earlier line will do, which lets the entries of one word be salted at will.
+    Among lines of like length, a word suggests the line just before, which in a large family of variants
+    is a sibling. Any earlier line will do for that, which lets the entries of one word be salted at will.
+    A crowded word also suggests its first line and the one with the fewest rarer words. Edits tend to
+    come later and to bring rare words, so those are the nearest to the original.
     """
+    # The bounds between lengths differ from word to word, so that no family is divided under all its words.
+    length = F.floor(F.log2("size") + F.pmod(F.col("word"), F.lit(16)) / 16)
+    classed = entries.withColumn("length", length)
+    as_other = F.struct(*(F.col(name).alias(f"other_{name}") for name in entries.columns))
+
     salts = _SALTS * F.ceil(F.pow(2, _level(F.col("word")) - _COMMON_LEVEL))
-    salt = F.pmod(F.xxhash64("word", *_PLACE), salts)
-    before = Window.partitionBy("word", salt).orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, -1)
-    details = ["position", *(name for name in entries.columns if name != "position")]
-    best = F.min(F.struct(*(F.col(name).alias(f"other_{name}") for name in details))).over(before)
-    paired = entries.withColumn("best", best).select(*entries.columns, "best.*")
-    return paired.where(_place("other_") < _place())
+    in_order = Window.partitionBy("word", "length", F.pmod(F.xxhash64("word", *_PLACE), salts)).orderBy(*_PLACE)
+    siblings = classed.select(*entries.columns, F.lag(as_other).over(in_order).alias("other"))
+
+    group = ["word", "length"]
+    frequent = classed.where(_level(F.col("word")) >= _CROWD_LEVEL)
+    crowded = frequent.groupBy(*group).count().where(F.col("count") >= 2**_CROWD_LEVEL)
+    in_crowds = frequent.join(broadcast_if_small(save(crowded)), group, "left_semi")
+    leading = (F.min(F.struct(rank, as_other.alias("other")))["other"] for rank in ("doc", "position"))
+    leaders = broadcast_if_small(save(in_crowds.groupBy(*group).agg(F.array(*leading).alias("leaders"))))
+    originals = frequent.join(leaders, group).select(*entries.columns, F.explode("leaders").alias("other"))
+
+    suggested = siblings.union(originals).select(*entries.columns, "other.*")
+    plausible = suggested.where(_may_match(threshold) & (_place("other_") < _place()))
+    closest = F.min(F.struct(_differing_bits().alias("bits"), "other_position", *_OTHER_PLACE))
+    return plausible.groupBy(*_PLACE).agg(closest.alias("closest")).select(*_PLACE, "closest.*")
+
+
+def _candidate_pairs(standing: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each standing line beside every earlier one that it meets on enough words."""
+    meetings = standing.join(_as_other(entries), _may_match(threshold) & (_place("other_") < _place()))
+    counted = meetings.groupBy(*_PLACE, *_OTHER_PLACE, F.least("size", "other_size").alias("shorter")).count()
+    return counted.where(F.col("count") >= _needed_matches(F.col("shorter"), threshold))
 
 
 def _fetch_lines(texts: DataFrame, places: DataFrame, save: Save) -> DataFrame:
@@ -244,11 +273,9 @@ def _fetch_lines(texts: DataFrame, places: DataFrame, save: Save) -> DataFrame:
     return texts.join(wanted, "doc").select("doc", "text_hash", F.inline(let(lines_of(F.col("text")), pick))).distinct()
 
 
-def _verify(meetings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later lines of those pairs that meet on enough words and really are similar."""
-    counted = meetings.groupBy(*_PLACE, "other_doc", "other_line_no", F.least("size", "other_size").alias("shorter"))
-    pairs = counted.count().where(F.col("count") >= _needed_matches(F.col("shorter"), threshold))
-    with_lines = pairs.join(lines, _PLACE).join(_as_other(lines), ["other_doc", "other_line_no"])
+def _verify(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The later lines of those pairs that really are similar."""
+    with_lines = pairs.join(lines, _PLACE).join(_as_other(lines), _OTHER_PLACE)
 
     def is_similar(sets: Column) -> Column:
         overlap, total = F.size(F.array_intersect(sets[0], sets[1])).cast("long"), F.size(sets[0]) + F.size(sets[1])

@@ -69,5 +69,21 @@ def test_boundaries_chains_and_very_long_lines(spark, tmp_path):
     assert_rows(result, [*expected, (5, " ".join(long[:23_999]), [0], 1)])
 
 
+def test_a_family_forms_few_pairs_although_unrelated_earlier_lines_have_its_words(spark, monkeypatch):
+    original = [f"w{no}" for no in range(30)]
+    unrelated = "\n".join(" ".join([word] * times) for word in original for times in range(1, 41))
+    rows = [(0, unrelated), *((no, " ".join([*original, f"edit{no}"])) for no in range(1, 201))]
+    verify, verified = line_dedup._verify, []
+
+    def counting(pairs, *others):
+        verified.append(pairs.where("doc > 0").select("doc", "other_doc").distinct().count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verify", counting)
+    result = remove_similar_lines(documents(spark, rows), counters=2**12).select("doc_id", "text")
+    assert_rows(result, [(0, "\n".join(original)), rows[1], *((no, "") for no in range(2, 201))])
+    assert sum(verified) < 2 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert remove_similar_lines(documents(spark, []), counters=8).collect() == []
