@@ -50,16 +50,20 @@ def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
     larger input gets more tasks instead of larger ones, both before and after the shuffle.
     """
     spark = rows.sparkSession
-    split_bytes = min(_TASK_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
     known_bytes = sum(size for size in _input_sizes(rows) if size < _UNKNOWN_BYTES)
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), known_bytes // _TASK_BYTES)
-    with (
-        changed_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)),
-        changed_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
-    ):
+    with small_splits(spark), changed_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
         return materialize(rows)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Until the block ends, files are read in splits whose rows a task can hold in memory."""
+    split_bytes = min(_TASK_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    with changed_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        yield
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Save]:
     """A ``materialize`` for the steps of a job, whose tables last only until the block ends.

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import Table
+from skyledger.scratch import small_splits
 from skyledger.session import changed_setting
 from skyledger.sources.files import NO_CHECKSUM_FILES, FileSystem, escape_glob
 
@@ -179,6 +180,9 @@ class Store:
             # The rows of a micro-batch belong to their stream's own session.
             for session in {change.rows.sparkSession for change in changes if change.rows is not None}:
                 writing.enter_context(changed_setting(session, _OPEN_FILES_SETTING, _OPEN_FILES))
+            # A task holds all that it reads if it caches it, or sorts it for more months than it has open files.
+            for session in {change.rows.sparkSession for change in (*shared, *filter(self._divides_by_month, changes))}:
+                writing.enter_context(small_splits(session))
             for change in shared:
                 writing.callback(change.rows.unpersist)
                 change.rows.persist().select().write.format("noop").mode("append").save()
@@ -193,6 +197,12 @@ class Store:
             self._publish({table: kept[table] + written[table] for table in written}, marks or {})
         return {table: list(map(self._absolute, folders)) for table, folders in written.items()}
 
+    def _divides_by_month(self, change: Append | Replace) -> bool:
+        """Whether a monthly table gets new rows or has attached ones rewritten. Their files may mix any months."""
+        if change.rows is None or not change.table.monthly_by:
+            return False
+        return isinstance(change, Append) or None in self.folders_per_month(change.table)
+
     def _write(self, change: Append | Replace) -> list[str]:
         if change.rows is None:
             return []

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from skyledger import scratch
 from skyledger.catalog import QUERIES
+from skyledger.plans.load.catch_up import LOAD_LOG, load_drops
+from skyledger.plans.load.staging import Batch
 from skyledger.plans.maintenance.layout import file_sizes, merge_small_files
 from skyledger.schemas import FLIGHTS, RAW_AIRLINES, RAW_AIRPORTS, RAW_FLIGHTS, Table
 from tests.compare import assert_rows
-from tests.rows import delivered, flight, frame
+from tests.rows import delivered, flight, frame, stock
 
 
 @pytest.fixture
@@ -46,6 +48,53 @@ def large_delivery(spark, tmp_path, configure, monkeypatch):
     return str(tmp_path)
 
 
+@pytest.fixture
+def many_months(spark, tmp_path, configure, monkeypatch):
+    """Writes 6,000 variants of a flight, over 40 months in turn, to one file that Spark would give to one task."""
+    configure("spark.sql.files.minPartitionNum", "1")
+    monkeypatch.setattr(scratch, "_TASK_BYTES", 2**13)
+
+    def write(table, row):
+        varied = {"flight_number": F.col("id"), "flight_date": F.expr("add_months(DATE '2020-01-15', int(id % 40))")}
+        rows = spark.range(6_000, numPartitions=1).crossJoin(F.broadcast(frame(spark, table, [row])))
+        rows = rows.withColumns({name: value.cast(table.columns[name]) for name, value in varied.items()})
+        rows.drop("id").write.option("parquet.block.row.count.limit", 2_000).parquet(f"{tmp_path}/mixed")
+        return f"{tmp_path}/mixed"
+
+    return write
+
+
+def rows_per_writing_task(flights):
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    return [count for _, count in flights.select(task.alias("task")).groupBy("task").count().collect()]
+
+
+def test_drops_over_many_months_are_loaded_in_small_tasks(spark, store, many_months):
+    records = spark.read.parquet(many_months(RAW_FLIGHTS, delivered()))
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    load_drops(stock(store, []), Batch(records, frame(spark, RAW_AIRPORTS, []), frame(spark, RAW_AIRLINES, [])))
+    assert_rows(store.read(LOAD_LOG).select("delivered", "committed", "flights_after"), [(6_000, 6_000, 6_000)])
+    assert rows_per_writing_task(store.read(FLIGHTS)) == [2_000] * 3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
+def test_flights_over_many_months_are_appended_in_small_tasks(spark, store, many_months):
+    added = store.append(FLIGHTS, spark.read.parquet(many_months(FLIGHTS, flight())))
+    assert rows_per_writing_task(added) == [2_000] * 3
+
+
+def test_attached_flights_are_divided_by_month_in_small_tasks(store, many_months):
+    store.attach({FLIGHTS: [many_months(FLIGHTS, flight())]})
+    assert rows_per_writing_task(store.replace(FLIGHTS, store.read(FLIGHTS))) == [2_000] * 3
+
+
+def test_rewriting_a_month_does_not_break_up_its_large_file(spark, store, many_months, stage_widths):
+    flights = spark.read.parquet(many_months(FLIGHTS, flight()))
+    store.append(FLIGHTS, flights.withColumn("flight_date", F.expr("DATE '2024-01-15'")).coalesce(1))
+    rewritten, widths = stage_widths(lambda: store.replace(FLIGHTS, store.read(FLIGHTS)))
+    assert widths == [1] and rewritten.count() == 6_000
+
+
 def test_a_large_stored_file_can_be_divided_among_tasks(spark, store, tmp_path):
     store.append(Table("numbers", {"id": "bigint"}), spark.range(1_200_000, numPartitions=1))
     (written,) = tmp_path.rglob("part-*.parquet")
