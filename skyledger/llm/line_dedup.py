@@ -11,21 +11,23 @@ pairs. Exact copies collapse in an aggregation, most variants match the first pa
 only the lines still standing after that are paired with all their candidates.
 """
 
+import math
 import operator
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.conditions import any_of
-from skyledger.llm.text import WORD, document_text, let, lines_of, words_of
+from skyledger.llm.text import document_text, let, lines_of, words_of
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.scratch import Save, materialize, workspace
 
 THRESHOLD = 0.8
 RARITY_COUNTERS = 2**20
 
-# The entries of a word that occurs two to this power times, or more, never all go to one task.
+# The entries of a word that occurs in two to this power lines, or more, never all go to one task.
 _COMMON_LEVEL = 17
 _SALTS = 8
 # A word is crowded if two to this power lines of like length, or more, have candidates under it.
@@ -35,6 +37,10 @@ _OVERLAP_PER_EXTRA_MATCH = 80
 # A word stands as an int with the level of its counter above its hash, so that sorting puts rare words first.
 _LEVELS, _HASH_BITS = 32, 27
 _BITMAPS = ("lower_bits", "upper_bits")
+# Two to this power counters share a row, so that they fit Spark's fast aggregation map and few rows are shuffled.
+_SLOT_BITS = 4
+# The steps' tables are mostly hashes, for which Parquet would build dictionaries only to discard them.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 _PLACE = ["doc", "line_no"]
 _OTHER_PLACE = ["other_doc", "other_line_no"]
@@ -59,7 +65,7 @@ def remove_similar_lines(
         raise ValueError("The threshold must be above 0 and at most 1.")
     text, doc = docs["text"], F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1))
     texts = docs.select(doc.alias("doc"), F.xxhash64(text).alias("text_hash"), document_text().alias("text"))
-    with workspace(docs.sparkSession) as save:
+    with workspace(docs.sparkSession, **_NO_DICTIONARIES) as save:
         later = _later_lines(texts, Fraction(threshold).limit_denominator(10**6), counters, save)
         edits = materialize(later.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("gone")))
 
@@ -79,7 +85,7 @@ def remove_similar_lines(
 def _later_lines(texts: DataFrame, threshold: Fraction, counters: int, save: Save) -> DataFrame:
     """Every line that has an earlier match."""
     lines = texts.select("doc", "text_hash", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-    sketches = save(_sketch(lines, save(_count_words(lines, counters)), counters, threshold))
+    sketches = _saved_sketches(lines, threshold, counters, save)
     copies, originals = _split_off_copies(sketches, save)
     suspects = save(_suspects(originals, threshold))
     suspect_lines = save(_fetch_lines(texts, suspects, save))
@@ -90,6 +96,15 @@ def _later_lines(texts: DataFrame, threshold: Fraction, counters: int, save: Sav
     return copies.union(easy).union(_verify(others, suspect_lines, threshold))
 
 
+def _saved_sketches(lines: DataFrame, threshold: Fraction, counters: int, save: Save) -> DataFrame:
+    """Counting and sketching share one pass over the text. A cache holds its arrays at less cost than Parquet."""
+    hashed = _hash_words(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        return save(_sketch(hashed, save(_count_words(hashed, counters)), counters, threshold))
+    finally:
+        hashed.unpersist(blocking=True)
+
+
 def _place(side: str = "") -> Column:
     return F.struct(*(F.col(side + name).alias(name) for name in _PLACE))
 
@@ -104,54 +119,75 @@ def _word_set(line: Column) -> Column:
     return F.array_except(_pieces(line), F.lit([""]))
 
 
-def _counter(word: Column, counters: int) -> Column:
-    return F.hash(word).bitwiseAND(counters - 1)
+def _hash_words(lines: DataFrame) -> DataFrame:
+    """Each line as its ``digest`` and the ``hashes`` of its different words."""
+    return lines.select(
+        *_LINE,
+        F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
+        F.transform(_word_set(F.col("line")), lambda word: F.hash(word)).alias("hashes"),
+    )
+
 
+def _counter(word_hash: Column, counters: int) -> Column:
+    return word_hash.bitwiseAND(counters - 1)
 
-def _count_words(lines: DataFrame, counters: int) -> DataFrame:
-    """One row with the array of all counters, each as its *level*: the binary logarithm of its count."""
-    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
-    counts = words.groupBy(_counter(F.col("word"), counters).alias("id")).count()
-    every_counter = lines.sparkSession.range(counters).select(F.col("id").cast("int")).join(counts, "id", "left")
-    level = F.least(F.zeroifnull(F.floor(F.log2("count"))), F.lit(_LEVELS - 1))
-    in_order = F.sort_array(F.collect_list(F.col("id").cast("long") * _LEVELS + level))
-    as_top_bits = F.transform(in_order, lambda each: ((each % _LEVELS - _LEVELS // 2) * 2**_HASH_BITS).cast("int"))
-    return every_counter.agg(as_top_bits.alias("levels"))
+
+def _count_words(hashed: DataFrame, counters: int) -> DataFrame:
+    """One row with the array of all counters, each as its *level*: the binary logarithm of its count of lines."""
+    hits = hashed.select(F.explode("hashes").alias("word")).select(_counter(F.col("word"), counters).alias("counter"))
+    width = 2**_SLOT_BITS
+    row, slot = F.shiftright("counter", _SLOT_BITS), F.col("counter").bitwiseAND(width - 1)
+    slots = hits.select(row.alias("id"), slot.alias("slot"))
+    counts = slots.groupBy("id").agg(*(F.count_if(F.col("slot") == no).alias(f"n{no}") for no in range(width)))
+
+    def as_top_bits(count: Column) -> Column:
+        level = F.least(F.zeroifnull(F.floor(F.log2(count))), F.lit(_LEVELS - 1))
+        return ((level - _LEVELS // 2) * 2**_HASH_BITS).cast("int")
+
+    every_row = hashed.sparkSession.range(math.ceil(counters / width)).select(F.col("id").cast("int"))
+    levels = F.transform(F.array(*counts.columns[1:]), as_top_bits)
+    rows = every_row.join(counts, "id", "left").select("id", levels.alias("levels"))
+    return rows.agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", "levels")))["levels"]).alias("levels"))
 
 
 def _level(word: Column) -> Column:
     return F.shiftright(word, _HASH_BITS) + _LEVELS // 2
 
 
-def _sketch(lines: DataFrame, levels: DataFrame, counters: int, threshold: Fraction) -> DataFrame:
+def _sketch(hashed: DataFrame, levels: DataFrame, counters: int, threshold: Fraction) -> DataFrame:
     """What the filters need of each line that has a word."""
 
     def ranked(word: Column) -> Column:
         level = F.zeroifnull(F.col("levels")[_counter(word, counters)])
-        return level.bitwiseOR(F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS))
+        return level.bitwiseOR(F.shiftrightunsigned(word, 32 - _HASH_BITS))
 
     def flip(bits: Column, word: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word))
 
     def flip_upper(bits: Column, word: Column) -> Column:
-        return F.when(word.bitwiseAND(64) == 0, bits).otherwise(flip(bits, word))
+        return F.call_function("if", word < 0, flip(bits, word), bits)
 
-    words = F.sort_array(F.transform(_word_set(F.col("line")), ranked))
+    words = F.sort_array(F.transform("hashes", ranked))
     # As a subquery, the counters reach each task once instead of being joined to every word.
-    filled = lines.where(F.col("line").rlike(WORD)).withColumn("levels", levels.scalar())
-    ordered = filled.select(*_LINE, "line", words.alias("words"))
+    filled = hashed.where(F.size("hashes") > 0).withColumn("levels", levels.scalar())
 
-    # Each word flips one of 128 bits, chosen by its last seven.
-    size, no_bits = F.size("words").cast("long"), F.lit(0).cast("long")
-    sketches = ordered.select(
+    # Each word flips one of 128 bits, chosen by the sign and the last six bits of its hash.
+    size, no_bits = F.size("hashes").cast("long"), F.lit(0).cast("long")
+    sketches = filled.select(
         *_LINE,
-        F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
+        "digest",
         size.alias("size"),
-        F.slice("words", 1, _may_differ(size, threshold) + _needed_matches(size, threshold)).alias("prefix"),
-        F.aggregate("words", no_bits, flip).alias("lower_bits"),
-        F.aggregate("words", no_bits, flip_upper).alias("upper_bits"),
+        F.slice(words, 1, _may_differ(size, threshold) + _needed_matches(size, threshold)).alias("prefix"),
+        F.aggregate("hashes", no_bits, flip).alias("lower_bits"),
+        F.aggregate("hashes", no_bits, flip_upper).alias("upper_bits"),
+    )
+    return sketches.withColumns(
+        {
+            "lower_bits": F.col("lower_bits").bitwiseXOR(F.col("upper_bits")),
+            "last_level": _level(F.element_at("prefix", -1)),
+            "sketch_id": F.monotonically_increasing_id(),
+        }
     )
-    return sketches.withColumn("lower_bits", F.col("lower_bits").bitwiseXOR(F.col("upper_bits")))
 
 
 def _may_differ(size: Column, threshold: Fraction) -> Column:
@@ -166,14 +202,13 @@ def _needed_matches(size: Column, threshold: Fraction) -> Column:
 
 def _split_off_copies(sketches: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
     """The lines that equal an earlier one, and one sketch for each different line."""
-    by_digest = sketches.groupBy(F.col("digest").alias("shared"))
-    groups = by_digest.agg(F.min(_place()).alias("first"), F.count("*").alias("n"))
-    repeated = broadcast_if_small(save(groups.where("n > 1").drop("n")))
-    equal = F.col("digest") == F.col("shared")
-    copies = sketches.join(repeated, equal & (F.col("first") < _place()), "left_semi")
-    firsts = sketches.join(repeated, equal & (F.col("first") == _place()), "left_semi")
-    singles = sketches.join(repeated, equal, "left_anti")
-    return copies.select(*_LINE), singles.drop("text_hash").union(firsts.drop("text_hash").distinct())
+    first = F.min(F.struct(*_PLACE, "sketch_id"))
+    groups = sketches.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n"))
+    repeated = broadcast_if_small(save(_as_other(groups.where("n > 1").select("digest", "first.*"))))
+    equal = F.col("digest") == F.col("other_digest")
+    copies = sketches.join(repeated, equal & (_place("other_") < _place()), "left_semi")
+    originals = sketches.join(repeated, equal & (F.col("other_sketch_id") != F.col("sketch_id")), "left_anti")
+    return copies.select(*_LINE), originals
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -214,7 +249,7 @@ def _suspects(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     binary logarithm of that overlap as well keeps most lines of unlike length from ever meeting.
     """
     is_common = _level(F.col("word")) >= _COMMON_LEVEL
-    common = _entries(sketches.where(_level(F.element_at("prefix", -1)) >= _COMMON_LEVEL)).where(is_common)
+    common = _entries(sketches.where(F.col("last_level") >= _COMMON_LEVEL)).where(is_common)
     size = F.col("size")
     overlaps = size - _may_differ(size, threshold), size - F.col("position") + _needed_matches(size, threshold) - 1
     bands = F.sequence(*(F.floor(F.log2(overlap)) for overlap in overlaps))

@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import line_dedup, queries
 from skyledger.llm.line_dedup import remove_similar_lines
@@ -85,5 +86,27 @@ def test_a_family_forms_few_pairs_although_unrelated_earlier_lines_have_its_word
     assert sum(verified) < 2 * len(rows)
 
 
+def test_lines_without_candidates_are_split_into_words_once_and_no_cache_remains(spark, monkeypatch):
+    context, pieces = spark.sparkContext, line_dedup._pieces
+    splits, cached = context.accumulator(0), set(context._jsc.getPersistentRDDs())
+
+    @F.udf("array<string>")
+    def counting(found):
+        splits.add(1)
+        return found
+
+    monkeypatch.setattr(line_dedup, "_pieces", lambda line: counting(pieces(line)))
+    rows = [(no, f"a{no} b{no}\nc{no}\td{no}") for no in range(20)]
+    assert_rows(remove_similar_lines(documents(spark, rows), counters=64).select("doc_id", "text"), rows)
+    assert splits.value == 2 * len(rows)
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_line_of_repeated_rows_stays_and_still_removes_its_variants(spark):
+    rows = [*[(1, "a b c d e")] * 3, (2, "a b c d e"), (3, "a b c d e f")]
+    result = remove_similar_lines(documents(spark, rows), counters=8).select("doc_id", "text")
+    assert_rows(result, [*rows[:3], (2, ""), (3, "")])
+
+
 def test_an_empty_table(spark):
     assert remove_similar_lines(documents(spark, []), counters=8).collect() == []
