Stop rereading untouched flights in retract_drop

Symptom: retract_drop read 28.7 million rows for 5 million stored and delivered flights, and taking back one drop rewrote all attached history.
Evidence: The subtraction shuffled and rewrote 2 million attached flights that no load can have added (149 MB with the drop's months), and the report went over the store three times (13.6 million rows).
Fix: Subtract the drop from the store's own monthly folders only, count removed rows from the folders that changed, and add up the hours in the pass that counts the remaining rows.
Effect: at 1 GB of input CPU 1485 -> 1125 s, shuffle 1.83 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 8.05 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6191 -> 4547 s, shuffle 10.78 -> 4.65 GB, spill 0.14 -> 0.30 GB, read 50.44 -> 48.47 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 960 -> 868 MB; with hot keys, at 1 GB of input CPU 1438 -> 1134 s, shuffle 1.78 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 7.91 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,6 +1,6 @@
 """Counts that describe tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,18 @@ def union_labelled(label: str, parts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))
 
 
-def count_side_by_side(key: str, **tables: DataFrame) -> DataFrame:
-    """Per ``key`` found in any table, its number of rows in each, in a column named after the table."""
-    tagged = (rows.select(key, F.lit(number).alias("source")) for number, rows in enumerate(tables.values()))
+def count_side_by_side(key: str, *summed: str, **tables: DataFrame) -> DataFrame:
+    """Per ``key`` found in any table, its number of rows in each, in a column named after the table.
+
+    The ``summed`` columns are added up in the same pass, over the tables that have them.
+    """
+    tagged = (
+        rows.select(key, F.lit(number).alias("source"), *(name for name in summed if name in rows.columns))
+        for number, rows in enumerate(tables.values())
+    )
     counts = (F.count_if(F.col("source") == number).alias(name) for number, name in enumerate(tables))
-    return reduce(DataFrame.union, tagged).groupBy(key).agg(*counts)
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    return together.groupBy(key).agg(*counts, *(F.sum(name).alias(name) for name in summed))
 
 
 def profile_columns(rows: DataFrame, by: str) -> DataFrame:

@@ -38,6 +38,7 @@ from skyledger.schemas import (
 )
 from skyledger.scratch import materialize
 from skyledger.sources.dataset import read_table, working_store
+from skyledger.sources.store import Store
 
 
 def merge_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +86,22 @@ def retract_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     store, drops = working_store(spark, data_dir, FLIGHTS, AIRPORTS, AIRLINES), delivered_batch(spark, data_dir)
     load_drops(store, drops)
     tables = {"n_stored": FLIGHTS, "n_rejected": FLIGHTS_REJECTED, "n_quarantined": FLIGHTS_QUARANTINE}
-    before = union_labelled("table", {name: store.read(table).select("airline") for name, table in tables.items()})
+    before = Store(spark, store.root)
     if faulty := drops.flights.agg(F.min("drop_date")).first()[0]:
         retract(store, drops.flights, faulty)
+
+    def only_in(state: Store, other: Store) -> DataFrame:
+        parts = {name: state.read_unshared(table, other).select("airline") for name, table in tables.items()}
+        return union_labelled("table", parts)
+
+    # Folders that the retraction left alone have lost no rows, so only the others are compared.
+    changed = {"n_replaced": only_in(before, store), "n_rewritten": only_in(store, before)}
     after = {name: store.read(table) for name, table in tables.items()}
-    removed = (F.col("n_before") - sum(map(F.col, tables))).alias("n_removed")
-    counts = count_side_by_side("airline", n_before=before, **after).select("airline", removed, *tables)
-    hours = store.read(FLIGHTS).groupBy("airline").agg(F.sum(flight_hours()).alias("summary_time"))
-    return counts.join(hours, "airline", "left")
+    # As in the flight time report, flights without an airline add no hours.
+    after["n_stored"] = after["n_stored"].withColumn("summary_time", F.when(F.isnotnull("airline"), flight_hours()))
+    counts = count_side_by_side("airline", "summary_time", **changed, **after)
+    removed = (F.col("n_replaced") - F.col("n_rewritten")).alias("n_removed")
+    return counts.select("airline", removed, *tables, "summary_time")
 
 
 def recode_airports_cascade(spark: SparkSession, data_dir: str) -> DataFrame:

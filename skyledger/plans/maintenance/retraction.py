@@ -35,6 +35,7 @@ def retract(store: Store, delivered: DataFrame, drop_date: datetime.date) -> boo
             Replace(table, store.read(table, its_month).where(~is_its_own), its_month)
             for table in (FLIGHTS_REJECTED, FLIGHTS_QUARANTINE)
         )
-        remaining = store.read(FLIGHTS, months).exceptAll(added)
-        store.commit(Replace(FLIGHTS, remaining, months), *set_aside, marks={mark: True})
+        # A load writes only to the store's own folders, so attached flights need not be read or rewritten.
+        remaining = store.read(FLIGHTS, months, attached=False).exceptAll(added)
+        store.commit(Replace(FLIGHTS, remaining, months, attached=False), *set_aside, marks={mark: True})
     return True

@@ -55,11 +55,12 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Put ``rows``, or nothing, in the place of what ``Store.read(table, months)`` returns."""
+    """Put ``rows``, or nothing, in the place of what ``Store.read(table, months, attached)`` returns."""
 
     table: Table
     rows: DataFrame | None
     months: Months = None
+    attached: bool = True
 
 
 @dataclass(frozen=True)
@@ -116,17 +117,22 @@ class Store:
         """The value last committed for a mark, if any."""
         return self._manifest["marks"].get(name)
 
-    def folders(self, table: Table, months: Months = None) -> list[str]:
+    def folders(self, table: Table, months: Months = None, attached: bool = True) -> list[str]:
         """Where the rows of a table lie, as plain Parquet that any reader can open."""
-        return [self._absolute(folder) for folder in self._listed(table) if _may_hold(folder, months)]
+        return [self._absolute(folder) for folder in self._listed(table) if _may_hold(folder, months, attached)]
 
-    def read(self, table: Table, months: Months = None) -> DataFrame:
+    def read(self, table: Table, months: Months = None, attached: bool = True) -> DataFrame:
         """A table's rows; one that was never written is empty.
 
         With ``months``, folders of other months are skipped. Attached data isn't divided by month
-        and is always included.
+        and is included whole, unless ``attached`` is false.
         """
-        return self._scan(table, self.folders(table, months))
+        return self._scan(table, self.folders(table, months, attached))
+
+    def read_unshared(self, table: Table, other: "Store") -> DataFrame:
+        """The rows in those folders of a table that ``other``, an earlier or later state of this store, lacks."""
+        shared = set(other.folders(table))
+        return self._scan(table, [folder for folder in self.folders(table) if folder not in shared])
 
     def months_touched(self, table: Table, rows: DataFrame) -> Months:
         """The monthly folders of ``table`` that ``rows`` fall in; the calendar bounds their number.
@@ -193,12 +199,14 @@ class Store:
             kept = {table: self._listed(table) for table in written}
             for change in changes:
                 if isinstance(change, Replace):
-                    kept[change.table] = [each for each in kept[change.table] if not _may_hold(each, change.months)]
+                    kept[change.table] = [
+                        each for each in kept[change.table] if not _may_hold(each, change.months, change.attached)
+                    ]
             self._publish({table: kept[table] + written[table] for table in written}, marks or {})
         return {table: list(map(self._absolute, folders)) for table, folders in written.items()}
 
     def _divides_by_month(self, change: Append | Replace) -> bool:
-        """Whether a monthly table gets new rows or has attached ones rewritten. Their files may mix any months."""
+        """Whether a monthly table gets new rows or has attached ones. Their files may mix any months."""
         if change.rows is None or not change.table.monthly_by:
             return False
         return isinstance(change, Append) or None in self.folders_per_month(change.table)
@@ -241,7 +249,7 @@ class Store:
         return rows if folders else rows.where("false")
 
     def _absolute(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.root}/{folder}"
+        return folder if _is_attached(folder) else f"{self.root}/{folder}"
 
 
 def _declared_columns(rows: DataFrame, table: Table) -> DataFrame:
@@ -263,5 +271,12 @@ def _month_of(folder: str) -> str | None:
     return match[1] if match else None
 
 
-def _may_hold(folder: str, months: Months) -> bool:
+def _is_attached(folder: str) -> bool:
+    """The manifest lists attached data by its full address, and the store's own folders relative to its root."""
+    return ":/" in folder
+
+
+def _may_hold(folder: str, months: Months, attached: bool) -> bool:
+    if _is_attached(folder):
+        return attached
     return months is None or _month_of(folder) in (None, *months)
