Find connections in one shuffle of the timetable

Symptom: hub_connections wrote and read 324 MB of shuffle for 23 MB of flights.
Evidence: Departures were repeated for each possible wait and then shuffled for one aggregation and two joins (230 MB), and arrivals were shuffled for each join (56 MB).
Fix: Send arrivals and departures once to the task for their airline, airport and day, and take onward flights and trips back from range windows there; the number of tasks follows the rows to sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 713 s, shuffle 2.69 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.28 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 440 -> 235 MB; at 6 GB of input CPU 3005 -> 2307 s, shuffle 10.31 -> 5.42 GB, spill 1.68 -> 0.00 GB, read 1.94 -> 1.33 GB, longest task 73 -> 20 s, peak JVM execution memory of a task 956 -> 789 MB; with hot keys, at 1 GB of input CPU 849 -> 726 s, shuffle 2.69 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.28 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 440 -> 235 MB.

@@ -1,15 +1,27 @@
 """What the timetable offers passengers: connections, and replacements for cancelled flights."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import is_completed, totals
-from skyledger.functions.schedule import arrival_clock, clock_time, departure_clock, has_valid_hours, is_valid_hour
+from skyledger.functions.measures import is_completed, total, totals
+from skyledger.functions.schedule import (
+    arrival_clock,
+    clock_date,
+    clock_time,
+    departure_clock,
+    has_valid_hours,
+    is_valid_hour,
+    midnight_clock,
+)
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.schemas import ROUTE
 from skyledger.scratch import materialize
 
+_HUB = ["airline", "airport"]
 _WORD_BITS = 64
+_ROWS_PER_TASK = 2**17
 
 
 def replacement_flights(flights: DataFrame) -> DataFrame:
@@ -39,54 +51,92 @@ def connections(flights: DataFrame, min_wait: int = 1, max_wait: int = 3) -> Dat
 
     A flight connects to one of the same airline that leaves ``min_wait`` to ``max_wait`` hours after
     it lands and doesn't go back to its origin. Such pairs grow with the square of a hub's traffic, so
-    none is ever formed. Counts are products of hourly totals, the destinations on offer in an hour
-    are bits that are OR-ed per origin, and the trips back are subtracted afterwards.
+    none is ever formed. Counts are products of hourly totals, and the destinations on offer in an hour
+    are bits that are OR-ed per origin.
     """
-    hub = ["airline", "airport"]
     usable = flights.where(is_completed() & has_valid_hours())
     clocks = (departure_clock().alias("departs"), arrival_clock().alias("hour"))
     timetable = materialize(usable.groupBy("airline", *ROUTE, *clocks).count())
-    inbound = timetable.selectExpr(
-        "airline", "destination_airport AS airport", "origin_airport AS spoke", "hour", "count AS arrivals"
-    )
-    onward = _onward_flights(timetable, min_wait, max_wait)
+    onward = _onward_flights(timetable, *sorted((min_wait, max_wait)))
 
     def weighted(name: str) -> Column:
         return F.col("arrivals") * F.col(name)
 
-    on_offer = onward.groupBy(*hub, "hour", "word").agg(F.bit_or("bit").alias("bits"), *totals("departures", "waits"))
-    all_pairs = inbound.join(on_offer, [*hub, "hour"]).groupBy(*hub, "spoke", "word").agg(
+    per_origin = onward.groupBy(*_HUB, "spoke", "word").agg(
         F.sum(weighted("departures")).alias("connections"),
         F.sum(weighted("waits")).alias("waits"),
         F.bit_count(F.bit_or("bits")).alias("markets"),
     )
-    trips_back = inbound.join(onward, [*hub, "hour", "spoke"]).groupBy(*hub, "spoke").agg(
-        F.sum(-weighted("departures")).alias("connections"),
-        F.sum(-weighted("waits")).alias("waits"),
-        F.lit(-1).alias("markets"),
-    )
-    net = all_pairs.drop("word").unionByName(trips_back).groupBy(*hub).agg(*totals("connections", "markets", "waits"))
+    per_hub = per_origin.groupBy(*_HUB).agg(*totals("connections", "markets", "waits"))
     average_wait = (F.col("waits") / F.col("connections")).alias("average_wait")
-    return net.where("connections > 0").select(*hub, "connections", "markets", average_wait)
+    return per_hub.select(*_HUB, "connections", "markets", average_wait)
 
 
 def _onward_flights(timetable: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
-    """Departures per destination, listed under each arrival ``hour`` that can catch them.
+    """The ``arrivals`` that have a connection, with the ``departures`` they can catch and the sum of the ``waits``.
 
-    ``word`` and ``bit`` give the destination its own place in a bitmap of its airline and airport.
+    There is a row for each ``word`` of the hub's bitmap, whose ``bits`` are the destinations reached.
+    Both windows lie within one day at one hub, so they share the shuffle of the movements.
     """
-    route = ["airline", "airport", "spoke"]
-    outbound = timetable.selectExpr(
-        "airline", "origin_airport AS airport", "destination_airport AS spoke", "departs", "count AS departures"
+    is_departure, own_word = F.isnotnull("place"), F.expr(f"place div {_WORD_BITS}")
+    departures = F.when(is_departure, F.col("count"))
+    offers = {
+        "departures": F.sum(departures),
+        "hours": F.sum(departures * F.col("hour")),
+        "bits": F.bit_or(F.expr(f"shiftleft(1L, place % {_WORD_BITS})")),
+    }
+    same_spoke, same_word = (
+        Window.partitionBy("day", *_HUB, key).orderBy("hour").rangeBetween(min_wait, max_wait)
+        for key in ("spoke", "word")
+    )
+    trips_back = {f"{name}_back": offer.over(same_spoke) for name, offer in offers.items()}
+    trips_back["word_back"] = F.max(own_word).over(same_spoke)
+    words = F.when(is_departure, F.array(own_word)).otherwise(F.expr("sequence(0, words - 1)"))
+    onward = {
+        name: offer.over(same_word) - F.expr(f"if(word = word_back, {name}_back, 0)") for name, offer in offers.items()
+    }
+    return (
+        _movements(timetable, min_wait, max_wait)
+        .withColumns(trips_back)
+        .withColumn("word", F.explode(words))
+        .withColumns(onward)
+        .where(~is_departure & (F.col("departures") > 0))
+        .withColumn("waits", F.expr("hours - departures * hour"))
+        .selectExpr(*_HUB, "spoke", "count AS arrivals", "departures", "waits", "word", "bits")
+    )
+
+
+def _movements(timetable: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
+    """The arrivals of each ``day`` at each hub and the departures that they might catch, together in one task.
+
+    ``spoke`` is the flight's other end, and ``hour`` counts from the day's midnight. A departure has the
+    ``place`` of its destination in a bitmap of the hub, and an arrival that bitmap's number of ``words``.
+    """
+    route, hour = [*_HUB, "spoke"], F.col("hour")
+    inbound = timetable.selectExpr(
+        "airline", "destination_airport AS airport", "origin_airport AS spoke", "count", "hour"
     )
-    place = F.row_number().over(Window.partitionBy("airline", "airport").orderBy("spoke")) - 1
-    places = outbound.select(*route).distinct().withColumn("place", place)
-    waits = F.explode(F.sequence(F.lit(min_wait), F.lit(max_wait)))
-    return outbound.join(broadcast_if_small(materialize(places)), route).withColumn("wait", waits).selectExpr(
-        *route,
-        "departs - wait AS hour",
-        "departures",
-        "departures * wait AS waits",
-        f"place div {_WORD_BITS} AS word",
-        f"shiftleft(1L, place % {_WORD_BITS}) AS bit",
+    outbound = timetable.selectExpr(
+        "airline", "origin_airport AS airport", "destination_airport AS spoke", "count", "departs AS hour"
     )
+    at_hub = Window.partitionBy(*_HUB)
+    bitmap = {
+        "place": F.row_number().over(at_hub.orderBy("spoke")) - 1,
+        "words": F.ceil(F.count("*").over(at_hub) / _WORD_BITS),
+    }
+    routes = materialize(outbound.groupBy(*route).agg(F.count("*").alias("slots")).withColumns(bitmap))
+    lookup = broadcast_if_small(routes)
+    places, hubs = lookup.select(*route, "place"), lookup.where("place = 0").select(*_HUB, "words")
+
+    days = F.explode(F.sequence(clock_date(hour - max_wait), clock_date(hour - min_wait)))
+    arrivals = inbound.join(hubs, _HUB).withColumn("day", clock_date(hour))
+    departures = outbound.join(places, route).withColumn("day", days)
+    movements = arrivals.unionByName(departures, allowMissingColumns=True).dropna(subset="hour")
+    return movements.withColumn("hour", hour - midnight_clock("day")).repartition(_tasks(routes, hubs), "day", *_HUB)
+
+
+def _tasks(routes: DataFrame, hubs: DataFrame) -> int:
+    """How many tasks the windows need. They sort a route's ``slots`` where they leave, and per word where they land."""
+    landings = routes.selectExpr("airline", "spoke AS airport", "slots").join(hubs, _HUB, "left")
+    rows = landings.agg(total(F.col("slots") * (1 + F.zeroifnull("words")))).first()[0]
+    return max(routes.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
