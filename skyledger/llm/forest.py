Search the neighbour forests with less work per query

Symptom: nearest_embeddings (op5) took 1357 CPU seconds a GB, 1089 of them in Python.
Evidence: The search stage took 22 of 30 task seconds. Each query walked the trees node by node in Python, then copied thousands of double-precision vectors to keep twenty.
Fix: Work out the priority queue with numpy for a batch of queries, and score exactly only the candidates that a single-precision pass leaves within rounding error of the best. Leaves, order and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 287 -> 248 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 10826 -> 4533 s, shuffle 10.76 -> 10.76 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 0.6 GB of input CPU 254 -> 231 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -1,8 +1,8 @@
 """The forest of random-projection trees that indexes one shard of vectors."""
 
-import heapq
 import math
 import sys
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Enough to share numpy's cost per call, and few enough for their priorities to stay in the processor's cache.
+_QUERIES_AT_ONCE = 16
+
 
 class Forest(NamedTuple):
     """Complete binary trees over the same ``vectors``, whose ``ids`` ascend.
@@ -49,52 +52,86 @@ class Forest(NamedTuple):
                 thresholds[tree, node] = heights[ranking[middle - start]]
         return cls(ids, vectors, directions, thresholds, orders)
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """The vectors of the most promising leaves, best leaf first, until there are ``wanted`` with repeats.
-
-        One priority queue serves all trees. A node's priority is the sum of the squared distances by
-        which the query lies on the wrong side of the splits above it.
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+        """Per query, the vectors of the most promising leaves, best first, until there are ``wanted`` with repeats."""
+        size, leaves = len(self.ids), self.thresholds.shape[1]
+        starts, ends = np.transpose([_span(leaf, size) for leaf in range(leaves, 2 * leaves)])
+        enough = min(math.ceil(wanted / (size // leaves)), self.thresholds.size)
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            for trees, places in zip(*self._queues(queries[first : first + _QUERIES_AT_ONCE], enough)):
+                lengths = ends[places] - starts[places]
+                before = lengths.cumsum() - lengths
+                shifts = (trees * size + starts[places] - before).repeat(np.where(before < wanted, lengths, 0))
+                yield self.orders.take(shifts + np.arange(len(shifts)))
+
+    def _queues(self, queries: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the trees and places of the first ``length`` leaves in its priority queue.
+
+        One queue serves all trees. A node's priority is the sum of the squared distances by which the
+        query lies on the wrong side of the splits above it. Ties go to the earlier tree, and then to
+        the earlier node of the last wrong turn. The trees are descended together, a level at a time.
         """
-        trees, leaves = self.thresholds.shape
-        margins = self.directions[:, :, :-1] @ _unit(query).astype(np.float32) - self.thresholds
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        found, count = [], 0
-        while queue and count < wanted:
-            detour, tree, node = heapq.heappop(queue)
-            while node < leaves:
-                margin = margins.item(tree, node)
-                node = 2 * node + (margin >= 0)
-                heapq.heappush(queue, (detour + margin * margin, tree, node ^ 1))
-            start, end = _span(node, len(self.ids))
-            found.append(self.orders[tree, start:end])
-            count += end - start
-        return np.concatenate(found)
-
-    def rerank(self, query_id: int, query: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` candidates with the largest inner products, and those. Ties go to the smaller id."""
-        chosen = np.zeros(len(self.ids), bool)
-        chosen[candidates] = True
-        members = np.flatnonzero(chosen & (self.ids != query_id))
-        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        scores = np.einsum("ij,j->i", self.vectors[members], query)
-        if len(members) > k:
-            contenders = scores >= np.partition(scores, -k)[-k]
-            members, scores = members[contenders], scores[contenders]
-        best = np.argsort(-scores, kind="stable")[:k]
-        return members[best], scores[best]
+        margins = [self.directions[:, :, :-1] @ _unit(query).astype(np.float32) - self.thresholds for query in queries]
+        margins = np.array(margins, float)
+        detours = np.zeros((len(queries), len(self.orders), 1))
+        last_turns = np.ones(detours.shape, np.int32)
+        for depth in range(1, self.thresholds.shape[1].bit_length()):
+            nodes = np.arange(2**depth, 2 ** (depth + 1), dtype=np.int32)
+            parents = np.arange(len(nodes)) // 2
+            margin = margins[:, :, nodes // 2]
+            is_wrong_turn = (margin < 0) == (nodes % 2 == 1)
+            detours = detours[:, :, parents] + is_wrong_turn * margin**2
+            last_turns = np.maximum(last_turns[:, :, parents], is_wrong_turn * nodes)
+
+        limits = np.partition(detours.reshape(len(queries), -1), length - 1)[:, length - 1]
+        asked, trees, places = front = np.nonzero(detours <= limits[:, None, None])
+        ranking = np.lexsort([last_turns[front], trees, detours[front], asked])
+        best = ranking[asked.searchsorted(np.arange(len(queries)))[:, None] + np.arange(length)]
+        return trees[best], places[best]
+
+    def rerank(
+        self, query_ids: np.ndarray, queries: np.ndarray, candidates: Iterable[np.ndarray], k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, the ``k`` candidates with the largest inner products, and those. Ties go to the smaller id."""
+        scale = float(max(self.vectors.max(), -self.vectors.min()))
+        rounded = (self.vectors / scale).astype(np.float32)
+        for query_id, query, found in zip(query_ids, queries, candidates):
+            chosen = np.zeros(len(self.ids), bool)
+            chosen[found] = True
+            members = np.flatnonzero(chosen & (self.ids != query_id))
+            # Scores that overflow or underflow can tie however far apart their vectors are.
+            if len(members) > k and 1e-290 < scale * float(np.abs(query).max()) < 1e290:
+                members = members[_may_be_among_best(rounded.take(members, axis=0), query, k)]
+            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+            scores = np.einsum("ij,j->i", self.vectors[members], query)
+            if len(members) > k:
+                contenders = scores >= np.partition(scores, -k)[-k]
+                members, scores = members[contenders], scores[contenders]
+            best = np.argsort(-scores, kind="stable")[:k]
+            yield members[best], scores[best]
 
     def calibrate(self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
         """How many candidates it takes for these queries to find a share ``recall`` of their true neighbours."""
         everything, depths = np.arange(len(self.ids)), [[0]]
-        for query_id, query in zip(query_ids, queries):
-            truth, _ = self.rerank(query_id, query, everything, k)
-            sequence = self.candidates(query, self.orders.size)
-            places = np.flatnonzero(np.isin(sequence, truth))
+        nearest = self.rerank(query_ids, queries, [everything] * len(queries), k)
+        for (truth, _), sequence in zip(nearest, self.candidates(queries, self.orders.size)):
+            places = np.flatnonzero(np.isin(everything, truth).take(sequence))
             depths.append(places[np.unique(sequence[places], return_index=True)[1]])
         # Each tree holds a vector once, so the second bound leaves k others even if the trees all agree.
         return max(int(np.quantile(np.concatenate(depths), recall, method="higher")) + 1, (k + 1) * len(self.orders))
 
 
+def _may_be_among_best(rounded: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors come within rounding error of the ``k`` best in single precision, which reads half the bytes.
+
+    No component of ``rounded`` exceeds 1, so ``error`` is twice the worst case for a sum of so many products.
+    """
+    scaled = query / np.abs(query).max()
+    error = (len(query) + 2) * np.finfo(np.float32).eps * np.abs(scaled).sum()
+    scores = rounded @ scaled.astype(np.float32)
+    return scores >= np.partition(scores, -k)[-k] - 2 * error
+
+
 def _span(node: int, size: int) -> tuple[int, int]:
     """The part of a tree's order that lies below ``node``."""
     depth = node.bit_length() - 1

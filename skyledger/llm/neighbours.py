@@ -89,8 +89,8 @@ def search(index: ForestIndex, queries: DataFrame, k: int, recall: float = RECAL
             block = block.sort_by("draw")
             ids, points = block["vec_id"].to_numpy(), _matrix(block, width)
             wanted = forest.calibrate(ids[:_CALIBRATION_QUERIES], points[:_CALIBRATION_QUERIES], k, recall)
-            for query_id, point in zip(ids, points):
-                members, scores = forest.rerank(query_id, point, forest.candidates(point, wanted), k)
+            best = forest.rerank(ids, points, forest.candidates(points, wanted), k)
+            for query_id, (members, scores) in zip(ids, best):
                 found.append((np.full(len(members), query_id), forest.ids[members], scores))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 

@@ -1,5 +1,6 @@
 """The forest search, against brute force."""
 
+import heapq
 import math
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm import neighbours, queries
-from skyledger.llm.forest import Forest
+from skyledger.llm.forest import Forest, _unit
 from skyledger.llm.neighbours import build_index, search
 from tests.compare import assert_rows
 from tests.llm.corpus import write_table
@@ -57,6 +58,67 @@ def test_clustered_vectors_need_few_candidates():
     assert forest.calibrate(np.arange(0, 8000, 250), vectors[::250], 10, 0.97) < 400
 
 
+def visited_one_by_one(forest, query, wanted):
+    """The candidates that come of taking node after node from a heap."""
+    (trees, leaves), size = forest.thresholds.shape, len(forest.ids)
+    margins = forest.directions[:, :, :-1] @ _unit(query).astype(np.float32) - forest.thresholds
+    queue, found = [(0.0, tree, 1) for tree in range(trees)], []
+    while queue and len(found) < wanted:
+        detour, tree, node = heapq.heappop(queue)
+        while node < leaves:
+            margin = margins.item(tree, node)
+            node = 2 * node + (margin >= 0)
+            heapq.heappush(queue, (detour + margin * margin, tree, node ^ 1))
+        found += forest.orders[tree, (node - leaves) * size // leaves : (node - leaves + 1) * size // leaves].tolist()
+    return found
+
+
+# Made-up vectors whose priorities or scores tie, or differ by less than single precision can tell.
+AWKWARD = {
+    "plain": lambda vectors: vectors,
+    "one leaf": lambda vectors: vectors[:7],
+    "signs": np.sign,
+    "copies": lambda vectors: vectors[np.arange(len(vectors)) % 3],
+    "near copies": lambda vectors: vectors[0] + 1e-7 * vectors,
+    "one outlier": lambda vectors: np.vstack([1e60 * vectors[:1], vectors]),
+    "scores underflow": lambda vectors: 1e-170 * vectors,
+}
+
+
+@pytest.fixture(params=AWKWARD)
+def forest(request):
+    vectors = AWKWARD[request.param](np.random.default_rng(0).standard_normal((333, 6)))
+    return Forest.grow(np.arange(len(vectors)) // 2, vectors, trees=4, leaf_size=8, seed=0)
+
+
+@pytest.mark.parametrize("wanted", [1, 100, 5000])
+def test_leaves_come_in_the_order_of_one_priority_queue(forest, wanted):
+    points = np.vstack([forest.vectors[:40], np.zeros(6)])
+    found = [members.tolist() for members in forest.candidates(points, wanted)]
+    assert found == [visited_one_by_one(forest, point, wanted) for point in points]
+
+
+def test_reranking_is_exact_to_the_last_bit(forest):
+    ids, points = forest.ids[:40], forest.vectors[:40]
+    found = forest.rerank(ids, points, [np.arange(len(forest.ids))] * len(ids), 10)
+    for query_id, point, (members, scores) in zip(ids, points, found, strict=True):
+        exact = np.einsum("ij,j->i", forest.vectors, point)
+        best = [member for member in np.argsort(-exact, kind="stable") if forest.ids[member] != query_id][:10]
+        assert (members.tolist(), scores.tolist()) == (best, exact[best].tolist())
+
+
+def test_only_contenders_are_scored_in_double_precision(monkeypatch):
+    vectors, scored, einsum = np.random.default_rng(0).standard_normal((2000, 16)), [], np.einsum
+
+    def counted(formula, rows, query):
+        scored.append(len(rows))
+        return einsum(formula, rows, query)
+
+    monkeypatch.setattr(np, "einsum", counted)
+    Forest.grow(np.arange(2000), vectors, trees=4, leaf_size=32, seed=0).calibrate(np.arange(8), vectors[:8], 10, 0.97)
+    assert len(scored) == 8 and max(scored) < 20
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     rows = [(0, [1, 1]), (3, [2, 0]), (2, [0, 2]), (2, [0, 2]), (1, [-1]), (None, [9, 9])]
     rows += [(20, None), (40, [0, 0]), (60, [1, None]), (80, [math.nan, 1]), (100, [-math.inf, 1]), (120, [])]
